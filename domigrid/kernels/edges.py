@@ -27,6 +27,11 @@ def offsets(owner: np.ndarray, n_owners: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n_owners))])
 
 
+def nest(items: pa.Array, owner: np.ndarray, n_owners: int) -> pa.ListArray:
+    """One list per owner, from items that stand in the order of their owners."""
+    return pa.ListArray.from_arrays(offsets(owner, n_owners).astype(np.int32), items)
+
+
 def greatest_by(owner: np.ndarray, values: np.ndarray, n_owners: int) -> np.ndarray:
     """The greatest value of each owner; 0 for an owner without values."""
     result = np.zeros(n_owners)
@@ -35,7 +40,7 @@ def greatest_by(owner: np.ndarray, values: np.ndarray, n_owners: int) -> np.ndar
     return result
 
 
-def _expand(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expand_ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every (range number, member) of a list of integer ranges."""
     sizes = stop - start
     number = np.repeat(np.arange(len(sizes)), sizes)
@@ -45,7 +50,7 @@ def _expand(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _expand_in_chunks(start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     chunk = np.cumsum(stop - start) // PAIRS_PER_CHUNK
     for ranges in np.split(np.arange(len(start)), np.flatnonzero(np.diff(chunk)) + 1):
-        number, member = _expand(start[ranges], stop[ranges])
+        number, member = expand_ranges(start[ranges], stop[ranges])
         yield ranges[number], member
 
 
@@ -76,6 +81,11 @@ class Edges(NamedTuple):
         a, b = np.where(flip, self.b, self.a), np.where(flip, self.a, self.b)
         return Edges(self.row, a, b, np.where(flip[:, None], -self.weight, self.weight))
 
+    def upward(self) -> "Edges":
+        """The same edges pointing north, or east if they are level."""
+        step = self.b - self.a
+        return self.reversed_where(np.where(step.imag == 0, step.real, step.imag) < 0)
+
     def plus(self, *others: "Edges") -> "Edges":
         return Edges(*(np.concatenate(columns) for columns in zip(self, *others)))
 
@@ -100,9 +110,6 @@ class Polygons(NamedTuple):
         return Polygons(points, owners(rings), owners(parts), owners(shapes), len(shapes))
 
     def to_arrow(self) -> pa.ListArray:
-        def nest(items: pa.Array, owner: np.ndarray, n_owners: int) -> pa.ListArray:
-            return pa.ListArray.from_arrays(offsets(owner, n_owners).astype(np.int32), items)
-
         points = pa.StructArray.from_arrays([self.points.real, self.points.imag], ["x", "y"])
         rings = nest(nest(points, self.ring, len(self.part)), self.part, len(self.row))
         return nest(pa.StructArray.from_arrays([rings], ["rings"]), self.row, self.n_rows)
@@ -160,7 +167,7 @@ class Strips:
         self._first_strip = np.cumsum(n_strips) - n_strips
 
         self._lowest = self._strip_at(row, self.south)
-        edge, strip = _expand(self._lowest, self._strip_at(row, self.north) + 1)
+        edge, strip = expand_ranges(self._lowest, self._strip_at(row, self.north) + 1)
         key = strip + self._across(row, self.east)[edge]
         order = np.argsort(key)
         self._edge, self._strip, self._key = edge[order], strip[order], key[order]
@@ -189,7 +196,7 @@ class Strips:
 
     def eastward_hits(self, row: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Chunks of (point, edge) pairs where a ray going east from the point crosses the edge."""
-        upward = self.edges.reversed_where(self.edges.a.imag > self.edges.b.imag)
+        upward = self.edges.upward()
         strip = self._strip_at(row, points.imag)
         start = np.searchsorted(self._key, strip + self._across(row, points.real))
         for point, entry in _expand_in_chunks(start, np.searchsorted(self._key, strip + 1)):

@@ -118,15 +118,14 @@ def split_at_contacts(edges: Edges) -> Edges:
 def windings(pieces: Edges) -> tuple[np.ndarray, np.ndarray]:
     """Both operands' winding numbers to the left and to the right of each piece."""
     a, b = pieces.a, pieces.b
-    downward = (a.imag > b.imag) | ((a.imag == b.imag) & (a.real > b.real))
-    upward, middle = pieces.reversed_where(downward), (a + b) / 2
+    upward, middle = pieces.upward(), (a + b) / 2
     at_middle = np.zeros_like(pieces.weight)
     for point, edge in Strips(upward).eastward_hits(pieces.row, middle):
         for operand in (0, 1):
             np.add.at(at_middle[:, operand], point, upward.weight[edge, operand])
     # The rounded middle falls on one side of its own piece; the other side differs by the weight.
     fell_left = (cross(upward.b - upward.a, middle - upward.a) > 0) | (a.imag == b.imag)
-    left = np.where((fell_left != downward)[:, None], at_middle, at_middle + pieces.weight)
+    left = np.where((fell_left == (upward.a == a))[:, None], at_middle, at_middle + pieces.weight)
     return left, left - pieces.weight
 
 

@@ -1,14 +1,14 @@
-"""Point-in-polygon joins that run entirely in the JVM.
+"""Point-in-polygon joins in which the points never leave the JVM.
 
-Polygons are cut into tiles and gathered by cell, so a point meets one index row and tests only the
-few edges of its own cell. An index measured to be small is broadcast and the points never move.
-A larger one is joined by shuffle, with hot cells salted.
+Polygons are cut into tiles and gathered by cell, so a point meets one index row and tests at most
+the few edges of its own cell. An index measured to be small is broadcast and the points are not
+shuffled at all. A larger one is joined by shuffle, with hot cells salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domigrid.functions import columns, named, shapes
+from domigrid.functions import named, shapes
 from domigrid.operators import grid, tiles
 from domigrid.operators.relational import first_per_key
 from domigrid.operators.skew import salted_join
@@ -19,14 +19,24 @@ TILES_PER_CELL = 256
 
 # What an edge, and a tile apart from its edges and attributes, take in Spark's row format.
 EDGE_BYTES = 48
-TILE_BYTES = 160
+TILE_BYTES = 128
 
+_HOLDS_POINT = ("_x", "_y", "_bit")
 
-def _with_position(points: DataFrame, srid: int | None, side: float) -> DataFrame:
+
+def _with_position(points: DataFrame, srid: int | None, side: float, *also: str) -> DataFrame:
     """Add each point's coordinates and cell, failing on a point in another coordinate system."""
     message = f"concat('Points in SRID ', string(geom.srid), ' cannot join polygons in SRID {srid}')"
     x = "geom.x" if srid is None else f"IF(geom.srid <> {srid}, raise_error({message}), geom.x)"
-    return grid.with_cell(points.withColumns(columns(_x=x, _y="geom.y")), side, "_x", "_y")
+    return points.selectExpr(
+        "*",
+        "geom.x AS _x",
+        "geom.y AS _y",
+        f"{tiles.subcell_bit('geom.x', 'geom.y', side)} AS _bit",
+        f"{grid.cell_of(x, side)} AS cell_x",
+        f"{grid.cell_of('geom.y', side)} AS cell_y",
+        *also,
+    )
 
 
 def _join_cells(points: DataFrame, index: DataFrame, how: str, key: str, small: bool) -> DataFrame:
@@ -35,30 +45,33 @@ def _join_cells(points: DataFrame, index: DataFrame, how: str, key: str, small:
     return salted_join(points, index, grid.CELL, how, spread_by=[key])
 
 
-def _tile_bytes(tile: str, polygon: str, attributes: list[str]) -> str:
-    text = ", ".join(f"string({polygon}.{name})" for name in attributes)
+def _tile_bytes(attributes: list[str]) -> str:
+    text = ", ".join(f"string(polygon.{name})" for name in attributes)
     fixed = TILE_BYTES + 16 * len(attributes)
-    return f"{fixed} + {EDGE_BYTES} * size({tile}.edges) + octet_length(concat_ws('', {text}))"
+    return f"{fixed} + {EDGE_BYTES} * size(tile.edges) + octet_length(concat_ws('', {text}))"
 
 
 def join_within(
-    points: DataFrame, polygons: DataFrame, key: str = "gid", broadcast_bytes: int = BROADCAST_BYTES
+    points: DataFrame,
+    polygons: tiles.Layer,
+    key: str = "gid",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Every pair of a point and a polygon whose interior holds it; edges and holes are outside.
 
-    The result has the points' columns and the polygons' other columns, which must identify them.
-    Invalid polygons count as repaired. ``key`` is a point column with many distinct values.
+    The result has the points' columns and the polygons' other columns. Invalid polygons count as
+    repaired. ``key`` is a point column with many distinct values, by which hot cells are split.
     """
-    attributes = [name for name in polygons.columns if name != "geom"]
-    layer = tiles.measure_layer(polygons.select(F.struct(*attributes).alias("polygon"), "geom"))
+    layer = tiles.measure_layer(polygons)
     side = tiles.exact_side(layer.tile_side())
     index, size = checkpoint_measured(
-        tiles.cut_into_tiles(layer.frame, side),
-        n_bytes=f"coalesce(sum({_tile_bytes('tile', 'polygon', attributes)}), 0)",
+        tiles.cut_into_tiles(layer.frame, side, "polygon"),
+        n_bytes=f"coalesce(sum({_tile_bytes(tiles.attributes_of(layer.frame))}), 0)",
     )
     placed = _with_position(points, layer.srid, side)
     pairs = _join_cells(placed, index, "inner", key, size["n_bytes"] <= broadcast_bytes)
-    return pairs.where(tiles.is_interior("tile", "_x", "_y")).select(*points.columns, "polygon.*")
+    inside = pairs.where(tiles.is_interior("tile", *_HOLDS_POINT))
+    return inside.selectExpr(*points.columns, "polygon.*")
 
 
 def count_within(points: DataFrame, polygons: DataFrame, into: str) -> DataFrame:
@@ -68,7 +81,7 @@ def count_within(points: DataFrame, polygons: DataFrame, into: str) -> DataFrame
     """
     spots = points.where("geom IS NOT NULL").groupBy("geom.srid", "geom.x", "geom.y").count()
     spots = spots.selectExpr("struct(srid, x, y) AS geom", "count")
-    keyed = polygons.withColumn("_shape", F.expr(shapes.fingerprint("geom")))
+    keyed = polygons.selectExpr("*", f"{shapes.fingerprint('geom')} AS _shape")
     distinct = first_per_key(keyed.select("_shape", "geom"), ["_shape"], ["geom.kind"])
     counts = join_within(spots, distinct, key="geom").groupBy("_shape").agg(F.sum("count").alias(into))
     return keyed.join(counts, "_shape", "left").fillna(0, [into]).drop("_shape")
@@ -89,28 +102,27 @@ class PolygonIndex:
         broadcast_bytes: int = BROADCAST_BYTES,
         tiles_per_cell: int = TILES_PER_CELL,
     ):
-        attributes = [name for name in polygons.columns if name != "geom"]
+        self.attributes = tiles.attributes_of(polygons)
         copies = [shapes.fingerprint("geom"), *filter(None, [group_by])]
-        originals = first_per_key(polygons, copies, attributes[:1])
-        layer = tiles.measure_layer(originals.select(F.struct(*attributes).alias("polygon"), "geom"))
+        layer = tiles.measure_layer(first_per_key(polygons, copies, self.attributes[:1]))
         self._group_by, self._srid = group_by, layer.srid
         self._side = tiles.exact_side(layer.tile_side())
-        self._tiles = tiles.cut_into_tiles(layer.frame, self._side)
+        self._tiles = tiles.cut_into_tiles(layer.frame, self._side, "polygon")
 
         # One tile more than a cell may hold shows that it overflows, without gathering the rest.
-        stacks = (
-            first_per_key(self._tiles, grid.CELL, [f"polygon.{attributes[0]}"], tiles_per_cell + 1)
-            .groupBy(*grid.CELL)
-            .agg(*named(stack="sort_array(collect_list(struct(polygon, tile)))"))
+        by_id = [f"polygon.{self.attributes[0]}"]
+        gathered = named(
+            _stack="sort_array(collect_list(struct(polygon, tile)))",
+            _bytes=f"sum({_tile_bytes(self.attributes)})",
         )
-        tile_bytes = _tile_bytes("_layer.tile", "_layer.polygon", attributes)
+        stacks = first_per_key(self._tiles, grid.CELL, by_id, tiles_per_cell + 1)
         self._stacks, size = checkpoint_measured(
-            stacks,
-            n_bytes=f"sum(aggregate(stack, 0L, (_sum, _layer) -> _sum + {tile_bytes}))",
-            deepest="max(size(stack))",
+            stacks.groupBy(*grid.CELL).agg(*gathered),
+            n_bytes="coalesce(sum(_bytes), 0)",
+            deepest="coalesce(max(size(_stack)), 0)",
         )
-        self._is_small = (size["n_bytes"] or 0) <= broadcast_bytes
-        self._overflows = (size["deepest"] or 0) > tiles_per_cell
+        self._is_small = size["n_bytes"] <= broadcast_bytes
+        self._overflows = size["deepest"] > tiles_per_cell
 
     def locate(
         self, points: DataFrame, into: str = "polygon", key: str = "gid", group: str | None = None
@@ -120,24 +132,23 @@ class PolygonIndex:
         ``key`` is a point column with many distinct values, by which hot cells are split. With
         ``group``, an expression on the points, only polygons with that ``group_by`` value count.
         """
-        placed = _with_position(points, self._srid, self._side)
-        placed = placed.withColumn("_group", F.expr(group or "0"))
+        placed = _with_position(points, self._srid, self._side, f"{group or 0} AS _group")
 
         def holds(entry: str) -> str:
             wanted = f"{entry}polygon.{self._group_by} = _group AND " if group else ""
-            return wanted + tiles.is_interior(f"{entry}tile", "_x", "_y")
+            return wanted + tiles.is_interior(f"{entry}tile", *_HOLDS_POINT)
 
         if self._overflows:
             located, polygon = self._join_piles(placed, holds(""), key), "_first"
         else:
             located = _join_cells(placed, self._stacks, "left", key, self._is_small)
-            polygon = f"get(filter(stack, _layer -> {holds('_layer.')}), 0).polygon"
+            polygon = f"get(filter(_stack, _layer -> {holds('_layer.')}), 0).polygon"
         return located.selectExpr(*points.columns, f"{polygon} AS {into}")
 
     def _join_piles(self, placed: DataFrame, holds: str, key: str) -> DataFrame:
         """The same answer where too many polygons pile up for one row: join tiles, then reduce."""
         spot = ["_x", "_y", "_group"]
-        spots = placed.select(*spot, *grid.CELL).distinct()
+        spots = placed.select(*spot, "_bit", *grid.CELL).distinct()
         pairs = salted_join(spots, self._tiles, grid.CELL, "inner", spread_by=spot)
         first = pairs.where(holds).groupBy(*spot).agg(F.min("polygon").alias("_first"))
         return salted_join(placed, first, spot, "left", spread_by=[key])

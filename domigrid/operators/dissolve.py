@@ -17,19 +17,10 @@ PARTS_ACROSS_CELL = 4
 
 
 def _union_by(layer: DataFrame, keys: list[str]) -> DataFrame:
-    gathered = (
-        deal_out(layer, *keys)
-        .groupBy(*keys)
-        .agg(
-            *named(
-                srid="max(geom.srid)",
-                polygons="flatten(collect_list(geom.polygons))",
-                several="count(*) > 1",
-            )
-        )
-    )
-    merged = batch_call(batches.union_batch, shapes.POLYGONS_TYPE, "IF(several, polygons, NULL)")
-    geom = shapes.multipolygon("IF(several, merged, polygons)", "srid")
+    gathered = deal_out(layer, *keys).groupBy(*keys).agg(*named(members="collect_list(geom)"))
+    to_merge = "IF(size(members) > 1, flatten(members.polygons), NULL)"
+    merged = batch_call(batches.union_batch, shapes.POLYGONS_TYPE, to_merge)
+    geom = shapes.multipolygon("IF(size(members) > 1, merged, members[0].polygons)", "members[0].srid")
     return gathered.withColumn("merged", merged).selectExpr(*keys, f"{geom} AS geom")
 
 
@@ -60,15 +51,12 @@ def union_area(layer: DataFrame, keys: list[str]) -> DataFrame:
 
     The union is taken cell by cell and its areas are summed, so it never exists as one shape.
     """
-    measured = tiles.measure_layer(layer)
-    side = tiles.exact_side(PARTS_ACROSS_CELL * measured.part_side())
-    parts = measured.frame.selectExpr("*", "explode(geom.polygons) AS _polygon").withColumns(
-        columns(
-            geom=shapes.multipolygon("array(_polygon)", "geom.srid"),
-            **shapes.bounds("_polygon.rings[0]"),
-        )
-    )
-    by_cell = dissolve(grid.cells_of_box(parts, side), [*keys, *grid.CELL])
+    single = f"{shapes.multipolygon('array(_polygon)', 'geom.srid')} AS geom"
+    parts = layer.selectExpr("*", "explode(geom.polygons) AS _polygon").selectExpr(*keys, single)
+    parts = tiles.measure_layer(parts)
+    side = tiles.exact_side(PARTS_ACROSS_CELL * parts.part_side())
+    boxes = parts.frame.withColumns(columns(**shapes.bounds(shapes.vertices("geom"))))
+    by_cell = dissolve(grid.cells_of_box(boxes, side), [*keys, *grid.CELL])
     corners = (f"(cell_{axis} + {end}) * {double(side)}" for end in (0, 1) for axis in "xy")
     clipped = clip_to(by_cell, shapes.rectangle(*corners))
     return clipped.groupBy(*keys).agg(*named(area=f"sum({shapes.area('geom')})"))

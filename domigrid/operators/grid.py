@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 
 from domigrid.functions import columns, double, shapes
+from domigrid.kernels.tiling import COURSE_MARGIN
 
 CELL = ["cell_x", "cell_y"]
 SEGMENT = ["x1", "y1", "x2", "y2"]
 
-# The share of a cell by which a segment's course is widened, to outweigh rounding.
-COURSE_MARGIN = 1e-6
-
 
 def cell_of(coordinate: str, side: float) -> str:
     """The number of the cell that holds a coordinate."""
@@ -60,27 +58,17 @@ def segments_of(layer: DataFrame, paths: str = shapes.rings("geom")) -> DataFram
     )
 
 
-def rows_along(segments: DataFrame, side: float, margin: float = 0.0) -> DataFrame:
-    """One row per grid row ``cell_y`` that a segment comes within ``margin`` of."""
-    cells = _cells_between(f"y1 - {double(margin)}", f"y2 + {double(margin)}", side)
-    return segments.selectExpr("*", f"{cells} AS cell_y")
-
-
-def cells_in_row(segment_rows: DataFrame, side: float, margin: float = 0.0) -> DataFrame:
-    """Follow each segment through its grid row; ``step`` counts its cells from the west."""
+def cells_along(segments: DataFrame, side: float, margin: float = 0.0) -> DataFrame:
+    """One row per cell that a segment passes within ``margin``, rather than per cell of its box."""
+    slack = double(margin + side * COURSE_MARGIN)
 
     def x_at(y: str, if_level: str) -> str:
         share = f"(least(greatest({y}, y1), y2) - y1) / (y2 - y1)"
         return f"IF(y1 = y2, {if_level}, x1 + (x2 - x1) * {share})"
 
-    enters = x_at(f"cell_y * {double(side)} - {double(margin)}", "x1")
-    leaves = x_at(f"(cell_y + 1) * {double(side)} + {double(margin)}", "x2")
-    slack = double(margin + side * COURSE_MARGIN)
-    first = cell_of(f"least({enters}, {leaves}) - {slack}", side)
-    last = cell_of(f"greatest({enters}, {leaves}) + {slack}", side)
-    return segment_rows.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (step, cell_x)")
-
-
-def cells_along(segments: DataFrame, side: float, margin: float = 0.0) -> DataFrame:
-    """One row per cell that a segment passes within ``margin``, rather than per cell of its box."""
-    return cells_in_row(rows_along(segments, side, margin), side, margin).drop("step")
+    enters = x_at(f"cell_y * {double(side)} - {slack}", "x1")
+    leaves = x_at(f"(cell_y + 1) * {double(side)} + {slack}", "x2")
+    west, east = f"least({enters}, {leaves}) - {slack}", f"greatest({enters}, {leaves}) + {slack}"
+    rows = _cells_between(f"y1 - {slack}", f"y2 + {slack}", side)
+    by_row = segments.selectExpr("*", f"{rows} AS cell_y")
+    return by_row.selectExpr("*", f"{_cells_between(west, east, side)} AS cell_x")

@@ -5,13 +5,14 @@ right edges near it, so a state border of any length costs a postal area just a
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from domigrid.functions import double, named, shapes
 from domigrid.kernels import batches
+from domigrid.kernels.tiling import COURSE_MARGIN
 from domigrid.operators import grid, tiles
 from domigrid.operators.layers import batch_call
-from domigrid.operators.relational import first_per_key, least_per_key
+from domigrid.operators.relational import first_per_key
+from domigrid.operators.tiles import Layer, MeasuredLayer, attributes_of, measure_layer
 from domigrid.runtime import deal_out, in_parallel
 
 # Common areas up to this many square metres are noise: they count as no overlap, or as a tie.
@@ -20,134 +21,133 @@ AREA_TOLERANCE = 0.1
 _RESULT_TYPE = f"struct<meets:boolean,covered:boolean,area:double,cut:{shapes.POLYGONS_TYPE}>"
 
 
-def _attributes(layer: DataFrame) -> list[str]:
-    return [name for name in layer.columns if name != "geom"]
+def measure_layers(*layers: Layer) -> list[MeasuredLayer]:
+    """Checkpoint and measure several layers side by side."""
+    first = layers[0].frame if isinstance(layers[0], MeasuredLayer) else layers[0]
+    return in_parallel(first.sparkSession, *(lambda one=one: measure_layer(one) for one in layers))
 
 
-def _nearby_edges(
-    parts: DataFrame, right: DataFrame, side: float, reach: float, where: str
-) -> DataFrame:
+def _nearby_edges(left: DataFrame, right: DataFrame, side: float, reach: float, where: str) -> DataFrame:
     """Per left part and tile: the edges near the part, and if the part starts inside the shape."""
-    margin = double(reach + side * grid.COURSE_MARGIN)
+    margin = double(reach + side * COURSE_MARGIN)
     box = [
         f"{bound} {'-' if name.endswith('min') else '+'} {margin} AS {name}"
-        for name, bound in shapes.bounds("_polygon.rings[0]").items()
+        for name, bound in shapes.bounds("_shell").items()
     ]
-    probes = parts.selectExpr("*", "_polygon.rings[0][0] AS _start", *box).drop("_polygon")
+    shells = "posexplode(transform(geom.polygons, _each -> get(_each.rings, 0))) AS (_part, _shell)"
+    probes = left.selectExpr(*attributes_of(left), shells).selectExpr(
+        "* EXCEPT (_shell)", "get(_shell, 0).x AS _x", "get(_shell, 0).y AS _y", *box
+    )
     in_box = """_edge.y2 >= ymin AND _edge.y1 <= ymax
         AND (_edge.x1 >= xmin OR _edge.x2 >= xmin) AND (_edge.x1 <= xmax OR _edge.x2 <= xmax)"""
-    starts_here = " AND ".join(f"cell_{a} = {grid.cell_of(f'_start.{a}', side)}" for a in "xy")
+    starts_here = " AND ".join(f"cell_{axis} = {grid.cell_of(f'_{axis}', side)}" for axis in "xy")
+    right_tiles = tiles.cut_into_tiles(right, side, "_owner").selectExpr("*", "_owner.*")
     return (
         grid.cells_of_box(probes, side)
-        .join(tiles.cut_into_tiles(right, side), grid.CELL)
+        .join(right_tiles, grid.CELL)
         .where(where)
         .selectExpr(
-            "*",
+            left.columns[0],
+            "_part",
+            *attributes_of(right),
             f"filter(tile.edges, _edge -> {in_box}) AS _near",
-            f"{starts_here} AND {tiles.is_enclosed('tile', '_start.x', '_start.y')} AS _inside",
+            f"{starts_here} AND {tiles.is_enclosed('tile', '_x', '_y')} AS _inside",
         )
     )
 
 
-def _overlay(
-    left: tiles.MeasuredLayer, right: tiles.MeasuredLayer, reach: float, where: str, with_shape: bool
+def join_intersects(
+    left: Layer, right: Layer, reach: float = 0.0, where: str = "true", with_shape: bool = False
 ) -> DataFrame:
+    """One row per pair of valid shapes that share a point, or come within ``reach``.
+
+    The result has both sides' other columns, their common ``area`` (0 if they only touch), whether
+    the left shape is ``covered`` by the right and, ``with_shape``, the common region as ``geom``.
+    The first left column must be a key, and the right columns together. ``where`` is a condition on
+    those columns that is tested before any geometry. Put the layer with larger shapes on the right.
+    """
+    left, right = measure_layers(left, right)
     srid = tiles.common_srid(left.srid, right.srid) or 0
     side = tiles.exact_side(max(right.tile_side(), left.part_side(), reach))
-    left_columns, right_columns = _attributes(left.frame), _attributes(right.frame)
-    part_key = [left_columns[0], "_part"]
+    key, right_columns = left.frame.columns[0], attributes_of(right.frame)
 
-    parts = left.frame.selectExpr(
-        *left_columns,
-        f"{shapes.n_parts('geom')} AS _n_parts",
-        "posexplode(geom.polygons) AS (_part, _polygon)",
-    )
+    # One shuffle by the left key serves the gathering, the join back and the sum over parts.
     candidates = (
-        _nearby_edges(parts, right.frame, side, reach, where)
-        .transform(deal_out, *part_key)
-        .groupBy(*part_key, *right_columns)
+        deal_out(_nearby_edges(left.frame, right.frame, side, reach, where), key)
+        .groupBy(key, "_part", *right_columns)
         .agg(*named(_near="flatten(collect_list(_near))", _inside="bool_or(_inside)"))
         .where("_inside OR size(_near) > 0")
     )
-    inputs = ("array(_polygon)", "_near", "_inside")
+    part = "slice(geom.polygons, _part + 1, 1)"
     common = batch_call(
-        batches.overlay_batch, _RESULT_TYPE, *inputs, reach=reach, with_shape=with_shape
+        batches.overlay_batch, _RESULT_TYPE, "_own", "_near", "_inside", reach=reach, with_shape=with_shape
     )
     measures = {"area": "sum(_common.area)", "covered": "count_if(_common.covered) = max(_n_parts)"}
     if with_shape:
-        pieces = "flatten(collect_list(IF(_common.covered, array(_polygon), _common.cut)))"
+        pieces = "flatten(collect_list(IF(_common.covered, _own, _common.cut)))"
         measures["geom"] = shapes.multipolygon(pieces, srid)
     return (
-        candidates.join(deal_out(parts, *part_key).hint("merge"), part_key)
+        candidates.join(deal_out(left.frame, key).hint("merge"), key)
+        .selectExpr("* EXCEPT (geom)", f"{part} AS _own", f"{shapes.n_parts('geom')} AS _n_parts")
         .withColumn("_common", common)
         .where("_common.meets")
-        .groupBy(*left_columns, *right_columns)
+        .groupBy(*attributes_of(left.frame), *right_columns)
         .agg(*named(**measures))
     )
 
 
-def join_intersects(
-    left: DataFrame,
-    right: DataFrame,
-    reach: float = 0.0,
-    where: str = "true",
-    with_shape: bool = False,
-) -> DataFrame:
-    """One row per pair of valid shapes that share a point, or come within ``reach``.
-
-    The result has both sides' other columns, their common ``area`` (0 if they only touch), whether
-    the left shape is ``covered`` by the right and, ``with_shape``, the common region as ``geom``.
-    The first left column must be a key, and the right columns together. ``where`` is a condition on
-    those columns that is tested before any geometry. Put the layer with larger shapes on the right.
-    """
-    measured = in_parallel(
-        left.sparkSession, lambda: tiles.measure_layer(left), lambda: tiles.measure_layer(right)
-    )
-    return _overlay(*measured, reach, where, with_shape)
-
-
-def intersect_layers(left: DataFrame, right: DataFrame, where: str = "true") -> DataFrame:
+def intersect_layers(left: Layer, right: Layer, where: str = "true") -> DataFrame:
     """The overlay layer: the pairs of ``join_intersects`` with their common region."""
     return join_intersects(left, right, where=where, with_shape=True)
 
 
 def pairs_within_layer(layer: DataFrame, reach: float = 0.0) -> DataFrame:
-    """The pairs ``a < b`` of a layer's rows whose shapes meet, with their common ``area``.
+    """The pairs ``a <= b`` of a layer's rows whose shapes meet, with their common ``area``.
 
     ``a`` and ``b`` are structs of the other columns. Copies of a shape are compared only once, and
     not repeated in the result unless those columns tell them apart. Reads the layer twice.
     """
     keyed = layer.where(shapes.has_polygons("geom")).selectExpr(
         f"{shapes.fingerprint('geom')} AS shape",
-        f"struct({', '.join(_attributes(layer))}) AS member",
+        f"struct({', '.join(attributes_of(layer))}) AS member",
         "geom",
     )
     box = shapes.bounds(shapes.vertices("geom"))
-    distinct = tiles.measure_layer(
-        first_per_key(keyed, ["shape"], ["member"]).selectExpr(
-            "shape", f"{box['xmax']} - {box['xmin']} + {box['ymax']} - {box['ymin']} AS span", "geom"
-        )
-    )
-    others = distinct._replace(frame=distinct.frame.toDF("other", "other_span", "geom"))
+    span = f"{box['xmax']} - {box['xmin']} + {box['ymax']} - {box['ymin']} AS span"
+    distinct = measure_layer(first_per_key(keyed, ["shape"], ["member"]).selectExpr("shape", span, "geom"))
+    others = distinct.view("shape AS other", "span AS other_span", "geom")
     smaller_first = "span < other_span OR (span = other_span AND shape < other)"
-    shape_pairs = _overlay(distinct, others, reach, smaller_first, with_shape=False)
+    across = join_intersects(distinct, others, reach, smaller_first).select("shape", "other", "area")
+    shape_pairs = across.union(distinct.frame.selectExpr("shape", "shape", shapes.area("geom")))
 
     members = keyed.select("shape", "member").distinct()
-    across = shape_pairs.join(members, "shape").join(members.toDF("other", "partner"), "other")
-    copies = members.join(members.toDF("shape", "partner"), "shape").where("member < partner")
-    copies = copies.join(distinct.frame, "shape").withColumn("area", F.expr(shapes.area("geom")))
-    ordered = ("least(member, partner) AS a", "greatest(member, partner) AS b", "area")
-    return across.selectExpr(*ordered).unionByName(copies.selectExpr(*ordered))
+    return (
+        shape_pairs.join(members, "shape")
+        .join(members.toDF("other", "partner"), "other")
+        .where("shape <> other OR member < partner")
+        .selectExpr("least(member, partner) AS a", "greatest(member, partner) AS b", "area")
+    )
 
 
 def assign_largest_overlap(
-    polygons: DataFrame, zones: DataFrame, key: str, within: list[str], tie_break: str
+    polygons: Layer, zones: Layer, key: str, contests: dict[str, str]
 ) -> DataFrame:
     """For each polygon ``key``, the zone of the single pair with the largest common area.
 
-    Zones compete only ``within`` equal values of those columns, such as their level. Touching
-    counts, with area 0. Among areas that tie, the lowest value of the ``tie_break`` column wins.
+    ``contests`` maps each result column to a condition on ``zone`` that picks its competitors. The
+    winner is a struct of the zone's columns. Touching counts, with area 0. Among areas that tie,
+    the lowest zone wins, compared column by column.
     """
-    pairs = join_intersects(polygons.where(f"{key} IS NOT NULL"), zones)
-    best = pairs.groupBy(key, *_attributes(zones)).agg(F.max("area").alias("area"))
-    return least_per_key(best, [key, *within], "-area", AREA_TOLERANCE, [tie_break]).drop("least")
+    polygons, zones = measure_layers(polygons, zones)
+    pairs = join_intersects(polygons.view(where=f"{key} IS NOT NULL"), zones)
+    zone = attributes_of(zones.frame)
+    # However many polygons a key has, its list holds each zone at most once.
+    best = pairs.groupBy(key, *zone).agg(*named(area="max(area)"))
+    entries = best.groupBy(key).agg(*named(entries=f"collect_list(struct({', '.join(zone)}, area))"))
+
+    def winner(rivals: str) -> str:
+        tied = f"zone.area >= array_max({rivals}.area) - {double(AREA_TOLERANCE)}"
+        return f"array_min(filter({rivals}, zone -> {tied})) AS {rivals}"
+
+    fields = (f"filter(entries, zone -> {enters}) AS {name}" for name, enters in contests.items())
+    return entries.selectExpr(key, *fields).selectExpr(key, *map(winner, contests))

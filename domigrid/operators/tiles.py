@@ -1,30 +1,39 @@
 """Cut polygon layers into grid tiles, so that no join ever carries a whole boundary.
 
-A tile describes one shape within one cell, without moving or clipping any edge. A ray going east
-from a point of the cell crosses the shape's outline oddly often exactly if these add up odd:
+A tile describes one shape within one cell, without moving or clipping any edge. Two bit masks tell
+which of its subcells are ``touched`` by the outline and which of the others are ``filled``; that
+settles most points. For the rest, a ray going east crosses the outline oddly often exactly if these
+add up to an odd number:
 
 * the tile's own ``edges`` that the ray crosses;
-* ``beyond``, the parity of the crossings east of the cell at the height of its top side;
-* the ``steps`` above the point: heights at which the outline east of the cell joins the tile's own
-  edges, so that the parity beyond changes.
+* the ``steps`` above the point, which are the heights at which the parity of all the crossings
+  further east changes.
 
 A cell wholly inside a shape is a tile with no edges, and a cell wholly outside has no tile.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from domigrid.functions import double, named, shapes
+from domigrid.functions import shapes
+from domigrid.kernels.tiling import SUBCELLS, tile_batch
 from domigrid.operators import grid
-from domigrid.runtime import checkpoint_measured, deal_out
+from domigrid.runtime import checkpoint_measured
 
-EDGES_ACROSS_CELL = 2.5
+EDGES_ACROSS_CELL = 5
+MAX_TILES_PER_RING = 500_000
+SHAPES_PER_CALL = 1000
+
+TILE_TYPE = """struct<touched:bigint, filled:bigint, steps:array<double>,
+    edges:array<struct<x1:double, y1:double, x2:double, y2:double>>>"""
 
 
 class MeasuredLayer(NamedTuple):
-    """The non-empty shapes of a layer, checkpointed, with the totals that size its grid."""
+    """A checkpointed polygon layer, with the totals that size its grid."""
 
     frame: DataFrame
     srid: int | None
@@ -32,39 +41,48 @@ class MeasuredLayer(NamedTuple):
     n_vertices: int
     box_perimeter: float
     box_area: float
+    largest_box: float
 
     def tile_side(self) -> float:
         """A cell side that gives few edges per tile and no more tiles than vertices."""
         count = max(self.n_vertices, 1)
-        return max(EDGES_ACROSS_CELL * self.box_perimeter / count, math.sqrt(self.box_area / count))
+        least_area = max(self.box_area / count, self.largest_box / MAX_TILES_PER_RING)
+        return max(EDGES_ACROSS_CELL * self.box_perimeter / count, math.sqrt(least_area))
 
     def part_side(self) -> float:
         """A cell side at which the average polygon's box covers only a few cells."""
         count = max(self.n_parts, 1)
-        return max(self.box_perimeter / (4 * count), math.sqrt(self.box_area / count))
+        least_area = max(self.box_area / count, self.largest_box / MAX_TILES_PER_RING)
+        return max(self.box_perimeter / (4 * count), math.sqrt(least_area))
 
+    def view(self, *columns: str, where: str = "true") -> "MeasuredLayer":
+        """Some rows and columns of the layer, whose totals still serve for sizing."""
+        return self._replace(frame=self.frame.where(where).selectExpr(*columns or ["*"]))
 
-def measure_layer(layer: DataFrame) -> MeasuredLayer:
-    """Checkpoint and measure a layer; shapes in several coordinate systems are an error."""
-    box, rings = shapes.bounds("_ring"), shapes.rings("geom")
-    width, height = f"({box['xmax']} - {box['xmin']})", f"({box['ymax']} - {box['ymin']})"
 
-    def over_rings(term: str) -> str:
-        terms = f"transform({rings}, _ring -> {term})"
-        return f"sum({shapes.total(terms)})"
+Layer = DataFrame | MeasuredLayer
 
+
+def measure_layer(layer: Layer) -> MeasuredLayer:
+    """Checkpoint and measure a layer, unless that is done; mixed coordinate systems are an error."""
+    if isinstance(layer, MeasuredLayer):
+        return layer
+    box, rings = shapes.bounds("_ring"), shapes.rings("geom")
+    width, height = f"({box['xmax']} - {box['xmin']})", f"({box['ymax']} - {box['ymin']})"
+    perimeters = f"transform({rings}, _ring -> 2 * ({width} + {height}))"
+    areas = f"transform({rings}, _ring -> {width} * {height})"
     frame, totals = checkpoint_measured(
         layer,
         lowest_srid="min(geom.srid)",
         highest_srid="max(geom.srid)",
         n_parts=f"sum({shapes.n_parts('geom')})",
         n_vertices=f"sum({shapes.n_vertices('geom')})",
-        box_perimeter=over_rings(f"2 * ({width} + {height})"),
-        box_area=over_rings(f"{width} * {height}"),
+        box_perimeter=f"sum({shapes.total(perimeters)})",
+        box_area=f"sum({shapes.total(areas)})",
+        largest_box=f"max(array_max({areas}))",
     )
     srid = common_srid(totals.pop("lowest_srid"), totals.pop("highest_srid"))
-    sizes = {name: value or 0 for name, value in totals.items()}
-    return MeasuredLayer(frame.where(shapes.has_polygons("geom")), srid, **sizes)
+    return MeasuredLayer(frame, srid, **{name: value or 0 for name, value in totals.items()})
 
 
 def common_srid(*srids: int | None) -> int | None:
@@ -80,64 +98,47 @@ def exact_side(side: float) -> float:
     return 2.0 ** round(math.log2(side)) if side > 0 else 1.0
 
 
-def cut_into_tiles(layer: DataFrame, side: float) -> DataFrame:
-    """The tiles of each shape, with the layer's other columns, which must identify it."""
-    owner = [name for name in layer.columns if name != "geom"]
-    top, east = (f"(cell_{axis} + 1) * {double(side)}" for axis in "yx")
-    segments = grid.segments_of(layer).where("x1 <> x2 OR y1 <> y2")
-    segment_rows = deal_out(grid.rows_along(segments, side), *owner, "cell_y")
-    outline_cells = (
-        grid.cells_in_row(segment_rows, side)
-        .groupBy(*owner, "cell_y", "cell_x")
-        .agg(
-            *named(
-                edges="collect_list(struct(x1, y1, x2, y2))",
-                n_exits=f"count_if(step = 0 AND y2 >= {top})",
-            )
-        )
-    )
+def attributes_of(layer: DataFrame) -> list[str]:
+    """The names of a layer's columns other than its geometry."""
+    return [name for name in layer.columns if name != "geom"]
 
-    # A row's top side is crossed evenly often, so the exits up to a cell tell those beyond it.
-    along_row = f"OVER (PARTITION BY {', '.join(owner)}, cell_y ORDER BY cell_x"
-    swept = outline_cells.selectExpr(
-        *owner,
-        "cell_y",
-        "edges",
-        "cell_x AS start",
-        f"int(sum(n_exits) {along_row} ROWS UNBOUNDED PRECEDING) % 2) AS beyond",
-        f"lead(cell_x) {along_row}) AS next_start",
-    )
-    filled = swept.selectExpr(
-        "*", "explode(sequence(start, IF(beyond = 1, next_start - 1, start))) AS cell_x"
-    ).selectExpr(*owner, *grid.CELL, "beyond", "IF(cell_x = start, edges, array()) AS edges")
 
-    def steps_at(end: int) -> str:
-        joins = f"_edge.x{end} >= {east} AND {grid.cell_of(f'_edge.y{end}', side)} = cell_y"
-        return f"filter(edges, _edge -> {joins}).y{end}"
+def cut_into_tiles(layer: DataFrame, side: float, owner: str) -> DataFrame:
+    """The tiles of each shape, with the layer's other columns in the struct ``owner``."""
 
-    tile = f"struct(beyond, concat({steps_at(1)}, {steps_at(2)}) AS steps, edges) AS tile"
-    return filled.selectExpr(*owner, *grid.CELL, tile)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SHAPES_PER_CALL):
+                owners, polygons = batch.slice(start, SHAPES_PER_CALL).columns
+                (row, y, x), tiles = tile_batch(polygons, side)
+                yield pa.record_batch([owners.take(row), x, y, tiles], names)
 
+    names = [owner, *grid.CELL, "tile"]
+    owned = layer.selectExpr(f"struct({', '.join(attributes_of(layer))}) AS {owner}", "geom.polygons")
+    types = (owned.dtypes[0][1], "bigint", "bigint", TILE_TYPE)
+    return owned.mapInArrow(cut, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))
 
-def _products(edge: str, x: str, y: str) -> tuple[str, str]:
-    """Two numbers that are equal on an edge's line; the first is the greater to its left."""
-    return (
-        f"({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1)",
-        f"({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1)",
-    )
+
+def subcell_bit(x: str, y: str, side: float) -> str:
+    """The mask bit of the subcell that holds a position."""
+    column, row = (f"({grid.cell_of(axis, side / SUBCELLS)} & {SUBCELLS - 1})" for axis in (x, y))
+    return f"shiftleft(1L, int({row} * {SUBCELLS} + {column}))"
 
 
-def _crossings_beyond(tile: str, y: str) -> str:
-    return f"{tile}.beyond + size(filter({tile}.steps, _step -> _step > {y}))"
+def _compare_side(edge: str, x: str, y: str, relation: str) -> str:
+    """With ``=``, whether a position is on an edge's line; with ``>``, whether it is to the left."""
+    run, rise = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+    return f"{run} * ({y} - {edge}.y1) {relation} {rise} * ({x} - {edge}.x1)"
 
 
 def is_enclosed(tile: str, x: str, y: str) -> str:
     """Whether the shape encloses a point of the tile's cell; either answer on its outline."""
-    crossed = f"_edge.y1 <= {y} AND {y} < _edge.y2 AND {' > '.join(_products('_edge', x, y))}"
-    return f"({_crossings_beyond(tile, y)} + size(filter({tile}.edges, _edge -> {crossed}))) % 2 = 1"
+    crossed = f"_edge.y1 <= {y} AND {y} < _edge.y2 AND {_compare_side('_edge', x, y, '>')}"
+    return f"""(size(filter({tile}.steps, _step -> _step > {y}))
+        + size(filter({tile}.edges, _edge -> {crossed}))) % 2 = 1"""
 
 
-def is_interior(tile: str, x: str, y: str) -> str:
+def is_interior(tile: str, x: str, y: str, bit: str) -> str:
     """Whether a point of the tile's cell is strictly inside the shape as repair would leave it.
 
     Repair keeps what the rings enclose oddly often, so a stretch that they trace evenly often, such
@@ -145,21 +146,15 @@ def is_interior(tile: str, x: str, y: str) -> str:
     """
 
     def passes(edge: str) -> str:
-        return f"""{edge}.y1 <= {y} AND {y} <= {edge}.y2 AND {" = ".join(_products(edge, x, y))}
+        return f"""{edge}.y1 <= {y} AND {y} <= {edge}.y2 AND {_compare_side(edge, x, y, "=")}
             AND ({edge}.y1 < {edge}.y2 OR ({edge}.x1 <= {x} AND {x} <= {edge}.x2))"""
 
     def traced_oddly_towards(end: int) -> str:
-        collinear = " = ".join(_products("_edge", f"_other.x{end}", f"_other.y{end}"))
+        collinear = _compare_side("_edge", f"_other.x{end}", f"_other.y{end}", "=")
         goes_on = f"(_other.x{end} <> {x} OR _other.y{end} <> {y})"
         alongside = f"{passes('_other')} AND {goes_on} AND {collinear}"
         return f"size(filter({tile}.edges, _other -> {alongside})) % 2 = 1"
 
     on_outline = f"{passes('_edge')} AND ({traced_oddly_towards(1)} OR {traced_oddly_towards(2)})"
-    careful = f"{is_enclosed(tile, x, y)} AND NOT exists({tile}.edges, _edge -> {on_outline})"
-
-    # One pass settles nearly every point; it gives up, with null, on the line of an edge.
-    count = f"""IF({y} < _edge.y1 OR {y} > _edge.y2, _count,
-        CASE WHEN {" < ".join(_products("_edge", x, y))} THEN _count
-        WHEN {" > ".join(_products("_edge", x, y))} THEN _count + int({y} < _edge.y2) END)"""
-    quick = f"aggregate({tile}.edges, {_crossings_beyond(tile, y)}, (_count, _edge) -> {count})"
-    return f"coalesce({quick} % 2 = 1, {careful})"
+    by_edges = f"{is_enclosed(tile, x, y)} AND NOT exists({tile}.edges, _edge -> {on_outline})"
+    return f"IF({tile}.touched & {bit} = 0, {tile}.filled & {bit} <> 0, {by_edges})"

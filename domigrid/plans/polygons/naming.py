@@ -4,26 +4,30 @@ Zones of every source have the same columns: a ``level`` within which they compe
 ``code``, ``name``, their ``parent`` in the register, and ``geom``. So one overlay serves all levels.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import crs, named
 from domigrid.operators.layers import keep_valid, repair_layer, reproject_layer
-from domigrid.operators.overlay import assign_largest_overlap
+from domigrid.operators.overlay import assign_largest_overlap, measure_layers
 from domigrid.operators.relational import (
     append_labelled,
     evolve_columns,
     update_from,
     update_where,
 )
+from domigrid.operators.tiles import Layer, measure_layer
 from domigrid.plans.ingest.jurisdictions import has_label_prefix
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
-from domigrid.runtime import checkpoint, deal_out
+from domigrid.runtime import deal_out, in_parallel
 from domigrid.sources.store import StoredTable, Warehouse
 from domigrid.sources.tables import Inputs
 
 STATE, MUNICIPALITY = "state", "municipality"
 REGISTER_STATE, REGISTER_MUNICIPALITY = "register_state", "register_municipality"
-LEVELS = (STATE, MUNICIPALITY, REGISTER_STATE, REGISTER_MUNICIPALITY)
+OFFICIAL_LEVELS = (STATE, MUNICIPALITY)
+REGISTER_LEVELS = (REGISTER_STATE, REGISTER_MUNICIPALITY)
 
 # A register label such as MX-CMX is a state's; longer ones lie below it.
 STATE_LABEL_LENGTH = 6
@@ -33,6 +37,8 @@ CAPITAL_LABEL = "MX-CMX"
 NAMES = ["estado_name", "municipio_name"]
 NAMED_TABLE = "postal_polygons_named"
 
+_OUTLINE = ("gid", "cp", "geom")
+_HAS_PARENT = f"{REGISTER_MUNICIPALITY}.parent IS NOT NULL"
 _PATCH = {
     "estado_name": f"{REGISTER_MUNICIPALITY}.parent.name",
     "municipio_name": f"{REGISTER_MUNICIPALITY}.name",
@@ -83,13 +89,10 @@ def register_zones_of(inputs: Inputs, with_states: bool = True) -> DataFrame:
     return register_zones(units, outlines, with_states)
 
 
-def winning_zones(polygons: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per postcode of the repaired polygons that meets a zone, with a winner per level."""
-    shapes = polygons.select("gid", "cp", "geom")
-    winners = assign_largest_overlap(shapes, zones, "cp", within=["level"], tie_break="zone_id")
-    zone = "first(struct(zone_id, code, name, parent))"
-    by_level = {level: f"{zone} FILTER (WHERE level = '{level}')" for level in LEVELS}
-    return winners.groupBy("cp").agg(*named(**by_level))
+def winning_zones(polygons: Layer, zones: Layer, levels: Sequence[str]) -> DataFrame:
+    """One row per postcode of the repaired polygons that meets a zone, with each level's winner."""
+    contests = {level: f"zone.level = '{level}'" for level in levels}
+    return assign_largest_overlap(polygons, zones, "cp", contests)
 
 
 def boundary_names() -> dict[str, str]:
@@ -107,42 +110,47 @@ def hierarchy_names() -> dict[str, str]:
     }
 
 
-def _renamed(polygons: DataFrame, zones: DataFrame, names: dict[str, str], *obsolete: str) -> DataFrame:
-    unnamed = polygons.drop(*names, *obsolete, "parent_abbrev", "patched")
-    chosen = winning_zones(polygons, zones).select("cp", *named(**names))
+def _renamed(
+    polygons: Layer, zones: Layer, levels: Sequence[str], names: dict[str, str], obsolete: str
+) -> DataFrame:
+    polygons, zones = measure_layers(polygons, zones)
+    unnamed = polygons.frame.drop(*names, obsolete, "parent_abbrev", "patched")
+    chosen = winning_zones(polygons.view(*_OUTLINE), zones, levels).select("cp", *named(**names))
     return unnamed.join(chosen, "cp", "left").select(*unnamed.columns, *names)
 
 
-def enrich_by_boundaries(polygons: DataFrame, zones: DataFrame) -> DataFrame:
+def enrich_by_boundaries(polygons: Layer, zones: Layer) -> DataFrame:
     """Name repaired polygons from official zones, discarding any earlier names."""
-    return _renamed(polygons, zones, boundary_names(), "estado_isolabel")
+    return _renamed(polygons, zones, OFFICIAL_LEVELS, boundary_names(), "estado_isolabel")
 
 
-def enrich_by_hierarchy(polygons: DataFrame, zones: DataFrame) -> DataFrame:
+def enrich_by_hierarchy(polygons: Layer, zones: Layer) -> DataFrame:
     """Name repaired polygons from register zones, discarding any earlier names."""
-    return _renamed(polygons, zones, hierarchy_names(), "name")
+    return _renamed(polygons, zones, REGISTER_LEVELS, hierarchy_names(), "name")
 
 
-def patch_orphans(polygons: DataFrame, zones: DataFrame) -> DataFrame:
+def patch_orphans(polygons: Layer, zones: Layer) -> DataFrame:
     """Name postcodes without a state after their best register municipality and its parent.
 
     It is all or nothing: if that municipality has no known parent, the runner-up is not tried.
     The polygons may have been named by either method. ``patched`` marks the rows changed.
     """
-    municipalities = zones.where(f"level = '{REGISTER_MUNICIPALITY}'")
-    winners = winning_zones(polygons.where("estado_name IS NULL"), municipalities)
-    fixes = winners.where(f"{REGISTER_MUNICIPALITY}.parent IS NOT NULL").select("cp", *named(**_PATCH))
-    flagged = evolve_columns(polygons, {"patched": "boolean"}).fillna(False, ["patched"])
+    polygons, zones = measure_layers(polygons, zones)
+    orphans = polygons.view(*_OUTLINE, where="estado_name IS NULL")
+    municipalities = zones.view(where=f"level = '{REGISTER_MUNICIPALITY}'")
+    winners = winning_zones(orphans, municipalities, [REGISTER_MUNICIPALITY])
+    fixes = winners.where(_HAS_PARENT).select("cp", *named(**_PATCH))
+    flagged = evolve_columns(polygons.frame, {"patched": "boolean"}).fillna(False, ["patched"])
     assignments = {name: f"source.{name}" for name in NAMES} | {"patched": "true"}
     return update_from(flagged, fixes, ["cp"], assignments)
 
 
-def postcode_names(inputs: Inputs, polygons: DataFrame) -> DataFrame:
+def postcode_names(inputs: Inputs, polygons: Layer) -> DataFrame:
     """Each postcode's names by official boundaries and the patch, from a single overlay."""
     zones = official_zones_of(inputs).union(register_zones_of(inputs, with_states=False))
-    official = winning_zones(polygons, zones).select("*", *named(**boundary_names()))
-    patchable = f"estado_name IS NULL AND {REGISTER_MUNICIPALITY}.parent IS NOT NULL"
-    return update_where(official, _PATCH, patchable).select("cp", *NAMES)
+    winners = winning_zones(polygons, zones, [*OFFICIAL_LEVELS, REGISTER_MUNICIPALITY])
+    official = winners.select("*", *named(**boundary_names()))
+    return update_where(official, _PATCH, f"estado_name IS NULL AND {_HAS_PARENT}").select("cp", *NAMES)
 
 
 def named_postal_polygons(inputs: Inputs) -> DataFrame:
@@ -151,12 +159,6 @@ def named_postal_polygons(inputs: Inputs) -> DataFrame:
     return inputs.read("postal_polygons").join(names, "cp", "left").select("gid", "cp", *NAMES, "geom")
 
 
-def _start(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Inputs, DataFrame, StoredTable]:
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse(spark, out_dir).table(NAMED_TABLE)
-    return inputs, checkpoint(clean_postal_polygons(inputs)), table
-
-
 def name_postcodes_by_boundaries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -165,16 +167,18 @@ def name_postcodes_by_boundaries(
     This is the recommended method. The largest single overlap of any of a postcode's polygons
     decides, and all rows of that postcode get the result.
     """
-    inputs, polygons, table = _start(spark, data_dir, out_dir)
-    return table.replace(enrich_by_boundaries(polygons, official_zones_of(inputs))).drop("geom")
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(NAMED_TABLE)
+    enriched = enrich_by_boundaries(clean_postal_polygons(inputs), official_zones_of(inputs))
+    return table.replace(enriched).drop("geom")
 
 
 def name_postcodes_by_hierarchy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the postal polygons under the register's state and municipality they overlap most."""
-    inputs, polygons, table = _start(spark, data_dir, out_dir)
-    return table.replace(enrich_by_hierarchy(polygons, register_zones_of(inputs))).drop("geom")
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(NAMED_TABLE)
+    enriched = enrich_by_hierarchy(clean_postal_polygons(inputs), register_zones_of(inputs))
+    return table.replace(enriched).drop("geom")
 
 
 def patch_orphan_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,18 +187,24 @@ def patch_orphan_polygons(spark: SparkSession, data_dir: str, out_dir: str | Non
     If no named table is stored yet, the polygons are first named by official boundaries.
     """
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(NAMED_TABLE)
-    if not table.exists():
-        polygons = checkpoint(clean_postal_polygons(inputs))
-        table.replace(enrich_by_boundaries(polygons, official_zones_of(inputs)))
-    patched = patch_orphans(table.read(), register_zones_of(inputs, with_states=False))
-    return table.replace(patched).select("gid", "cp", *NAMES, "patched")
+
+    def named_polygons() -> DataFrame:
+        if table.exists():
+            return table.read()
+        polygons = clean_postal_polygons(inputs)
+        return table.replace(enrich_by_boundaries(polygons, official_zones_of(inputs)))
+
+    polygons, zones = in_parallel(
+        spark, named_polygons, lambda: measure_layer(register_zones_of(inputs, with_states=False))
+    )
+    return table.replace(patch_orphans(polygons, zones)).select("gid", "cp", *NAMES, "patched")
 
 
 def name_and_patch_by_hierarchy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Name postcodes from the register alone, top-down and then bottom-up."""
-    inputs, polygons, table = _start(spark, data_dir, out_dir)
-    zones = checkpoint(register_zones_of(inputs))
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(NAMED_TABLE)
+    polygons, zones = measure_layers(clean_postal_polygons(inputs), register_zones_of(inputs))
     stored = table.replace(enrich_by_hierarchy(polygons, zones))
     return table.replace(patch_orphans(stored, zones)).drop("geom")

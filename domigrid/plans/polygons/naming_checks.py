@@ -11,9 +11,9 @@ from domigrid.runtime import checkpoint, in_parallel
 from domigrid.sources.tables import Inputs
 
 
-def _postcodes_with_winners(inputs: Inputs, zones: DataFrame) -> DataFrame:
+def _postcodes_with_winners(inputs: Inputs, zones: DataFrame, *levels: str) -> DataFrame:
     postcodes = inputs.read("postal_polygons").where("cp IS NOT NULL").groupBy("cp")
-    winners = naming.winning_zones(clean_postal_polygons(inputs), zones)
+    winners = naming.winning_zones(clean_postal_polygons(inputs), zones, levels)
     return postcodes.agg(*named(n_polygons="count(*)")).join(winners, "cp", "left")
 
 
@@ -37,7 +37,8 @@ def compare_naming_methods(spark: SparkSession, data_dir: str) -> DataFrame:
         official_state=official["estado_name"],
         official_municipality=official["municipio_name"],
     )
-    both = _postcodes_with_winners(inputs, zones).select("cp", "n_polygons", *names)
+    winners = _postcodes_with_winners(inputs, zones, *naming.OFFICIAL_LEVELS, *naming.REGISTER_LEVELS)
+    both = winners.select("cp", "n_polygons", *names)
     return both.selectExpr("*", _comparison("state"), _comparison("municipality"))
 
 
@@ -53,7 +54,8 @@ def state_municipality_mismatches(spark: SparkSession, data_dir: str) -> DataFra
         municipality_gid="municipality.zone_id",
         municipio_name="municipality.name",
     )
-    postcodes = _postcodes_with_winners(inputs, naming.official_zones_of(inputs))
+    zones = naming.official_zones_of(inputs)
+    postcodes = _postcodes_with_winners(inputs, zones, *naming.OFFICIAL_LEVELS)
     return postcodes.select("cp", *findings).where("problem IS NOT NULL")
 
 
@@ -63,7 +65,7 @@ def addresses_in_other_municipality(spark: SparkSession, data_dir: str) -> DataF
     zones = checkpoint(naming.official_zones(municipality=inputs.read("municipalities")))
 
     def index_postal_areas() -> PolygonIndex:
-        winners = naming.winning_zones(clean_postal_polygons(inputs), zones)
+        winners = naming.winning_zones(clean_postal_polygons(inputs), zones, [naming.MUNICIPALITY])
         assigned = inputs.read("postal_polygons").join(winners, "cp", "left")
         return PolygonIndex(
             assigned.select("gid", "cp", "municipality.zone_id", "municipality.name", "geom")
