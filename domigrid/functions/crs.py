@@ -74,7 +74,7 @@ def _forward(longitude: str, latitude: str) -> str:
 def project(longitude: str, latitude: str, srid: int = NATIONAL) -> str:
     """The projected point; null for a null coordinate or a position off the map."""
     moved = f"named_struct('srid', {srid}, {_forward(longitude, latitude)})"
-    return f"IF({_has_place(longitude, latitude)}, {moved}, NULL)"
+    return f"IF({_has_place(longitude, latitude)}, {moved}, {shapes.NULL_POINT})"
 
 
 def _from_apex(x: str, y: str) -> str:
@@ -125,7 +125,7 @@ def transform_shape(shape: str, target: int) -> str:
     """A shape with every vertex moved to another coordinate system; null if one is off the map."""
 
     def tagged(polygons: str) -> str:
-        return f"named_struct('srid', {target}, 'kind', {shape}.kind, 'polygons', {polygons})"
+        return f"CAST(struct({target}, {shape}.kind, {polygons}) AS {shapes.SHAPE_TYPE})"
 
     def to_metres(ring: str, _: str) -> str:
         return f"transform({ring}, _v -> named_struct({_forward('_v.x', '_v.y')}))"

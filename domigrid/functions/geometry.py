@@ -7,7 +7,7 @@ it, through any nesting, each with its dimension and its vertex lists.
 from domigrid.functions import shapes
 
 PARTS_TYPE = f"array<struct<dim:int,rings:{shapes.RINGS_TYPE}>>"
-GEOMETRY_TYPE = f"struct<srid:int,kind:string,parts:{PARTS_TYPE}>"
+NULL_GEOMETRY = f"CAST(NULL AS struct<srid:int,kind:string,parts:{PARTS_TYPE}>)"
 POINTS, LINES, POLYGONS = range(3)
 
 # The first five bytes of a WKB point, in little-endian and in big-endian order.

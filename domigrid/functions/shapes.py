@@ -11,19 +11,22 @@ POLYGONS_TYPE = f"array<struct<rings:{RINGS_TYPE}>>"
 POINT_TYPE = "struct<srid:int,x:double,y:double>"
 SHAPE_TYPE = f"struct<srid:int,kind:string,polygons:{POLYGONS_TYPE}>"
 
+# Typed nulls keep all fields nullable, without which a null geometry cannot be read as Arrow.
+NULL_POINT = f"CAST(NULL AS {POINT_TYPE})"
+NULL_SHAPE = f"CAST(NULL AS {SHAPE_TYPE})"
 NO_POLYGONS = f"CAST(array() AS {POLYGONS_TYPE})"
 
 
 def point(x: str, y: str, srid: int | str) -> str:
     """A point, or null if either coordinate is null."""
     fields = f"'srid', {srid}, 'x', {x}, 'y', {y}"
-    return f"IF({x} IS NULL OR {y} IS NULL, NULL, named_struct({fields}))"
+    return f"IF({x} IS NULL OR {y} IS NULL, {NULL_POINT}, named_struct({fields}))"
 
 
 def multipolygon(polygons: str, srid: int | str) -> str:
     """A shape from an array of polygons, or null if the SRID is null."""
     fields = f"'srid', {srid}, 'kind', 'MULTIPOLYGON', 'polygons', {polygons}"
-    return f"IF({srid} IS NULL, NULL, named_struct({fields}))"
+    return f"IF({srid} IS NULL, {NULL_SHAPE}, named_struct({fields}))"
 
 
 def polygon_through(*corners: tuple[str, str]) -> str:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from domigrid.kernels.edges import Polygons, distance_to_segment, greatest_by
+from domigrid.kernels.edges import Edges, Polygons, Strips, distance_to_segment, greatest_by
 from domigrid.kernels.validity import edge_faults, find_faults
 
 MIN_RING_VERTICES = 4
@@ -33,6 +33,16 @@ def _only(shapes: Polygons, which: np.ndarray) -> Polygons:
     return shapes._replace(points=shapes.points[which], ring=shapes.ring[which])
 
 
+def _suspect_edges(edges: Edges, ring: np.ndarray, tolerance: float) -> list[np.ndarray]:
+    """The edges that may make a draft invalid, in ever wider circles.
+
+    A shortcut can leave a whole ring on its wrong side without touching it.
+    """
+    pairs = np.stack(Strips(edges, tolerance).close_pairs())
+    near_other_ring = pairs[:, ring[pairs[0]] != ring[pairs[1]]].ravel()
+    return [np.flatnonzero(edge_faults(edges, ring)), near_other_ring, np.arange(len(ring))]
+
+
 def thin(shapes: Polygons, tolerance: float) -> tuple[Polygons, np.ndarray]:
     """Thinned copies of valid shapes, and the farthest that a dropped vertex lies from each."""
     row = shapes.row[shapes.part[shapes.ring]]
@@ -45,10 +55,9 @@ def thin(shapes: Polygons, tolerance: float) -> tuple[Polygons, np.ndarray]:
         edges, start = draft.edges()
         shortcut = kept & ~np.roll(kept, -1) & (unchecked & (find_faults(draft) > 0))[row]
         forced = np.zeros_like(kept)
-        forced[corners[start[edge_faults(edges, draft.ring[start]) > 0]]] = True
-        forced &= shortcut
-        # A shortcut can pass a whole ring without touching it; then every shortcut is a suspect.
-        forced |= shortcut & ~np.isin(row, row[forced])
+        for suspects in _suspect_edges(edges, draft.ring[start], tolerance):
+            begins = corners[start[suspects]]
+            forced[begins[shortcut[begins] & ~np.isin(row[begins], row[forced])]] = True
         unchecked = np.bincount(row[forced], minlength=shapes.n_rows) > 0
     dropped = np.flatnonzero(~kept)
     error = greatest_by(row[dropped], _deviations(shapes, kept, dropped)[1], shapes.n_rows)

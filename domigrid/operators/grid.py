@@ -63,12 +63,12 @@ def cells_along(segments: DataFrame, side: float, margin: float = 0.0) -> DataFr
     slack = double(margin + side * COURSE_MARGIN)
 
     def x_at(y: str, if_level: str) -> str:
-        share = f"(least(greatest({y}, y1), y2) - y1) / (y2 - y1)"
+        share = f"least(greatest(({y} - y1) / (y2 - y1), 0D), 1D)"
         return f"IF(y1 = y2, {if_level}, x1 + (x2 - x1) * {share})"
 
     enters = x_at(f"cell_y * {double(side)} - {slack}", "x1")
     leaves = x_at(f"(cell_y + 1) * {double(side)} + {slack}", "x2")
     west, east = f"least({enters}, {leaves}) - {slack}", f"greatest({enters}, {leaves}) + {slack}"
-    rows = _cells_between(f"y1 - {slack}", f"y2 + {slack}", side)
+    rows = _cells_between(f"least(y1, y2) - {slack}", f"greatest(y1, y2) + {slack}", side)
     by_row = segments.selectExpr("*", f"{rows} AS cell_y")
     return by_row.selectExpr("*", f"{_cells_between(west, east, side)} AS cell_x")

@@ -77,7 +77,8 @@ def cut_out(layer: DataFrame, polygons: str) -> DataFrame:
 
 def assign_srid(layer: DataFrame, srid: int) -> DataFrame:
     """Tag geometries with a coordinate system without moving them."""
-    return layer.withColumn("geom", F.col("geom").withField("srid", F.lit(srid)))
+    tagged = F.col("geom").withField("srid", F.lit(srid))
+    return layer.withColumn("geom", tagged.cast(layer.schema["geom"].dataType))
 
 
 def reproject_layer(layer: DataFrame, srid: int) -> DataFrame:

@@ -29,9 +29,9 @@ FLAT_COLUMNS = ["id", "country", *TEXT_COLUMNS, "postal_city", "version", "filen
 RECENCY = ["version", "geometry", *TEXT_COLUMNS]
 
 
-def read_release(spark: SparkSession, folder: str) -> DataFrame:
+def read_release(spark: SparkSession, root: str) -> DataFrame:
     """A release stored under ``theme=.../type=...`` folders, with each row's ``filename``."""
-    scan = spark.read.schema(SCHEMAS["open_addresses"]).option("basePath", folder).parquet(folder)
+    scan = spark.read.schema(SCHEMAS["open_addresses"]).option("basePath", root).parquet(root)
     return scan.withColumn("filename", F.col("_metadata.file_path"))
 
 

@@ -1,48 +1,55 @@
 """Learn, without labels, which records of different sources describe the same house.
 
-Pairs are compared on street, number and distance. Expectation-maximisation over the counts of those
-comparisons finds how much each outcome speaks for a link (Fellegi and Sunter 1969; Winkler 1988).
+Candidate pairs are compared on street, number and distance. They are taken to be a mixture of three
+kinds: the same house, another house on its street, and its number on another street.
+Expectation-maximisation over the counts of each comparison pattern finds what each kind looks like
+(Fellegi and Sunter 1969; Winkler 1993).
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domigrid.functions import double, named, text
+from domigrid.functions import crs, double, named, text
 from domigrid.operators.proximity import SiteIndex
 from domigrid.operators.relational import first_per_key
-from domigrid.plans.ingest.csv_addresses import csv_addresses
-from domigrid.plans.matching.houses import BETTER_SOURCES, SOURCES, all_sources
-from domigrid.plans.quality.sources import position_readings
+from domigrid.plans.ingest.csv_addresses import csv_addresses, position_readings
+from domigrid.plans.matching.houses import BETTER_SOURCES, IDENTITY, SOURCES, all_sources
 from domigrid.runtime import checkpoint
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
 SEARCH_METRES = 250.0
 MIN_PROBABILITY = 0.5
-EM_STEPS = 200
+EM_STEPS = 100
 
 # Words that say what kind of street a name belongs to. Any first word with a full stop counts too.
-STREET_TYPES = ("ANDADOR", "AVENIDA", "CALLE", "CALLEJON", "CALZADA", "CAMINO", "CERRADA", "PRIVADA")
+STREET_TYPES = "ANDADOR AVENIDA CALLE CALLEJON CALZADA CAMINO CERRADA PRIVADA".split()
 DISTANCE_STEPS = (3, 6, 12, 25, 60)
 
 # Each comparison's tests from the closest agreement down; its level is the first test passed.
 COMPARISONS = {
     "street": ("name = other.name", "levenshtein(name, other.name, 2) >= 0", "name <> other.name"),
-    "number": ("value = other.value AND number = other.number", "value = other.value", "value <> other.value"),
+    "number": (
+        "value = other.value AND number = other.number",
+        "value = other.value",
+        "value <> other.value",
+    ),
     "position": (*(f"distance <= {metres}" for metres in DISTANCE_STEPS), "true"),
 }
 NOT_COMPARABLE = -1
-
-_IDENTITY = ["source", "source_id"]
+SAME_HOUSE, SAME_STREET, SAME_NUMBER = KINDS = range(3)
 
 
 def comparable(addresses: DataFrame) -> DataFrame:
-    """Records reduced to a bare street ``name``, a ``number`` with its ``value``, and a position."""
+    """Records as a bare street ``name``, a ``number`` with its ``value``, and a position."""
     folded = addresses.select("*", *named(street=text.fold("via"), number=text.fold("hnum")))
-    noise = rf"\A({'|'.join(STREET_TYPES)}|[A-Z]+\.)( |\z)|,.*"
-    parts = named(name=f"nullif(regexp_replace(street, r'{noise}', ''), '')", value=text.house_value("number"))
-    return folded.select(*_IDENTITY, "number", *parts, "geom.x", "geom.y")
+    type_or_remark = rf"\A({'|'.join(STREET_TYPES)}|[A-Z]+\.)( |\z)|,.*"
+    parts = named(
+        name=f"nullif(regexp_replace(street, r'{type_or_remark}', ''), '')",
+        value=text.house_value("number"),
+    )
+    return folded.select(*IDENTITY, "number", *parts, "geom.x", "geom.y")
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:
@@ -52,71 +59,82 @@ def _in_blocks(records: DataFrame) -> DataFrame:
     return blocked.withColumn("block", F.xxhash64("linked_source", "block"))
 
 
-def compared_pairs(records: DataFrame, probes: DataFrame, radius: float) -> DataFrame:
-    """Candidate links from probes to records of better sources, with their comparison ``levels``.
+def _level(tests: tuple[str, ...]) -> str:
+    cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests))
+    return f"CASE {cases} ELSE {NOT_COMPARABLE} END"
+
+
+def compared_pairs(records: DataFrame, radius: float) -> DataFrame:
+    """Candidate links from records to those of better sources, with their comparison ``levels``.
 
-    Of the records that agree with a probe in the same way, none can beat the nearest, so each block
-    is asked only for that one and for the runner-up, which shows what other houses look like.
+    Of the records that agree with one in the same way, none can beat the nearest. So each block is
+    asked only for that one, and for the runner-up, which shows what other houses look like.
     """
-    targets = records.where(F.col("source") != SOURCES[-1]).withColumnRenamed("source", "linked_source")
-    sites = _in_blocks(targets).selectExpr(
-        "block", "source_id AS linked_id", "struct(name, number, value) AS other", "x AS x1", "y AS y1"
+    targets = records.where(F.col("source") != SOURCES[-1])
+    sites = _in_blocks(targets.withColumnRenamed("source", "linked_source")).selectExpr(
+        "block",
+        "source_id AS linked_id",
+        "struct(name, number, value) AS other",
+        "x AS x1",
+        "y AS y1",
     )
     index = SiteIndex(sites, ["linked_id"], radius, keys=["block"], k=2)
-    asked = _in_blocks(probes.selectExpr("*", f"explode({BETTER_SOURCES}) AS linked_source"))
-
-    def level(tests: tuple[str, ...]) -> str:
-        cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests))
-        return f"CASE {cases} ELSE {NOT_COMPARABLE} END"
-
-    levels = f"array({', '.join(map(level, COMPARISONS.values()))}) AS levels"
-    found = index.k_nearest(asked, [*_IDENTITY, "block"], "place")
-    return found.selectExpr(*_IDENTITY, "linked_source", "linked_id", "distance", levels).distinct()
-
-
-def fit_link_weights(levels: np.ndarray, counts: np.ndarray) -> tuple[float, list[np.ndarray]]:
-    """The log odds of a link, and what each level of each comparison adds to them."""
-    shown = [column[:, None] == np.arange(len(tests)) for column, tests in zip(levels.T, COMPARISONS.values())]
-    # Start from the guess that a pair is a link unless some comparison is at its worst level.
-    linked = np.where(np.any([marks[:, -1] for marks in shown], axis=0), 0.01, 0.99)
+    probes = _in_blocks(records.selectExpr("*", f"explode({BETTER_SOURCES}) AS linked_source"))
+    found = index.k_nearest(probes, [*IDENTITY, "block"], "place")
+    levels = f"array({', '.join(map(_level, COMPARISONS.values()))}) AS levels"
+    return found.selectExpr(*IDENTITY, "linked_source", "linked_id", "distance", levels).distinct()
+
+
+def link_probabilities(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each comparison pattern, the fitted chance that a pair with it is the same house."""
+    shown = [
+        column[:, None] == np.arange(len(tests))
+        for column, tests in zip(levels.T, COMPARISONS.values())
+    ]
+    other_street, other_number, _ = (marks[:, -1] for marks in shown)
+    first_guess = np.select([other_street, other_number], [SAME_NUMBER, SAME_STREET], SAME_HOUSE)
+    membership = np.eye(len(KINDS))[first_guess]
     for _ in range(EM_STEPS):
-        classes = np.stack([counts * linked, counts * (1 - linked)])
-        prior = np.log((classes[0].sum() + 1) / (classes[1].sum() + 1))
-        tallies = [classes @ marks + 1 for marks in shown]
-        weights = [np.log(links / links.sum()) - np.log(rest / rest.sum()) for links, rest in tallies]
-        linked = 1 / (1 + np.exp(-prior - sum(marks @ w for marks, w in zip(shown, weights))))
-    return prior, weights
-
-
-def link_records(records: DataFrame, probes: DataFrame, radius: float = SEARCH_METRES) -> DataFrame:
-    """Each probe's likeliest link into each better source, where that is more likely than not."""
-    pairs = checkpoint(compared_pairs(records, probes, radius))
-    # There is one tally per combination of levels, about a hundred at most.
+        weighted = counts[:, None] * membership
+        membership = np.tile(weighted.sum(axis=0) + 1, (len(counts), 1))
+        for marks in shown:
+            tallies = marks.T @ weighted + 1 / marks.shape[1]
+            membership *= np.exp(marks @ np.log(tallies / tallies.sum(axis=0)))
+        membership /= membership.sum(axis=1, keepdims=True)
+    return membership[:, SAME_HOUSE]
+
+
+def link_records(records: DataFrame, radius: float = SEARCH_METRES) -> DataFrame:
+    """Each comparable record's likeliest link into each better source, if more likely than not."""
+    pairs = checkpoint(compared_pairs(records, radius))
+    # There is one tally per combination of levels, so fewer than a hundred.
     tallies = sorted(pairs.groupBy("levels").count().collect())
     table = np.array([[*levels, n] for levels, n in tallies], int).reshape(-1, len(COMPARISONS) + 1)
-    prior, weights = fit_link_weights(table[:, :-1], table[:, -1])
-    evidence = (
-        f"coalesce(get(array({', '.join(map(double, by_level))}), levels[{place}]), 0D)"
-        for place, by_level in enumerate(weights)
+    chances = link_probabilities(table[:, :-1], table[:, -1])
+    cases = (
+        f"WHEN levels = array{tuple(levels)} THEN {double(chance)}"
+        for (levels, _), chance in zip(tallies, chances)
+        if chance > MIN_PROBABILITY
     )
-    probability = f"1 / (1 + exp(-({double(prior)} + {' + '.join(evidence)}))) AS probability"
-    likely = pairs.selectExpr("*", probability).where(f"probability > {MIN_PROBABILITY}")
+    scored = pairs.selectExpr("*", f"CASE {' '.join(cases)} WHEN true THEN 0D END AS probability")
     order = ["probability DESC", "distance", "linked_id"]
-    best = first_per_key(likely, [*_IDENTITY, "linked_source"], order)
+    best = first_per_key(scored.where("probability > 0"), [*IDENTITY, "linked_source"], order)
     return best.withColumnRenamed("distance", "distance_m").drop("levels")
 
 
-def learn_address_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_address_linkage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Link CSV and open addresses to the same house in better sources, despite errors.
 
-    Abbreviated street types, misspellings, missing numbers and shifted positions only lower a link's
-    ``probability``; swapped or unsigned CSV coordinates are tried corrected. Every CSV and open
-    address has a row per source that it is linked to, or one row of nulls.
+    Abbreviated street types, misspellings, missing numbers and shifted positions only lower a
+    link's ``probability``; swapped or unsigned CSV coordinates are also tried corrected. Every CSV
+    and open address has a row per source that it is linked to, or one row of nulls.
     """
     inputs = Inputs(spark, data_dir)
-    readings = position_readings(csv_addresses(inputs)).where("doubt > 0 AND geom.x BETWEEN 0 AND 5e6")
-    corrected = readings.selectExpr("'csv' AS source", "string(gid) AS source_id", "via", "hnum", "geom")
-    records = checkpoint(comparable(all_sources(inputs).drop("postcode").unionByName(corrected)))
-    probes = records.where(F.col("source") != SOURCES[0])
-    links = probes.select(*_IDENTITY).distinct().join(link_records(records, probes), _IDENTITY, "left")
+    on_national_map = f"geom.x BETWEEN 0 AND {double(2 * crs.FALSE_EASTING)}"
+    readings = position_readings(csv_addresses(inputs)).where(f"doubt = 0 OR {on_national_map}")
+    records = checkpoint(comparable(all_sources(inputs, readings)))
+    linkable = records.where(F.col("source") != SOURCES[0]).select(*IDENTITY).distinct()
+    links = linkable.join(link_records(records), IDENTITY, "left")
     return Warehouse(spark, out_dir).table("address_links").replace(links)

@@ -24,11 +24,13 @@ SPLIT = "IF(gid % 5 = 0, 'test', 'train')"
 
 # A context is the addresses that share a name, if one is given, within a cell of so many metres.
 LOCATION_CONTEXTS = (("neighbourhood", 16384), ("street", 256), (None, 128), (None, 1024), (None, 16384))
-CONFLICT_CONTEXTS = (("neighbourhood", 16384), ("street", 256), (None, 512))
+CONFLICT_CONTEXTS = (("neighbourhood", 16384), (None, 128))
 
-# The shares of agreeing neighbours at which one level of support ends and the next begins.
-SUPPORT_STEPS = (0.0, 0.2, 0.5, 0.8)
-N_SUPPORT_LEVELS = len(SUPPORT_STEPS) + 2
+# A feature is the level of a share among other addresses: 0 if there are none, and otherwise 1 plus
+# the number of these steps that the share exceeds.
+SHARE_STEPS = (0.0, 0.2, 0.5, 0.8)
+N_LEVELS = len(SHARE_STEPS) + 2
+N_FEATURES = 2 * len(CONFLICT_CONTEXTS)
 RIDGE = 1.0
 NEWTON_STEPS = 25
 
@@ -97,23 +99,32 @@ def learn_postcode_from_location(
     return predicted.drop("cp")
 
 
-def _with_support(claims: DataFrame) -> DataFrame:
-    """Per labelled claim, the level of ``support`` that other claims give it in each context.
+def _share_level(part: str, whole: str) -> str:
+    passed = (f"int({part} > {double(step)} * ({whole}))" for step in SHARE_STEPS)
+    return f"int({whole} > 0) + {' + '.join(passed)}"
 
-    Level 0 means that there are no others; the rest rise with the share that agree.
+
+def conflict_features(claims: DataFrame) -> DataFrame:
+    """Per labelled claim and context: how many others make it, and how often it was wrong there.
+
+    Only train labels are counted, and never a claim's own.
     """
-    members = _memberships(claims, "gid", "cp", "is_conflict")
-    alike = members.groupBy("context", "cp").agg(F.count("*").alias("n_alike"))
-    sizes = alike.groupBy("context").agg(F.sum("n_alike").alias("n_all"))
-    passed = (f"int(n_alike - 1 > {double(step)} * (n_all - 1))" for step in SUPPORT_STEPS)
-    level = f"int(n_all > 1) + {' + '.join(passed)} AS level"
-    levels = alike.join(sizes, "context").selectExpr("context", "cp", level)
-    labelled = members.where("is_conflict IS NOT NULL")
-    by_scope = (f"max(IF(scope = {scope}, level, 0))" for scope in range(len(CONFLICT_CONTEXTS)))
+    members = _memberships(claims, "gid", "split", "is_conflict", "cp").selectExpr(
+        "*",
+        "int(split = 'train' AND is_conflict IS NOT NULL) AS taught",
+        "int(split = 'train' AND is_conflict IS TRUE) AS wrong",
+    )
+    counts = named(n_alike="count(*)", n_taught="sum(taught)", n_wrong="sum(wrong)")
+    alike = checkpoint(members.groupBy("context", "cp").agg(*counts))
+    history = alike.join(alike.groupBy("context").agg(F.sum("n_alike").alias("n_all")), "context")
+
+    levels = _share_level("n_alike - 1", "n_all - 1"), _share_level("n_wrong - wrong", "n_taught - taught")
+    scopes = range(len(CONFLICT_CONTEXTS))
+    features = (f"max(IF(scope = {scope}, {level}, 0))" for scope in scopes for level in levels)
     return (
-        salted_join(labelled, levels, ["context", "cp"], "inner", ["gid"])
-        .groupBy("gid", "is_conflict")
-        .agg(*named(support=f"array({', '.join(by_scope)})"))
+        salted_join(members.where("is_conflict IS NOT NULL"), history, ["context", "cp"], "inner", ["gid"])
+        .groupBy("gid", "split", "is_conflict")
+        .agg(*named(features=f"array({', '.join(features)})"))
     )
 
 
@@ -140,28 +151,28 @@ def learn_postcode_conflicts(
 ) -> DataFrame:
     """Learn from validated addresses the ``risk`` that a sound-looking postcode is wrong.
 
-    The features say only how many neighbours make the same claim, so the model can also rank
-    addresses that no polygon checks. Polygons give nothing but the label.
+    The features say how many neighbours make the same claim and how that claim fared among the
+    train rows nearby. Polygons give nothing but the label.
     """
     sound = located_addresses(Inputs(spark, data_dir)).where(text.is_sound_postcode("cp"))
-    claims = _with_contexts(sound, CONFLICT_CONTEXTS)
-    claims = checkpoint(claims.selectExpr("gid", "cp", "cp <> polygon.cp AS is_conflict", "contexts"))
-    rows = checkpoint(_with_support(claims).selectExpr("*", f"{SPLIT} AS split"))
+    labels = [f"{SPLIT} AS split", "cp <> polygon.cp AS is_conflict"]
+    claims = _with_contexts(sound, CONFLICT_CONTEXTS).selectExpr("gid", "cp", *labels, "contexts")
+    rows = checkpoint(conflict_features(checkpoint(claims)))
 
-    # There is one tally per combination of levels, a few hundred at most.
+    # There is one tally per combination of levels, N_LEVELS ** N_FEATURES at most.
     counts = [f"count_if(split = '{s}' AND is_conflict = {c})" for s in ("train", "test") for c in (True, False)]
-    tallies = rows.groupBy("support").agg(*map(F.expr, counts)).orderBy("support").collect()
+    tallies = rows.groupBy("features").agg(*map(F.expr, counts)).orderBy("features").collect()
     table = np.array([[*tally[1:], *tally[0]] for tally in tallies], int)
-    table = table.reshape(-1, len(counts) + len(CONFLICT_CONTEXTS))
+    table = table.reshape(-1, len(counts) + N_FEATURES)
     train_wrong, train_right, test_wrong, test_right, *levels = table.T
-    design = np.hstack([np.eye(N_SUPPORT_LEVELS)[level] for level in levels])
+    design = np.hstack([np.eye(N_LEVELS)[level] for level in levels])
     weights = fit_logistic(design, train_wrong, train_wrong + train_right)
     area = area_under_roc(design @ weights, test_wrong, test_right)
     report_metric(Warehouse(spark, out_dir), "postcode_conflicts", "area_under_roc", area)
 
     terms = (
-        f"array({', '.join(map(double, by_level))})[support[{scope}]]"
-        for scope, by_level in enumerate(weights.reshape(-1, N_SUPPORT_LEVELS))
+        f"array({', '.join(map(double, by_level))})[features[{place}]]"
+        for place, by_level in enumerate(weights.reshape(-1, N_LEVELS))
     )
     risk = f"1 / (1 + exp(-({' + '.join(terms)}))) AS risk"
     return rows.selectExpr("gid", "split", "is_conflict", risk)

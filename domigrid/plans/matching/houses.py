@@ -20,6 +20,7 @@ SAME_HOUSE_METRES = 100.0
 
 # The address sources, most trusted first.
 SOURCES = ("survey", "csv", "open")
+IDENTITY = ["source", "source_id"]
 BETTER_SOURCES = f"slice(array{SOURCES}, 1, int(array_position(array{SOURCES}, source)) - 1)"
 
 
@@ -75,11 +76,11 @@ def match_addresses_across_sources(
     )
 
 
-def all_sources(inputs: Inputs) -> DataFrame:
-    """The addresses of every source under common columns, with the postcode that each claims."""
+def all_sources(inputs: Inputs, published: DataFrame) -> DataFrame:
+    """The surveyed, given CSV and open addresses under common columns, with their own postcodes."""
     layers = (
         _surveyed(inputs).selectExpr("string(gid)", "via", "hnum", "postcode_original", "geom"),
-        csv_addresses(inputs).selectExpr("string(gid)", "via", "hnum", "string(NULL)", "geom"),
+        published.selectExpr("string(gid)", "via", "hnum", "string(NULL)", "geom"),
         open_address_points(inputs).select("id", "street", "number", "postcode", "geom"),
     )
     common = (layer.toDF("source_id", "via", "hnum", "postcode", "geom") for layer in layers)
@@ -88,14 +89,13 @@ def all_sources(inputs: Inputs) -> DataFrame:
 
 def drop_superseded(addresses: DataFrame, radius: float) -> DataFrame:
     """Leave out each address that a better source has too, within ``radius``."""
-    identity = ["source", "source_id"]
     keyed = checkpoint(with_match_key(addresses))
-    placed = keyed.select(*identity, "match_key", "geom.x", "geom.y").dropna()
+    placed = keyed.select(*IDENTITY, "match_key", "geom.x", "geom.y").dropna()
     sites = placed.where(F.col("source") != SOURCES[-1]).toDF("rival", "rival_id", "match_key", "x1", "y1")
     index = SiteIndex(sites.drop("rival_id"), ["x1"], radius, keys=["rival", "match_key"])
     probes = placed.selectExpr("*", f"explode({BETTER_SOURCES}) AS rival")
-    superseded = index.candidates(probes, identity).select(*identity).distinct()
-    return keyed.join(checkpoint(superseded), identity, "left_anti").drop("match_key")
+    superseded = index.candidates(probes, IDENTITY).select(*IDENTITY).distinct()
+    return keyed.join(checkpoint(superseded), IDENTITY, "left_anti").drop("match_key")
 
 
 def consolidate_address_sources(
@@ -108,7 +108,7 @@ def consolidate_address_sources(
     inputs = Inputs(spark, data_dir)
     remaining, index = in_parallel(
         spark,
-        lambda: drop_superseded(all_sources(inputs), radius),
+        lambda: drop_superseded(all_sources(inputs, csv_addresses(inputs)), radius),
         lambda: PolygonIndex(inputs.read("postal_polygons")),
     )
     postcode = "coalesce(polygon.cp, postcode) AS postcode"

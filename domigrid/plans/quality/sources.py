@@ -8,7 +8,7 @@ from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.keys import dangling_values, key_problems
 from domigrid.operators.notation import geometry_to_wkt
 from domigrid.operators.relational import append_labelled, first_per_key
-from domigrid.plans.ingest.csv_addresses import csv_addresses
+from domigrid.plans.ingest.csv_addresses import csv_addresses, position_readings
 from domigrid.plans.ingest.open_addresses import open_address_points
 from domigrid.plans.polygons import naming
 from domigrid.plans.polygons.neighbours import known_postcodes
@@ -37,13 +37,6 @@ DEMANDED_TYPES = {
     "open_addresses": ("POINT", crs.WGS84),
 }
 
-# Ways to read a CSV position as (longitude, latitude), likeliest first.
-POSITION_READINGS = {
-    "inside": ("longitude", "latitude"),
-    "swapped": ("latitude", "longitude"),
-    "unsigned": ("-longitude", "latitude"),
-}
-
 
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null, repeated and dangling key values before keys are declared or joined on."""
@@ -89,16 +82,6 @@ def check_geometry_types(spark: SparkSession, data_dir: str, out_dir: str | None
     return totals.select("layer", "kind", "srid", "n_rows", "conforms")
 
 
-def position_readings(addresses: DataFrame) -> DataFrame:
-    """One row per address and ``reading`` of its coordinates, ranked by ``doubt``, as ``geom``."""
-    readings = ", ".join(
-        f"struct({doubt} AS doubt, '{name}' AS reading, {east} AS east, {north} AS north)"
-        for doubt, (name, (east, north)) in enumerate(POSITION_READINGS.items())
-    )
-    options = addresses.selectExpr("*", f"inline(array({readings}))")
-    return options.withColumn("geom", F.expr(crs.project("east", "north"))).drop("east", "north")
-
-
 def check_csv_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the CSV addresses' coordinates, state and municipality against official boundaries.
 

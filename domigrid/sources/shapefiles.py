@@ -91,7 +91,7 @@ def read_shapefiles(inspected: DataFrame, srid: int) -> DataFrame:
     )
     features = deal_out(chunks, "source_file", "records_before").mapInArrow(decode, _FEATURE_SCHEMA)
     tagged = f"named_struct('srid', {srid}, 'kind', shape.kind, 'parts', shape.parts)"
-    return features.selectExpr("*", f"IF(shape IS NULL, NULL, {tagged}) AS geom").drop("shape")
+    return features.selectExpr("*", f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom").drop("shape")
 
 
 def assign_feature_ids(

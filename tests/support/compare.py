@@ -1,7 +1,9 @@
 """Compare result rows without regard to their order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
@@ -30,3 +32,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
     ]
     summary = f"{len(actual)} rows for {len(expected)}; {len(wrong)} differ, such as {wrong[:3]}"
     assert len(actual) == len(expected) and not wrong, summary
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

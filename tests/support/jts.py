@@ -22,7 +22,7 @@ def crossings(rings: list[Ring], x: np.ndarray, y: np.ndarray) -> tuple[np.ndarr
     for ring in rings:
         for (ax, ay), (bx, by) in zip(ring, ring[1:]):
             side = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-            odd ^= ((ay > y) != (by > y)) & ((side > 0) == (by > ay))
+            odd ^= ((ay > y) != (by > y)) & (side * (by - ay) > 0)
             on_edge |= (side == 0) & ((x - ax) * (x - bx) <= 0) & ((y - ay) * (y - by) <= 0)
     return odd, on_edge
 
