@@ -1,28 +1,40 @@
 """Single-linkage clusters of points, without ever listing the pairs inside a crowd.
 
 Cells are so small that all points of one are linked, so only links between cells must be found.
-Most are settled by the cells' boxes and first points; the rest by a nearest-neighbour search.
+Most are settled by the cells' boxes and corner-most points, and the rest by a radius search.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from domigrid.functions import double, named
 from domigrid.operators import grid
 from domigrid.operators.graph import connected_components
 from domigrid.operators.proximity import SiteIndex, euclidean
-from domigrid.runtime import checkpoint, checkpoint_measured
+from domigrid.runtime import checkpoint, checkpoint_measured, in_parallel
 
 # A cell's diagonal is then shorter than the radius, and a link spans at most two cells each way.
 CELLS_PER_RADIUS = 1.5
 LINK_SPAN = 2
-CELLS_PER_BLOCK = 12
+CELLS_PER_BLOCK = 16
+
+# A cell's corner-most points are those with the least value of each of these.
+CORNERS = ("x + y", "x - y", "y - x", "-x - y")
+
+
+def _summaries(placed: DataFrame, keys: Sequence[str], point_id: str) -> DataFrame:
+    """Each occupied cell with its ``first`` id, its size, its box and its corner-most points."""
+    summary = {"first": f"min({point_id})", "size": "count(*)"}
+    for axis in "xy":
+        summary |= {f"{axis}{end}": f"{end}({axis})" for end in ("min", "max")}
+        summary |= {f"{axis}{n}": f"min_by({axis}, {corner})" for n, corner in enumerate(CORNERS)}
+    return placed.groupBy(*keys, *grid.CELL).agg(*named(**summary))
 
 
 def _close_cells(cells: DataFrame, radius: float, keys: Sequence[str]) -> DataFrame:
-    """Pairs of cells ``a, b`` whose boxes are within the radius, and if they are surely linked."""
+    """Pairs of cells ``a, b`` that may be linked, and whether they surely are."""
 
     def blocks(axis: str, before: int, after: int) -> str:
         ends = (grid.cell_of(f"cell_{axis} + {step}", CELLS_PER_BLOCK) for step in (-before, after))
@@ -30,28 +42,39 @@ def _close_cells(cells: DataFrame, radius: float, keys: Sequence[str]) -> DataFr
 
     cell = f"struct({', '.join(name for name in cells.columns if name not in keys)})"
     homes = [f"{grid.cell_of(f'cell_{axis}', CELLS_PER_BLOCK)} AS block_{axis}" for axis in "xy"]
-    hosts = cells.selectExpr(*keys, f"{cell} AS b", *homes)
     visited = [blocks("x", 0, LINK_SPAN), blocks("y", LINK_SPAN, LINK_SPAN)]
+    hosts = cells.selectExpr(*keys, f"{cell} AS b", *homes)
     guests = cells.selectExpr(*keys, f"{cell} AS a", *visited)
+
     ahead = "b.cell_x > a.cell_x OR (b.cell_x = a.cell_x AND b.cell_y > a.cell_y)"
     gap = euclidean(*(f"greatest(a.{v}min - b.{v}max, b.{v}min - a.{v}max, 0D)" for v in "xy"))
-    linked = f"{euclidean('a.x - b.x', 'a.y - b.y')} <= {double(radius)} AS linked"
-    pairs = guests.join(hosts, [*keys, "block_x", "block_y"])
-    return pairs.where(f"({ahead}) AND {gap} <= {double(radius)}").selectExpr(*keys, "a", "b", linked)
+    corner_pairs = product(range(len(CORNERS)), repeat=2)
+    spans = ", ".join(euclidean(f"a.x{m} - b.x{n}", f"a.y{m} - b.y{n}") for m, n in corner_pairs)
+    return (
+        guests.join(hosts.hint("merge"), [*keys, "block_x", "block_y"])
+        .where(f"({ahead}) AND {gap} <= {double(radius)}")
+        .selectExpr(*keys, "a", "b", f"least({spans}) <= {double(radius)} AS linked")
+    )
 
 
-def _confirmed(unsure: DataFrame, points: DataFrame, radius: float, keys: Sequence[str]) -> DataFrame:
+def _confirmed(
+    unsure: DataFrame, points: DataFrame, radius: float, keys: Sequence[str]
+) -> DataFrame:
     """The links among undecided pairs of cells: some point of ``a`` finds one of ``b``."""
 
-    def spots_of(end: str, *also: str) -> DataFrame:
-        wanted = unsure.selectExpr(*keys, *(f"{end}.{name}" for name in grid.CELL), *also).distinct()
-        spots = points.join(wanted, [*keys, *grid.CELL])
-        return spots.select(*wanted.columns[-len(also) :], "x", "y").distinct()
+    def spots_of(end: str, *labels: str) -> DataFrame:
+        cell = (f"{end}.{name}" for name in grid.CELL)
+        wanted = unsure.selectExpr(*keys, *cell, *(f"{label}.first AS {label}" for label in labels))
+        spots = points.join(wanted.distinct(), [*keys, *grid.CELL])
+        return spots.select(*labels, "x", "y").distinct()
 
-    sites = spots_of("b", "b.first AS b").toDF("b", "x1", "y1")
-    index = SiteIndex(sites, ["x1"], radius, keys=["b"], gridded=False)
-    probes = checkpoint(spots_of("a", "a.first AS a", "b.first AS b"))
-    return index.candidates(probes, ["a", "b", "x", "y"]).select("a", "b").distinct()
+    sites = spots_of("b", "b").toDF("b", "x1", "y1")
+    index, probes = in_parallel(
+        points.sparkSession,
+        lambda: SiteIndex(sites, ["x1"], radius, keys=["b"], gridded=False),
+        lambda: checkpoint(spots_of("a", "a", "b")),
+    )
+    return index.any_within(probes, ["a", "b"])
 
 
 def link_clusters(
@@ -62,17 +85,20 @@ def link_clusters(
     Two points are linked if they agree on the non-null ``keys`` and lie at most ``radius`` apart.
     """
     placed = checkpoint(grid.with_cell(points, radius / CELLS_PER_RADIUS))
-    summary = {f"{axis}{end}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")}
-    summary |= {axis: f"min_by({axis}, {point_id})" for axis in "xy"}
-    cells = placed.groupBy(*keys, *grid.CELL).agg(*named(first=f"min({point_id})", **summary))
-    cells = checkpoint(cells)
+    cells = checkpoint(_summaries(placed, keys, point_id))
 
+    # In a cell of one or two points, all are corner-most.
+    unsure = "NOT linked AND greatest(a.size, b.size) > 2"
     pairs = _close_cells(cells, radius, keys)
-    pairs, found = checkpoint_measured(pairs, n_unsure="count_if(NOT linked)")
+    pairs, found = checkpoint_measured(pairs, n_unsure=f"count_if({unsure})")
     links = pairs.where("linked").selectExpr("a.first AS a", "b.first AS b")
     if found["n_unsure"]:
-        links = links.union(_confirmed(pairs.where("NOT linked"), placed, radius, keys))
-
-    labelled = cells.join(connected_components(links).toDF("first", "component"), "first", "left")
-    labelled = labelled.select(*keys, *grid.CELL, F.coalesce("component", "first").alias("cluster"))
-    return placed.join(labelled, [*keys, *grid.CELL]).select(*points.columns, "cluster")
+        links = links.union(_confirmed(pairs.where(unsure), placed, radius, keys))
+
+    shared = (
+        cells.join(connected_components(links).toDF("first", "component"), "first", "left")
+        .where("size > 1 OR component < first")
+        .selectExpr(*keys, *grid.CELL, "coalesce(component, first) AS cluster")
+    )
+    labelled = placed.join(shared, [*keys, *grid.CELL], "left")
+    return labelled.selectExpr(*points.columns, f"coalesce(cluster, {point_id}) AS cluster")

@@ -1,7 +1,8 @@
 """Chains of links of any length: components, nearest sources and paths to the root."""
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domigrid.functions import named
+from domigrid.operators.relational import append_layers
 from domigrid.runtime import checkpoint, checkpoint_counted, checkpoint_measured
 
-# Contraction goes on across the cluster until at most this many links remain.
+# Passes go on across the cluster until at most this many links remain; one task finishes those.
 LINKS_PER_TASK = 100_000
 
 
@@ -66,22 +68,49 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return checkpoint(labels)
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that links lead to, from ``a`` to ``b``, its closest ``source``.
+def _search_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Finish a search over a bounded set of links, of which those from the frontier carry labels."""
+    onward, queue, reached = defaultdict(list), [], {}
+    for batch in batches:
+        schema = batch.select(["b", "hops", "source"]).schema
+        for link in batch.to_pylist():
+            onward[link["a"]].append(link["b"])
+            if link["source"] is not None:
+                heapq.heappush(queue, (link["hops"] + 1, link["source"], link["b"]))
+    while queue:
+        hops, source, node = heapq.heappop(queue)
+        if node not in reached:
+            reached[node] = {"b": node, "hops": hops, "source": source}
+            for neighbour in onward[node]:
+                heapq.heappush(queue, (hops + 1, source, neighbour))
+    if reached:
+        yield pa.RecordBatch.from_pylist(list(reached.values()), schema)
+
+
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """For each other ``node`` that links lead to, from ``a`` to ``b``, its closest ``source``.
 
     ``hops`` is the length of the shortest chain; the lowest source at that distance wins. The
-    search advances one hop per pass, and each pass drops the links that can no longer matter.
+    search advances one hop per pass, and each pass drops the links into the nodes that it reached.
     """
-    reached = sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source")
-    links = checkpoint(links.join(sources.toDF("b"), "b", "left_anti"))
-    for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}").selectExpr("node AS a", "source")
-        offers = links.join(frontier, "a").selectExpr("b AS node", f"{hops} AS hops", "source")
-        best = reached.where("hops > 0").unionByName(offers).groupBy("node")
-        best = best.agg(F.expr("min(struct(hops, source)) AS best")).select("node", "best.*")
-        reached, progress = checkpoint_measured(best, n_new=f"count_if(hops = {hops})")
-        if not progress["n_new"]:
-            return reached
+    frontier, reached = sources.toDF("a").selectExpr("a", "0 AS hops", "a AS source"), []
+    while True:
+        unspent = links.join(frontier.selectExpr("a AS b"), "b", "left_anti")
+        links, n_links = checkpoint_counted(unspent)
+        if n_links <= links_per_task:
+            rest = links.join(frontier, "a", "left").repartition(1)
+            schema = rest.select("b", "hops", "source").schema
+            reached.append(rest.mapInArrow(_search_remainder, schema).toDF(*frontier.columns))
+            break
+        offers = links.join(frontier, "a").groupBy(F.col("b").alias("a"))
+        nearest = offers.agg(*named(hops="min(hops) + 1", source="min(source)"))
+        frontier, n_reached = checkpoint_counted(nearest)
+        reached.append(frontier)
+        if not n_reached:
+            break
+    return append_layers(reached).withColumnRenamed("a", "node")
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:

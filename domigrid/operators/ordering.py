@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domigrid.runtime import checkpoint
+from domigrid.runtime import checkpoint_measured
 
 
 def total_before(frame: DataFrame, order_by: list[str], amount: str, into: str) -> DataFrame:
@@ -14,9 +14,12 @@ def total_before(frame: DataFrame, order_by: list[str], amount: str, into: str)
     Rows are split into ranges and summed within each; only one subtotal per range is collected.
     """
     ranged = frame.repartitionByRange(*map(F.expr, order_by))
-    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-    subtotals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({amount})")).collect())
-    starts = accumulate((subtotals.get(n, 0) for n in range(max(subtotals, default=0))), initial=0)
+    ranged, ranges = checkpoint_measured(
+        ranged.withColumn("_range", F.spark_partition_id()), last="coalesce(max(_range), 0)"
+    )
+    by_range = ranged.groupBy("_range").agg(F.expr(f"sum({amount})"))
+    subtotals = dict(by_range.collect()) if ranges["last"] else {}
+    starts = accumulate((subtotals.get(n, 0) for n in range(ranges["last"])), initial=0)
     window = f"PARTITION BY _range ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
     start = f"array({', '.join(f'{start}L' for start in starts)})[_range]"
     before = f"{start} + sum({amount}) OVER ({window}) - {amount} AS {into}"

@@ -122,7 +122,7 @@ def pairs_within_layer(layer: DataFrame, reach: float = 0.0) -> DataFrame:
 
     members = keyed.select("shape", "member").distinct()
     return (
-        shape_pairs.join(members, "shape")
+        deal_out(shape_pairs.join(members, "shape"), "member")
         .join(members.toDF("other", "partner"), "other")
         .where("shape <> other OR member < partner")
         .selectExpr("least(member, partner) AS a", "greatest(member, partner) AS b", "area")

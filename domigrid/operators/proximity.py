@@ -7,6 +7,7 @@ down only into the boxes that can change their answer, and then meet the sites o
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,15 @@ from domigrid.functions import columns, double, named
 from domigrid.operators import grid
 from domigrid.operators.relational import append_layers, first_per_key, least_per_key
 from domigrid.operators.skew import salted_join
-from domigrid.runtime import checkpoint, checkpoint_counted
+from domigrid.runtime import checkpoint, checkpoint_counted, deal_out
 
 # Distances within a millimetre of each other tie.
 DISTANCE_TOLERANCE = 0.001
-SITES_PER_LEAF = 512
-SPLITS_PER_AXIS = 6
+SITES_PER_ROOT = 512
+SITES_PER_LEAF = 256
+SPLITS_PER_AXIS = 8
 PROBES_PER_SALT = 10_000
+BROADCAST_NODES = 200_000
 
 
 def euclidean(dx: str, dy: str) -> str:
@@ -50,12 +53,26 @@ _TO_BOX = euclidean(*(f"greatest({a}min - {a}, {a} - {a}max, 0D)" for a in "xy")
 _ACROSS_BOX = euclidean(*(f"greatest({a} - {a}min, {a}max - {a})" for a in "xy"))
 
 
+def _slot(middle: str, axis: str) -> str:
+    """Which of a node's slices along one axis holds a site's middle."""
+    share = f"coalesce(try_divide({middle} - _{axis}min, _{axis}max - _{axis}min), 0D)"
+    return f"string(least(floor({SPLITS_PER_AXIS} * {share}), {SPLITS_PER_AXIS - 1}))"
+
+
+class _Nodes(NamedTuple):
+    """Rows keyed by tree node, and whether they were counted to be few enough to broadcast."""
+
+    frame: DataFrame
+    are_few: bool = False
+
+
 class SiteIndex:
     """Sites arranged for searches of the ``k`` nearest within ``radius`` among equal ``keys``.
 
     ``tie_break`` orders sites at the same place, of which only the first ``k`` can ever be found.
     With ``gridded`` off, each key starts as one node; use that where a key's sites lie close
-    together or the radius is unlimited. Searches read their probes more than once.
+    together or the radius is unlimited. A starting node is split above ``root_size`` sites.
+    Searches read their probes more than once.
     """
 
     def __init__(
@@ -67,7 +84,7 @@ class SiteIndex:
         k: int = 1,
         weight: str = "1",
         gridded: bool = True,
-        leaf_size: int = SITES_PER_LEAF,
+        root_size: int = SITES_PER_ROOT,
     ):
         self._tie_break, self._radius, self._k, self._weight = list(tie_break), radius, k, weight
         self._limit = "double('inf')" if math.isinf(radius) else double(radius)
@@ -79,84 +96,117 @@ class SiteIndex:
         elif gridded:
             sites = grid.with_cell(sites, self._side, "x1", "y1")
         sites = sites.dropna(subset=[*keys, "x1"]).withColumn("_path", F.lit(""))
-        self._levels: list[DataFrame] = []
-        self._leaves = self._grow(checkpoint(sites), leaf_size)
-
-    def _grow(self, sites: DataFrame, leaf_size: int) -> DataFrame:
-        """Split crowded nodes level by level, and return all sites with their leaf's path."""
-        ends = {a: (f"{a}1", f"{a}2" if self._are_segments else f"{a}1") for a in "xy"}
-        spread, box, slots = {}, {}, []
-        for a, (start, end) in ends.items():
+        self._levels: list[_Nodes] = []
+        self._leaves = _Nodes(self._grow(checkpoint(sites), root_size))
+
+    def _grow(self, sites: DataFrame, capacity: int) -> DataFrame:
+        """Split crowded nodes level by level, and return all sites with their leaf's path.
+
+        A level lists each child's size, weight and box, and one site's ``x1, y1`` as a witness.
+        """
+        spread, summary, slots = {}, {"_weight": f"sum({self._weight})"}, []
+        for axis in "xy":
+            start, end = f"{axis}1", f"{axis}2" if self._are_segments else f"{axis}1"
             middle = f"({start} + {end}) / 2"
-            spread |= {f"_{a}min": f"min({middle})", f"_{a}max": f"max({middle})"}
-            box |= {f"{a}min": f"min(least({start}, {end}))"}
-            box |= {f"{a}max": f"max(greatest({start}, {end}))"}
-            share = f"coalesce(try_divide({middle} - _{a}min, _{a}max - _{a}min), 0D)"
-            slots.append(f"string(least(floor({SPLITS_PER_AXIS} * {share}), {SPLITS_PER_AXIS - 1}))")
+            slots.append(_slot(middle, axis))
+            spread |= {f"_{axis}min": f"min({middle})", f"_{axis}max": f"max({middle})"}
+            summary[f"{axis}min"] = f"min(least({start}, {end}))"
+            summary[f"{axis}max"] = f"max(greatest({start}, {end}))"
+            summary[start] = f"min_by({start}, xxhash64(x1, y1))"
         descend = columns(_parent="_path", _path=f"concat_ws('/', _path, {', '.join(slots)})")
         place = [*self._node, *(grid.SEGMENT if self._are_segments else ["x1", "y1"])]
-        totals = named(_n="count(*)", _weight=f"sum({self._weight})", **box)
 
-        names, leaves = sites.columns, []
+        names, leaves, too_full = sites.columns, [], f"_n > {capacity}"
         while True:
             sizes = sites.groupBy(*self._node).agg(*named(_n="count(*)", **spread))
-            # Coinciding sites go down one level, where they are thinned out, and no further.
-            divisible = "(_xmin < _xmax OR _ymin < _ymax)" if self._levels else "true"
-            crowded, n_crowded = checkpoint_counted(sizes.where(f"_n > {leaf_size} AND {divisible}"))
+            crowded, n_crowded = checkpoint_counted(sizes.where(too_full))
             if not n_crowded:
                 return append_layers([*leaves, sites.select(*names)])
+            crowded = F.broadcast(crowded) if n_crowded <= BROADCAST_NODES else crowded
             leaves.append(sites.join(crowded, self._node, "left_anti").select(*names))
-            sites = first_per_key(sites.join(crowded, self._node), place, self._tie_break, self._k)
+            sites = sites.join(crowded, self._node)
+            if not self._levels:
+                # Coinciding sites are thinned out on the way down, since no split can part them.
+                sites = first_per_key(sites, place, self._tie_break, self._k)
+                divisible = "(_xmin < _xmax OR _ymin < _ymax)"
+                too_full = f"_n > {min(capacity, SITES_PER_LEAF)} AND {divisible}"
             sites = checkpoint(sites.withColumns(descend).select(*names, "_parent"))
-            children = sites.groupBy(*self._node, "_parent").agg(*totals)
-            self._levels.append(children.withColumnsRenamed({"_path": "_child", "_parent": "_path"}))
-
-    def _at_roots(self, probes: DataFrame) -> DataFrame:
-        probes = probes.where("x IS NOT NULL").withColumn("_path", F.lit(""))
+            children = sites.groupBy(*self._node, "_parent").agg(*named(_n="count(*)", **summary))
+            by_parent = children.withColumnsRenamed({"_path": "_child", "_parent": "_path"})
+            by_parent, n_children = checkpoint_counted(by_parent)
+            self._levels.append(_Nodes(by_parent, n_children <= BROADCAST_NODES))
+
+    def _at_roots(self, probes: DataFrame, probe_key: list[str]) -> DataFrame:
+        probes = probes.where("x IS NOT NULL")
+        if self._levels:
+            probes = checkpoint(deal_out(probes, *probe_key, "x", "y"))
+        probes = probes.selectExpr("*", "'' AS _path", f"{self._limit} AS _bound")
         return grid.cells_around(probes, self._radius, self._side) if self._side else probes
 
-    def _pairs(self, visits: list[DataFrame], probe_key: list[str], limit: str) -> DataFrame:
-        pairs = salted_join(
-            append_layers(visits), self._leaves, self._node, "inner", probe_key, PROBES_PER_SALT
-        )
-        distance = _TO_SEGMENT if self._are_segments else _TO_POINT
-        return pairs.withColumn("distance", F.expr(distance)).where(f"distance <= {limit}")
+    def _meet(self, visits: DataFrame, nodes: _Nodes, probe_key: list[str]) -> DataFrame:
+        if nodes.are_few:
+            return visits.join(F.broadcast(nodes.frame), self._node)
+        spread_by = [*probe_key, "x", "y"]
+        return salted_join(visits, nodes.frame, self._node, "inner", spread_by, PROBES_PER_SALT)
+
+    def _pairs(self, visits: list[DataFrame], probe_key: list[str]) -> DataFrame:
+        pairs = self._meet(append_layers(visits), self._leaves, probe_key)
+        distance = f"{_TO_SEGMENT if self._are_segments else _TO_POINT} AS distance"
+        return pairs.selectExpr("*", distance).where("distance <= _bound")
+
+    def _step_down(
+        self, visits: DataFrame, children: _Nodes, probe_key: list[str], unless: str = "false"
+    ) -> DataFrame:
+        reached = self._meet(visits, children, probe_key)
+        reached = reached.where(f"{_TO_BOX} <= _bound AND NOT {unless}")
+        return checkpoint(reached.withColumn("_path", F.col("_child")).select(*visits.columns))
 
     def candidates(self, probes: DataFrame, probe_key: list[str]) -> DataFrame:
         """Probe and site pairs, with ``distance``, that include each probe's nearest and ties."""
-        visits = [self._at_roots(probes.withColumn("_bound", F.expr(self._limit)))]
-        # A box with k sites or more proves that the k nearest are no farther than its far corner.
-        proven = f"min(IF(_n >= {self._k}, {_ACROSS_BOX}, NULL))"
-        per_probe = f"OVER (PARTITION BY {', '.join(probe_key)})"
-        tighter = f"least(_bound, {proven} {per_probe} + {double(2 * DISTANCE_TOLERANCE)})"
+        # A witness bounds the nearest site, and the far corner of a full enough box the k nearest.
+        proven = _TO_POINT if self._k == 1 else f"IF(_n >= {self._k}, {_ACROSS_BOX}, NULL)"
+        tighter = f"least(min(_bound), min({proven}) + {double(2 * DISTANCE_TOLERANCE)})"
+        visits = [self._at_roots(probes, probe_key)]
         for children in self._levels:
-            deeper = visits[-1].join(children, self._node)
-            deeper = deeper.withColumns(columns(_bound=tighter, _path="_child"))
-            deeper = deeper.where(f"{_TO_BOX} <= _bound").select(*visits[0].columns)
-            visits.append(checkpoint(deeper))
-        return self._pairs(visits, probe_key, "_bound").drop("_bound", "_path")
+            offers = self._meet(visits[-1], children, probe_key)
+            bounds = offers.groupBy(*probe_key).agg(*named(_bound=tighter))
+            narrowed = checkpoint(visits[-1].drop("_bound").join(bounds, probe_key))
+            visits.append(self._step_down(narrowed, children, probe_key))
+        return self._pairs(visits, probe_key).drop("_bound", "_path")
 
     def nearest(self, probes: DataFrame, probe_key: list[str]) -> DataFrame:
         """Per probe that finds a site: the least ``distance``, and the ``tie_break`` columns."""
         return closest(self.candidates(probes, probe_key), probe_key, self._tie_break)
 
     def k_nearest(self, probes: DataFrame, probe_key: list[str], rank: str) -> DataFrame:
-        """Each probe's ``k`` nearest sites, ranked by distance in whole millimetres, then by tie."""
+        """Each probe's ``k`` nearest sites, by distance in whole millimetres and then by tie."""
         order = [f"floor(distance * {round(1 / DISTANCE_TOLERANCE)} + 0.5D)", *self._tie_break]
         return first_per_key(self.candidates(probes, probe_key), probe_key, order, self._k, rank)
 
+    def any_within(self, probes: DataFrame, group_key: list[str]) -> DataFrame:
+        """The groups of probes of which at least one has a site within the radius.
+
+        A group stops searching as soon as one of its probes sees a witness.
+        """
+        visits, found = [self._at_roots(probes, group_key)], []
+        for children in self._levels:
+            sightings = self._meet(visits[-1], children, group_key).where(f"{_TO_POINT} <= _bound")
+            found.append(checkpoint(sightings.select(*group_key).distinct()))
+            searching = visits[-1].join(found[-1], group_key, "left_anti")
+            visits.append(self._step_down(searching, children, group_key))
+        return append_layers([*found, self._pairs(visits, group_key).select(*group_key)]).distinct()
+
     def total_within(self, probes: DataFrame, probe_key: list[str], into: str) -> DataFrame:
         """Per probe that finds a site: the summed ``weight`` of all sites within the radius.
 
         Sites must be at distinct places. A box wholly within the radius is counted unopened.
         """
-        visits, found = [self._at_roots(probes)], []
+        visits, found = [self._at_roots(probes, probe_key)], []
+        whole = f"{_ACROSS_BOX} <= _bound"
         for children in self._levels:
-            reached = visits[-1].join(children, self._node).where(f"{_TO_BOX} <= {self._limit}")
-            steps = columns(_path="_child", _whole=f"{_ACROSS_BOX} <= {self._limit}")
-            reached = checkpoint(reached.withColumns(steps))
-            found.append(reached.where("_whole").select(*probe_key, "_weight"))
-            visits.append(reached.where("NOT _whole").select(*visits[0].columns))
-        singly = self._pairs(visits, probe_key, self._limit)
+            boxes = self._meet(visits[-1], children, probe_key).where(whole)
+            found.append(boxes.select(*probe_key, "_weight"))
+            visits.append(self._step_down(visits[-1], children, probe_key, unless=whole))
+        singly = self._pairs(visits, probe_key)
         found.append(singly.selectExpr(*probe_key, f"{self._weight} AS _weight"))
         return append_layers(found).groupBy(*probe_key).agg(F.sum("_weight").alias(into))

@@ -1,4 +1,4 @@
-"""A shuffled join that stays balanced when a few keys hold much of the larger side."""
+"""A join that stays balanced when a few keys hold much of the larger side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from domigrid.runtime import checkpoint_counted
 
 ROWS_PER_SALT = 100_000
 SAMPLED_PER_SALT = 100
-# Bounds the broadcast list of salted keys. Any further keys simply join unsalted.
+# Bounds the broadcast list of salted keys. Any further, cooler keys simply join unsalted.
 MAX_SALTED_KEYS = 50_000
 
 
@@ -24,18 +24,17 @@ def salted_join(
     A sample finds the hot keys and only their lookup rows are copied. The salt is a hash of the
     ``spread_by`` columns, so a retried task sends each row to the same place as before.
     """
-    sample_fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
-    n_salts = f"int(ceil(count / {sample_fraction * rows_per_salt})) AS n_salts"
-    sampled = facts.select(*keys).sample(sample_fraction, seed=0).groupBy(*keys).count()
-    hot = sampled.selectExpr(f"xxhash64({', '.join(keys)}) AS hot_key", n_salts).where("n_salts > 1")
-    hottest = hot.orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS).dropDuplicates(["hot_key"])
-    hottest, n_hot = checkpoint_counted(hottest)
+    fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
+    sampled = facts.select(F.xxhash64(*keys).alias("hot_key")).sample(fraction, seed=0)
+    n_salts = F.expr(f"int(ceil(count(*) / {fraction * rows_per_salt})) AS n_salts")
+    hot = sampled.groupBy("hot_key").agg(n_salts).where("n_salts > 1")
+    hottest, n_hot = checkpoint_counted(hot.orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS))
     if not n_hot:
         return facts.join(lookup.hint("merge"), keys, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hottest), F.xxhash64(*keys) == F.col("hot_key"), "left")
-        return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "n_salts")
+        return marked.selectExpr("* EXCEPT (hot_key, n_salts)", f"{salt} AS salt")
 
     dealt = salted(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(n_salts, 1)))")
     copied = salted(lookup, "explode(sequence(0, coalesce(n_salts, 1) - 1))")

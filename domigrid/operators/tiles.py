@@ -27,6 +27,9 @@ from domigrid.runtime import checkpoint_measured
 EDGES_ACROSS_CELL = 5
 MAX_TILES_PER_RING = 500_000
 SHAPES_PER_CALL = 1000
+# A point is on an edge within this share of its coordinates, a few rounding steps. So it stays on
+# an edge that repair has split at a rounded crossing.
+ON_EDGE_SHARE = 5e-16
 
 TILE_TYPE = """struct<touched:bigint, filled:bigint, steps:array<double>,
     edges:array<struct<x1:double, y1:double, x2:double, y2:double>>>"""
@@ -125,15 +128,20 @@ def subcell_bit(x: str, y: str, side: float) -> str:
     return f"shiftleft(1L, int({row} * {SUBCELLS} + {column}))"
 
 
-def _compare_side(edge: str, x: str, y: str, relation: str) -> str:
-    """With ``=``, whether a position is on an edge's line; with ``>``, whether it is to the left."""
+def _turn(edge: str, x: str, y: str) -> str:
+    """A position's distance to the left of an edge's line, times the edge's length."""
     run, rise = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
-    return f"{run} * ({y} - {edge}.y1) {relation} {rise} * ({x} - {edge}.x1)"
+    return f"{run} * ({y} - {edge}.y1) - {rise} * ({x} - {edge}.x1)"
+
+
+def _on_line(edge: str, x: str, y: str) -> str:
+    length = f"(abs({edge}.x2 - {edge}.x1) + {edge}.y2 - {edge}.y1)"
+    return f"abs({_turn(edge, x, y)}) <= {ON_EDGE_SHARE} * (abs({x}) + abs({y})) * {length}"
 
 
 def is_enclosed(tile: str, x: str, y: str) -> str:
     """Whether the shape encloses a point of the tile's cell; either answer on its outline."""
-    crossed = f"_edge.y1 <= {y} AND {y} < _edge.y2 AND {_compare_side('_edge', x, y, '>')}"
+    crossed = f"_edge.y1 <= {y} AND {y} < _edge.y2 AND {_turn('_edge', x, y)} > 0"
     return f"""(size(filter({tile}.steps, _step -> _step > {y}))
         + size(filter({tile}.edges, _edge -> {crossed}))) % 2 = 1"""
 
@@ -146,11 +154,11 @@ def is_interior(tile: str, x: str, y: str, bit: str) -> str:
     """
 
     def passes(edge: str) -> str:
-        return f"""{edge}.y1 <= {y} AND {y} <= {edge}.y2 AND {_compare_side(edge, x, y, "=")}
+        return f"""{edge}.y1 <= {y} AND {y} <= {edge}.y2 AND {_on_line(edge, x, y)}
             AND ({edge}.y1 < {edge}.y2 OR ({edge}.x1 <= {x} AND {x} <= {edge}.x2))"""
 
     def traced_oddly_towards(end: int) -> str:
-        collinear = _compare_side("_edge", f"_other.x{end}", f"_other.y{end}", "=")
+        collinear = _on_line("_edge", f"_other.x{end}", f"_other.y{end}")
         goes_on = f"(_other.x{end} <> {x} OR _other.y{end} <> {y})"
         alongside = f"{passes('_other')} AND {goes_on} AND {collinear}"
         return f"size(filter({tile}.edges, _other -> {alongside})) % 2 = 1"

@@ -94,7 +94,7 @@ def drop_superseded(addresses: DataFrame, radius: float) -> DataFrame:
     sites = placed.where(F.col("source") != SOURCES[-1]).toDF("rival", "rival_id", "match_key", "x1", "y1")
     index = SiteIndex(sites.drop("rival_id"), ["x1"], radius, keys=["rival", "match_key"])
     probes = placed.selectExpr("*", f"explode({BETTER_SOURCES}) AS rival")
-    superseded = index.candidates(probes, IDENTITY).select(*IDENTITY).distinct()
+    superseded = index.any_within(probes, IDENTITY)
     return keyed.join(checkpoint(superseded), IDENTITY, "left_anti").drop("match_key")
 
 

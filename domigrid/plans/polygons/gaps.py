@@ -1,4 +1,4 @@
-"""Mend the postal layer where it leaves addresses in no polygon, or in several."""
+"""Mend the postal layer where it leaves addresses in no polygon, in several, or in a wrong one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,3 +150,25 @@ def infer_missing_postal_polygons(
     stored = Warehouse(spark, out_dir).table("inferred_polygons").replace(support.join(fitted, "cp"))
     measures = named(area_m2=shapes.area("geom"), wkt=shapes.to_wkt("geom"))
     return stored.select("cp", "n_addresses", *measures)
+
+
+def suggest_polygon_postcodes(
+    spark: SparkSession, data_dir: str, min_claims: int = MIN_CLAIMS
+) -> DataFrame:
+    """Find polygons whose own postcode is missing, malformed or outvoted by their addresses.
+
+    Validation trusts the polygon, so one wrong label overwrites every claim inside it. A suggestion
+    needs ``min_claims`` addresses and more than half of the polygon's sound claims.
+    """
+    sound = located_addresses(Inputs(spark, data_dir)).where(text.is_sound_postcode("cp"))
+    votes = sound.groupBy("polygon", "cp").count().groupBy("polygon")
+    tallies = votes.agg(
+        *named(suggested_cp="max_by(cp, count)", n_agreeing="max(count)", n_claims="sum(count)")
+    )
+    convincing = f"n_agreeing >= {min_claims} AND 2 * n_agreeing > n_claims"
+    differs = "polygon IS NOT NULL AND polygon.cp IS DISTINCT FROM suggested_cp"
+    problem = f"""CASE WHEN polygon.cp IS NULL THEN 'missing'
+        WHEN {text.is_sound_postcode("polygon.cp")} THEN 'outvoted' ELSE 'malformed' END"""
+    return filter_once(tallies, f"{convincing} AND {differs}").selectExpr(
+        "polygon.gid AS polygon_gid", "polygon.cp", f"{problem} AS problem", "* EXCEPT (polygon)"
+    )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import crs, named
+from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.layers import keep_valid, repair_layer, reproject_layer
 from domigrid.operators.overlay import assign_largest_overlap, measure_layers
 from domigrid.operators.relational import (
@@ -89,6 +90,19 @@ def register_zones_of(inputs: Inputs, with_states: bool = True) -> DataFrame:
     return register_zones(units, outlines, with_states)
 
 
+def official_index(inputs: Inputs) -> PolygonIndex:
+    """The valid official boundaries of both levels, ready for locating points."""
+    zones = official_zones_of(inputs).select("zone_id", "level", "name", "geom")
+    return PolygonIndex(zones, group_by="level")
+
+
+def with_official_zones(points: DataFrame, index: PolygonIndex) -> DataFrame:
+    """Add the ``state`` and the ``municipality`` that hold each point itself."""
+    for level in OFFICIAL_LEVELS:
+        points = index.locate(points, level, group=f"'{level}'")
+    return points
+
+
 def winning_zones(polygons: Layer, zones: Layer, levels: Sequence[str]) -> DataFrame:
     """One row per postcode of the repaired polygons that meets a zone, with each level's winner."""
     contests = {level: f"zone.level = '{level}'" for level in levels}

@@ -1,12 +1,14 @@
 """The whole build, from loaded tables or from raw deliveries to the published CSV."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.keys import check_primary_key
 from domigrid.operators.layers import repair_layer
+from domigrid.operators.tiles import MeasuredLayer, measure_layer
 from domigrid.plans.ingest import shapefiles
 from domigrid.plans.ingest.archives import stage_archives
 from domigrid.plans.ingest.jurisdictions import REGISTER_TABLES, has_label_prefix
@@ -38,6 +40,10 @@ class AddressBuild:
     official_zones: DataFrame | None
     register_zones: DataFrame
 
+    @cached_property
+    def _prepared_register(self) -> MeasuredLayer:
+        return measure_layer(self.register_zones)
+
     def clean(self) -> None:
         repaired = repair_layer(deal_out(self.postal_polygons, "gid"))
         self.warehouse.table(CLEAN_TABLE).replace(repaired)
@@ -46,14 +52,14 @@ class AddressBuild:
         """Name by the official boundaries or, without any, by the register."""
         polygons = self.warehouse.table(CLEAN_TABLE).read()
         if self.official_zones is None:
-            named = naming.enrich_by_hierarchy(polygons, self.register_zones)
+            named = naming.enrich_by_hierarchy(polygons, self._prepared_register)
         else:
             named = naming.enrich_by_boundaries(polygons, self.official_zones)
         self.warehouse.table(naming.NAMED_TABLE).replace(named)
 
     def patch(self) -> None:
         table = self.warehouse.table(naming.NAMED_TABLE)
-        table.replace(naming.patch_orphans(table.read(), self.register_zones))
+        table.replace(naming.patch_orphans(table.read(), self._prepared_register))
 
     def stage(self) -> None:
         build_staging(self.addresses, self.warehouse.table(STAGING_TABLE))
@@ -80,10 +86,11 @@ class AddressBuild:
 
         in_parallel(
             self.warehouse.spark,
-            lambda: run_due(self.clean, self.name, self.patch),
+            lambda: run_due(self.clean, self.name),
             lambda: run_due(self.stage),
+            lambda: "patch" in due and self._prepared_register,
         )
-        run_due(self.validate)
+        run_due(self.patch, self.validate)
         return self.export()
 
 

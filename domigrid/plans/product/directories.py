@@ -15,13 +15,14 @@ from domigrid.sources.tables import Inputs
 def filed_addresses(inputs: Inputs) -> DataFrame:
     """Addresses under their best known real ``postcode`` and folded ``street``, with their value."""
     folded = located_addresses(inputs).selectExpr(
+        "gid",
         "coalesce(polygon.cp, cp) AS postcode",
         f"{text.fold(text.compose_street())} AS street",
         f"{text.fold('numext')} AS number",
         "geom",
     )
     filed = folded.where(f"{text.is_real_postcode('postcode')} AND street <> ''")
-    return filed.selectExpr("postcode", "street", f"{text.house_value('number')} AS value", "geom")
+    return filed.selectExpr("* EXCEPT (number)", f"{text.house_value('number')} AS value")
 
 
 def street_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from domigrid.functions import shapes
+from domigrid.functions import named, shapes
 from domigrid.operators.containment import PolygonIndex
 from domigrid.plans.ingest.shapefiles import postal_edition
 from domigrid.plans.product.validation import (
     STAGING_TABLE,
+    located_addresses,
     project_addresses,
     validate_postcodes,
 )
@@ -48,6 +49,26 @@ def merge_postal_edition(spark: SparkSession, data_dir: str, out_dir: str | None
     return merged.selectExpr("*", f"{shapes.n_vertices('geom')} AS n_vertices").drop("geom")
 
 
+def _edition_index(inputs: Inputs) -> PolygonIndex:
+    return PolygonIndex(postal_edition(inputs).select("gid", "cp", "geom"))
+
+
+def postcode_edition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a delivered edition: how many addresses it would move from which postcode to which.
+
+    Nothing is stored. ``share`` is of all the addresses that have the earlier postcode, so the
+    result also serves as a table for converting figures kept by postcode.
+    """
+    inputs = Inputs(spark, data_dir)
+    located, edition = in_parallel(
+        spark, lambda: located_addresses(inputs), lambda: _edition_index(inputs)
+    )
+    move = named(postcode_before="polygon.cp", postcode_after="coalesce(newer, polygon).cp")
+    counts = edition.locate(located, "newer").groupBy(*move).agg(*named(n_addresses="count(*)"))
+    share = "n_addresses / sum(n_addresses) OVER (PARTITION BY postcode_before) AS share"
+    return counts.selectExpr("*", share).where("postcode_before IS DISTINCT FROM postcode_after")
+
+
 def revalidate_with_new_edition(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -64,9 +85,7 @@ def revalidate_with_new_edition(
         staging = project_addresses(inputs.spread("address_points"))
         return table.replace(validate_postcodes(staging, PolygonIndex(inputs.read("postal_polygons"))))
 
-    staging, edition = in_parallel(
-        spark, first_validation, lambda: PolygonIndex(postal_edition(inputs).select("gid", "cp", "geom"))
-    )
+    staging, edition = in_parallel(spark, first_validation, lambda: _edition_index(inputs))
     if "postcode_before" not in staging.columns:
         staging = staging.selectExpr("*", "postcode_validado AS postcode_before")
     stored = table.replace(validate_postcodes(staging, edition, flag="rewritten"))

@@ -1,22 +1,25 @@
-"""Look closer at the addresses that lie in no postal polygon, or not in the one they claim."""
+"""Look closer at addresses that are not where their postcode or house number says."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from domigrid.functions import named, text
+from domigrid.functions import double, named, text
 from domigrid.operators import grid
 from domigrid.operators.clustering import link_clusters
 from domigrid.operators.containment import PolygonIndex
-from domigrid.operators.proximity import SiteIndex, closest, zero_if_touching
+from domigrid.operators.proximity import SiteIndex, closest, euclidean, zero_if_touching
 from domigrid.operators.relational import filter_once, most_frequent
+from domigrid.plans.polygons import naming
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
+from domigrid.plans.product.directories import filed_addresses
 from domigrid.plans.product.validation import located_addresses
 from domigrid.runtime import checkpoint, in_parallel
 from domigrid.sources.tables import Inputs
 
 SUGGESTION_METRES = 1000.0
 CLUSTER_METRES = 50.0
-# Only few addresses are measured against outlines, so large leaves beat a deeper tree.
-EDGES_PER_LEAF = 2048
+STRAY_METRES = 100.0
+# Only few addresses are measured against outlines, so a tree pays off only for many edges.
+EDGES_PER_ROOT = 2048
 
 
 def _outline_segments(inputs: Inputs) -> DataFrame:
@@ -45,7 +48,7 @@ def nearest_polygon_for_orphans(
     orphans, outlines = in_parallel(
         spark,
         find_orphans,
-        lambda: SiteIndex(_outline_segments(inputs), site, radius, leaf_size=EDGES_PER_LEAF),
+        lambda: SiteIndex(_outline_segments(inputs), site, radius, root_size=EDGES_PER_ROOT),
     )
     nearby = outlines.candidates(orphans.select("gid", "x", "y"), ["gid"])
     inside = orphans.where("beneath IS NOT NULL").selectExpr("gid", "beneath.gid", "beneath.cp", "0D")
@@ -67,7 +70,7 @@ def conflict_distances(inputs: Inputs) -> DataFrame:
 
     def index_outlines() -> SiteIndex:
         segments = _outline_segments(inputs)
-        return SiteIndex(segments, ["polygon_gid"], keys=["cp"], gridded=False, leaf_size=EDGES_PER_LEAF)
+        return SiteIndex(segments, ["polygon_gid"], keys=["cp"], gridded=False, root_size=EDGES_PER_ROOT)
 
     conflicts, outlines = in_parallel(inputs.spark, find_conflicts, index_outlines)
     nearby = outlines.candidates(conflicts.select("gid", "cp", "x", "y"), ["gid"])
@@ -103,3 +106,48 @@ def orphan_point_clusters(
     extent = named(n_addresses="count(*)", xmin="min(x)", ymin="min(y)", xmax="max(x)", ymax="max(y)")
     claims = most_frequent(members, ["cluster_gid"], "claimed_postcode")
     return members.groupBy("cluster_gid").agg(*extent).join(claims, "cluster_gid", "left")
+
+
+def name_orphan_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each orphan address the official state and municipality that hold the point itself.
+
+    The product takes its names from postal polygons, so it publishes these addresses without any.
+    """
+    inputs = Inputs(spark, data_dir)
+
+    def find_orphans() -> DataFrame:
+        orphans = filter_once(located_addresses(inputs), "geom IS NOT NULL AND polygon.cp IS NULL")
+        return orphans.select("gid", "cp", "geom")
+
+    orphans, boundaries = in_parallel(spark, find_orphans, lambda: naming.official_index(inputs))
+    return naming.with_official_zones(orphans, boundaries).selectExpr(
+        "gid",
+        "cp AS postcode_original",
+        "state.name AS estado_name",
+        "municipality.zone_id AS municipality_gid",
+        "municipality.name AS municipio_name",
+    )
+
+
+def stray_house_numbers(
+    spark: SparkSession, data_dir: str, metres: float = STRAY_METRES
+) -> DataFrame:
+    """Find addresses far from the houses numbered just below and above them on their street.
+
+    Where those two stand within ``metres`` of each other but the address is farther than that from
+    both, its position or its number is likely wrong.
+    """
+    house, limit = ["postcode", "street", "value"], double(metres)
+    filed = filed_addresses(Inputs(spark, data_dir))
+    filed = checkpoint(filed.select("gid", *house, "geom.x", "geom.y").dropna())
+    along_street = "(struct(x, y)) OVER (PARTITION BY postcode, street ORDER BY value)"
+    settled = (
+        filed.groupBy(*house)
+        .agg(*named(x="avg(x)", y="avg(y)"))
+        .select(*house, *named(below=f"lag{along_street}", above=f"lead{along_street}"))
+        .where(f"{euclidean('above.x - below.x', 'above.y - below.y')} <= {limit}")
+    )
+    distances = ", ".join(euclidean(f"x - {end}.x", f"y - {end}.y") for end in ("below", "above"))
+    findings = named(house_number="value", distance_m=f"least({distances})")
+    strays = filed.join(settled, house).select("gid", "postcode", "street", *findings)
+    return strays.where(f"distance_m > {limit}")

@@ -13,7 +13,7 @@ from domigrid.plans.ingest.open_addresses import open_address_points
 from domigrid.plans.polygons import naming
 from domigrid.plans.polygons.neighbours import known_postcodes
 from domigrid.plans.quality.outcomes import IS_ZERO, OUTCOME
-from domigrid.runtime import checkpoint, in_parallel
+from domigrid.runtime import checkpoint, deal_out, in_parallel
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
@@ -89,14 +89,12 @@ def check_csv_places(spark: SparkSession, data_dir: str) -> DataFrame:
     longitude's sign changed.
     """
     inputs = Inputs(spark, data_dir)
-    zones = naming.official_zones_of(inputs).select("zone_id", "level", "name", "geom")
-    index, located = in_parallel(
+    index, addresses = in_parallel(
         spark,
-        lambda: PolygonIndex(zones, group_by="level"),
-        lambda: position_readings(checkpoint(csv_addresses(inputs).drop("via", "hnum", "nsvia"))),
+        lambda: naming.official_index(inputs),
+        lambda: checkpoint(csv_addresses(inputs).drop("via", "hnum", "nsvia")),
     )
-    for level in (naming.MUNICIPALITY, naming.STATE):
-        located = index.locate(located, level, group=f"'{level}'")
+    located = naming.with_official_zones(position_readings(deal_out(addresses, "gid")), index)
     findings = named(
         position_status="""CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
             WHEN municipality IS NULL THEN 'outside' ELSE reading END""",

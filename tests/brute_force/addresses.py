@@ -15,6 +15,7 @@ from tests.brute_force.basics import (
     flat,
     fold,
     grouped,
+    is_sound,
     is_zero,
     latitude_longitude,
     pick,
@@ -345,3 +346,34 @@ class AddressJobs(PolygonJobs):
         for block in blocks:
             area, count = block["figure"].area, counts[block["gid"]]
             yield *pick(block, "source_file record_no cvegeo"), area, count, 1e4 * count / area if area else None
+
+    def name_orphan_addresses(self):
+        states = self.holders([a["at"] for a in self.surveyed], self.usable("states"))
+        for a, *holders in zip(self.surveyed, states, self.municipalities_holding):
+            if a["at"] and a["validated"] is None:
+                state, town = (rows[0] if rows else None for rows in holders)
+                yield a["gid"], a["cp"], *pick(state, "nomgeo"), *pick(town, "gid nomgeo")
+
+    def stray_house_numbers(self):
+        for street, rows in self.streets.items():
+            houses = grouped((a for a in rows if a["at"]), lambda a: house_value(a["hnum"]))
+            values = sorted(houses.keys() - {None})
+            for low, value, high in zip(values, values[1:], values[2:]):
+                ends = mean(houses[low]), mean(houses[high])
+                for a in houses[value]:
+                    distance = min(math.dist(a["at"], end) for end in ends)
+                    if math.dist(*ends) <= 100 < distance:
+                        yield a["gid"], *street, value, distance
+
+    def suggest_polygon_postcodes(self):
+        voters = (a for a in self.surveyed if a["holders"] and is_sound(a["cp"]))
+        for (gid, own), rows in grouped(voters, lambda a: pick(a["holders"][0], "gid cp")).items():
+            [(claim, count)] = Counter(a["cp"] for a in rows).most_common(1)
+            if claim != own and count >= 3 and count > len(rows) / 2:
+                problem = "missing" if own is None else "outvoted" if is_sound(own) else "malformed"
+                yield gid, own, problem, claim, count, len(rows)
+
+    def postcode_edition_moves(self):
+        moves = Counter(row[1:3] for row in self.revalidate_with_new_edition())
+        totals = Counter(address["validated"] for address in self.surveyed)
+        return [(old, new, n, n / totals[old]) for (old, new), n in moves.items() if old != new]

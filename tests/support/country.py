@@ -153,6 +153,7 @@ def address_points() -> list[dict]:
     changes += [{"numext": number} for number in ("S/N", "012-A", "0", "9" * 24, " 7 ", "")]
     changes += [{"nomvial": name} for name in (" álamo\t", 'A, "B"\\', "A\r\nB", "")]
     changes += [{"tipovial": None, "nomvial": None}, {"cp": ""}, {"cp": "00000\n"}, {"cp": "90012"}]
+    changes += [{"numext": "5", "geom": point(EAST + 60, NORTH + 500)}]
     changes += [{"cp": "90002", "geom": point(EAST + 1600, NORTH + 300)}]
     return sound + [sound[0] | odd | {"gid": 5000 + n} for n, odd in enumerate(changes)]
 

@@ -32,10 +32,11 @@ def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).isEmpty()
 
 
-def test_the_nearest_source_wins_and_then_the_lowest(spark):
+@pytest.mark.parametrize("links_per_task", [100, 8, 0])
+def test_the_nearest_source_wins_and_then_the_lowest(spark, links_per_task):
     links = [(1, 10), (10, 11), (11, 12), (12, 2), (11, 13), (13, 14), (14, 15), (20, 21)]
     frame, sources = spark.createDataFrame(links, "a int, b int"), spark.sql("VALUES (2), (1)")
-    found = nearest_sources(both_ways(frame), sources)
+    found = nearest_sources(both_ways(frame), sources, links_per_task)
     assert sorted(rows_of(found)) == [(10, 1, 1), (11, 2, 1), (12, 1, 2), (13, 3, 1), (14, 4, 1), (15, 5, 1)]
 
 

@@ -39,10 +39,10 @@ def probes(spark):
     return numbered(spark, [*PROBES, (None, None)], "probe int, x double, y double")
 
 
-@pytest.mark.parametrize("leaf_size", [1000, 12])
-def test_the_k_nearest_are_exact(spark, probes, leaf_size):
+@pytest.mark.parametrize("root_size", [1000, 12])
+def test_the_k_nearest_are_exact(spark, probes, root_size):
     sites = numbered(spark, [*SITES, (None, None)], "site int, x1 double, y1 double")
-    index = SiteIndex(sites, ["site"], RADIUS, k=3, leaf_size=leaf_size)
+    index = SiteIndex(sites, ["site"], RADIUS, k=3, root_size=root_size)
     expected = []
     for probe, at in enumerate(PROBES):
         distances = [(math.dist(at, spot), site) for site, spot in enumerate(SITES)]
@@ -52,20 +52,22 @@ def test_the_k_nearest_are_exact(spark, probes, leaf_size):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("leaf_size", [1000, 12])
-def test_totals_within_the_radius_are_exact(spark, probes, leaf_size):
+@pytest.mark.parametrize("root_size", [1000, 12])
+def test_totals_within_the_radius_are_exact(spark, probes, root_size):
     spots = [(*at, n) for at, n in Counter(SITES).items()]
     sites = numbered(spark, spots, "site int, x1 double, y1 double, n bigint")
-    index = SiteIndex(sites, ["site"], RADIUS, weight="n", leaf_size=leaf_size)
+    index = SiteIndex(sites, ["site"], RADIUS, weight="n", root_size=root_size)
     close = (n for (n, at), spot in product(enumerate(PROBES), SITES) if math.dist(at, spot) <= RADIUS)
-    assert dict(rows_of(index.total_within(probes, ["probe"], "total"))) == Counter(close)
+    expected = Counter(close)
+    assert dict(rows_of(index.total_within(probes, ["probe"], "total"))) == expected
+    assert sorted(rows_of(index.any_within(probes, ["probe"]))) == [(n,) for n in sorted(expected)]
 
 
-@pytest.mark.parametrize("radius, leaf_size", [(RADIUS, 1000), (RADIUS, 25), (math.inf, 25)])
-def test_the_nearest_segment_is_exact(spark, probes, radius, leaf_size):
+@pytest.mark.parametrize("radius, root_size", [(RADIUS, 1000), (RADIUS, 25), (math.inf, 25)])
+def test_the_nearest_segment_is_exact(spark, probes, radius, root_size):
     segments = [(*a, *b) for a, b in zip(SITES[:90], SITES[3:])]
     sites = numbered(spark, segments, "site int, x1 double, y1 double, x2 double, y2 double")
-    index = SiteIndex(sites, ["site"], radius, gridded=radius < math.inf, leaf_size=leaf_size)
+    index = SiteIndex(sites, ["site"], radius, gridded=radius < math.inf, root_size=root_size)
     expected = []
     for probe, at in enumerate(PROBES):
         distances = [(segment_distance(at, s[:2], s[2:]), n) for n, s in enumerate(segments)]
