@@ -22,7 +22,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
             command.add_argument(option, action="store_true")
         else:
             command.add_argument(option, type=kind, default=parameter.default, help="[%(default)s]")
-    command.add_argument("--result", help="a new folder for the result as Parquet; else it is shown")
+    command.add_argument(
+        "--result", help="a new folder for the result as Parquet; else it is shown"
+    )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -106,7 +106,9 @@ def latitude_of(x: str, y: str) -> str:
 def _by_source(geometry: str, target: int, retagged: str, projected: str, unprojected: str) -> str:
     if target not in (WGS84, *PROJECTED):
         raise ValueError(f"Unknown SRID {target}")
-    from_degrees, from_metres = (retagged, unprojected) if target == WGS84 else (projected, retagged)
+    from_degrees, from_metres = (
+        (retagged, unprojected) if target == WGS84 else (projected, retagged)
+    )
     return f"""CASE WHEN {geometry} IS NULL THEN NULL
         WHEN {geometry}.srid = {WGS84} THEN {from_degrees}
         WHEN {geometry}.srid IN {PROJECTED} THEN {from_metres}

@@ -41,7 +41,9 @@ def first_vertex(geometry: str) -> str:
 def promote_to_multi(geometry: str) -> str:
     """The geometry under its multi-part type."""
     is_single = f"{geometry}.kind IN ('POINT', 'LINESTRING', 'POLYGON')"
-    fields = f"'srid', {geometry}.srid, 'kind', 'MULTI' || {geometry}.kind, 'parts', {geometry}.parts"
+    fields = (
+        f"'srid', {geometry}.srid, 'kind', 'MULTI' || {geometry}.kind, 'parts', {geometry}.parts"
+    )
     return f"IF({is_single}, named_struct({fields}), {geometry})"
 
 

@@ -26,7 +26,8 @@ def bare_postcode(postcode: str) -> str:
 
 def outcome(original: str, validated: str) -> str:
     """What validation found: ``orphan``, ``no_original``, ``match`` or ``conflict``."""
-    return f"""CASE WHEN {validated} IS NULL THEN 'orphan' WHEN {original} IS NULL THEN 'no_original'
+    return f"""CASE WHEN {validated} IS NULL THEN 'orphan'
+        WHEN {original} IS NULL THEN 'no_original'
         WHEN {original} = {validated} THEN 'match' ELSE 'conflict' END"""
 
 
@@ -69,4 +70,6 @@ def natural_key(name: str) -> str:
     tokens = f"regexp_extract_all({name}, '[0-9]+|[^0-9]+', 0)"
     digits = "trim(LEADING '0' FROM _token)"
     number = f"concat(lpad(string(length({digits})), 6, '0'), {digits})"
-    return f"array_join(transform({tokens}, _token -> IF(_token RLIKE '[0-9]', {number}, _token)), '')"
+    return (
+        f"array_join(transform({tokens}, _token -> IF(_token RLIKE '[0-9]', {number}, _token)), '')"
+    )

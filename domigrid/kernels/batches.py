@@ -80,7 +80,7 @@ def _closing_edges(own: Edges, near: Edges, anchor: np.ndarray, inside: np.ndarr
     """Stand-ins, east of a polygon, for the distant edges of the zone that it is compared with.
 
     A chain of distant edges crosses an eastward ray as often, modulo two, as upright edges raised
-    from its ends do. One more upright edge is needed if the anchor then comes out on the wrong side.
+    from its ends do. One more is needed if the anchor then comes out on the wrong side.
     """
     n_rows = len(anchor)
     east, top = (greatest_by(own.row, axis, n_rows) for axis in (own.a.real, own.a.imag))
@@ -122,7 +122,8 @@ def overlay_batch(
     ``inside`` tells whether a ray from the polygon's first vertex crosses the zone oddly often.
     ``cut`` is the common region, if asked for and if that is less than the whole polygon.
     """
-    shapes, near, inside = Polygons.from_arrow(polygons), _distinct_edges(nearby), np.asarray(inside)
+    shapes, near = Polygons.from_arrow(polygons), _distinct_edges(nearby)
+    inside = np.asarray(inside)
     rows, ring_row = np.arange(shapes.n_rows), shapes.row[shapes.part]
     anchor = shapes.points[offsets(ring_row[shapes.ring], shapes.n_rows)[:-1]]
     ring_areas = np.abs(shapes.signed_areas()) * np.where(shapes.is_shell(), 1, -1)

@@ -194,7 +194,9 @@ class Strips:
             found.append((np.minimum(i, j)[close], np.maximum(i, j)[close]))
         return tuple(np.concatenate(side) for side in zip(*found))
 
-    def eastward_hits(self, row: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def eastward_hits(
+        self, row: np.ndarray, points: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Chunks of (point, edge) pairs where a ray going east from the point crosses the edge."""
         upward = self.edges.upward()
         strip = self._strip_at(row, points.imag)

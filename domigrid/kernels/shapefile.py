@@ -56,7 +56,9 @@ def _shape_records(shp: bytes, at: int, end: int) -> Iterator[tuple[int, int, in
 def _table_layout(dbf: bytes) -> tuple[int, int, int, list[tuple[str, str, int]]]:
     """The record count, header length, record length and (name, type, width) of each field."""
     n_records, header, record = struct.unpack_from("<4xIHH", dbf)
-    _require(header + n_records * record <= len(dbf), "the .dbf file is shorter than its header says")
+    _require(
+        header + n_records * record <= len(dbf), "the .dbf file is shorter than its header says"
+    )
     fields = []
     for at in range(32, header - 31, 32):
         if dbf[at] == ord("\r"):

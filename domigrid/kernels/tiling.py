@@ -32,7 +32,7 @@ def _visits(edges: Edges, side: float) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _distinct(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells by shape, then from south to north and west to east, and each one's number."""
+    """The distinct cells by shape, grid row and column, and each input's number among them."""
     order = np.lexsort(cells[::-1])
     fresh = np.diff(cells[:, order], prepend=-1).any(axis=0)
     number = np.empty_like(order)

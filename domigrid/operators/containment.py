@@ -26,7 +26,9 @@ _HOLDS_POINT = ("_x", "_y", "_bit")
 
 def _with_position(points: DataFrame, srid: int | None, side: float, *also: str) -> DataFrame:
     """Add each point's coordinates and cell, failing on a point in another coordinate system."""
-    message = f"concat('Points in SRID ', string(geom.srid), ' cannot join polygons in SRID {srid}')"
+    message = (
+        f"concat('Points in SRID ', string(geom.srid), ' cannot join polygons in SRID {srid}')"
+    )
     x = "geom.x" if srid is None else f"IF(geom.srid <> {srid}, raise_error({message}), geom.x)"
     return points.selectExpr(
         "*",
@@ -83,7 +85,11 @@ def count_within(points: DataFrame, polygons: DataFrame, into: str) -> DataFrame
     spots = spots.selectExpr("struct(srid, x, y) AS geom", "count")
     keyed = polygons.selectExpr("*", f"{shapes.fingerprint('geom')} AS _shape")
     distinct = first_per_key(keyed.select("_shape", "geom"), ["_shape"], ["geom.kind"])
-    counts = join_within(spots, distinct, key="geom").groupBy("_shape").agg(F.sum("count").alias(into))
+    counts = (
+        join_within(spots, distinct, key="geom")
+        .groupBy("_shape")
+        .agg(F.sum("count").alias(into))
+    )
     return keyed.join(counts, "_shape", "left").fillna(0, [into]).drop("_shape")
 
 

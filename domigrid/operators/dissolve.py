@@ -20,7 +20,9 @@ def _union_by(layer: DataFrame, keys: list[str]) -> DataFrame:
     gathered = deal_out(layer, *keys).groupBy(*keys).agg(*named(members="collect_list(geom)"))
     to_merge = "IF(size(members) > 1, flatten(members.polygons), NULL)"
     merged = batch_call(batches.union_batch, shapes.POLYGONS_TYPE, to_merge)
-    geom = shapes.multipolygon("IF(size(members) > 1, merged, members[0].polygons)", "members[0].srid")
+    geom = shapes.multipolygon(
+        "IF(size(members) > 1, merged, members[0].polygons)", "members[0].srid"
+    )
     return gathered.withColumn("merged", merged).selectExpr(*keys, f"{geom} AS geom")
 
 

@@ -69,7 +69,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _search_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a search over a bounded set of links, of which those from the frontier carry labels."""
+    """Finish a search over a bounded set of links, where those from the frontier have labels."""
     onward, queue, reached = defaultdict(list), [], {}
     for batch in batches:
         schema = batch.select(["b", "hops", "source"]).schema
@@ -120,11 +120,15 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
     and otherwise unknown. Chains double in length with each pass.
     """
     chains = nodes.selectExpr(
-        "node", "array(node) AS chain", "parent AS beyond", "coalesce(parent <> node, false) AS open"
+        "node",
+        "array(node) AS chain",
+        "parent AS beyond",
+        "coalesce(parent <> node, false) AS open",
     )
     while True:
         onward = chains.selectExpr("node AS beyond", "chain AS more", "beyond AS further")
         found = "more IS NOT NULL"
+        goes_on = "further IS NOT NULL AND NOT array_contains(concat(chain, more), further)"
         longer = (
             chains.where("open")
             .join(onward, "beyond", "left")
@@ -132,7 +136,7 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
                 "node",
                 f"IF({found}, array_distinct(concat(chain, more)), chain) AS chain",
                 f"IF({found}, further, beyond) AS beyond",
-                f"{found} AND coalesce(NOT array_contains(concat(chain, more), further), false) AS open",
+                f"{found} AND {goes_on} AS open",
             )
         )
         chains, progress = checkpoint_measured(

@@ -39,14 +39,20 @@ def keep_valid(layer: DataFrame) -> DataFrame:
 def repair_layer(layer: DataFrame, flag: str | None = None) -> DataFrame:
     """Replace each invalid shape by the multipolygon of what its rings enclose oddly often.
 
-    A bow-tie becomes two triangles, spikes vanish and a collapsed ring becomes empty. Valid and null
-    shapes stay as they are. ``flag`` names a column to add that tells if the shape was valid.
+    A bow-tie becomes two triangles, spikes vanish and a collapsed ring becomes empty. Valid and
+    null shapes stay as they are. ``flag`` names a column to add that tells if the shape was valid.
     """
     result_type = f"struct<was_valid:boolean,polygons:{shapes.POLYGONS_TYPE}>"
-    checked = layer.withColumn("_fix", batch_call(batches.repair_batch, result_type, "geom.polygons"))
+    checked = layer.withColumn(
+        "_fix", batch_call(batches.repair_batch, result_type, "geom.polygons")
+    )
     repaired = {"geom": shapes.multipolygon("_fix.polygons", "geom.srid")}
     extra = [f"IF(geom IS NULL, NULL, _fix.was_valid) AS {flag}"] if flag else []
-    return update_where(checked, repaired, "NOT _fix.was_valid").selectExpr("*", *extra).drop("_fix")
+    return (
+        update_where(checked, repaired, "NOT _fix.was_valid")
+        .selectExpr("*", *extra)
+        .drop("_fix")
+    )
 
 
 def simplify_layer(layer: DataFrame, tolerance: float) -> DataFrame:

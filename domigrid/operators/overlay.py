@@ -27,7 +27,9 @@ def measure_layers(*layers: Layer) -> list[MeasuredLayer]:
     return in_parallel(first.sparkSession, *(lambda one=one: measure_layer(one) for one in layers))
 
 
-def _nearby_edges(left: DataFrame, right: DataFrame, side: float, reach: float, where: str) -> DataFrame:
+def _nearby_edges(
+    left: DataFrame, right: DataFrame, side: float, reach: float, where: str
+) -> DataFrame:
     """Per left part and tile: the edges near the part, and if the part starts inside the shape."""
     margin = double(reach + side * COURSE_MARGIN)
     box = [
@@ -80,7 +82,13 @@ def join_intersects(
     )
     part = "slice(geom.polygons, _part + 1, 1)"
     common = batch_call(
-        batches.overlay_batch, _RESULT_TYPE, "_own", "_near", "_inside", reach=reach, with_shape=with_shape
+        batches.overlay_batch,
+        _RESULT_TYPE,
+        "_own",
+        "_near",
+        "_inside",
+        reach=reach,
+        with_shape=with_shape,
     )
     measures = {"area": "sum(_common.area)", "covered": "count_if(_common.covered) = max(_n_parts)"}
     if with_shape:
@@ -114,10 +122,15 @@ def pairs_within_layer(layer: DataFrame, reach: float = 0.0) -> DataFrame:
     )
     box = shapes.bounds(shapes.vertices("geom"))
     span = f"{box['xmax']} - {box['xmin']} + {box['ymax']} - {box['ymin']} AS span"
-    distinct = measure_layer(first_per_key(keyed, ["shape"], ["member"]).selectExpr("shape", span, "geom"))
+    distinct = measure_layer(
+        first_per_key(keyed, ["shape"], ["member"]).selectExpr("shape", span, "geom")
+    )
     others = distinct.view("shape AS other", "span AS other_span", "geom")
     smaller_first = "span < other_span OR (span = other_span AND shape < other)"
-    across = join_intersects(distinct, others, reach, smaller_first).select("shape", "other", "area")
+    across = (
+        join_intersects(distinct, others, reach, smaller_first)
+        .select("shape", "other", "area")
+    )
     shape_pairs = across.union(distinct.frame.selectExpr("shape", "shape", shapes.area("geom")))
 
     members = keyed.select("shape", "member").distinct()
@@ -143,7 +156,10 @@ def assign_largest_overlap(
     zone = attributes_of(zones.frame)
     # However many polygons a key has, its list holds each zone at most once.
     best = pairs.groupBy(key, *zone).agg(*named(area="max(area)"))
-    entries = best.groupBy(key).agg(*named(entries=f"collect_list(struct({', '.join(zone)}, area))"))
+    entries = (
+        best.groupBy(key)
+        .agg(*named(entries=f"collect_list(struct({', '.join(zone)}, area))"))
+    )
 
     def winner(rivals: str) -> str:
         tied = f"zone.area >= array_max({rivals}.area) - {double(AREA_TOLERANCE)}"

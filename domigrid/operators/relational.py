@@ -49,7 +49,9 @@ def filter_once(frame: DataFrame, condition: str) -> DataFrame:
 def evolve_columns(frame: DataFrame, add: Mapping[str, str], drop: Iterable[str] = ()) -> DataFrame:
     """Drop columns if present, and add null columns of the given types if absent."""
     kept = frame.drop(*drop)
-    absent = {name: f"CAST(NULL AS {kind})" for name, kind in add.items() if name not in kept.columns}
+    absent = {
+        name: f"CAST(NULL AS {kind})" for name, kind in add.items() if name not in kept.columns
+    }
     return kept.withColumns(columns(**absent))
 
 

@@ -67,7 +67,7 @@ Layer = DataFrame | MeasuredLayer
 
 
 def measure_layer(layer: Layer) -> MeasuredLayer:
-    """Checkpoint and measure a layer, unless that is done; mixed coordinate systems are an error."""
+    """Checkpoint and measure a layer, unless that is done; mixed SRIDs are an error."""
     if isinstance(layer, MeasuredLayer):
         return layer
     box, rings = shapes.bounds("_ring"), shapes.rings("geom")
@@ -117,7 +117,9 @@ def cut_into_tiles(layer: DataFrame, side: float, owner: str) -> DataFrame:
                 yield pa.record_batch([owners.take(row), x, y, tiles], names)
 
     names = [owner, *grid.CELL, "tile"]
-    owned = layer.selectExpr(f"struct({', '.join(attributes_of(layer))}) AS {owner}", "geom.polygons")
+    owned = layer.selectExpr(
+        f"struct({', '.join(attributes_of(layer))}) AS {owner}", "geom.polygons"
+    )
     types = (owned.dtypes[0][1], "bigint", "bigint", TILE_TYPE)
     return owned.mapInArrow(cut, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))
 

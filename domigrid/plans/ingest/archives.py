@@ -38,7 +38,9 @@ def stage_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     return staged
 
 
-def stage_address_archives(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def stage_address_archives(
+    spark: SparkSession, folder: str, out_dir: str | None = None
+) -> DataFrame:
     """Unpack a folder of nested zip deliveries and sort their shapefile members by layer.
 
     Of members with equal names, the one from the greatest archive name is kept. Returns one row per

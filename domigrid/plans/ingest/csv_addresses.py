@@ -88,7 +88,9 @@ def load_records(
     rejected = warehouse.table("csv_quarantine").replace(rejected_records(checked))
     if strict and (examples := rejected.orderBy("line_id").take(3)):
         raise RejectedRecords(f"Records were rejected, such as {[r.asDict() for r in examples]}")
-    extra = columns(geom_wgs=shapes.point("longitude", "latitude", crs.WGS84), postcode="polygon.cp")
+    extra = columns(
+        geom_wgs=shapes.point("longitude", "latitude", crs.WGS84), postcode="polygon.cp"
+    )
     addresses = index.locate(accepted_addresses(checked)).withColumns(extra).drop("polygon")
     addresses = check_primary_key(checkpoint(addresses), "gid")
     return warehouse.table("csv_addresses").replace(cluster_by_cell(addresses))
@@ -108,14 +110,18 @@ def load_csv_addresses(
     """
     inputs = Inputs(spark, data_dir)
     records = read_records(spark, csv_path) if csv_path else inputs.spread("address_csv")
-    stored = load_records(records, inputs.read("postal_polygons"), Warehouse(spark, out_dir), strict)
+    stored = load_records(
+        records, inputs.read("postal_polygons"), Warehouse(spark, out_dir), strict
+    )
     return stored.select(*CSV_SCHEMA, "geom.x", "geom.y", "postcode")
 
 
-def csv_rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_rejected_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Quarantine the CSV records that would break a typed, keyed load, and say why.
 
-    The reason is the first of: wrong ``fields``, bad ``gid``, bad ``coordinate``, ``duplicate`` gid.
+    The reason is the first that applies of ``fields``, ``gid``, ``coordinate`` and ``duplicate``.
     """
     checked = check_records(Inputs(spark, data_dir).spread("address_csv"))
     checked = checkpoint(checked.select("line_id", "file_name", "line_no", "line", "gid", "reason"))

@@ -52,9 +52,17 @@ def migrate_jurisdictions(
     warehouse = Warehouse(spark, out_dir)
     origin = open_database(warehouse, source) if source else Inputs(spark, data_dir)
     units, outlines = copy_filtered_tables(
-        origin, open_database(warehouse, target), REGISTER_TABLES, has_label_prefix(prefix), "osm_id"
+        origin,
+        open_database(warehouse, target),
+        REGISTER_TABLES,
+        has_label_prefix(prefix),
+        "osm_id",
+    )
+    units = units.selectExpr(
+        "osm_id", "isolabel_ext", "parent_id", "name", "int(NULL) AS n_vertices"
     )
-    units = units.selectExpr("osm_id", "isolabel_ext", "parent_id", "name", "int(NULL) AS n_vertices")
     outlines = outlines.selectExpr("*", f"{shapes.n_vertices('geom')} AS n_vertices")
     tables = zip(REGISTER_TABLES, (units, outlines))
-    return append_conforming([rows.selectExpr(f"'{name}' AS source_table", "*") for name, rows in tables])
+    return append_conforming(
+        [rows.selectExpr(f"'{name}' AS source_table", "*") for name, rows in tables]
+    )

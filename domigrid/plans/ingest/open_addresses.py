@@ -23,7 +23,9 @@ EXTERNAL_TABLE = "open_addresses_extract"
 
 TEXT_COLUMNS = ["postcode", "street", "number", "unit"]
 NESTED_COLUMNS = ["bbox", "address_levels", "sources"]
-FLAT_COLUMNS = ["id", "country", *TEXT_COLUMNS, "postal_city", "version", "filename", "theme", "type"]
+FLAT_COLUMNS = [
+    "id", "country", *TEXT_COLUMNS, "postal_city", "version", "filename", "theme", "type"
+]
 
 # Of two rows with one id, the newer is the greater in these columns, taken in turn.
 RECENCY = ["version", "geometry", *TEXT_COLUMNS]
@@ -37,7 +39,10 @@ def read_release(spark: SparkSession, root: str) -> DataFrame:
 
 def country_addresses(release: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """The address rows of one country, in all their versions."""
-    return release.where("theme = 'addresses' AND type = 'address'").where(F.col("country") == country)
+    return (
+        release.where("theme = 'addresses' AND type = 'address'")
+        .where(F.col("country") == country)
+    )
 
 
 def with_position(versions: DataFrame, *also: str) -> DataFrame:
@@ -76,7 +81,9 @@ def _geometry_summary() -> list[str]:
     return ["geom.kind AS geometry_kind", f"{start}.x AS longitude", f"{start}.y AS latitude"]
 
 
-def extract_through_geojson(addresses: DataFrame, warehouse: Warehouse, schema: CatalogSchema) -> DataFrame:
+def extract_through_geojson(
+    addresses: DataFrame, warehouse: Warehouse, schema: CatalogSchema
+) -> DataFrame:
     """Store rows as Parquet, as GeoJSON and as Parquet again, and expose the last as a table."""
     extract = warehouse.table("open_extract").replace(addresses)
     properties = extract.drop("geometry").schema
@@ -138,7 +145,8 @@ def reconcile_loads(extracted: DataFrame, loaded: DataFrame) -> DataFrame:
     compared = ["id", "version", *TEXT_COLUMNS, "postal_city"]
     sides = {"extracted": extracted, "loaded": loaded}
     rows = append_labelled(
-        "side", {name: side.selectExpr(*compared, *_geometry_summary()) for name, side in sides.items()}
+        "side",
+        {name: side.selectExpr(*compared, *_geometry_summary()) for name, side in sides.items()},
     )
     position = [F.round(name, 7) for name in ("longitude", "latitude")]
     tallies = rows.groupBy(*compared, "geometry_kind", *position).agg(

@@ -76,7 +76,9 @@ def postal_edition(inputs: Inputs) -> DataFrame:
     return _postal_rows(assign_feature_ids(features, inspected, NAME_ORDER), inspected)
 
 
-def load_postal_shapefiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def load_postal_shapefiles(
+    spark: SparkSession, folder: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the postal-area shapefiles of a download folder into one table, past any bad file.
 
     Returns each stored polygon's origin, postcode, ring counts and bounds.
@@ -117,7 +119,11 @@ def flexible_rows(
     fields = table.read().columns if table and table.exists() else first_fields(inspected)
     values = [field(name) for name in fields if name not in _OWN_COLUMNS]
     promoted = F.expr(geometry.promote_to_multi("geom"))
-    return features.selectExpr("*", *values).withColumn("geom", promoted).drop("row_no", "attributes")
+    return (
+        features.selectExpr("*", *values)
+        .withColumn("geom", promoted)
+        .drop("row_no", "attributes")
+    )
 
 
 def address_load(warehouse: Warehouse) -> ShapefileLoad:
@@ -156,7 +162,9 @@ def resume_load(bundles: DataFrame, warehouse: Warehouse, start_at: str | None)
     return report.select("source_file", "position", "run", "n_rows", "first_gid", "last_gid")
 
 
-def resume_address_load(spark: SparkSession, data_dir: str, out_dir: str, start_at: str) -> DataFrame:
+def resume_address_load(
+    spark: SparkSession, data_dir: str, out_dir: str, start_at: str
+) -> DataFrame:
     """Restart an interrupted address load from a named file, without losing or doubling rows.
 
     The table ends up as after an uninterrupted load. An unknown name loads nothing and warns.
@@ -167,7 +175,9 @@ def resume_address_load(spark: SparkSession, data_dir: str, out_dir: str, start_
 
 def thematic_features(inspected: DataFrame) -> DataFrame:
     """The street, block and settlement features of staged bundles, as multi-part geometries."""
-    cases = (f"WHEN '{layer}' THEN attributes['{by}']" for layer, by in THEMATIC_NAMES.items() if by)
+    cases = (
+        f"WHEN '{layer}' THEN attributes['{by}']" for layer, by in THEMATIC_NAMES.items() if by
+    )
     features = read_shapefiles(inspected, crs.NATIONAL)
     return features.withColumn("layer", F.expr(layer_of("source_file"))).selectExpr(
         "layer",
@@ -187,7 +197,9 @@ def _store_by_layer(features: DataFrame, layers: list[str], warehouse: Warehouse
     return append_labelled("layer", dict(zip(layers, stored)))
 
 
-def load_thematic_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_thematic_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the delivered street, block and settlement shapefiles into one table each.
 
     Returns each feature's name, multi-part kind, size and length. Bad files are logged.
@@ -241,7 +253,9 @@ def load_official_boundaries(
     return stored.select("layer", "record_no", "cvegeo", "nomgeo", "geom.srid", *measures)
 
 
-def shapefile_load_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def shapefile_load_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Record for each loose or archived shapefile if it loads, with how many rows, or why not."""
     inputs = Inputs(spark, data_dir)
     origins = {
@@ -249,7 +263,11 @@ def shapefile_load_ledger(spark: SparkSession, data_dir: str, out_dir: str | Non
         "archive": bundle_files(staged_files(inputs), "file_name"),
     }
     ledgers = {name: ledger_of(inspect_bundles(bundles)) for name, bundles in origins.items()}
-    return Warehouse(spark, out_dir).table("load_ledger").replace(append_labelled("origin", ledgers))
+    return (
+        Warehouse(spark, out_dir)
+        .table("load_ledger")
+        .replace(append_labelled("origin", ledgers))
+    )
 
 
 def shapefile_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +282,15 @@ def shapefile_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     model_names = F.lit(list(model)).cast("array<string>")
     model_typed = F.lit([kind + name for name, kind in model.items()]).cast("array<string>")
     names = F.col("fields.name")
-    unlike = F.filter("fields", lambda f: ~F.array_contains(model_typed, F.concat(f.type, f["name"])))
+    unlike = F.filter(
+        "fields", lambda f: ~F.array_contains(model_typed, F.concat(f.type, f["name"]))
+    )
     differences = {
         "missing_fields": F.array_except(model_names, names),
         "extra_fields": F.array_except(names, model_names),
         "retyped_fields": F.array_intersect(unlike["name"], model_names),
     }
-    lists = [F.array_join(F.sort_array(found), ",").alias(name) for name, found in differences.items()]
+    lists = [
+        F.array_join(F.sort_array(found), ",").alias(name) for name, found in differences.items()
+    ]
     return with_position(files, NATURAL_ORDER).select("source_file", "position", *lists, "n_rows")

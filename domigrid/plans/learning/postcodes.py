@@ -23,7 +23,9 @@ LOG = logging.getLogger(__name__)
 SPLIT = "IF(gid % 5 = 0, 'test', 'train')"
 
 # A context is the addresses that share a name, if one is given, within a cell of so many metres.
-LOCATION_CONTEXTS = (("neighbourhood", 16384), ("street", 256), (None, 128), (None, 1024), (None, 16384))
+LOCATION_CONTEXTS = (
+    ("neighbourhood", 16384), ("street", 256), (None, 128), (None, 1024), (None, 16384)
+)
 CONFLICT_CONTEXTS = (("neighbourhood", 16384), (None, 128))
 
 # A feature is the level of a share among other addresses: 0 if there are none, and otherwise 1 plus
@@ -78,7 +80,9 @@ def learn_postcode_from_location(
     """
     placed = Inputs(spark, data_dir).spread("address_points").where("geom IS NOT NULL")
     split = f"IF({text.is_sound_postcode('cp')}, {SPLIT}, 'unlabelled') AS split"
-    rows = checkpoint(_with_contexts(placed, LOCATION_CONTEXTS).selectExpr("gid", "cp", split, "contexts"))
+    rows = checkpoint(
+        _with_contexts(placed, LOCATION_CONTEXTS).selectExpr("gid", "cp", split, "contexts")
+    )
     train = rows.where("split = 'train'")
     votes, commonest = in_parallel(
         spark,
@@ -86,7 +90,9 @@ def learn_postcode_from_location(
         most_frequent(train, ["split"], "cp").first,
     )
 
-    offers = salted_join(_memberships(rows, "gid", "split", "cp"), votes, ["context"], "left", ["gid"])
+    offers = salted_join(
+        _memberships(rows, "gid", "split", "cp"), votes, ["context"], "left", ["gid"]
+    )
     best = offers.groupBy("gid", "split", "cp").agg(*named(best="max(struct(confidence, winner))"))
     predicted = best.select(
         "*",
@@ -95,7 +101,9 @@ def learn_postcode_from_location(
     )
     accuracy = "avg(IF(split = 'test', int(predicted_postcode <=> cp), NULL))"
     predicted, scores = checkpoint_measured(predicted.drop("best"), accuracy=accuracy)
-    report_metric(Warehouse(spark, out_dir), "postcode_from_location", "accuracy", scores["accuracy"])
+    report_metric(
+        Warehouse(spark, out_dir), "postcode_from_location", "accuracy", scores["accuracy"]
+    )
     return predicted.drop("cp")
 
 
@@ -118,11 +126,16 @@ def conflict_features(claims: DataFrame) -> DataFrame:
     alike = checkpoint(members.groupBy("context", "cp").agg(*counts))
     history = alike.join(alike.groupBy("context").agg(F.sum("n_alike").alias("n_all")), "context")
 
-    levels = _share_level("n_alike - 1", "n_all - 1"), _share_level("n_wrong - wrong", "n_taught - taught")
+    levels = (
+        _share_level("n_alike - 1", "n_all - 1"),
+        _share_level("n_wrong - wrong", "n_taught - taught"),
+    )
     scopes = range(len(CONFLICT_CONTEXTS))
     features = (f"max(IF(scope = {scope}, {level}, 0))" for scope in scopes for level in levels)
     return (
-        salted_join(members.where("is_conflict IS NOT NULL"), history, ["context", "cp"], "inner", ["gid"])
+        salted_join(
+            members.where("is_conflict IS NOT NULL"), history, ["context", "cp"], "inner", ["gid"]
+        )
         .groupBy("gid", "split", "is_conflict")
         .agg(*named(features=f"array({', '.join(features)})"))
     )
@@ -139,7 +152,9 @@ def fit_logistic(design: np.ndarray, positives: np.ndarray, totals: np.ndarray)
     return weights
 
 
-def area_under_roc(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> float | None:
+def area_under_roc(
+    scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray
+) -> float | None:
     """The chance that a positive outscores a negative, from label counts per score."""
     n_pairs = positives.sum() * negatives.sum()
     wins = (np.sign(scores[:, None] - scores[None, :]) + 1) / 2
@@ -160,7 +175,11 @@ def learn_postcode_conflicts(
     rows = checkpoint(conflict_features(checkpoint(claims)))
 
     # There is one tally per combination of levels, N_LEVELS ** N_FEATURES at most.
-    counts = [f"count_if(split = '{s}' AND is_conflict = {c})" for s in ("train", "test") for c in (True, False)]
+    counts = [
+        f"count_if(split = '{s}' AND is_conflict = {c})"
+        for s in ("train", "test")
+        for c in (True, False)
+    ]
     tallies = rows.groupBy("features").agg(*map(F.expr, counts)).orderBy("features").collect()
     table = np.array([[*tally[1:], *tally[0]] for tally in tallies], int)
     table = table.reshape(-1, len(counts) + N_FEATURES)

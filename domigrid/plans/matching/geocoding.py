@@ -30,12 +30,18 @@ def _positions_along_streets(known: DataFrame, wanted: DataFrame) -> DataFrame:
     context = named(
         below=f"{place} OVER ({street} ORDER BY value)",
         above=f"{place} OVER ({street} ORDER BY value DESC)",
-        **{f"mean_{a}": f"try_divide(sum(n * {a}) OVER ({street}), sum(n) OVER ({street}))" for a in "xy"},
+        **{
+            f"mean_{a}": f"try_divide(sum(n * {a}) OVER ({street}), sum(n) OVER ({street}))"
+            for a in "xy"
+        },
     )
     method = """CASE WHEN below.value = value THEN 'exact'
-        WHEN below.value < above.value THEN 'interpolated' WHEN mean_x IS NOT NULL THEN 'street' END"""
+        WHEN below.value < above.value THEN 'interpolated'
+        WHEN mean_x IS NOT NULL THEN 'street' END"""
     share = "(value - below.value) / greatest(above.value - below.value, 1)"
-    position = {a: f"coalesce(below.{a} + {share} * (above.{a} - below.{a}), mean_{a})" for a in "xy"}
+    position = {
+        a: f"coalesce(below.{a} + {share} * (above.{a} - below.{a}), mean_{a})" for a in "xy"
+    }
     answers = houses.select("*", *context).where("is_wanted")
     return answers.select(*_HOUSE, *named(method=method, **position))
 
@@ -43,8 +49,8 @@ def _positions_along_streets(known: DataFrame, wanted: DataFrame) -> DataFrame:
 def geocode_open_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find coordinates for the open addresses from their postcode, street and number alone.
 
-    The ``method`` is ``exact`` for a surveyed number, ``interpolated`` between the nearest lower and
-    higher ones, ``street`` for the street's centre, or ``none``.
+    The ``method`` is ``exact`` for a surveyed number, ``interpolated`` between the nearest lower
+    and higher ones, ``street`` for the street's centre, or ``none``.
     """
     filed = filed_addresses(Inputs(spark, data_dir)).where("geom IS NOT NULL")
     known = filed.select(*_HOUSE, "geom.x", "geom.y").fillna(_NO_VALUE, ["value"])
@@ -62,7 +68,10 @@ def reverse_geocode_csv_points(
 ) -> DataFrame:
     """Find the ``k`` nearest surveyed addresses within ``radius`` metres of each CSV position."""
     inputs = Inputs(spark, data_dir)
-    surveyed = project_addresses(inputs.read("address_points")).withColumnRenamed("gid", "point_gid")
+    surveyed = (
+        project_addresses(inputs.read("address_points"))
+        .withColumnRenamed("gid", "point_gid")
+    )
     sites = surveyed.selectExpr("point_gid", "geom.x AS x1", "geom.y AS y1")
     index, probes = in_parallel(
         spark,

@@ -57,7 +57,7 @@ def duplicate_addresses(
 def match_addresses_across_sources(
     spark: SparkSession, data_dir: str, radius: float = SAME_HOUSE_METRES
 ) -> DataFrame:
-    """Link each CSV address to the nearest surveyed one with its match key within ``radius`` metres.
+    """Link each CSV address to the nearest surveyed one with its match key within ``radius``.
 
     ``n_candidates`` counts all such surveyed addresses; with none, the row stays unlinked.
     """
@@ -91,7 +91,10 @@ def drop_superseded(addresses: DataFrame, radius: float) -> DataFrame:
     """Leave out each address that a better source has too, within ``radius``."""
     keyed = checkpoint(with_match_key(addresses))
     placed = keyed.select(*IDENTITY, "match_key", "geom.x", "geom.y").dropna()
-    sites = placed.where(F.col("source") != SOURCES[-1]).toDF("rival", "rival_id", "match_key", "x1", "y1")
+    sites = (
+        placed.where(F.col("source") != SOURCES[-1])
+        .toDF("rival", "rival_id", "match_key", "x1", "y1")
+    )
     index = SiteIndex(sites.drop("rival_id"), ["x1"], radius, keys=["rival", "match_key"])
     probes = placed.selectExpr("*", f"explode({BETTER_SOURCES}) AS rival")
     superseded = index.any_within(probes, IDENTITY)
@@ -99,7 +102,10 @@ def drop_superseded(addresses: DataFrame, radius: float) -> DataFrame:
 
 
 def consolidate_address_sources(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, radius: float = SAME_HOUSE_METRES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    radius: float = SAME_HOUSE_METRES,
 ) -> DataFrame:
     """Store one table of all three sources, adding only the houses that better sources lack.
 

@@ -49,7 +49,10 @@ def snap_addresses_to_streets(
         distance_m=zero_if_touching("distance"),
         same_name=f"{text.fold('street_name')} = {text.fold('nomvial')}",
     )
-    return probes.join(index.nearest(probes, RECORD), RECORD, "left").select(*RECORD, *street, *findings)
+    return (
+        probes.join(index.nearest(probes, RECORD), RECORD, "left")
+        .select(*RECORD, *street, *findings)
+    )
 
 
 def addresses_per_block(spark: SparkSession, data_dir: str) -> DataFrame:

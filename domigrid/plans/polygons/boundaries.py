@@ -40,10 +40,13 @@ def boundary_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape_changes(editions: DataFrame) -> DataFrame:
-    """Per municipal code: both editions' names, the kind of change, and how well the shapes agree."""
+    """Per municipal code: both names, the kind of change, and how well the shapes agree."""
     repaired = measure_area(repair_layer(deal_out(editions, "cvegeo")))
     version = "first(struct(nomgeo, area, geom)) FILTER (WHERE edition = '{}')"
-    paired = repaired.groupBy("cvegeo").agg(*named(old=version.format("old"), new=version.format("new")))
+    paired = (
+        repaired.groupBy("cvegeo")
+        .agg(*named(old=version.format("old"), new=version.format("new")))
+    )
     newer = f"coalesce(new.geom.polygons, {shapes.NO_POLYGONS})"
     common = measure_area(clip_to(paired.select("*", "old.geom"), newer)).fillna(0, ["area"])
     return common.selectExpr(

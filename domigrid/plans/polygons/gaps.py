@@ -38,10 +38,14 @@ def _stretch_near(own: str, other: str, width: float) -> dict[str, str]:
         at = f"(({own}.x1 - {other}.x1) * {ux} + ({own}.y1 - {other}.y1) * {uy}) / {length}"
         rate = f"(({own}.x2 - {own}.x1) * {ux} + ({own}.y2 - {own}.y1) * {uy}) / {length}"
         # A tiny rate for a parallel segment puts both limits far off, on the correct sides.
-        limits = [f"({limit} - {at}) / IF({rate} = 0, 1e-99, {rate})" for limit in (f"-{pad}", high)]
+        limits = [
+            f"({limit} - {at}) / IF({rate} = 0, 1e-99, {rate})" for limit in (f"-{pad}", high)
+        ]
         starts.append(f"least({', '.join(limits)})")
         ends.append(f"greatest({', '.join(limits)})")
-    return {f"{own}_from": f"greatest({', '.join(starts)})", f"{own}_to": f"least({', '.join(ends)})"}
+    return {
+        f"{own}_from": f"greatest({', '.join(starts)})", f"{own}_to": f"least({', '.join(ends)})"
+    }
 
 
 def sliver_fills(polygons: DataFrame, width: float) -> DataFrame:
@@ -64,7 +68,9 @@ def sliver_fills(polygons: DataFrame, width: float) -> DataFrame:
         for end in ("from", "to")
     )
     # Whichever way the two stretches run, these two rings together enclose all between them.
-    rings = (shapes.polygon_through(a_from, a_to, *ends) for ends in ((b_from, b_to), (b_to, b_from)))
+    rings = (
+        shapes.polygon_through(a_from, a_to, *ends) for ends in ((b_from, b_to), (b_to, b_from))
+    )
     spans = ", ".join(shapes.multipolygon(ring, crs.NATIONAL) for ring in rings)
     strips = filter_once(facing, "a_from < a_to AND b_from < b_to")
     strips = strips.selectExpr("a.gid", f"explode(array({spans})) AS geom")
@@ -115,7 +121,9 @@ def claimed_territory(claims: DataFrame, plot: float, reach: float) -> DataFrame
     votes = grid.cells_around(homes, n_plots, 1).where(f"{squared} <= {double(n_plots**2)}")
     # Whole numbers add up the same in any order, so ties are real ties.
     pull = named(pull=f"sum(floor(1e6 * count / (1 + {squared})))")
-    plots = first_per_key(votes.groupBy(*grid.CELL, "cp").agg(*pull), grid.CELL, ["pull DESC", "cp"])
+    plots = first_per_key(
+        votes.groupBy(*grid.CELL, "cp").agg(*pull), grid.CELL, ["pull DESC", "cp"]
+    )
 
     run = "cell_x - row_number() OVER (PARTITION BY cp, cell_y ORDER BY cell_x) AS run"
     runs = plots.selectExpr("*", run).groupBy("cp", "cell_y", "run")
@@ -147,7 +155,11 @@ def infer_missing_postal_polygons(
     support = support.where(f"n_addresses >= {min_claims}")
     drafts = claimed_territory(claims.join(support, "cp"), PLOT_METRES, CLAIM_REACH_METRES)
     fitted = erase(checkpoint(drafts), existing).where(shapes.has_polygons("geom"))
-    stored = Warehouse(spark, out_dir).table("inferred_polygons").replace(support.join(fitted, "cp"))
+    stored = (
+        Warehouse(spark, out_dir)
+        .table("inferred_polygons")
+        .replace(support.join(fitted, "cp"))
+    )
     measures = named(area_m2=shapes.area("geom"), wkt=shapes.to_wkt("geom"))
     return stored.select("cp", "n_addresses", *measures)
 

@@ -1,7 +1,7 @@
 """Give each postcode the state and municipality that it overlaps most.
 
 Zones of every source have the same columns: a ``level`` within which they compete, ``zone_id``,
-``code``, ``name``, their ``parent`` in the register, and ``geom``. So one overlay serves all levels.
+``code``, ``name``, their ``parent`` in the register, and ``geom``. So one overlay serves them all.
 """
 
 from collections.abc import Sequence
@@ -68,7 +68,10 @@ def projected_outlines(outlines: DataFrame) -> DataFrame:
 def register_zones(units: DataFrame, outlines: DataFrame, with_states: bool = True) -> DataFrame:
     """The home country's register units below country level, as zones whose code is their label."""
     shortest = STATE_LABEL_LENGTH if with_states else STATE_LABEL_LENGTH + 1
-    home = lookup_parent(units.where(has_label_prefix())).where(f"length(isolabel_ext) >= {shortest}")
+    home = (
+        lookup_parent(units.where(has_label_prefix()))
+        .where(f"length(isolabel_ext) >= {shortest}")
+    )
     shaped = outlines.where(has_label_prefix()).select("osm_id", "geom").join(home, "osm_id")
     is_state = f"length(isolabel_ext) = {STATE_LABEL_LENGTH}"
     return projected_outlines(shaped).selectExpr(
@@ -164,13 +167,20 @@ def postcode_names(inputs: Inputs, polygons: Layer) -> DataFrame:
     zones = official_zones_of(inputs).union(register_zones_of(inputs, with_states=False))
     winners = winning_zones(polygons, zones, [*OFFICIAL_LEVELS, REGISTER_MUNICIPALITY])
     official = winners.select("*", *named(**boundary_names()))
-    return update_where(official, _PATCH, f"estado_name IS NULL AND {_HAS_PARENT}").select("cp", *NAMES)
+    return (
+        update_where(official, _PATCH, f"estado_name IS NULL AND {_HAS_PARENT}")
+        .select("cp", *NAMES)
+    )
 
 
 def named_postal_polygons(inputs: Inputs) -> DataFrame:
     """The postal polygons as delivered, with their final names."""
     names = postcode_names(inputs, clean_postal_polygons(inputs))
-    return inputs.read("postal_polygons").join(names, "cp", "left").select("gid", "cp", *NAMES, "geom")
+    return (
+        inputs.read("postal_polygons")
+        .join(names, "cp", "left")
+        .select("gid", "cp", *NAMES, "geom")
+    )
 
 
 def name_postcodes_by_boundaries(
@@ -195,7 +205,9 @@ def name_postcodes_by_hierarchy(
     return table.replace(enriched).drop("geom")
 
 
-def patch_orphan_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patch_orphan_polygons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fill in the stored postcodes that lack a state, bottom-up from the register.
 
     If no named table is stored yet, the polygons are first named by official boundaries.

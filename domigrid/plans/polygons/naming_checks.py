@@ -37,7 +37,9 @@ def compare_naming_methods(spark: SparkSession, data_dir: str) -> DataFrame:
         official_state=official["estado_name"],
         official_municipality=official["municipio_name"],
     )
-    winners = _postcodes_with_winners(inputs, zones, *naming.OFFICIAL_LEVELS, *naming.REGISTER_LEVELS)
+    winners = _postcodes_with_winners(
+        inputs, zones, *naming.OFFICIAL_LEVELS, *naming.REGISTER_LEVELS
+    )
     both = winners.select("cp", "n_polygons", *names)
     return both.selectExpr("*", _comparison("state"), _comparison("municipality"))
 

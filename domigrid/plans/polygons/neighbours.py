@@ -21,7 +21,9 @@ def known_postcodes(inputs: Inputs) -> DataFrame:
 
 def neighbour_links(polygons: DataFrame) -> DataFrame:
     """Each pair ``a < b`` of postcodes whose repaired polygons overlap, touch or nearly touch."""
-    pairs = pairs_within_layer(polygons.where("cp IS NOT NULL").select("cp", "geom"), NEIGHBOUR_METRES)
+    pairs = pairs_within_layer(
+        polygons.where("cp IS NOT NULL").select("cp", "geom"), NEIGHBOUR_METRES
+    )
     return checkpoint(pairs.selectExpr("a.cp AS a", "b.cp AS b").where("a <> b").distinct())
 
 
@@ -64,7 +66,9 @@ def spread_states_to_orphan_polygons(spark: SparkSession, data_dir: str) -> Data
     inputs = Inputs(spark, data_dir)
     polygons = checkpoint(clean_postal_polygons(inputs))
     names, links = in_parallel(
-        spark, lambda: checkpoint(postcode_names(inputs, polygons)), lambda: neighbour_links(polygons)
+        spark,
+        lambda: checkpoint(postcode_names(inputs, polygons)),
+        lambda: neighbour_links(polygons),
     )
     donors = names.where("estado_name IS NOT NULL")
     reached = nearest_sources(both_ways(links), donors.select("cp")).toDF("cp", "hops", "donor_cp")

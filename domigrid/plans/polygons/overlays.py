@@ -45,7 +45,14 @@ def postal_jurisdiction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     level = f"""CASE sign(length(isolabel_ext) - {STATE_LABEL_LENGTH})
         WHEN -1 THEN 'country' WHEN 0 THEN 'state' WHEN 1 THEN 'municipality' END AS level"""
     return pairs.join(lookup_parent(inputs.read("jurisdictions")), "osm_id").selectExpr(
-        "gid", "osm_id", "cp", "isolabel_ext", "name", level, "parent.name AS parent_name", "covered"
+        "gid",
+        "osm_id",
+        "cp",
+        "isolabel_ext",
+        "name",
+        level,
+        "parent.name AS parent_name",
+        "covered",
     )
 
 
@@ -71,7 +78,9 @@ def postal_coverage_by_municipality(spark: SparkSession, data_dir: str) -> DataF
     """
     inputs = Inputs(spark, data_dir)
     municipalities = checkpoint(valid_municipalities(inputs))
-    pieces = intersect_layers(clean_postal_polygons(inputs).drop("cp"), municipalities.drop("nomgeo"))
+    pieces = intersect_layers(
+        clean_postal_polygons(inputs).drop("cp"), municipalities.drop("nomgeo")
+    )
     pieces = checkpoint(pieces.where(REAL_OVERLAP).select("municipality_gid", "gid", "geom"))
     counts = pieces.groupBy("municipality_gid").agg(F.count("*").alias("n_polygons"))
     return (
@@ -140,7 +149,10 @@ def dissolve_postcodes(spark: SparkSession, data_dir: str, out_dir: str | None =
     polygons = checkpoint(clean_postal_polygons(Inputs(spark, data_dir))).where("cp IS NOT NULL")
     counts = polygons.groupBy("cp").agg(F.count("*").alias("n_polygons"))
     or_empty = f"coalesce(geom, {shapes.multipolygon(shapes.NO_POLYGONS, crs.NATIONAL)})"
-    merged = counts.join(dissolve(polygons, ["cp"]), "cp", "left").withColumn("geom", F.expr(or_empty))
+    merged = (
+        counts.join(dissolve(polygons, ["cp"]), "cp", "left")
+        .withColumn("geom", F.expr(or_empty))
+    )
     centre = {f"centroid_{axis}": sql for axis, sql in shapes.centroid("geom").items()}
     measures = named(area_m2=shapes.area("geom"), **centre, wkt=shapes.to_wkt("geom"))
     stored = Warehouse(spark, out_dir).table("postcode_regions").replace(merged)

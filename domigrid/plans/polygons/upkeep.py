@@ -52,12 +52,17 @@ def _input_features(inputs: Inputs, names: list[str], id_name: str) -> DataFrame
 
 
 def _store_changed(
-    inputs: Inputs, warehouse: Warehouse, changes: dict[str, Callable[[DataFrame], DataFrame]], tag: str
+    inputs: Inputs,
+    warehouse: Warehouse,
+    changes: dict[str, Callable[[DataFrame], DataFrame]],
+    tag: str,
 ) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         return warehouse.table(f"{name}_{tag}").replace(changes[name](inputs.spread(name)))
 
-    return dict(zip(changes, in_parallel(inputs.spark, *(partial(store, name) for name in changes))))
+    return dict(
+        zip(changes, in_parallel(inputs.spark, *(partial(store, name) for name in changes)))
+    )
 
 
 def clean_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +128,9 @@ def simplify_boundaries(
     return simplify_layer(counted, tolerance).select("layer", "gid", "n_before", *after)
 
 
-def write_postal_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_postal_geojson(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the repaired postal polygons as GeoJSON features in longitude and latitude."""
     in_degrees = reproject_layer(clean_postal_polygons(Inputs(spark, data_dir)), crs.WGS84)
     sides = zip(("west", "south", "east", "north"), shapes.bounds(shapes.vertices("geom")).values())

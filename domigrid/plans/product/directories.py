@@ -13,7 +13,7 @@ from domigrid.sources.tables import Inputs
 
 
 def filed_addresses(inputs: Inputs) -> DataFrame:
-    """Addresses under their best known real ``postcode`` and folded ``street``, with their value."""
+    """Addresses by best known real ``postcode`` and folded ``street``, with house ``value``."""
     folded = located_addresses(inputs).selectExpr(
         "gid",
         "coalesce(polygon.cp, cp) AS postcode",
@@ -33,7 +33,9 @@ def street_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         for end, extreme in (("from", "min"), ("to", "max"))
     }
     streets = filed_addresses(Inputs(spark, data_dir)).groupBy("postcode", "street")
-    return streets.agg(*named(n_addresses="count(*)", n_unnumbered="count_if(value IS NULL)", **ranges))
+    return streets.agg(
+        *named(n_addresses="count(*)", n_unnumbered="count_if(value IS NULL)", **ranges)
+    )
 
 
 def _street_tallies(inputs: Inputs) -> DataFrame:
@@ -60,7 +62,11 @@ def postcode_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
             y="sum(sum_y) / sum(n)",
         )
     )
-    shares = tallies.where("neighbourhood <> ''").groupBy("cp", "neighbourhood").agg(*named(n="sum(n)"))
+    shares = (
+        tallies.where("neighbourhood <> ''")
+        .groupBy("cp", "neighbourhood")
+        .agg(*named(n="sum(n)"))
+    )
     main = first_per_key(shares, ["cp"], ["n DESC", "neighbourhood"])
     entries = known_postcodes(inputs).join(names, "cp", "left").join(sizes, "cp", "left")
     details = named(
@@ -69,4 +75,8 @@ def postcode_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
         longitude=crs.longitude_of("x", "y"),
     )
     counts = ["n_addresses", "n_streets"]
-    return entries.join(main, "cp", "left").fillna(0, counts).select("cp", *NAMES, *counts, *details)
+    return (
+        entries.join(main, "cp", "left")
+        .fillna(0, counts)
+        .select("cp", *NAMES, *counts, *details)
+    )

@@ -28,7 +28,9 @@ def merge_edition(target: DataFrame, edition: DataFrame) -> DataFrame:
     return kept.unionByName(arrivals).select(*target.columns)
 
 
-def merge_postal_edition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_postal_edition(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the delivered edition into the stored polygon table, postcode by postcode.
 
     The table starts as the loaded postal polygons. Edition rows without a postcode are set aside.
@@ -83,10 +85,14 @@ def revalidate_with_new_edition(
         if table.exists():
             return table.read()
         staging = project_addresses(inputs.spread("address_points"))
-        return table.replace(validate_postcodes(staging, PolygonIndex(inputs.read("postal_polygons"))))
+        return table.replace(
+            validate_postcodes(staging, PolygonIndex(inputs.read("postal_polygons")))
+        )
 
     staging, edition = in_parallel(spark, first_validation, lambda: _edition_index(inputs))
     if "postcode_before" not in staging.columns:
         staging = staging.selectExpr("*", "postcode_validado AS postcode_before")
     stored = table.replace(validate_postcodes(staging, edition, flag="rewritten"))
-    return stored.select("gid", "postcode_before", "postcode_validado", "flag_postcode_match", "rewritten")
+    return stored.select(
+        "gid", "postcode_before", "postcode_validado", "flag_postcode_match", "rewritten"
+    )

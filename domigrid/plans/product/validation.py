@@ -35,21 +35,26 @@ def build_staging(addresses: DataFrame, table: StoredTable) -> DataFrame:
     return table.replace(cluster_by_cell(check_primary_key(project_addresses(addresses), "gid")))
 
 
-def validate_postcodes(staging: DataFrame, index: PolygonIndex, flag: str | None = None) -> DataFrame:
+def validate_postcodes(
+    staging: DataFrame, index: PolygonIndex, flag: str | None = None
+) -> DataFrame:
     """Copy the postcode and any names of each address's polygon, and compare the two postcodes.
 
     An address in no polygon keeps what an earlier validation gave it. ``flag`` names a column to
     set that tells whether a polygon was found.
     """
     located = index.locate(evolve_columns(staging, VALIDATION_COLUMNS, OBSOLETE_COLUMNS))
-    offered = located.schema["polygon"].dataType.names
     assignments = {
         "postcode_validado": "polygon.cp",
         "flag_postcode_match": "postcode_original = polygon.cp",
-        **{name: f"polygon.{name}" for name in NAMES if name in offered},
+        **{name: f"polygon.{name}" for name in NAMES if name in index.attributes},
     }
     marks = {flag: F.expr("polygon IS NOT NULL")} if flag else {}
-    return update_where(located, assignments, "polygon IS NOT NULL").withColumns(marks).drop("polygon")
+    return (
+        update_where(located, assignments, "polygon IS NOT NULL")
+        .withColumns(marks)
+        .drop("polygon")
+    )
 
 
 def validate_stored(table: StoredTable, index: PolygonIndex, flag: str | None = None) -> DataFrame:
@@ -65,21 +70,25 @@ def named_index(inputs: Inputs) -> PolygonIndex:
 
 def validated_addresses(inputs: Inputs) -> DataFrame:
     """The rows of the validated staging table, unstored."""
-    return validate_postcodes(project_addresses(inputs.spread("address_points")), named_index(inputs))
+    return validate_postcodes(
+        project_addresses(inputs.spread("address_points")), named_index(inputs)
+    )
 
 
 def located_addresses(inputs: Inputs) -> DataFrame:
-    """The address points with the ``gid`` and ``cp`` of their ``polygon``, for jobs without names."""
+    """The address points with the ``gid`` and ``cp`` of their ``polygon``, without names."""
     return PolygonIndex(inputs.read("postal_polygons")).locate(inputs.spread("address_points"))
 
 
 def postcode_pair_counts(inputs: Inputs) -> DataFrame:
-    """How many addresses have each combination of claimed and validated postcode, nulls included."""
+    """How many addresses have each pair of claimed and validated postcode, nulls included."""
     pair = named(postcode_original="cp", postcode_validado="polygon.cp")
     return located_addresses(inputs).groupBy(*pair).agg(F.count("*").alias("n_addresses"))
 
 
-def build_address_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_address_staging(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the narrow, keyed table of addresses that validation and export work on."""
     table = Warehouse(spark, out_dir).table(STAGING_TABLE)
     staging = build_staging(Inputs(spark, data_dir).read("address_points"), table)

@@ -32,7 +32,9 @@ def approx_distinct_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sketch(*names: str) -> str:
         # The hash skips nulls, so which of the optional columns are null has to be hashed as well.
-        identity = f"xxhash64(cvegeo IS NULL, cvegeo, tipovial IS NULL, tipovial, {', '.join(names)})"
+        identity = (
+            f"xxhash64(cvegeo IS NULL, cvegeo, tipovial IS NULL, tipovial, {', '.join(names)})"
+        )
         present = " AND ".join(f"{name} IS NOT NULL" for name in names)
         return f"hll_sketch_agg(IF({present}, {identity}, NULL), {DISTINCT_SKETCH_BITS})"
 
@@ -60,11 +62,14 @@ def approx_conflict_distance_quantiles(spark: SparkSession, data_dir: str) -> Da
     )
     states = measured.withColumn("state", F.expr(text.state_code())).rollup("state").agg(*summary)
     steps = f"inline(arrays_zip(array{PERCENTILES}, distances)) AS (percentile, distance_m)"
-    return states.selectExpr("*", steps).select("state_code", "percentile", "n_conflicts", "distance_m")
+    return (
+        states.selectExpr("*", steps)
+        .select("state_code", "percentile", "n_conflicts", "distance_m")
+    )
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot placeholders and hot keys: the values that fill about 1% or more of an address column."""
+    """Spot placeholders and hot keys: values that fill about 1% or more of an address column."""
     addresses = Inputs(spark, data_dir).read("address_points")
     partial = addresses.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
         F.count("*").alias("n"),
@@ -100,5 +105,9 @@ def estimate_outcomes_from_sample(
     hits = {name: f"count_if(found = '{name}')" for name in OUTCOMES}
     counts = outcomes.agg(*named(n_sampled="count(*)", **hits))
     return counts.unpivot("n_sampled", list(OUTCOMES), "outcome", "n_hits").selectExpr(
-        "outcome", f"{n_total}L AS n_total", "n_sampled", "n_hits", "try_divide(n_hits, n_sampled) AS share"
+        "outcome",
+        f"{n_total}L AS n_total",
+        "n_sampled",
+        "n_hits",
+        "try_divide(n_hits, n_sampled) AS share",
     )

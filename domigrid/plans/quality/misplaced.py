@@ -51,10 +51,16 @@ def nearest_polygon_for_orphans(
         lambda: SiteIndex(_outline_segments(inputs), site, radius, root_size=EDGES_PER_ROOT),
     )
     nearby = outlines.candidates(orphans.select("gid", "x", "y"), ["gid"])
-    inside = orphans.where("beneath IS NOT NULL").selectExpr("gid", "beneath.gid", "beneath.cp", "0D")
+    inside = (
+        orphans.where("beneath IS NOT NULL")
+        .selectExpr("gid", "beneath.gid", "beneath.cp", "0D")
+    )
     best = closest(nearby.select("gid", *site, "distance").union(inside), ["gid"], site)
     suggestion = named(suggested_postcode="cp", distance_m=zero_if_touching("distance"))
-    return orphans.join(best, "gid", "left").select("gid", "postcode_original", "polygon_gid", *suggestion)
+    return (
+        orphans.join(best, "gid", "left")
+        .select("gid", "postcode_original", "polygon_gid", *suggestion)
+    )
 
 
 def conflict_distances(inputs: Inputs) -> DataFrame:
@@ -70,7 +76,9 @@ def conflict_distances(inputs: Inputs) -> DataFrame:
 
     def index_outlines() -> SiteIndex:
         segments = _outline_segments(inputs)
-        return SiteIndex(segments, ["polygon_gid"], keys=["cp"], gridded=False, root_size=EDGES_PER_ROOT)
+        return SiteIndex(
+            segments, ["polygon_gid"], keys=["cp"], gridded=False, root_size=EDGES_PER_ROOT
+        )
 
     conflicts, outlines = in_parallel(inputs.spark, find_conflicts, index_outlines)
     nearby = outlines.candidates(conflicts.select("gid", "cp", "x", "y"), ["gid"])
@@ -103,7 +111,9 @@ def orphan_point_clusters(
     orphans = filter_once(located, "geom IS NOT NULL AND polygon IS NULL")
     members = link_clusters(orphans.selectExpr("gid", "geom.x", "geom.y", claim), radius)
     members = checkpoint(members.withColumnRenamed("cluster", "cluster_gid"))
-    extent = named(n_addresses="count(*)", xmin="min(x)", ymin="min(y)", xmax="max(x)", ymax="max(y)")
+    extent = named(
+        n_addresses="count(*)", xmin="min(x)", ymin="min(y)", xmax="max(x)", ymax="max(y)"
+    )
     claims = most_frequent(members, ["cluster_gid"], "claimed_postcode")
     return members.groupBy("cluster_gid").agg(*extent).join(claims, "cluster_gid", "left")
 

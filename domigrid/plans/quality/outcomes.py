@@ -63,10 +63,19 @@ def postcode_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the validation outcomes down by municipality and state, with a national total."""
     names = ["estado_name", "municipio_name"]
-    counts = ["n_total", "n_orphans", "n_matches", "n_conflicts", "n_no_original", "n_zero_conflicts"]
-    finest = validated_addresses(Inputs(spark, data_dir)).groupBy(*names).agg(*outcome_counts(*counts))
+    counts = [
+        "n_total", "n_orphans", "n_matches", "n_conflicts", "n_no_original", "n_zero_conflicts"
+    ]
+    finest = (
+        validated_addresses(Inputs(spark, data_dir))
+        .groupBy(*names)
+        .agg(*outcome_counts(*counts))
+    )
     level = "CASE grouping_id() WHEN 0 THEN 'municipality' WHEN 1 THEN 'state' ELSE 'country' END"
-    levels = finest.rollup(*names).agg(*named(level=level, **{name: f"sum({name})" for name in counts}))
+    levels = (
+        finest.rollup(*names)
+        .agg(*named(level=level, **{name: f"sum({name})" for name in counts}))
+    )
     return levels.selectExpr("level", *names, *counts, "n_matches / n_total AS match_share")
 
 
@@ -76,12 +85,13 @@ def postcode_correction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share`` is taken of all addresses that claim the original postcode, conflicting or not.
     """
     per_claim = "PARTITION BY postcode_original"
+    commonest_first = "n_addresses DESC, postcode_validado"
     pairs = postcode_pair_counts(Inputs(spark, data_dir)).where(f"NOT {IS_ZERO}")
     shares = pairs.selectExpr("*", f"n_addresses / sum(n_addresses) OVER ({per_claim}) AS share")
     bare = [text.bare_postcode(name) for name in ("postcode_original", "postcode_validado")]
     return shares.where(IS_REAL_CONFLICT).selectExpr(
         "*",
-        f"row_number() OVER ({per_claim} ORDER BY n_addresses DESC, postcode_validado) AS pair_rank",
+        f"row_number() OVER ({per_claim} ORDER BY {commonest_first}) AS pair_rank",
         f"{' = '.join(bare)} AS format_only",
     )
 

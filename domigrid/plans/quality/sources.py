@@ -68,11 +68,14 @@ def check_geometry_type(layer: DataFrame, kind: str, srid: int) -> DataFrame:
     )
 
 
-def check_geometry_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each layer's geometry kinds, and set aside the rows that its typed column would refuse."""
+def check_geometry_types(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Count each layer's geometry kinds, and set aside the rows of a kind it does not take."""
     inputs = Inputs(spark, data_dir)
     layers = {
-        name: check_geometry_type(inputs.read(name), *demand) for name, demand in DEMANDED_TYPES.items()
+        name: check_geometry_type(inputs.read(name), *demand)
+        for name, demand in DEMANDED_TYPES.items()
     }
     kinds = ["layer", "kind", "srid", "conforms"]
     tallies = append_labelled("layer", layers).groupBy(*kinds, "content")
@@ -103,18 +106,25 @@ def check_csv_places(spark: SparkSession, data_dir: str) -> DataFrame:
         state_agrees=f"{text.fold('estado')} = {text.fold('state.name')}",
         municipality_agrees=f"{text.fold('cidade')} = {text.fold('municipality.name')}",
     )
-    return first_per_key(located, ["gid"], ["municipality IS NULL", "doubt"]).select("gid", *findings)
+    return (
+        first_per_key(located, ["gid"], ["municipality IS NULL", "doubt"])
+        .select("gid", *findings)
+    )
 
 
 def validate_open_address_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the postcode of each current open address against the polygon that holds it."""
     inputs = Inputs(spark, data_dir)
-    addresses = open_address_points(inputs).selectExpr("id", "postcode AS postcode_original", "geom")
+    addresses = (
+        open_address_points(inputs)
+        .selectExpr("id", "postcode AS postcode_original", "geom")
+    )
     index, addresses = in_parallel(
         spark, lambda: PolygonIndex(inputs.read("postal_polygons")), lambda: checkpoint(addresses)
     )
     located = index.locate(addresses, key="id").selectExpr("*", "polygon.cp AS postcode_validado")
-    outcome = f"""CASE WHEN geom IS NULL THEN 'no_position' WHEN {OUTCOME} <> 'conflict' THEN {OUTCOME}
+    outcome = f"""CASE WHEN geom IS NULL THEN 'no_position'
+        WHEN {OUTCOME} <> 'conflict' THEN {OUTCOME}
         WHEN {IS_ZERO} THEN 'zero_conflict' ELSE 'real_conflict' END"""
     findings = named(outcome=outcome, postcode="coalesce(postcode_validado, postcode_original)")
     return located.select("id", "postcode_original", "postcode_validado", *findings)
@@ -134,4 +144,8 @@ def source_coverage_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame
     located = index.locate(append_labelled("source", sources)).select("polygon.cp", "source")
     every_row = known_postcodes(inputs).union(spark.range(0, 1, 1, 1).selectExpr("string(NULL)"))
     counts = {f"n_{name}": f"count_if(source = '{name}')" for name in sources}
-    return located.unionByName(every_row, allowMissingColumns=True).groupBy("cp").agg(*named(**counts))
+    return (
+        located.unionByName(every_row, allowMissingColumns=True)
+        .groupBy("cp")
+        .agg(*named(**counts))
+    )

@@ -29,14 +29,18 @@ def _open_if_complete(content: bytes) -> zipfile.ZipFile | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         # What is left of a cut zip may end in a whole inner zip, whose directory then starts late.
-        start = min((entry.header_offset for entry in archive.infolist()), default=archive.start_dir)
+        start = min(
+            (entry.header_offset for entry in archive.infolist()), default=archive.start_dir
+        )
         is_cut = start != 0 and content.startswith(b"PK")
         return None if is_cut or archive.testzip() else archive
     except _READ_ERRORS:
         return None
 
 
-def _walk(content: bytes, trail: tuple[str, ...], max_depth: int, endings: tuple) -> Iterator[tuple]:
+def _walk(
+    content: bytes, trail: tuple[str, ...], max_depth: int, endings: tuple
+) -> Iterator[tuple]:
     """A zip and everything in it as (names from the outside in, size, status, content)."""
     archive = _open_if_complete(content)
     yield trail, len(content), "opened" if archive else "unreadable", None

@@ -11,11 +11,12 @@ def feature_text(properties: list[str], geometry_json: str) -> str:
     """A Feature with some columns as its properties, null ones included."""
     values = f"to_json(struct({', '.join(properties)}), map('ignoreNullFields', 'false'))"
     geometry = f"coalesce({geometry_json}, 'null')"
-    return f"""concat('{{"type":"Feature","properties":', {values}, ',"geometry":', {geometry}, '}}')"""
+    template = '{"type":"Feature","properties":%s,"geometry":%s}'
+    return f"format_string('{template}', {values}, {geometry})"
 
 
 def write_geojson(features: DataFrame, target: StoredTable) -> str:
-    """Publish the column ``feature`` as newline-delimited GeoJSON files, and return their folder."""
+    """Publish the column ``feature`` as GeoJSON files, one per line, and return their folder."""
     return target.publish(features.select("feature").write.format("text"))
 
 
@@ -25,13 +26,14 @@ def with_features(documents: DataFrame, body: str) -> DataFrame:
     whole = f"IF(json_array_length('[' || {body} || ']') = 1, try_parse_json({body}), NULL)"
     features = """CASE try_variant_get(_document, '$.type', 'string')
         WHEN 'Feature' THEN array(_document)
-        WHEN 'FeatureCollection' THEN try_variant_get(_document, '$.features', 'array<variant>') END"""
+        WHEN 'FeatureCollection' THEN try_variant_get(_document, '$.features', 'array<variant>')
+        END"""
     parsed = documents.selectExpr("*", f"{whole} AS _document")
     return parsed.selectExpr(*documents.columns, f"{features} AS features")
 
 
 def explode_features(documents: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per entry of ``features``: its ``feature_no``, variant ``properties`` and ``geom``."""
+    """One row per feature, with its ``feature_no``, variant ``properties`` and ``geom``."""
     features = documents.selectExpr(*keys, "posexplode_outer(features) AS (place, feature)")
     members = features.where("place IS NOT NULL").selectExpr(
         *keys,

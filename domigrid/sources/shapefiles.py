@@ -62,7 +62,9 @@ def inspect_bundles(bundles: DataFrame, records_per_chunk: int = RECORDS_PER_CHU
 def ledger_of(inspected: DataFrame) -> DataFrame:
     """What loading each bundle gives: its status, its counts, and why it fails if it does."""
     status = "IF(error IS NULL, 'loaded', 'failed') AS status"
-    return inspected.selectExpr("source_file", status, "n_rows", "n_deleted", "n_null_shapes", "error")
+    return inspected.selectExpr(
+        "source_file", status, "n_rows", "n_deleted", "n_null_shapes", "error"
+    )
 
 
 def read_shapefiles(inspected: DataFrame, srid: int) -> DataFrame:
@@ -87,11 +89,20 @@ def read_shapefiles(inspected: DataFrame, srid: int) -> DataFrame:
 
     slices = (f"substring({f}, {f}_from + 1, {f}_bytes) AS {f}" for f in ("shp", "dbf"))
     chunks = inspected.selectExpr("*", "inline(chunks)").selectExpr(
-        "source_file", "records_before", "rows_before", "encoding", "fields", "record_bytes", *slices
+        "source_file",
+        "records_before",
+        "rows_before",
+        "encoding",
+        "fields",
+        "record_bytes",
+        *slices,
     )
     features = deal_out(chunks, "source_file", "records_before").mapInArrow(decode, _FEATURE_SCHEMA)
     tagged = f"named_struct('srid', {srid}, 'kind', shape.kind, 'parts', shape.parts)"
-    return features.selectExpr("*", f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom").drop("shape")
+    return (
+        features.selectExpr("*", f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom")
+        .drop("shape")
+    )
 
 
 def assign_feature_ids(

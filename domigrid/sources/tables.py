@@ -13,7 +13,8 @@ SCHEMAS = {
         numext string, nomasen string, cp string, geom {POINT_TYPE}, surveyed_at timestamp""",
     "postal_polygons": f"gid bigint, cp string, geom {SHAPE_TYPE}",
     "states": f"gid bigint, cve_ent string, nomgeo string, geom {SHAPE_TYPE}",
-    "municipalities": f"gid bigint, cvegeo string, cve_ent string, nomgeo string, geom {SHAPE_TYPE}",
+    "municipalities": f"""gid bigint, cvegeo string, cve_ent string, nomgeo string,
+        geom {SHAPE_TYPE}""",
     "jurisdictions": "osm_id bigint, parent_id bigint, isolabel_ext string, name string",
     "jurisdiction_shapes": f"osm_id bigint, isolabel_ext string, geom {SHAPE_TYPE}",
     "address_csv": "line_id bigint, file_name string, line_no bigint, line string",

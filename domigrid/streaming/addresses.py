@@ -35,7 +35,9 @@ def stream_validate_addresses(
     return table.read()
 
 
-def stream_quality_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quality_by_day(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep counts of validation outcomes per UTC day; a late address counts on its own day."""
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table("quality_by_day")
     index = PolygonIndex(inputs.read("postal_polygons"))
@@ -77,7 +79,10 @@ def stream_upsert_open_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the newest version of each open address from a feed of repeated, unordered versions."""
-    feed = country_addresses(Inputs(spark, data_dir).stream("open_addresses")).select("id", *RECENCY)
+    feed = (
+        country_addresses(Inputs(spark, data_dir).stream("open_addresses"))
+        .select("id", *RECENCY)
+    )
     table = Warehouse(spark, out_dir).table("current_open_addresses")
     current = upsert_batches(
         feed, table, lambda batch: batch.selectExpr("*", "1L AS n_received"), _newest_per_id

@@ -50,8 +50,8 @@ def upsert_batches(
     """Keep a keyed table up to date from a stream, and return its current rows.
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped.
-    So a batch costs only its own size: it is stored as an addition that reads merge in, and every so
-    often the additions are folded into a new whole table.
+    So a batch costs only its own size: it is stored as an addition that reads merge in, and every
+    so often the additions are folded into a new whole table.
     """
 
     def upsert(batch: DataFrame, number: int) -> None:

@@ -35,7 +35,9 @@ def as_address(row: dict, at: tuple | None) -> dict:
 
 def match_key(address: dict) -> tuple | None:
     street, number = fold(address["via"]), fold(address["hnum"])
-    return (street, number) if address["at"] and street and re.search("[1-9]", number or "") else None
+    return (
+        (street, number) if address["at"] and street and re.search("[1-9]", number or "") else None
+    )
 
 
 def house_value(number: str | None) -> int | None:
@@ -89,7 +91,9 @@ class AddressJobs(PolygonJobs):
         return found
 
     def located(self, addresses: list[dict], layer: list[dict] | None = None) -> list[dict]:
-        holders = self.holders([a["at"] for a in addresses], self.postal if layer is None else layer)
+        holders = self.holders(
+            [a["at"] for a in addresses], self.postal if layer is None else layer
+        )
         return [
             address | {"holders": rows, "validated": rows[0].get("cp") if rows else None}
             for address, rows in zip(addresses, holders)
@@ -107,7 +111,9 @@ class AddressJobs(PolygonJobs):
     @cached_property
     def released(self) -> list[dict]:
         renamed = {"gid": "id", "via": "street", "hnum": "number", "cp": "postcode"}
-        return self.located([r | {new: r[old] for new, old in renamed.items()} for r in self.newest])
+        return self.located(
+            [r | {new: r[old] for new, old in renamed.items()} for r in self.newest]
+        )
 
     @cached_property
     def municipalities_holding(self) -> list[list[dict]]:
@@ -115,12 +121,18 @@ class AddressJobs(PolygonJobs):
 
     @cached_property
     def streets(self) -> dict[tuple, list[dict]]:
-        filed = grouped(self.surveyed, lambda a: (first_known(a["validated"], a["cp"]), fold(a["via"])))
+        filed = grouped(
+            self.surveyed, lambda a: (first_known(a["validated"], a["cp"]), fold(a["via"]))
+        )
         return {key: rows for key, rows in filed.items() if all(key) and not is_zero(key[0])}
 
     def _product_row(self, a: dict, won: dict | None = None) -> tuple:
-        names, postcode = self.final_names(a["validated"], won), first_known(a["validated"], a["cp"])
-        return a["gid"], *names, *pick(a, "via hnum nomasen"), *latitude_longitude(a["at"]), postcode
+        names, postcode = (
+            self.final_names(a["validated"], won), first_known(a["validated"], a["cp"])
+        )
+        return (
+            a["gid"], *names, *pick(a, "via hnum nomasen"), *latitude_longitude(a["at"]), postcode
+        )
 
     def validate_address_postcodes(self):
         for a in self.surveyed:
@@ -137,7 +149,9 @@ class AddressJobs(PolygonJobs):
         return self.run_address_build()[:1000]
 
     def stream_validate_addresses(self):
-        return [(*self._product_row(a), equal_or_null(a["cp"], a["validated"])) for a in self.surveyed]
+        return [
+            (*self._product_row(a), equal_or_null(a["cp"], a["validated"])) for a in self.surveyed
+        ]
 
     def build_product_from_files(self):
         polygons = self.with_figures([{"cp": None} | row for row in self.in_folder("poligonos")])
@@ -158,10 +172,22 @@ class AddressJobs(PolygonJobs):
         delivered = {row["cp"] for row in edition}
         for row in self.postal:
             if row["cp"] not in delivered:
-                yield "base", row["gid"], row["cp"], "kept", row["geom"] and len(flat(flat(row["polygons"])))
+                yield (
+                    "base",
+                    row["gid"],
+                    row["cp"],
+                    "kept",
+                    row["geom"] and len(flat(flat(row["polygons"]))),
+                )
         for row in edition:
             action = "replaced" if row["cp"] in self.by_postcode else "added"
-            yield "edition", row["gid"], row["cp"], action, row["shape"] and len(flat(row["shape"][1]))
+            yield (
+                "edition",
+                row["gid"],
+                row["cp"],
+                action,
+                row["shape"] and len(flat(row["shape"][1])),
+            )
 
     def revalidate_with_new_edition(self):
         again = self.located(self.surveyed, self.with_figures(self.in_folder("poligonos")))
@@ -175,18 +201,35 @@ class AddressJobs(PolygonJobs):
             groups = grouped(self.surveyed, lambda a, n=depth: self.final_names(a["validated"])[:n])
             for names, rows in groups.items():
                 found = Counter(outcome(a["cp"], a["validated"]) for a in rows)
-                zero = sum(outcome(a["cp"], a["validated"]) == "conflict" and is_zero(a["cp"]) for a in rows)
+                zero = sum(
+                    outcome(a["cp"], a["validated"]) == "conflict" and is_zero(a["cp"])
+                    for a in rows
+                )
                 counts = [found[name] for name in ("orphan", "match", "conflict", "no_original")]
-                yield level, *(*names, None, None)[:2], len(rows), *counts, zero, found["match"] / len(rows)
+                yield (
+                    level,
+                    *(*names, None, None)[:2],
+                    len(rows),
+                    *counts,
+                    zero,
+                    found["match"] / len(rows),
+                )
 
     def addresses_in_other_municipality(self):
         for a, towns in zip(self.surveyed, self.municipalities_holding):
             assigned = self.won["municipality"].get(a["validated"])
             if assigned and towns and assigned["gid"] != towns[0]["gid"]:
-                yield a["gid"], a["validated"], *pick(assigned, "gid nomgeo"), *pick(towns[0], "gid nomgeo")
+                yield (
+                    a["gid"],
+                    a["validated"],
+                    *pick(assigned, "gid nomgeo"),
+                    *pick(towns[0], "gid nomgeo"),
+                )
 
     def postcode_municipality_crosswalk(self):
-        totals, towns = Counter(a["validated"] for a in self.surveyed), self.usable("municipalities")
+        totals, towns = (
+            Counter(a["validated"] for a in self.surveyed), self.usable("municipalities")
+        )
         held = zip(self.surveyed, self.municipalities_holding)
         counts = Counter((a["validated"], town["gid"]) for a, holders in held for town in holders)
         for postcode, region in self.regions.items():
@@ -194,7 +237,15 @@ class AddressJobs(PolygonJobs):
                 if (area := region.common_area(town["figure"])) > 0.1:
                     count = counts[postcode, town["gid"]]
                     share = count / totals[postcode] if totals[postcode] else None
-                    yield postcode, town["gid"], town["nomgeo"], area, area / region.area, count, share
+                    yield (
+                        postcode,
+                        town["gid"],
+                        town["nomgeo"],
+                        area,
+                        area / region.area,
+                        count,
+                        share,
+                    )
 
     def postcode_adjacency(self):
         counts = Counter(pick(address, "cp validated") for address in self.surveyed)
@@ -211,7 +262,15 @@ class AddressJobs(PolygonJobs):
         for code in (old.keys() | new.keys()) - {None}:
             a, b = old.get(code), new.get(code)
             names = (*pick(a, "nomgeo"), *pick(b, "nomgeo"))
-            change = "added" if not a else "removed" if not b else "kept" if names[0] == names[1] else "renamed"
+            change = (
+                "added"
+                if not a
+                else "removed"
+                if not b
+                else "kept"
+                if names[0] == names[1]
+                else "renamed"
+            )
             common = a["figure"].common_area(b["figure"]) if a and b else 0.0
             union = sum(side["figure"].area for side in (a, b) if side) - common
             yield code, *names, change, common / union if union else None, gained[code], lost[code]
@@ -236,7 +295,9 @@ class AddressJobs(PolygonJobs):
     def orphan_point_clusters(self):
         orphans = [a for a in self.surveyed if a["at"] and not a["holders"]]
         spots = np.array([complex(*a["at"]) for a in orphans])
-        links = {n: np.flatnonzero(abs(spots - spot) <= 50).tolist() for n, spot in enumerate(spots)}
+        links = {
+            n: np.flatnonzero(abs(spots - spot) <= 50).tolist() for n, spot in enumerate(spots)
+        }
         unseen = set(links)
         while unseen:
             members = sorted(hops_from(min(unseen), links))
@@ -255,13 +316,17 @@ class AddressJobs(PolygonJobs):
 
     def consolidate_address_sources(self):
         better = []
-        for source, rows in (("survey", self.surveyed), ("csv", self.published), ("open", self.released)):
+        for source, rows in (
+            ("survey", self.surveyed), ("csv", self.published), ("open", self.released)
+        ):
             by_key = grouped(better, match_key)
             for a in rows:
                 rivals = by_key[match_key(a)] if match_key(a) else []
                 if not any(math.dist(a["at"], b["at"]) <= 100 for b in rivals):
                     postcode = first_known(a["validated"], a.get("cp"))
-                    yield source, str(a["gid"]), a["via"], a["hnum"], *(a["at"] or NOWHERE), postcode
+                    yield (
+                        source, str(a["gid"]), a["via"], a["hnum"], *(a["at"] or NOWHERE), postcode
+                    )
             better += rows
 
     def validate_open_address_postcodes(self):
@@ -276,19 +341,28 @@ class AddressJobs(PolygonJobs):
         for a in self.published:
             north, east = pick(a, "latitude longitude")
             tried += [project(east, north), project(north, east), project(east and -east, north)]
-        towns, states = (self.holders(tried, self.usable(name)) for name in ("municipalities", "states"))
+        towns, states = (
+            self.holders(tried, self.usable(name)) for name in ("municipalities", "states")
+        )
         for n, a in enumerate(self.published):
             choice = next((k for k in range(3) if towns[3 * n + k]), 3)
             status = ("inside", "swapped", "unsigned", "outside")[choice]
             holders = (layer[3 * n + choice % 3] for layer in (states, towns))
             found = [rows[0]["nomgeo"] if rows else None for rows in holders]
             agree = map(equal_or_null, map(fold, pick(a, "estado cidade")), map(fold, found))
-            yield a["gid"], "missing" if None in pick(a, "latitude longitude") else status, *found, *agree
+            yield (
+                a["gid"],
+                "missing" if None in pick(a, "latitude longitude") else status,
+                *found,
+                *agree,
+            )
 
     def source_coverage_by_postcode(self):
         sources = (self.surveyed, self.published, self.released)
         counts = [Counter(address["validated"] for address in source) for source in sources]
-        return [(postcode, *(c[postcode] for c in counts)) for postcode in (*self.by_postcode, None)]
+        return [
+            (postcode, *(c[postcode] for c in counts)) for postcode in (*self.by_postcode, None)
+        ]
 
     def postcode_gazetteer(self):
         residents = grouped(self.surveyed, "validated")
@@ -310,7 +384,11 @@ class AddressJobs(PolygonJobs):
             elif lower and higher:
                 low, high = max(lower), min(higher)
                 ends = zip(mean(houses[low]), mean(houses[high]))
-                yield a["id"], "interpolated", *(p + (q - p) * (value - low) / (high - low) for p, q in ends)
+                yield (
+                    a["id"],
+                    "interpolated",
+                    *(p + (q - p) * (value - low) / (high - low) for p, q in ends),
+                )
             else:
                 yield a["id"], "street" if known else "none", *(mean(known) or NOWHERE)
 
@@ -330,7 +408,9 @@ class AddressJobs(PolygonJobs):
         for record in self.delivered_addresses:
             candidates, result = [], [None] * 5
             if at := position(record):
-                for n in np.flatnonzero(((boxes[:, :2] - 50 <= at) & (boxes[:, 2:] + 50 >= at)).all(1)):
+                for n in np.flatnonzero(
+                    ((boxes[:, :2] - 50 <= at) & (boxes[:, 2:] + 50 >= at)).all(1)
+                ):
                     steps = flat(zip(path, path[1:]) for path in lines[n]["shape"][1])
                     distance = min(segment_distance(at, *step) for step in steps)
                     candidates.append((distance, pick(lines[n], "source_file record_no nomvial")))
@@ -340,12 +420,19 @@ class AddressJobs(PolygonJobs):
             yield record["source_file"], record["record_no"], *result
 
     def addresses_per_block(self):
-        blocks = self.with_figures([b for b in self.in_layer("manzana") if b["shape"] and b["shape"][0] == 5])
+        blocks = self.with_figures(
+            [b for b in self.in_layer("manzana") if b["shape"] and b["shape"][0] == 5]
+        )
         holders = self.holders([position(record) for record in self.delivered_addresses], blocks)
         counts = Counter(block["gid"] for block in flat(holders))
         for block in blocks:
             area, count = block["figure"].area, counts[block["gid"]]
-            yield *pick(block, "source_file record_no cvegeo"), area, count, 1e4 * count / area if area else None
+            yield (
+                *pick(block, "source_file record_no cvegeo"),
+                area,
+                count,
+                1e4 * count / area if area else None,
+            )
 
     def name_orphan_addresses(self):
         states = self.holders([a["at"] for a in self.surveyed], self.usable("states"))

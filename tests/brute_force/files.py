@@ -30,7 +30,9 @@ def unzip(content: bytes, trail: tuple = ()) -> list[tuple]:
 
 
 def stage(archives: list[dict]) -> dict[str, dict]:
-    members = [(a["file_name"], "!".join(t), t, d) for a in archives for t, _, d in unzip(a["content"])]
+    members = [
+        (a["file_name"], "!".join(t), t, d) for a in archives for t, _, d in unzip(a["content"])
+    ]
     kept = {}
     for archive, _, trail, data in sorted(members, key=lambda member: member[:2]):
         name = trail[-1].split("/")[-1] if trail else ""
@@ -97,13 +99,18 @@ def ring_counts(rings: list) -> tuple:
 
 
 def _address_row(record: dict) -> tuple:
-    return *pick(record, f"gid source_file record_no {ADDRESS_FIELDS}"), *(position(record) or [None] * 2)
+    return (
+        *pick(record, f"gid source_file record_no {ADDRESS_FIELDS}"),
+        *(position(record) or [None] * 2),
+    )
 
 
 class FileJobs(Tables):
     @cached_property
     def staged(self) -> dict:
-        return stage([a for a in self.table("address_archives") if a["file_name"].endswith("_s.zip")])
+        return stage(
+            [a for a in self.table("address_archives") if a["file_name"].endswith("_s.zip")]
+        )
 
     @cached_property
     def archived(self) -> dict:
@@ -116,7 +123,10 @@ class FileJobs(Tables):
     @cached_property
     def official(self) -> dict[str, list]:
         found = read_all(stage(self.table("boundary_archives")))
-        return {"estado": numbered([found.get("00ent.shp")]), "municipio": numbered([found.get("00mun.shp")])}
+        return {
+            "estado": numbered([found.get("00ent.shp")]),
+            "municipio": numbered([found.get("00mun.shp")]),
+        }
 
     @cached_property
     def address_files(self) -> dict:
@@ -137,7 +147,9 @@ class FileJobs(Tables):
         return numbered(f for name, f in self.downloaded.items() if name.startswith(f"{folder}/"))
 
     def in_layer(self, layer: str) -> list[dict]:
-        return numbered(f for name, f in self.archived.items() if self.staged[name]["layer"] == layer)
+        return numbered(
+            f for name, f in self.archived.items() if self.staged[name]["layer"] == layer
+        )
 
     def list_archive_members(self):
         for archive in self.table("address_archives"):
@@ -152,7 +164,9 @@ class FileJobs(Tables):
     def load_postal_shapefiles(self):
         for record in self.in_folder("poligonos"):
             rings = record["shape"] and record["shape"][1]
-            measures = (*ring_counts(rings), *bounds(flat(rings))) if record["shape"] else [None] * 7
+            measures = (
+                (*ring_counts(rings), *bounds(flat(rings))) if record["shape"] else [None] * 7
+            )
             yield *pick(record, "gid source_file record_no cp"), *measures
 
     def load_loose_address_shapefiles(self):
@@ -182,7 +196,12 @@ class FileJobs(Tables):
                     kind, paths = record["shape"]
                     n_parts = ring_counts(paths)[0] if kind == 5 else len(paths)
                     measures = [kinds[kind], n_parts, len(flat(paths)), length(paths)]
-                yield layer, *pick(record, "source_file record_no cvegeo"), record.get(name), *measures
+                yield (
+                    layer,
+                    *pick(record, "source_file record_no cvegeo"),
+                    record.get(name),
+                    *measures,
+                )
 
     def load_official_boundaries(self):
         for layer, records in self.official.items():
@@ -200,7 +219,15 @@ class FileJobs(Tables):
                     yield origin, name, "failed", 0, 0, 0, True
                 else:
                     n_null = sum(record["shape"] is None for record in file["records"])
-                    yield origin, name, "loaded", len(file["records"]), file["n_deleted"], n_null, None
+                    yield (
+                        origin,
+                        name,
+                        "loaded",
+                        len(file["records"]),
+                        file["n_deleted"],
+                        n_null,
+                        None,
+                    )
 
     def shapefile_schema_drift(self):
         model, readable = self.model_types, [item for item in self.address_files.items() if item[1]]
@@ -211,7 +238,9 @@ class FileJobs(Tables):
             yield name, place, *(",".join(sorted(names)) for names in lists), len(file["records"])
 
     def stream_complete_bundles(self):
-        mains = [f for f in self.table("shape_files") if f["path"].endswith((".shp", ".shx", ".dbf"))]
+        mains = [
+            f for f in self.table("shape_files") if f["path"].endswith((".shp", ".shx", ".dbf"))
+        ]
         for stem, files in grouped(mains, lambda file: file["path"][:-4]).items():
             if len(files) == 3:
                 first, _, last = sorted(file["received_at"] for file in files)

@@ -37,7 +37,9 @@ def winners(polygons: list[dict], zones: list[dict]) -> dict[str, dict]:
         areas = [(figure.common_area(zone["figure"]), zone) for figure, zone in pairs]
         if areas and postcode is not None:
             largest = max(area for area, _ in areas)
-            found[postcode] = min((z for a, z in areas if a >= largest - 0.1), key=lambda z: z["gid"])
+            found[postcode] = min(
+                (z for a, z in areas if a >= largest - 0.1), key=lambda z: z["gid"]
+            )
     return found
 
 
@@ -102,7 +104,9 @@ class PolygonJobs(FileJobs):
         zones = []
         for row in self.layers["jurisdiction_shapes"]:
             if unit := self.units.get(row["osm_id"]):
-                polygons = row["polygons"] if row["valid"] else self.jts.polygons(row["figure"].geometry)
+                polygons = (
+                    row["polygons"] if row["valid"] else self.jts.polygons(row["figure"].geometry)
+                )
                 figure = Figure(self.jts.repaired(moved(polygons, project)))
                 size = len(unit["isolabel_ext"]) if is_home(row) and is_home(unit) else 0
                 zones.append(unit | {"gid": row["osm_id"], "figure": figure, "home_label": size})
@@ -143,7 +147,9 @@ class PolygonJobs(FileJobs):
 
     @cached_property
     def touching_pairs(self) -> list[tuple]:
-        return [(a, b) for a, b in combinations(self.postal, 2) if a["figure"].meets(b["figure"], 0.1)]
+        return [
+            (a, b) for a, b in combinations(self.postal, 2) if a["figure"].meets(b["figure"], 0.1)
+        ]
 
     @cached_property
     def neighbours(self) -> dict[str, set]:
@@ -163,7 +169,9 @@ class PolygonJobs(FileJobs):
 
     def audit_geometry_validity(self):
         for name, layer in self.layers.items():
-            yield from ((name, row["gid"], row["valid"], row["valid"] is False or None) for row in layer)
+            yield from (
+                (name, row["gid"], row["valid"], row["valid"] is False or None) for row in layer
+            )
 
     def clean_geometries(self):
         for name in ("postal_polygons", "jurisdiction_shapes"):
@@ -173,7 +181,9 @@ class PolygonJobs(FileJobs):
                 yield name, row["gid"], *(result if row["geom"] else [None] * 4)
 
     def reproject_polygon_layers(self):
-        for name, srid, move in (("jurisdiction_shapes", 6362, project), ("postal_polygons", 4326, unproject)):
+        for name, srid, move in (
+            ("jurisdiction_shapes", 6362, project), ("postal_polygons", 4326, unproject)
+        ):
             for row in self.layers[name]:
                 points = flat(flat(moved(row["polygons"] or [], move)))
                 means = [sum(axis) / len(points) for axis in zip(*points)] or [None, None]
@@ -205,7 +215,13 @@ class PolygonJobs(FileJobs):
                 return "neither" if theirs is None else "official_only"
             if theirs is None:
                 return "hierarchy_only"
-            return "same" if ours == theirs else "spelling" if fold(ours) == fold(theirs) else "different"
+            return (
+                "same"
+                if ours == theirs
+                else "spelling"
+                if fold(ours) == fold(theirs)
+                else "different"
+            )
 
         for postcode, rows in self.by_postcode.items():
             ours, theirs = self.register_names(postcode)[1:], self.official_names(postcode)
@@ -234,23 +250,39 @@ class PolygonJobs(FileJobs):
         for row in self.postal:
             for unit in (u for u in self.projected_units if row["figure"].meets(u["figure"])):
                 label = unit["isolabel_ext"]
-                level = label and ("country", "state", "municipality")[(len(label) >= 6) + (len(label) > 6)]
+                level = label and (
+                    "country", "state", "municipality"
+                )[(len(label) >= 6) + (len(label) > 6)]
                 parent = pick(self.units.get(unit["parent_id"]), "name")
                 covered = unit["figure"].geometry.covers(row["figure"].geometry)
-                yield row["gid"], unit["gid"], row["cp"], label, unit["name"], level, *parent, covered
+                yield (
+                    row["gid"], unit["gid"], row["cp"], label, unit["name"], level, *parent, covered
+                )
 
     def overlapping_postal_polygons(self):
         for a, b in self.touching_pairs:
             if (area := a["figure"].common_area(b["figure"])) > 0.1:
                 share = area / min(a["figure"].area, b["figure"].area)
-                yield a["gid"], b["gid"], a["cp"], b["cp"], equal_or_null(a["cp"], b["cp"]), area, share
+                yield (
+                    a["gid"],
+                    b["gid"],
+                    a["cp"],
+                    b["cp"],
+                    equal_or_null(a["cp"], b["cp"]),
+                    area,
+                    share,
+                )
 
     def postal_coverage_by_municipality(self):
         for town in self.usable("municipalities"):
             whole = town["figure"]
-            inside = [p["figure"].geometry for p in self.postal if whole.common_area(p["figure"]) > 0.1]
+            inside = [
+                p["figure"].geometry for p in self.postal if whole.common_area(p["figure"]) > 0.1
+            ]
             covered = whole.common_area(Figure(self.jts.union(inside))) if inside else 0.0
-            yield town["gid"], town["nomgeo"], whole.area, len(inside), covered, covered / whole.area
+            yield (
+                town["gid"], town["nomgeo"], whole.area, len(inside), covered, covered / whole.area
+            )
 
     def dissolve_postcodes(self):
         for postcode, region in self.regions.items():

@@ -102,7 +102,9 @@ def members(geometry: tuple) -> list[tuple]:
 
 
 def vertices(geometry: tuple) -> list[tuple]:
-    return flat(flat(content) if kind == "POLYGON" else content for kind, content in members(geometry))
+    return flat(
+        flat(content) if kind == "POLYGON" else content for kind, content in members(geometry)
+    )
 
 
 def _kind_and_start(geometry: tuple | None) -> tuple:
@@ -127,15 +129,21 @@ class TextJobs(Tables):
             numbers = [field for field in fields[6:] if field is not None]
             if len(fields) != 8:
                 reason = "fields"
-            elif not re.fullmatch(" *[+-]?[0-9]+ *", fields[0] or "") or not -(2**63) <= int(fields[0]) < 2**63:
+            elif not re.fullmatch(
+                " *[+-]?[0-9]+ *", fields[0] or ""
+            ) or not -(2**63) <= int(fields[0]) < 2**63:
                 reason = "gid"
-            elif not all(re.fullmatch(f" *{DECIMAL} *", n) and math.isfinite(float(n)) for n in numbers):
+            elif not all(
+                re.fullmatch(f" *{DECIMAL} *", n) and math.isfinite(float(n)) for n in numbers
+            ):
                 reason = "coordinate"
             elif int(fields[0]) in accepted:
                 reason = "duplicate"
             else:
                 values = [int(fields[0]), *fields[1:6], *(n and float(n) for n in fields[6:])]
-                row = dict(zip("gid estado cidade via hnum nsvia latitude longitude".split(), values))
+                row = dict(
+                    zip("gid estado cidade via hnum nsvia latitude longitude".split(), values)
+                )
                 accepted[row["gid"]] = row | {"at": project(row["longitude"], row["latitude"])}
                 continue
             rejected.append((*pick(record, "line_id file_name line_no line"), reason))
@@ -175,11 +183,18 @@ class TextJobs(Tables):
     def flatten_open_addresses(self):
         rest = f"country {OPEN_TEXT} address_levels postal_city version sources theme type"
         for row in self.home_rows:
-            yield *pick(row, "id geometry"), *pick(row["bbox"], "xmin xmax ymin ymax"), *pick(row, rest)
+            yield (
+                *pick(row, "id geometry"),
+                *pick(row["bbox"], "xmin xmax ymin ymax"),
+                *pick(row, rest),
+            )
 
     def extract_open_addresses(self):
         for row in self.home_rows:
-            sizes = [None if items is None else len(items) for items in pick(row, "address_levels sources")]
+            sizes = [
+                None if items is None else len(items)
+                for items in pick(row, "address_levels sources")
+            ]
             values = pick(row, f"id version {OPEN_TEXT} postal_city")
             yield *values, *sizes, *_kind_and_start(from_wkb(row["geometry"])), True
 
@@ -220,9 +235,13 @@ class TextJobs(Tables):
             by_type = {"Feature": [document], "FeatureCollection": document.get("features")}
             for number, feature in enumerate(by_type.get(document.get("type"), []), 1):
                 values, geometry = feature.get("properties") or {}, feature.get("geometry")
-                texts = [v if v is None else str(v) for v in pick(values, "id postcode street number")]
+                texts = [
+                    v if v is None else str(v) for v in pick(values, "id postcode street number")
+                ]
                 version = values.get("version")
-                is_integer = type(version) is int or (isinstance(version, str) and version.isdigit())
+                is_integer = type(version) is int or (
+                    isinstance(version, str) and version.isdigit()
+                )
                 state = pick((values.get("address_levels") or [None])[0], "value")
                 shape = [None] * 4
                 if geometry:
@@ -231,8 +250,12 @@ class TextJobs(Tables):
                 yield text_id, number, *texts, int(version) if is_integer else None, *state, *shape
 
     def check_geometry_types(self):
-        demands = dict.fromkeys(["postal_polygons", "states", "municipalities"], ("MULTIPOLYGON", 6362))
-        demands |= {"address_points": ("POINT", 6362), "jurisdiction_shapes": ("MULTIPOLYGON", 4326)}
+        demands = dict.fromkeys(
+            ["postal_polygons", "states", "municipalities"], ("MULTIPOLYGON", 6362)
+        )
+        demands |= {
+            "address_points": ("POINT", 6362), "jurisdiction_shapes": ("MULTIPOLYGON", 4326)
+        }
 
         def found(row: dict) -> tuple:
             if row.get("geom"):

@@ -29,7 +29,9 @@ def box(xmin: float, ymin: float, xmax: float, ymax: float) -> list[tuple]:
 
 def shape(*polygons: list, srid: int = 6362) -> dict:
     parts = [{"rings": [[{"x": x, "y": y} for x, y in r] for r in rings]} for rings in polygons]
-    return {"srid": srid, "kind": "POLYGON" if len(parts) == 1 else "MULTIPOLYGON", "polygons": parts}
+    return {
+        "srid": srid, "kind": "POLYGON" if len(parts) == 1 else "MULTIPOLYGON", "polygons": parts
+    }
 
 
 def point(x: float, y: float, srid: int = 6362) -> dict:
@@ -124,10 +126,18 @@ def shapefile(
         dbf += b"".join(text.encode(encoding or "latin-1", "ignore").ljust(width) for text in texts)
 
     def with_header(body: bytes) -> bytes:
-        return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, kind) + body
-
-    header = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields))
-    header += b"".join(struct.pack("11sc4xB15x", n.encode(), t.encode(), width) for n, t in fields.items())
+        return (
+            struct.pack(">i20xi", 9994, 50 + len(body) // 2)
+            + struct.pack("<2i64x", 1000, kind)
+            + body
+        )
+
+    header = struct.pack(
+        "<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields)
+    )
+    header += b"".join(
+        struct.pack("11sc4xB15x", n.encode(), t.encode(), width) for n, t in fields.items()
+    )
     files = {"shp": with_header(shp), "shx": with_header(shx), "dbf": header + b"\r" + dbf}
     files |= {"cpg": encoding.encode()} if encoding else {}
     return {f"{stem}.{ending}": content for ending, content in files.items()}

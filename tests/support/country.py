@@ -50,7 +50,9 @@ def postal_polygons() -> list[dict]:
     blocks[SLIVER_BLOCK] = [[[(x + 2, y) for x, y in block_ring(*SLIVER_BLOCK)]]]
     blocks[0, 0][0] += [box(100, 200, 200, 300)[::-1], box(300, 400, 400, 500)[::-1]]
     blocks[1, 0].append([box(3100, 1800, 3200, 1900)])
-    rows = [(None if at == UNCODED_BLOCK else postcode_of(*at), parts) for at, parts in blocks.items()]
+    rows = [
+        (None if at == UNCODED_BLOCK else postcode_of(*at), parts) for at, parts in blocks.items()
+    ]
     rows += [
         ("90001", [[box(100, 200, 200, 300)]]),
         ("90002", blocks[3, 0]),
@@ -58,7 +60,10 @@ def postal_polygons() -> list[dict]:
         (postcode_of(5, 0), [[box(2800, 200, 3100, 400)]]),
         ("90003", [[box(2900, 600, 3100, 900)]]),
         ("90004", [[ring(100, 1700, 300, 1900, 300, 1700, 100, 1900)]]),
-        ("90005", [[ring(400, 1700, 400, 1800, 450, 1800, 450, 1750, 450, 1800, 500, 1800, 500, 1700)]]),
+        (
+            "90005",
+            [[ring(400, 1700, 400, 1800, 450, 1800, 450, 1750, 450, 1800, 500, 1800, 500, 1700)]],
+        ),
         ("90006", [[box(600, 1700, 700, 1800)], [box(650, 1750, 750, 1850)]]),
         ("90007", [[ring(800, 1700, 850, 1700, 900, 1700)]]),
         ("90008", [[box(900, 1800, 1100, 1900)]]),
@@ -76,7 +81,10 @@ def postal_polygons() -> list[dict]:
     ]
 
 
-STATES = [("01", "Tierra Alta", [[box(0, 0, 2000, 2000)]]), ("02", "Capital", [[box(2000, 0, 4000, 2000)]])]
+STATES = [
+    ("01", "Tierra Alta", [[box(0, 0, 2000, 2000)]]),
+    ("02", "Capital", [[box(2000, 0, 4000, 2000)]]),
+]
 MUNICIPALITIES = [
     ("01001", "San José", [[box(0, 0, 1000, 2000)]]),
     ("01002", "Río Seco", [[box(1000, 0, 2200, 2000), box(1400, 700, 1500, 800)[::-1]]]),
@@ -114,7 +122,9 @@ def register() -> tuple[list[dict], list[dict]]:
 
     columns = ("osm_id", "parent_id", "isolabel_ext", "name")
     unlisted = (99, None, "MX-TAL-Nadie", None, areas[0])
-    outlines = [{"osm_id": u[0], "isolabel_ext": u[2], "geom": in_degrees(u[4])} for u in (*units, unlisted)]
+    outlines = [
+        {"osm_id": u[0], "isolabel_ext": u[2], "geom": in_degrees(u[4])} for u in (*units, unlisted)
+    ]
     return [dict(zip(columns, unit)) for unit in units], outlines
 
 
@@ -170,10 +180,17 @@ def address_csv() -> list[dict]:
         via, hnum, at = (fields | chance.choice(faults + [{}] * 15)).values()
         lines.append(f"{house['gid']},tierra alta,San Jose,{via},{hnum},,{at}")
     lines += [lines[1], '9001,"","a,""b""\n c", x\\ ,,"",,', ' +9002 ,a,b,c,d,e," 2.1e1",-102. ']
-    lines += ["9003,a,b,c,d,e,90,0", "9003,z,b,c,d,e,0,0", "9004,a,b,c,d,e,1e999,0", "9004,,,,,,0,0"]
+    lines += [
+        "9003,a,b,c,d,e,90,0", "9003,z,b,c,d,e,0,0", "9004,a,b,c,d,e,1e999,0", "9004,,,,,,0,0"
+    ]
     lines += ['9005,a,b,c,d,e,"",0', "9006,a,b,c,d,e,NaN,0", "1.0,a,b,c,d,e,0,0", ",a,b,c,d,e,x,0"]
-    lines += [f"{2**63},a,b,c,d,e,0,0", "9007,a,b", "", "9008,a,b,c,d,e,0,0,", '9009,a,b,c,d,e,0,0,"']
-    return [{"line_id": n, "file_name": "a.csv", "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
+    lines += [
+        f"{2**63},a,b,c,d,e,0,0", "9007,a,b", "", "9008,a,b,c,d,e,0,0,", '9009,a,b,c,d,e,0,0,"'
+    ]
+    return [
+        {"line_id": n, "file_name": "a.csv", "line_no": n, "line": line}
+        for n, line in enumerate(lines, 1)
+    ]
 
 
 def open_addresses() -> list[dict]:
@@ -201,7 +218,9 @@ def open_addresses() -> list[dict]:
     first, nothing = rows[0] | {"postcode": postcode_of(0, 0)}, wkb(1, (float("nan"),) * 2)
     versions = [{}, {}, {"version": 1}, {"version": 3, "street": None}, {"version": 3, "unit": ""}]
     line, area = wkb(2, [(0.1, 1e-7), (3.0, 4.0)], ">"), wkb(3, [box(0, 0, 1, 1)])
-    kinds = [None, b"", first["geometry"][:13], nothing, line, area, wkb(4, [nothing, wkb(1, (1, 2))])]
+    kinds = [
+        None, b"", first["geometry"][:13], nothing, line, area, wkb(4, [nothing, wkb(1, (1, 2))])
+    ]
     kinds += [wkb(5, [line]), wkb(6, [area, area]), wkb(7, [wkb(7, []), wkb(7, [line]), area])]
     others = [{"geometry": geometry} for geometry in kinds]
     others += [{"country": "mx"}, {"country": None}, {"theme": "places"}, {"number": "S/N"}]
@@ -214,22 +233,39 @@ def open_addresses() -> list[dict]:
 
 def geometry_texts() -> list[dict]:
     square = "((0 0,1 0,1 1,0 0))"
-    texts = ["point( -1.5E+1\t.25 )\n", "POINT EMPTY", "MultiPoint(1 2,3 4)", "MULTIPOINT((1 2),EMPTY)"]
+    texts = [
+        "point( -1.5E+1\t.25 )\n", "POINT EMPTY", "MultiPoint(1 2,3 4)", "MULTIPOINT((1 2),EMPTY)"
+    ]
     texts += ["MULTILINESTRING((0 0,1 1),(2 2,3 3.))", f"MULTIPOLYGON({square},EMPTY,{square})"]
-    texts += [f"GEOMETRYCOLLECTION(POINT(1 2),GEOMETRYCOLLECTION(POLYGON{square},LINESTRING EMPTY))"]
-    texts += ["POLYGON((0 0,9 0,9 9,0 0),(5 1,6 1,6 2,5.0 1))", "GEOMETRYCOLLECTION EMPTY", None, ""]
-    texts += ["POLYGON((0 0,1 0,1 1,0 1))", "POLYGON((0 0,1 0,0 0))", "POINT(1 2 3)", "POINT(1 2,3 4)"]
-    texts += ["POINT(1 2", "POINT(1 2) POINT(1 2)", "GEOMETRYCOLLECTION(POINT(1 2)", "m", "CIRCLE(1 2)"]
+    texts += [
+        f"GEOMETRYCOLLECTION(POINT(1 2),GEOMETRYCOLLECTION(POLYGON{square},LINESTRING EMPTY))"
+    ]
+    texts += [
+        "POLYGON((0 0,9 0,9 9,0 0),(5 1,6 1,6 2,5.0 1))", "GEOMETRYCOLLECTION EMPTY", None, ""
+    ]
+    texts += [
+        "POLYGON((0 0,1 0,1 1,0 1))", "POLYGON((0 0,1 0,0 0))", "POINT(1 2 3)", "POINT(1 2,3 4)"
+    ]
+    texts += [
+        "POINT(1 2", "POINT(1 2) POINT(1 2)", "GEOMETRYCOLLECTION(POINT(1 2)", "m", "CIRCLE(1 2)"
+    ]
 
     def feature(geometry: dict | None, **properties) -> dict:
         return {"type": "Feature", "properties": properties or None, "geometry": geometry}
 
     spot = {"type": "Point", "coordinates": [-102.5, 2e-7, 1800]}
     area = {"type": "MultiPolygon", "coordinates": [[box(0, 0, 1, 1)]]}
-    nested = {"type": "GeometryCollection", "geometries": [{"type": "GeometryCollection", "geometries": [area]}, spot]}
+    nested = {
+        "type": "GeometryCollection",
+        "geometries": [{"type": "GeometryCollection", "geometries": [area]}, spot],
+    }
     features = [
-        feature(spot, id="a", postcode="01000", number=12, version="07", address_levels=[{"value": "É"}]),
-        feature(nested, id=7, postcode=1000, street=' "x" ', version=-2, address_levels=[], extra=1),
+        feature(
+            spot, id="a", postcode="01000", number=12, version="07", address_levels=[{"value": "É"}]
+        ),
+        feature(
+            nested, id=7, postcode=1000, street=' "x" ', version=-2, address_levels=[], extra=1
+        ),
         feature({"type": "LineString", "coordinates": []}, version=1.5),
         feature(None, version="-2"),
         feature({"type": "MultiPoint", "coordinates": [[1, 2], [3, 4]]}),
@@ -238,28 +274,47 @@ def geometry_texts() -> list[dict]:
     bodies = [json.dumps(document, indent=1) for document in (*features, *collections, spot)]
     bodies += [bodies[0][:-3], bodies[0] + "}", None]
     labelled = [*(("wkt", text) for text in texts), *(("geojson", body) for body in bodies)]
-    return [{"text_id": n, "notation": kind, "body": body} for n, (kind, body) in enumerate(labelled)]
+    return [
+        {"text_id": n, "notation": kind, "body": body} for n, (kind, body) in enumerate(labelled)
+    ]
 
 
-def _address_file(stem: str, part: int, kind: int = builders.POINT, fields=ADDRESS_FIELDS, **options):
+def _address_file(
+    stem: str, part: int, kind: int = builders.POINT, fields=ADDRESS_FIELDS, **options
+):
     rows = address_points()[part::23]
     records = [(row, row["geom"] and [[(row["geom"]["x"], row["geom"]["y"])]]) for row in rows]
     return shapefile(stem, kind, fields, [*records, (rows[0], None)], **options)
 
 
 def address_archives() -> dict[str, bytes]:
-    lines = [({"nomvial": name}, placed([[[(0, y), (900, y + 9)], [(990, y), (6000, y)]]])[0]) for name, y in (("álamo", 165), ("Otra", 165), (None, 330))]
+    lines = [
+        ({"nomvial": name}, placed([[[(0, y), (900, y + 9)], [(990, y), (6000, y)]]])[0])
+        for name, y in (("álamo", 165), ("Otra", 165), (None, 330))
+    ]
     blocks = [({"cvegeo": row["cp"]}, _rings(row)) for row in postal_polygons()]
     drifted = {"cp": "N", "NomVial": "C", "NUMINT": "C"}
     cut = _address_file("3ne", 3)
-    deepest = zipped({"d.zip": zipped(_address_file("99ne", 9))} | _address_file("11ne", 4, builders.POINT_Z))
-    inner = _address_file("x/10ne", 2, builders.MULTIPOINT, drifted, encoding="UTF-8") | {"c.zip": deepest}
-    first = {"datos/": b"", "leeme.txt": b"notas", "b.zip": zipped(inner), "roto.zip": zipped(cut)[:90]}
-    first |= _address_file("datos/1ne", 0, deleted=(2,)) | _address_file("2ne", 1) | _address_file("4ne", 5)
+    deepest = zipped(
+        {"d.zip": zipped(_address_file("99ne", 9))} | _address_file("11ne", 4, builders.POINT_Z)
+    )
+    inner = _address_file(
+        "x/10ne", 2, builders.MULTIPOINT, drifted, encoding="UTF-8"
+    ) | {"c.zip": deepest}
+    first = {
+        "datos/": b"", "leeme.txt": b"notas", "b.zip": zipped(inner), "roto.zip": zipped(cut)[:90]
+    }
+    first |= (
+        _address_file("datos/1ne", 0, deleted=(2,))
+        | _address_file("2ne", 1)
+        | _address_file("4ne", 5)
+    )
     first |= shapefile("1v", builders.POLYLINE, {"NOMVIAL": "C"}, [*lines, ({}, None)])
     first |= shapefile("1fm", builders.POLYLINE, {"CVEGEO": "C"}, lines)
     first |= shapefile("1m", builders.POLYGON, {"CVEGEO": "C"}, blocks)
-    first |= shapefile("1as", builders.POLYGON, {"NOMASEN": "C"}, [({"nomasen": "Peñón"}, blocks[0][1])])
+    first |= shapefile(
+        "1as", builders.POLYGON, {"NOMASEN": "C"}, [({"nomasen": "Peñón"}, blocks[0][1])]
+    )
     second = _address_file("2ne", 6) | cut | {"3ne.shp": cut["3ne.shp"][:-9], "4ne.dbf": b""}
     second |= shapefile("5ne", builders.POINT, ADDRESS_FIELDS, []) | _address_file("1sip", 7)
     second |= _address_file("6ne", 10) | {"7ne.dbf": cut["3ne.dbf"], "6ne.shp.xml": b"<a/>"}
@@ -279,10 +334,14 @@ def _rings(row: dict) -> list | None:
 def shape_files() -> dict[str, bytes]:
     areas = [(row, _rings(row)) for row in postal_polygons()]
     new = [({"cp": "77777"}, placed([[box(900, 500, 1500, 1100)]])[0])]
-    files = shapefile("poligonos/cp_2", builders.POLYGON, {"OFICINA": "C", "CP": "C"}, areas[:20], (4,))
+    files = shapefile(
+        "poligonos/cp_2", builders.POLYGON, {"OFICINA": "C", "CP": "C"}, areas[:20], (4,)
+    )
     files |= shapefile("poligonos/cp_10", builders.POLYGON, {"cp": "N"}, new + areas[35:])
     files |= shapefile("poligonos/cp_3", builders.POLYGON, {"CP": "C"}, areas[20:25])
-    files |= _address_file("direccion/hoja 1", 0) | _address_file("direccion/hoja2", 1, builders.MULTIPOINT)
+    files |= _address_file("direccion/hoja 1", 0) | _address_file(
+        "direccion/hoja2", 1, builders.MULTIPOINT
+    )
     files |= _address_file("direccion/hoja3", 2) | {"poligonos/cp_3.shp": b""}
     del files["direccion/hoja3.shx"]
     return files
@@ -291,10 +350,15 @@ def shape_files() -> dict[str, bytes]:
 def boundary_archives() -> dict[str, bytes]:
     def layer(stem: str, rows: list) -> dict:
         records = [
-            ({"cvegeo": code, "cve_ent": code[:2], "nomgeo": name}, sum(placed(parts, 40), []) or None)
+            (
+                {"cvegeo": code, "cve_ent": code[:2], "nomgeo": name},
+                sum(placed(parts, 40), []) or None,
+            )
             for code, name, parts in rows
         ]
-        return shapefile(stem, builders.POLYGON, dict.fromkeys(["CVEGEO", "CVE_ENT", "NOMGEO"], "C"), records)
+        return shapefile(
+            stem, builders.POLYGON, dict.fromkeys(["CVEGEO", "CVE_ENT", "NOMGEO"], "C"), records
+        )
 
     changed = [("01003", "Isla Nueva", MUNICIPALITIES[4][2]), ("01009", "Nuevo", [])]
     inner = layer("datos/00ent", STATES) | layer("datos/00mun", MUNICIPALITIES[:4] + changed)
@@ -304,11 +368,19 @@ def boundary_archives() -> dict[str, bytes]:
 def write_country(folder: Path) -> None:
     def delivered(key: str, files: dict[str, bytes]) -> list[dict]:
         times = (START + timedelta(seconds=(n * 7919) % 100 * 1.5) for n in range(len(files)))
-        return [{key: name, "received_at": at, "content": files[name]} for name, at in zip(files, times)]
+        return [
+            {key: name, "received_at": at, "content": files[name]} for name, at in zip(files, times)
+        ]
 
     def official(rows: list) -> list[dict]:
         return [
-            {"gid": gid, "cvegeo": code, "cve_ent": code[:2], "nomgeo": name, "geom": shape(*placed(parts))}
+            {
+                "gid": gid,
+                "cvegeo": code,
+                "cve_ent": code[:2],
+                "nomgeo": name,
+                "geom": shape(*placed(parts)),
+            }
             for gid, (code, name, parts) in enumerate(rows, 1)
         ]
 

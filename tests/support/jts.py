@@ -79,7 +79,7 @@ class Jts:
         return merged
 
     def repaired(self, polygons: list[list[Ring]]):
-        """A valid shape itself; otherwise the faces of its linework that it encloses oddly often."""
+        """A valid shape itself; otherwise the faces that its rings enclose oddly often."""
         if self.is_valid(polygons):
             return self.multipolygon(polygons)
         rings = [ring for part in polygons for ring in part]

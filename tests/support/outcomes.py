@@ -39,7 +39,9 @@ def assert_like_brute_force(job: str, result: pa.Table, expected: BruteForce) ->
         [meanings[k](v) if k in meanings and v is not None else v for k, v in row.items()]
         for row in result.to_pylist()
     ]
-    tolerance = AREA_NOISE if "area_m2" in result.column_names or job == "clean_geometries" else 1e-7
+    tolerance = (
+        AREA_NOISE if "area_m2" in result.column_names or job == "clean_geometries" else 1e-7
+    )
     assert_same_rows(rows, getattr(expected, job)(), tolerance)
 
 

@@ -144,7 +144,10 @@ def learn_postcode_conflicts(rows: list[dict], truth: BruteForce) -> None:
 def close_postal_slivers(rows: list[dict], truth: BruteForce) -> None:
     assert sorted(row["gid"] for row in rows) == [row["gid"] for row in truth.postal]
     after = truth.located(truth.surveyed, _disjoint_layer(rows, truth))
-    homes = [[pick(a["holders"][0], "gid") if a["holders"] else None for a in side] for side in (truth.surveyed, after)]
+    homes = [
+        [pick(a["holders"][0], "gid") if a["holders"] else None for a in side]
+        for side in (truth.surveyed, after)
+    ]
     assert all(old == new for old, new in zip(*homes) if old and new)
     assert homes[1].count(None) <= homes[0].count(None)
 
@@ -152,7 +155,9 @@ def close_postal_slivers(rows: list[dict], truth: BruteForce) -> None:
 def infer_missing_postal_polygons(rows: list[dict], truth: BruteForce) -> None:
     drawn = _disjoint_layer(rows, truth)
     assert not {row["cp"] for row in drawn} & set(truth.by_postcode)
-    assert all(new["figure"].common_area(old["figure"]) < 1e-3 for new in drawn for old in truth.postal)
+    assert all(
+        new["figure"].common_area(old["figure"]) < 1e-3 for new in drawn for old in truth.postal
+    )
     postcodes = {row["cp"] for row in drawn}
     claimants = [a for a in truth.surveyed if a["cp"] in postcodes and a["at"] and not a["holders"]]
     housed = sum(a["cp"] == a["validated"] for a in truth.located(claimants, drawn))

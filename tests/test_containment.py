@@ -13,7 +13,9 @@ from tests.support.builders import box, layer, points, shape, tangle
 from tests.support.compare import plan_of, rows_of
 
 _CHANCE = random.Random(5)
-SHAPES = [shape(*tangle(_CHANCE, step=2, shift=(n % 5 * 4 - 12, n // 5 * 4 - 9))) for n in range(20)]
+SHAPES = [
+    shape(*tangle(_CHANCE, step=2, shift=(n % 5 * 4 - 12, n // 5 * 4 - 9))) for n in range(20)
+]
 SHAPES += [SHAPES[3], shape([box(-8, -8, 8, 8)]), shape(), None]
 # Half-unit steps put many points exactly on edges, on vertices and on cell borders.
 POSITIONS = [(x / 2, y / 2) for x, y in product(range(-26, 30), range(-20, 28))] + [None]

@@ -4,7 +4,12 @@ import random
 
 import pytest
 
-from domigrid.operators.graph import ancestor_chains, both_ways, connected_components, nearest_sources
+from domigrid.operators.graph import (
+    ancestor_chains,
+    both_ways,
+    connected_components,
+    nearest_sources,
+)
 from tests.brute_force.basics import grouped
 from tests.brute_force.polygons import hops_from
 from tests.support.compare import rows_of
@@ -23,7 +28,9 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, name, kind, links_pe
     links = [*zip(chain, chain[1:]), *((700, n) for n in range(400, 600))]
     links += [(chance.randrange(1000, 1100), chance.randrange(1000, 1100)) for _ in range(40)]
     links = [(name(a), name(b)) for a, b in links]
-    labels = connected_components(spark.createDataFrame(links, f"a {kind}, b {kind}"), links_per_task)
+    labels = connected_components(
+        spark.createDataFrame(links, f"a {kind}, b {kind}"), links_per_task
+    )
     graph = neighbours_of(links)
     assert sorted(rows_of(labels)) == sorted((node, min(hops_from(node, graph))) for node in graph)
 
@@ -37,7 +44,9 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark, links_per_task):
     links = [(1, 10), (10, 11), (11, 12), (12, 2), (11, 13), (13, 14), (14, 15), (20, 21)]
     frame, sources = spark.createDataFrame(links, "a int, b int"), spark.sql("VALUES (2), (1)")
     found = nearest_sources(both_ways(frame), sources, links_per_task)
-    assert sorted(rows_of(found)) == [(10, 1, 1), (11, 2, 1), (12, 1, 2), (13, 3, 1), (14, 4, 1), (15, 5, 1)]
+    assert sorted(rows_of(found)) == [
+        (10, 1, 1), (11, 2, 1), (12, 1, 2), (13, 3, 1), (14, 4, 1), (15, 5, 1)
+    ]
 
 
 def test_chains_end_at_a_root_a_gap_or_a_loop(spark):
@@ -49,7 +58,10 @@ def test_chains_end_at_a_root_a_gap_or_a_loop(spark):
         while parents[chain[-1]] in parents.keys() - chain:
             chain.append(parents[chain[-1]])
         expected.append((node, chain))
-    found = ancestor_chains(spark.createDataFrame(list(parents.items()), "node int, parent int")).collect()
+    found = (
+        ancestor_chains(spark.createDataFrame(list(parents.items()), "node int, parent int"))
+        .collect()
+    )
     assert sorted(row[:2] for row in found) == sorted(expected)
     assert {row.node for row in found if row.beyond in row.chain} == {60, *range(70, 77)}
     assert {row.node for row in found if row.beyond is None} == set(range(40))

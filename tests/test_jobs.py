@@ -27,7 +27,8 @@ def arguments(spark, country, tmp_path_factory) -> dict[str, dict]:
         for files in (made_up.address_archives, made_up.shape_files, made_up.boundary_archives)
     )
     release = str(root / "release")
-    Inputs(spark, country).read("open_addresses").write.partitionBy("theme", "type").parquet(release)
+    versions = Inputs(spark, country).read("open_addresses")
+    versions.write.partitionBy("theme", "type").parquet(release)
     return {
         "stage_address_archives": {"folder": archives},
         "load_postal_shapefiles": {"folder": download},

@@ -34,11 +34,15 @@ CASES = {
     "nested shells": ([[SQUARE], [box(2, 2, 4, 4)]], False, 96, 1, 1),
     "hole outside": ([[SQUARE, box(20, 0, 22, 2)]], False, 104, 2, 0),
     "hole around its shell": ([[box(2, 2, 4, 4), SQUARE]], False, 96, 1, 1),
-    "hole in the other part": ([[SQUARE, box(22, 2, 24, 4)], [box(20, 0, 30, 10)]], False, 196, 2, 1),
+    "hole in the other part": (
+        [[SQUARE, box(22, 2, 24, 4)], [box(20, 0, 30, 10)]], False, 196, 2, 1
+    ),
     "nested holes": ([[SQUARE, box(1, 1, 9, 9), box(2, 2, 4, 4)]], False, 40, 2, 1),
     "hole that cuts through": ([[SQUARE, ring(0, 5, 5, 6, 10, 5, 5, 4)]], False, 90, 2, 0),
     "hole touching once": ([[SQUARE, ring(0, 5, 5, 6, 5, 4)]], True, 95, 1, 1),
-    "island in a hole": ([[SQUARE, box(1, 1, 9, 9)], [box(2, 2, 6, 6), box(3, 3, 4, 4)]], True, 51, 2, 2),
+    "island in a hole": (
+        [[SQUARE, box(1, 1, 9, 9)], [box(2, 2, 6, 6), box(3, 3, 4, 4)]], True, 51, 2, 2
+    ),
     "parts sharing a corner": ([[SQUARE], [box(10, 10, 12, 12)]], True, 104, 2, 0),
     "doubled vertices": ([[ring(0, 0, 0, 0, 4, 0, 4, 0, 0, 4)]], True, 8, 1, 0),
     "empty": ([], True, 0, 0, 0),
@@ -48,7 +52,9 @@ CASES = {
 def test_known_faults_are_found_and_repaired(spark):
     stored = [shape(*case[0]) for case in CASES.values()] + [None]
     repaired = measure_area(repair_layer(layer(spark, stored), flag="was_valid"))
-    found = repaired.selectExpr("gid", "was_valid", "area", shapes.n_parts("geom"), shapes.n_holes("geom"))
+    found = repaired.selectExpr(
+        "gid", "was_valid", "area", shapes.n_parts("geom"), shapes.n_holes("geom")
+    )
     expected = {name: case[1:] for name, case in CASES.items()} | {"null": (None,) * 4}
     assert dict(zip(expected, (row[1:] for row in sorted(rows_of(found))))) == expected
 
@@ -71,12 +77,16 @@ def test_a_vertex_one_rounding_step_from_an_edge_is_judged_exactly(spark):
 
     heights = [math.nextafter(12.7, 13), 12.7, math.nextafter(12.7, 12)]
     audited = audit_validity(layer(spark, [notched(y) for y in heights])).orderBy("gid")
-    assert [row.reason for row in audited.collect()] == [None, "a ring touches itself", "edges cross"]
+    assert [row.reason for row in audited.collect()] == [
+        None, "a ring touches itself", "edges cross"
+    ]
 
 
 def test_thinning_keeps_a_bulge_that_holds_a_hole(spark, jts):
     outline = ring(0, 0, 250, 1, 500, 0, 500, 500, 300, 500, 250, 540, 200, 500, 0, 500)
-    originals = [[[outline]], [[outline, box(245, 510, 255, 520)]], [[outline, box(245, 490, 255, 520)]]]
+    originals = [
+        [[outline]], [[outline, box(245, 510, 255, 520)]], [[outline, box(245, 490, 255, 520)]]
+    ]
     thinned = sorted(rows_of(simplify_layer(layer(spark, [shape(*p) for p in originals]), 50)))
     for gid, geom, error in thinned:
         assert jts.is_valid(polygons_of(geom))
@@ -91,7 +101,9 @@ def test_projection_hits_the_control_points_and_returns(spark):
         (-117.0382, 32.5149): (1079572.045, 2346591.653),
         (-86.8515, 21.1619): (4063148.877, 1099400.855),
     }
-    projected = reproject_layer(points(spark, [*controls, (150, -40)], srid=crs.WGS84), crs.NATIONAL)
+    projected = reproject_layer(
+        points(spark, [*controls, (150, -40)], srid=crs.WGS84), crs.NATIONAL
+    )
     metres = rows_of(projected.where("gid < 4").select("geom.x", "geom.y"))
     assert_same_rows(metres, controls.values(), tolerance=1e-3)
     degrees = rows_of(reproject_layer(projected, crs.WGS84).select("geom.x", "geom.y"))
@@ -105,7 +117,9 @@ def test_positions_off_the_map_become_null(spark):
 
 def test_the_two_national_systems_differ_only_in_their_tag(spark):
     delivered = assign_srid(layer(spark, [shape([SQUARE]), None]), crs.NATIONAL_2008)
-    assert sorted(rows_of(reproject_layer(delivered, crs.NATIONAL))) == [(0, shape([SQUARE])), (1, None)]
+    assert sorted(rows_of(reproject_layer(delivered, crs.NATIONAL))) == [
+        (0, shape([SQUARE])), (1, None)
+    ]
 
 
 def test_unknown_coordinate_systems_are_refused(spark):

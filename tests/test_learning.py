@@ -13,7 +13,10 @@ from tests.support.country import houses
 
 
 def test_linkage_finds_the_true_houses_despite_errors(spark, country):
-    links = learn_address_linkage(spark, country).where("source = 'csv' AND linked_source = 'survey'")
+    links = (
+        learn_address_linkage(spark, country)
+        .where("source = 'csv' AND linked_source = 'survey'")
+    )
     found = {(row.source_id, row.linked_id) for row in links.collect()}
     true = {(str(house["gid"]),) * 2 for house in houses()[::3]}
     assert len(found & true) >= 0.98 * len(true) and len(found - true) <= 0.01 * len(true)
@@ -22,8 +25,12 @@ def test_linkage_finds_the_true_houses_despite_errors(spark, country):
 def test_predictions_do_not_depend_on_test_rows_or_row_order(spark, country, tmp_path):
     shutil.copytree(country, tmp_path / "data")
     table = pq.read_table(f"{country}/address_points.parquet")
-    rows = [row | {"cp": "55555"} if row["gid"] % 5 == 0 else row for row in table.to_pylist()[::-1]]
-    pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / "data/address_points.parquet")
+    rows = [
+        row | {"cp": "55555"} if row["gid"] % 5 == 0 else row for row in table.to_pylist()[::-1]
+    ]
+    pq.write_table(
+        pa.Table.from_pylist(rows, table.schema), tmp_path / "data/address_points.parquet"
+    )
 
     warehouse = Warehouse(spark)
     usual, altered = (
@@ -37,9 +44,15 @@ def test_predictions_do_not_depend_on_test_rows_or_row_order(spark, country, tmp
 
 def test_features_never_use_a_test_label_or_a_claim_s_own(spark):
     def features(flipped: set[int]) -> dict:
-        claims = [(n, "01000", "train" if n < 3 else "test", n in flipped, [1, 2]) for n in range(6)]
+        claims = [
+            (n, "01000", "train" if n < 3 else "test", n in flipped, [1, 2]) for n in range(6)
+        ]
         schema = "gid int, cp string, split string, is_conflict boolean, contexts array<bigint>"
-        return dict(rows_of(conflict_features(spark.createDataFrame(claims, schema)).select("gid", "features")))
+        return dict(
+            rows_of(
+                conflict_features(spark.createDataFrame(claims, schema)).select("gid", "features")
+            )
+        )
 
     usual, with_train_flipped = features(set()), features({0})
     assert features({3, 4, 5}) == usual

@@ -67,7 +67,9 @@ def test_intersections_agree_with_jts(spark, jts, small, large):
     found = {row[:2]: row[2:] for row in rows_of(pairs)}
     expected = {
         (gid, zone): (one, other)
-        for (gid, one), (zone, other) in product(*(enumerate(figures(jts, s)) for s in (small, large)))
+        for (gid, one), (zone, other) in product(
+            *(enumerate(figures(jts, s)) for s in (small, large))
+        )
         if one.meets(other)
     }
     assert found.keys() == expected.keys()
@@ -100,7 +102,9 @@ def test_unions_do_not_depend_on_the_size_of_the_groups(spark, jts, small, fan_i
 
 def test_union_area_counts_overlaps_once(spark, jts, small, large):
     keyed = frame(spark, small + large).selectExpr("gid % 2 AS key", "geom")
-    expected = [(k, jts.union(map(jts.multipolygon, (small + large)[k::2])).getArea()) for k in (0, 1)]
+    expected = [
+        (k, jts.union(map(jts.multipolygon, (small + large)[k::2])).getArea()) for k in (0, 1)
+    ]
     assert_same_rows(rows_of(union_area(keyed, ["key"])), expected, 1e-6)
 
 
@@ -113,6 +117,8 @@ def test_erasing_leaves_what_no_cover_hides(spark, jts, small, large):
 
 def test_areas_within_the_tolerance_tie_and_the_lowest_zone_wins(spark):
     zones = frame(spark, [[[box(0, 0, 10, 10)]], [[box(10, 0, 20, 10)]]], "zone_id")
-    polygons = frame(spark, [[[box(8, 0, 12.05, 1)]], [[box(8, 0, 12.2, 1)]], [[box(20, 0, 21, 1)]]])
+    polygons = frame(
+        spark, [[[box(8, 0, 12.05, 1)]], [[box(8, 0, 12.2, 1)]], [[box(20, 0, 21, 1)]]]
+    )
     winners = assign_largest_overlap(polygons, zones, "gid", {"best": "true"})
     assert dict(rows_of(winners.select("gid", "best.zone_id"))) == {0: 0, 1: 1, 2: 1}

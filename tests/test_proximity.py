@@ -57,7 +57,9 @@ def test_totals_within_the_radius_are_exact(spark, probes, root_size):
     spots = [(*at, n) for at, n in Counter(SITES).items()]
     sites = numbered(spark, spots, "site int, x1 double, y1 double, n bigint")
     index = SiteIndex(sites, ["site"], RADIUS, weight="n", root_size=root_size)
-    close = (n for (n, at), spot in product(enumerate(PROBES), SITES) if math.dist(at, spot) <= RADIUS)
+    close = (
+        n for (n, at), spot in product(enumerate(PROBES), SITES) if math.dist(at, spot) <= RADIUS
+    )
     expected = Counter(close)
     assert dict(rows_of(index.total_within(probes, ["probe"], "total"))) == expected
     assert sorted(rows_of(index.any_within(probes, ["probe"]))) == [(n,) for n in sorted(expected)]
@@ -77,7 +79,10 @@ def test_the_nearest_segment_is_exact(spark, probes, radius, root_size):
 
 
 def test_a_probe_meets_only_a_small_part_of_a_crowd(spark):
-    crowd = spark.range(40_000).selectExpr("id AS site", "id % 200 / 50 AS x1", "id DIV 200 / 50 AS y1")
+    crowd = (
+        spark.range(40_000)
+        .selectExpr("id AS site", "id % 200 / 50 AS x1", "id DIV 200 / 50 AS y1")
+    )
     probes = crowd.where("site % 97 = 0").toDF("probe", "x", "y")
     pairs = SiteIndex(crowd, ["site"], RADIUS, k=3).candidates(probes, ["probe"])
     assert pairs.count() / probes.count() < 400

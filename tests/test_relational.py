@@ -35,7 +35,9 @@ def test_a_matched_null_overwrites_and_unmatched_rows_stay(spark):
 
 def test_columns_are_added_only_if_absent(spark):
     frame = spark.sql("VALUES (1, 2) AS t(kept, obsolete)")
-    evolved = relational.evolve_columns(frame, {"kept": "string", "new": "date"}, ["obsolete", "gone"])
+    evolved = relational.evolve_columns(
+        frame, {"kept": "string", "new": "date"}, ["obsolete", "gone"]
+    )
     assert evolved.dtypes == [("kept", "int"), ("new", "date")] and rows_of(evolved) == [(1, None)]
 
 

@@ -30,14 +30,18 @@ def truth(country, jts):
 def test_a_load_stopped_inside_a_file_resumes_to_the_same_table(spark, country, truth):
     warehouse = Warehouse(spark)
     load = shapefiles.address_load(warehouse)
-    bundles = checkpoint(shapefiles.layer_bundles(staged_files(Inputs(spark, country)), "direccion"))
+    bundles = checkpoint(
+        shapefiles.layer_bundles(staged_files(Inputs(spark, country)), "direccion")
+    )
     load.run(bundles.where("length(source_file) = 7"))
     stopped_in = checkpoint(inspect_bundles(bundles.where("source_file = '10ne.shp'")))
     load.table.append(load.numbered_rows(stopped_in).where("record_no <= 30"))
 
     def table() -> list[tuple]:
         points = shapefiles.as_address_points(load.table.read())
-        return rows_of(points.select("gid", *shapefiles.RECORD, *shapefiles.ADDRESS_FIELDS, "geom.x", "geom.y"))
+        return rows_of(
+            points.select("gid", *shapefiles.RECORD, *shapefiles.ADDRESS_FIELDS, "geom.x", "geom.y")
+        )
 
     before = table()
     with pytest.warns(UserWarning, match="not found"):
@@ -50,7 +54,9 @@ def test_a_load_stopped_inside_a_file_resumes_to_the_same_table(spark, country,
         assert sorted(rows_of(resumed)) == [("10ne.shp",), ("11ne.shp",), ("20ne.shp",)]
 
 
-@pytest.mark.parametrize("job", [merge_postal_edition, revalidate_with_new_edition, shapefiles.load_address_shapefiles])
+@pytest.mark.parametrize(
+    "job", [merge_postal_edition, revalidate_with_new_edition, shapefiles.load_address_shapefiles]
+)
 def test_a_second_run_changes_nothing(spark, country, truth, tmp_path, job):
     job(spark, country, str(tmp_path))
     assert_same_rows(rows_of(job(spark, country, str(tmp_path))), getattr(truth, job.__name__)())
@@ -70,8 +76,12 @@ def test_migration_takes_a_source_a_target_and_a_prefix(spark, country):
     for table in REGISTER_TABLES:
         source.create(table, Inputs(spark, country).read(table))
     copied = migrate_jurisdictions(spark, "", source=source.name, target="abroad", prefix="XA")
-    assert sorted(rows_of(copied.select("source_table", "osm_id"))) == [(t, 15) for t in sorted(REGISTER_TABLES)]
-    assert spark.table("abroad.jurisdiction_shapes").dtypes == source.read("jurisdiction_shapes").dtypes
+    assert sorted(rows_of(copied.select("source_table", "osm_id"))) == [
+        (t, 15) for t in sorted(REGISTER_TABLES)
+    ]
+    assert spark.table(
+        "abroad.jurisdiction_shapes"
+    ).dtypes == source.read("jurisdiction_shapes").dtypes
 
 
 def test_the_store_answers_a_single_window(spark, country, truth, tmp_path):

@@ -23,7 +23,9 @@ from tests.support.builders import box, layer, shape, shapefile, wkb, write_file
 from tests.support.compare import plan_of, rows_of
 from tests.support.jts import polygons_of
 
-AWKWARD_TEXTS = [None, "", " ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "ñ", "null"]
+AWKWARD_TEXTS = [
+    None, "", " ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "ñ", "null"
+]
 
 
 def bundles_of(spark, files: dict[str, bytes]):
@@ -43,8 +45,14 @@ def test_a_folder_is_read_with_its_empty_files(spark, tmp_path):
 def test_damaged_zips_are_unreadable_even_if_they_end_in_a_whole_one(spark):
     inner = zipped({"a.shp": b"abc"})
     outer = zipped({"inner.zip": inner, "b.shp": b"def"}, zipfile.ZIP_STORED)
-    damaged = {"cut": outer[: outer.index(inner) + len(inner)], "flipped": outer.replace(b"def", b"dex"), "none": b""}
-    archives = spark.createDataFrame([*damaged.items(), ("empty", zipped({}))], "file_name string, content binary")
+    damaged = {
+        "cut": outer[: outer.index(inner) + len(inner)],
+        "flipped": outer.replace(b"def", b"dex"),
+        "none": b"",
+    }
+    archives = spark.createDataFrame(
+        [*damaged.items(), ("empty", zipped({}))], "file_name string, content binary"
+    )
     statuses = sorted(rows_of(expand_archives(archives).select("archive", "status")))
     assert statuses == sorted([("empty", "opened"), *((name, "unreadable") for name in damaged)])
 
@@ -52,16 +60,24 @@ def test_damaged_zips_are_unreadable_even_if_they_end_in_a_whole_one(spark):
 @pytest.mark.parametrize("records_per_chunk", [1000, 2])
 def test_a_shapefile_reads_the_same_in_any_number_of_chunks(spark, records_per_chunk):
     records = [({"cp": f" é{n}€"}, None if n == 5 else [[(n, -n)]]) for n in range(1, 8)]
-    files = shapefile("a", builders.POINT_Z, {"Cp": "C"}, records, deleted=(2, 3, 4), encoding="1252")
+    files = shapefile(
+        "a", builders.POINT_Z, {"Cp": "C"}, records, deleted=(2, 3, 4), encoding="1252"
+    )
     features = read_shapefiles(inspect_bundles(bundles_of(spark, files), records_per_chunk), 6362)
-    found = features.selectExpr("record_no", "row_no", "attributes.cp", f"{geometry.as_point('geom')}.y")
-    assert sorted(rows_of(found)) == [(1, 1, "é1€", -1), (5, 2, "é5€", None), (6, 3, "é6€", -6), (7, 4, "é7€", -7)]
+    found = features.selectExpr(
+        "record_no", "row_no", "attributes.cp", f"{geometry.as_point('geom')}.y"
+    )
+    assert sorted(rows_of(found)) == [
+        (1, 1, "é1€", -1), (5, 2, "é5€", None), (6, 3, "é6€", -6), (7, 4, "é7€", -7)
+    ]
 
 
 def test_each_hole_goes_to_the_smallest_shell_around_it(spark):
     land, lake, island, pond, other = (box(n, n, 20 - n, 20 - n) for n in (0, 2, 4, 6, 0))
     other = [(x + 50, y) for x, y in other]
-    files = shapefile("a", builders.POLYGON, {}, [({}, [pond[::-1], other, land, island, lake[::-1]])])
+    files = shapefile(
+        "a", builders.POLYGON, {}, [({}, [pond[::-1], other, land, island, lake[::-1]])]
+    )
     features = read_shapefiles(inspect_bundles(bundles_of(spark, files)), 6362)
     [(geom,)] = rows_of(features.selectExpr(geometry.keep_polygon_parts("geom")))
     assert polygons_of(geom) == [[other], [land, lake[::-1]], [island, pond[::-1]]]
@@ -69,12 +85,24 @@ def test_each_hole_goes_to_the_smallest_shell_around_it(spark):
 
 def test_every_kind_of_damage_fails_its_whole_shapefile(spark):
     records = [({"cp": "é"}, [[(0, 0), (1, 1)]])] * 3
-    sound, shorter = (shapefile("", builders.POLYLINE, {"CP": "C"}, r) for r in (records, records[:2]))
+    sound, shorter = (
+        shapefile("", builders.POLYLINE, {"CP": "C"}, r) for r in (records, records[:2])
+    )
     shp = sound[".shp"]
-    damages = [{name: content} for name in sound for content in (b"", sound[name][:20], sound[name][:-1])]
-    damages += [{name: shorter[name]} for name in sound] + [{".cpg": b"UTF-8"}, {".cpg": b"klingon"}]
-    damages += [{".shp": shp[:at] + struct.pack("<i", 2**30) + shp[at + 4 :]} for at in (0, 108, 144, 148)]
-    files = {f"{n}{end}": data for n, damage in enumerate([{}, *damages]) for end, data in (sound | damage).items()}
+    damages = [
+        {name: content} for name in sound for content in (b"", sound[name][:20], sound[name][:-1])
+    ]
+    damages += [{name: shorter[name]} for name in sound] + [
+        {".cpg": b"UTF-8"}, {".cpg": b"klingon"}
+    ]
+    damages += [
+        {".shp": shp[:at] + struct.pack("<i", 2**30) + shp[at + 4 :]} for at in (0, 108, 144, 148)
+    ]
+    files = {
+        f"{n}{end}": data
+        for n, damage in enumerate([{}, *damages])
+        for end, data in (sound | damage).items()
+    }
     inspected = inspect_bundles(bundles_of(spark, files))
     assert inspected.where("error <> ''").count() == len(damages)
     assert rows_of(read_shapefiles(inspected, 6362).select("source_file")) == [("0.shp",)] * 3
@@ -85,7 +113,10 @@ def test_wkb_points_decode_to_exactly_their_doubles(spark):
     encoded = [wkb(1, xy, order) for xy in values for order in "<>"]
     encoded += [wkb(1, (float("nan"), 1)), wkb(1, (1, float("inf"))), encoded[0][:-1], None]
     frame = spark.createDataFrame(list(enumerate(encoded)), "n int, wkb binary")
-    decoded = [xy and tuple(xy) for _, xy in sorted(frame.selectExpr("n", geometry.wkb_point("wkb")).collect())]
+    decoded = [
+        xy and tuple(xy)
+        for _, xy in sorted(frame.selectExpr("n", geometry.wkb_point("wkb")).collect())
+    ]
     assert decoded == [xy for xy in values for _ in "<>"] + [None] * 4
 
 
@@ -157,7 +188,9 @@ def test_a_database_table_is_created_once_and_reads_back(spark, kind):
     database.ensure()
     database.ensure()
     database.create("units", rows)
-    assert sorted(rows_of(database.read("units", split_by="osm_id"))) == list(enumerate(AWKWARD_TEXTS))
+    assert sorted(rows_of(database.read("units", split_by="osm_id"))) == list(
+        enumerate(AWKWARD_TEXTS)
+    )
     with pytest.raises(AnalysisException, match="already exists"):
         database.create("units", rows)
 
@@ -178,5 +211,9 @@ def test_a_window_lookup_needs_only_a_few_files(spark, tmp_path, settings):
     stored = StoredTable(spark, str(tmp_path)).replace(cluster_by_cell(points))
     found = in_window(stored, 200, 200, 500, 500)
     assert found.count() == 16 and "GreaterThanOrEqual(geom.x,200.0)" in plan_of(found)
-    extents = stored.groupBy("_metadata.file_name").agg({"geom.x": "min", "geom.y": "min"}).collect()
+    extents = (
+        stored.groupBy("_metadata.file_name")
+        .agg({"geom.x": "min", "geom.y": "min"})
+        .collect()
+    )
     assert len(extents) == 16 and sum(max(extent[1:]) <= 500 for extent in extents) <= 3

@@ -73,5 +73,7 @@ def test_a_bundle_is_released_by_its_last_main_file_and_only_then(spark, tmp_pat
     released = []
     for paths in (["a.shp", "a.prj"], ["a.dbf", "a.SHX", "a.shp.xml"], ["a.shx"], ["a.cpg"]):
         add_rows(spark, tmp_path, "shape_files", [(path, START, b"") for path in paths])
-        released.append(deliveries.stream_complete_bundles(spark, str(tmp_path), str(tmp_path / "out")).count())
+        released.append(
+            deliveries.stream_complete_bundles(spark, str(tmp_path), str(tmp_path / "out")).count()
+        )
     assert released == [0, 0, 1, 1]

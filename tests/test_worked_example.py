@@ -72,7 +72,8 @@ def data_dir(spark, tmp_path_factory) -> str:
         "jurisdictions": [unit[:4] for unit in UNITS],
         "jurisdiction_shapes": [(unit[0], unit[2], in_degrees(unit[4])) for unit in UNITS],
         "postal_polygons": [
-            (gid, cp, rings and shape(*placed([rings]))) for gid, (cp, rings, *_) in enumerate(POLYGONS)
+            (gid, cp, rings and shape(*placed([rings])))
+            for gid, (cp, rings, *_) in enumerate(POLYGONS)
         ],
         "address_points": [
             {"gid": gid, "cp": cp, "geom": point(EAST + x, NORTH + y)}
@@ -96,7 +97,9 @@ def stored(warehouse: Warehouse, table: str, *names: str) -> list[tuple]:
 
 
 def test_polygons_get_their_names(built):
-    assert stored(built[0], NAMED_TABLE, "estado_name", "municipio_name") == [p[2:] for p in POLYGONS]
+    assert stored(
+        built[0], NAMED_TABLE, "estado_name", "municipio_name"
+    ) == [p[2:] for p in POLYGONS]
 
 
 def test_addresses_are_validated_and_published(built):
@@ -122,7 +125,9 @@ def test_a_stopped_build_restarts_from_what_it_stored(spark, data_dir, built, mo
         stopping.setattr(AddressBuild, "patch", patch)
         run_address_build(spark, data_dir, warehouse.root)
     for stage in ("patch", "validate", "export"):
-        assert sorted(rows_of(run_address_build(spark, data_dir, warehouse.root, start_at=stage))) == built[1]
+        assert sorted(
+            rows_of(run_address_build(spark, data_dir, warehouse.root, start_at=stage))
+        ) == built[1]
     assert warehouse.table("postal_polygons_clean").last_number() == 0
 
 
