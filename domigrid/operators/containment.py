@@ -16,6 +16,7 @@ from domigrid.runtime import checkpoint_measured
 
 BROADCAST_BYTES = 128 * 2**20
 TILES_PER_CELL = 256
+UNROLLED_TILES = 4
 
 # What an edge, and a tile apart from its edges and attributes, take in Spark's row format.
 EDGE_BYTES = 48
@@ -53,6 +54,18 @@ def _tile_bytes(attributes: list[str]) -> str:
     return f"{fixed} + {EDGE_BYTES} * size(tile.edges) + octet_length(concat_ws('', {text}))"
 
 
+def _by_masks_alone() -> str:
+    """The polygon of a point that is near no outline, if it is among its cell's first few.
+
+    This settles most points, and unlike a search with lambdas it runs as generated code.
+    """
+    cases = (
+        f"WHEN get(_stack, {n}).tile.filled & _bit <> 0 THEN _stack[{n}].polygon"
+        for n in range(UNROLLED_TILES)
+    )
+    return f"CASE WHEN _touched & _bit <> 0 THEN NULL {' '.join(cases)} END"
+
+
 def join_within(
     points: DataFrame,
     polygons: tiles.Layer,
@@ -119,6 +132,7 @@ class PolygonIndex:
         by_id = [f"polygon.{self.attributes[0]}"]
         gathered = named(
             _stack="sort_array(collect_list(struct(polygon, tile)))",
+            _touched="bit_or(tile.touched)",
             _bytes=f"sum({_tile_bytes(self.attributes)})",
         )
         stacks = first_per_key(self._tiles, grid.CELL, by_id, tiles_per_cell + 1)
@@ -148,7 +162,8 @@ class PolygonIndex:
             located, polygon = self._join_piles(placed, holds(""), key), "_first"
         else:
             located = _join_cells(placed, self._stacks, "left", key, self._is_small)
-            polygon = f"get(filter(_stack, _layer -> {holds('_layer.')}), 0).polygon"
+            searched = f"get(filter(_stack, _layer -> {holds('_layer.')}), 0).polygon"
+            polygon = searched if group else f"coalesce({_by_masks_alone()}, {searched})"
         return located.selectExpr(*points.columns, f"{polygon} AS {into}")
 
     def _join_piles(self, placed: DataFrame, holds: str, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from domigrid.functions import columns, double, named, shapes
 from domigrid.kernels import batches
 from domigrid.operators import grid, tiles
 from domigrid.operators.layers import batch_call, clip_to, cut_out
-from domigrid.operators.layout import z_order
+from domigrid.operators.layout import with_z_order
 from domigrid.operators.ordering import total_before
 from domigrid.operators.overlay import intersect_layers
 from domigrid.runtime import checkpoint_measured, deal_out
@@ -32,19 +32,20 @@ def dissolve(layer: DataFrame, keys: list[str], fan_in: int = SHAPES_PER_UNION)
     A key with more than ``fan_in`` shapes is merged as a tree of neighbours along the Z-order
     curve, so that inner borders and copies vanish in parallel before anything meets in one task.
     """
-    group = f"struct({', '.join(keys)}) AS _group"
-    pieces = layer.where(shapes.has_polygons("geom")).selectExpr(group, "geom")
+    pieces = layer.where(shapes.has_polygons("geom")).selectExpr(
+        f"struct({', '.join(keys)}) AS _group", "geom", "xxhash64(*) AS _tie"
+    )
     sizes = pieces.groupBy("_group").count().where(f"count > {fan_in}")
     crowded, found = checkpoint_measured(sizes, largest="coalesce(max(count), 0)")
     if remaining := found["largest"]:
         start = "geom.polygons[0].rings[0][0]"
-        order = ["_group", z_order(f"{start}.x", f"{start}.y"), "_row"]
-        tree = layer.where(shapes.has_polygons("geom")).selectExpr(group, "geom", "hash(*) AS _row")
-        tree = total_before(tree.join(crowded, "_group", "left_semi"), order, "1", "_branch")
+        tree = with_z_order(pieces.join(crowded, "_group", "left_semi"), f"{start}.x", f"{start}.y")
+        tree = total_before(tree, ["_group", "_z", "_tie"], "1", "_branch")
         while remaining > fan_in:
             siblings = tree.withColumn("_branch", F.expr(f"_branch DIV {fan_in}"))
             tree, remaining = _union_by(siblings, ["_group", "_branch"]), remaining / fan_in
-        pieces = pieces.join(crowded, "_group", "left_anti").unionByName(tree.drop("_branch"))
+        few = pieces.join(crowded, "_group", "left_anti")
+        pieces = few.unionByName(tree, allowMissingColumns=True)
     return _union_by(pieces, ["_group"]).select("_group.*", "geom")
 
 
@@ -54,8 +55,8 @@ def union_area(layer: DataFrame, keys: list[str]) -> DataFrame:
     The union is taken cell by cell and its areas are summed, so it never exists as one shape.
     """
     single = f"{shapes.multipolygon('array(_polygon)', 'geom.srid')} AS geom"
-    parts = layer.selectExpr("*", "explode(geom.polygons) AS _polygon").selectExpr(*keys, single)
-    parts = tiles.measure_layer(parts)
+    parts = layer.selectExpr("*", "explode(geom.polygons) AS _polygon")
+    parts = tiles.measure_layer(parts.selectExpr(*tiles.attributes_of(layer), single))
     side = tiles.exact_side(PARTS_ACROSS_CELL * parts.part_side())
     boxes = parts.frame.withColumns(columns(**shapes.bounds(shapes.vertices("geom"))))
     by_cell = dissolve(grid.cells_of_box(boxes, side), [*keys, *grid.CELL])

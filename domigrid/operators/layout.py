@@ -1,31 +1,38 @@
 """Arrange points by location, so that Parquet statistics do the work of a spatial index."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from domigrid.functions import double, named
+from domigrid.functions import columns, double, named
 from domigrid.operators import grid
 from domigrid.operators.skew import salted_join
 
 CURVE_CELL_METRES = 16.0
-CURVE_BITS = 30
+CURVE_BITS = 22
 
 
-def z_order(x: str, y: str, side: float = CURVE_CELL_METRES) -> str:
-    """The place of a position's cell on the Z-order curve."""
-
-    def spaced_bits(coordinate: str) -> str:
-        half = 2 ** (CURVE_BITS - 1)
-        cell = f"greatest(least({grid.cell_of(coordinate, side)}, {half - 1}), -{half}) + {half}"
-        # Binary digits read in base 4 land on every second bit.
-        return f"bigint(conv(bin({cell}), 4, 10))"
-
-    return f"{spaced_bits(x)} + 2 * {spaced_bits(y)}"
+def with_z_order(frame: DataFrame, x: str = "geom.x", y: str = "geom.y") -> DataFrame:
+    """Add ``_z``, the place on the Z-order curve of each position in metres."""
+    half = 2 ** (CURVE_BITS - 1)
+    cells = {
+        name: f"({grid.cell_of(coordinate, CURVE_CELL_METRES)} % {half} + {half})"
+        for name, coordinate in (("_column", x), ("_row", y))
+    }
+    interleaved = " + ".join(
+        f"shiftleft((_column & {1 << bit}) + 2 * (_row & {1 << bit}), {bit})"
+        for bit in range(CURVE_BITS)
+    )
+    placed = frame.withColumns(columns(**cells))
+    return placed.selectExpr("* EXCEPT (_column, _row)", f"{interleaved} AS _z")
 
 
 def cluster_by_cell(points: DataFrame, key: str = "gid") -> DataFrame:
     """Sort points along the Z-order curve; ``key`` spreads a crowd at one spot over files."""
-    return points.orderBy(F.expr(z_order("geom.x", "geom.y")), key)
+    return with_z_order(points).orderBy("_z", key).drop("_z")
+
+
+def cluster_within_files(points: DataFrame) -> DataFrame:
+    """The same order inside each partition only, which needs no shuffle."""
+    return with_z_order(points).sortWithinPartitions("_z").drop("_z")
 
 
 def in_window(points: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:

@@ -141,11 +141,14 @@ def _on_line(edge: str, x: str, y: str) -> str:
     return f"abs({_turn(edge, x, y)}) <= {ON_EDGE_SHARE} * (abs({x}) + abs({y})) * {length}"
 
 
+def _steps_above(tile: str, y: str) -> str:
+    return f"size(filter({tile}.steps, _step -> _step > {y}))"
+
+
 def is_enclosed(tile: str, x: str, y: str) -> str:
     """Whether the shape encloses a point of the tile's cell; either answer on its outline."""
     crossed = f"_edge.y1 <= {y} AND {y} < _edge.y2 AND {_turn('_edge', x, y)} > 0"
-    return f"""(size(filter({tile}.steps, _step -> _step > {y}))
-        + size(filter({tile}.edges, _edge -> {crossed}))) % 2 = 1"""
+    return f"({_steps_above(tile, y)} + size(filter({tile}.edges, _edge -> {crossed}))) % 2 = 1"
 
 
 def is_interior(tile: str, x: str, y: str, bit: str) -> str:
@@ -166,5 +169,14 @@ def is_interior(tile: str, x: str, y: str, bit: str) -> str:
         return f"size(filter({tile}.edges, _other -> {alongside})) % 2 = 1"
 
     on_outline = f"{passes('_edge')} AND ({traced_oddly_towards(1)} OR {traced_oddly_towards(2)})"
-    by_edges = f"{is_enclosed(tile, x, y)} AND NOT exists({tile}.edges, _edge -> {on_outline})"
+    careful = f"{is_enclosed(tile, x, y)} AND NOT exists({tile}.edges, _edge -> {on_outline})"
+
+    # One pass counts the crossings; it gives up, with null, only on the line of an edge.
+    count = f"""CASE WHEN {y} < _edge.y1 OR {y} > _edge.y2 THEN _count
+        WHEN {x} > _edge.x1 AND {x} > _edge.x2 THEN _count
+        WHEN {x} < _edge.x1 AND {x} < _edge.x2 THEN _count + int({y} < _edge.y2)
+        WHEN NOT {_on_line("_edge", x, y)}
+        THEN _count + int({y} < _edge.y2 AND {_turn("_edge", x, y)} > 0) END"""
+    crossings = f"aggregate({tile}.edges, {_steps_above(tile, y)}, (_count, _edge) -> {count})"
+    by_edges = f"coalesce({crossings} % 2 = 1, {careful})"
     return f"IF({tile}.touched & {bit} = 0, {tile}.filled & {bit} <> 0, {by_edges})"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from domigrid.functions import named, shapes, text
 from domigrid.operators.containment import PolygonIndex, join_within
 from domigrid.operators.keys import check_primary_key
-from domigrid.operators.layout import cluster_by_cell, in_window, join_windows, z_order
+from domigrid.operators.layout import cluster_by_cell, cluster_within_files, in_window, join_windows
 from domigrid.operators.relational import evolve_columns, update_where
 from domigrid.plans.polygons.naming import NAMES, named_postal_polygons
 from domigrid.runtime import in_parallel
@@ -57,10 +57,9 @@ def validate_postcodes(
     )
 
 
-def validate_stored(table: StoredTable, index: PolygonIndex, flag: str | None = None) -> DataFrame:
+def validate_stored(table: StoredTable, index: PolygonIndex) -> DataFrame:
     """Validate the stored staging table in place, keeping each file in location order."""
-    validated = validate_postcodes(table.read(), index, flag)
-    return table.replace(validated.sortWithinPartitions(F.expr(z_order("geom.x", "geom.y"))))
+    return table.replace(cluster_within_files(validate_postcodes(table.read(), index)))
 
 
 def named_index(inputs: Inputs) -> PolygonIndex:
