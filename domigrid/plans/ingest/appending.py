@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from domigrid.functions import crs
 from domigrid.runtime import checkpoint_measured
-from domigrid.sources.shapefiles import (
-    assign_feature_ids,
-    inspect_bundles,
-    ledger_of,
-    read_shapefiles,
-)
+from domigrid.sources.shapefiles import inspect_bundles, ledger_of, read_with_feature_ids
 from domigrid.sources.store import StoredTable
 
 
@@ -35,8 +30,8 @@ class ShapefileLoad:
     def numbered_rows(self, inspected: DataFrame) -> DataFrame:
         """The table rows of some bundles, with ids that go on from those of the finished files."""
         n_loaded = self.log.read().agg(F.sum("n_rows")).first()[0] if self.log.exists() else 0
-        features = read_shapefiles(inspected, crs.NATIONAL)
-        numbered = assign_feature_ids(features, inspected, self.file_order, (n_loaded or 0) + 1)
+        first_gid = (n_loaded or 0) + 1
+        numbered = read_with_feature_ids(inspected, crs.NATIONAL, self.file_order, first_gid)
         return self.to_rows(numbered, inspected)
 
     def run(self, bundles: DataFrame, start_at: str | None = None) -> DataFrame:

@@ -15,12 +15,12 @@ from domigrid.runtime import checkpoint, in_parallel
 from domigrid.sources.archives import SHAPEFILE_ENDINGS, catalog_layers, expand_archives, layer_of
 from domigrid.sources.files import read_folder
 from domigrid.sources.shapefiles import (
-    assign_feature_ids,
     bundle_files,
     field,
     inspect_bundles,
     ledger_of,
     read_shapefiles,
+    read_with_feature_ids,
 )
 from domigrid.sources.store import StoredTable, Warehouse
 from domigrid.sources.tables import Inputs
@@ -72,8 +72,7 @@ def postal_edition(inputs: Inputs) -> DataFrame:
     """The rows that the postal load gives from the table of downloaded files, unstored."""
     bundles = folder_bundles(inputs.read("shape_files"), POSTAL_FOLDER)
     inspected = checkpoint(inspect_bundles(bundles))
-    features = read_shapefiles(inspected, crs.NATIONAL)
-    return _postal_rows(assign_feature_ids(features, inspected, NAME_ORDER), inspected)
+    return _postal_rows(read_with_feature_ids(inspected, crs.NATIONAL, NAME_ORDER), inspected)
 
 
 def load_postal_shapefiles(
@@ -223,12 +222,17 @@ def load_thematic_layers(
     return stored.select("layer", *RECORD, "cvegeo", "name", "geom.kind", *measures)
 
 
-def official_boundaries(archives: DataFrame) -> DataFrame:
-    """The states and municipalities in nested official archives, in the working SRID."""
+def inspect_official_files(archives: DataFrame) -> DataFrame:
+    """The inspected state and municipality shapefiles inside nested official archives."""
     members = catalog_layers(expand_archives(archives, SHAPEFILE_ENDINGS))
-    bundles = bundle_files(members, "file_name").where(F.col("source_file").isin(*OFFICIAL_LAYERS))
+    bundles = bundle_files(members, "file_name")
+    return inspect_bundles(bundles.where(F.col("source_file").isin(*OFFICIAL_LAYERS)))
+
+
+def official_boundaries(inspected: DataFrame) -> DataFrame:
+    """Their states and municipalities, in the working SRID."""
     cases = (f"WHEN '{name}' THEN '{layer}'" for name, layer in OFFICIAL_LAYERS.items())
-    boundaries = read_shapefiles(inspect_bundles(bundles), crs.NATIONAL_2008).selectExpr(
+    boundaries = read_shapefiles(inspected, crs.NATIONAL_2008).selectExpr(
         f"CASE source_file {' '.join(cases)} END AS layer",
         "record_no",
         *map(field, ("cvegeo", "cve_ent", "nomgeo")),
@@ -238,8 +242,13 @@ def official_boundaries(archives: DataFrame) -> DataFrame:
 
 
 def store_official_boundaries(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store a state table and a municipality table, and return both with their ``layer``."""
-    boundaries = checkpoint(official_boundaries(archives))
+    """Store a state table, a municipality table and a log; return the two with their ``layer``."""
+    inspected = checkpoint(inspect_official_files(archives))
+    boundaries, _ = in_parallel(
+        warehouse.spark,
+        lambda: checkpoint(official_boundaries(inspected)),
+        lambda: warehouse.table("boundaries_log").replace(ledger_of(inspected)),
+    )
     return _store_by_layer(boundaries, list(OFFICIAL_LAYERS.values()), warehouse)
 
 

@@ -9,7 +9,7 @@ from domigrid.operators.graph import ancestor_chains
 from domigrid.operators.layers import clip_to, measure_area, repair_layer
 from domigrid.operators.overlay import join_intersects
 from domigrid.operators.relational import append_labelled, first_per_key, least_per_key
-from domigrid.plans.ingest.shapefiles import official_boundaries
+from domigrid.plans.ingest.shapefiles import inspect_official_files, official_boundaries
 from domigrid.plans.polygons.naming import STATE_LABEL_LENGTH, register_zones_of
 from domigrid.plans.polygons.overlays import REAL_OVERLAP
 from domigrid.plans.polygons.upkeep import valid_municipalities
@@ -65,7 +65,8 @@ def boundary_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_gained`` and ``n_lost`` count the addresses that each would take in and give up.
     """
     inputs = Inputs(spark, data_dir)
-    delivered = official_boundaries(inputs.read("boundary_archives")).where("layer = 'municipio'")
+    files = inspect_official_files(inputs.read("boundary_archives"))
+    delivered = official_boundaries(files).where("layer = 'municipio'")
     editions = {
         "old": inputs.read("municipalities").select("gid", "cvegeo", "nomgeo", "geom"),
         "new": delivered.selectExpr("record_no AS gid", "cvegeo", "nomgeo", "geom"),

@@ -81,7 +81,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in PROFILED_COLUMNS
     )
     return (
-        partial.agg(*named(n_total="sum(n)", tops=f"map({tops})"))
+        # A constant group, unlike none, gives no row for an empty table, which has no sketch.
+        partial.groupBy(F.lit("all"))
+        .agg(*named(n_total="sum(n)", tops=f"map({tops})"))
         .selectExpr("explode(tops) AS (column_name, top)", "n_total")
         .selectExpr("column_name", "inline(top) AS (field_value, n_estimated)", "n_total")
         .where(f"field_value IS NOT NULL AND n_estimated >= {double(FREQUENT_SHARE)} * n_total")

@@ -78,10 +78,11 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by key ahead of work that is heavy per byte.
 
-    The partition count is fixed, since adaptive execution would merge partitions by size alone.
+    Adaptive execution would merge partitions by size alone, so their number is fixed: one per core,
+    or as many as the session has been set to shuffle into.
     """
     spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 

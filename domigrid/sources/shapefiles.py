@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from domigrid.functions import geometry, named
 from domigrid.kernels import shapefile
@@ -26,8 +26,8 @@ _REPORT_TYPE = """struct<error:string, n_rows:bigint, n_deleted:bigint, n_null_s
     encoding:string, fields:array<struct<name:string,type:string,width:int>>, record_bytes:int,
     chunks:array<struct<records_before:bigint, rows_before:bigint,
         shp_from:int, shp_bytes:int, dbf_from:int, dbf_bytes:int>>>"""
-_FEATURE_SCHEMA = f"""source_file string, record_no bigint, row_no bigint,
-    attributes map<string,string>, shape struct<kind:string,parts:{geometry.PARTS_TYPE}>"""
+_RECORD_SCHEMA = f"""record_no bigint, row_no bigint, attributes map<string,string>,
+    shape struct<kind:string,parts:{geometry.PARTS_TYPE}>"""
 
 
 def bundle_files(files: DataFrame, path: str, *carry: str) -> DataFrame:
@@ -67,52 +67,49 @@ def ledger_of(inspected: DataFrame) -> DataFrame:
     )
 
 
-def read_shapefiles(inspected: DataFrame, srid: int) -> DataFrame:
+def read_shapefiles(inspected: DataFrame, srid: int, *carry: str) -> DataFrame:
     """The undeleted records of the readable bundles, tagged with a coordinate system.
 
     ``record_no`` counts a file's records from 1 and ``row_no`` only its undeleted ones.
-    ``attributes`` maps lower-case field names to unpadded text. Chunks are shuffled apart first,
-    so that one huge file is decoded by many tasks.
+    ``attributes`` maps lower-case field names to unpadded text, and the ``carry`` columns are the
+    bundle's. Chunks are shuffled apart first, so that one huge file is decoded by many tasks.
     """
-    row_type = to_arrow_type(DataType.fromDDL(_FEATURE_SCHEMA))
+    labels = inspected.select("source_file", *carry).schema
+    schema = StructType([*labels, *DataType.fromDDL(_RECORD_SCHEMA)])
+    row_type = to_arrow_type(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-            name, first_record = chunk["source_file"], chunk["records_before"] + 1
+            of_file, first = [chunk[name] for name in labels.names], chunk["records_before"] + 1
             records = enumerate(shapefile.decode(chunk), chunk["rows_before"] + 1)
-            rows += [(name, first_record + at, row_no, *rest) for row_no, (at, *rest) in records]
+            rows += [(*of_file, first + at, row_no, *rest) for row_no, (at, *rest) in records]
             if len(rows) >= RECORDS_PER_CHUNK:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                 rows = []
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     slices = (f"substring({f}, {f}_from + 1, {f}_bytes) AS {f}" for f in ("shp", "dbf"))
-    chunks = inspected.selectExpr("*", "inline(chunks)").selectExpr(
-        "source_file",
-        "records_before",
-        "rows_before",
-        "encoding",
-        "fields",
-        "record_bytes",
-        *slices,
-    )
-    features = deal_out(chunks, "source_file", "records_before").mapInArrow(decode, _FEATURE_SCHEMA)
+    layout = ["records_before", "rows_before", "encoding", "fields", "record_bytes"]
+    chunks = inspected.selectExpr("*", "inline(chunks)").selectExpr(*labels.names, *layout, *slices)
+    features = deal_out(chunks, "source_file", "records_before").mapInArrow(decode, schema)
     tagged = f"named_struct('srid', {srid}, 'kind', shape.kind, 'parts', shape.parts)"
-    return (
-        features.selectExpr("*", f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom")
-        .drop("shape")
-    )
+    geom = f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom"
+    return features.selectExpr("* EXCEPT (shape)", geom)
 
 
-def assign_feature_ids(
-    features: DataFrame, inspected: DataFrame, file_order: list[str], start: int = 1
+def read_with_feature_ids(
+    inspected: DataFrame, srid: int, file_order: list[str], start: int = 1
 ) -> DataFrame:
-    """Add a ``gid`` that numbers the features without gaps, file after file."""
+    """The same records, led by a ``gid`` that numbers them without gaps, file after file.
+
+    Only the list of files is sorted; the decoded records are never shuffled.
+    """
     sizes = inspected.where("n_rows > 0").select("source_file", "n_rows")
-    offsets = total_before(sizes, file_order, "n_rows", "rows_before")
-    gid = f"rows_before + row_no + {start - 1} AS gid"
-    return features.join(offsets, "source_file").selectExpr(gid, *features.columns)
+    offsets = total_before(sizes, file_order, "n_rows", "in_earlier_files").drop("n_rows")
+    features = read_shapefiles(inspected.join(offsets, "source_file"), srid, "in_earlier_files")
+    gid = f"in_earlier_files + row_no + {start - 1} AS gid"
+    return features.selectExpr(gid, "* EXCEPT (in_earlier_files)")
 
 
 def field(name: str) -> str:

@@ -53,8 +53,7 @@ class ArchiveIngest:
 
         winners = catalog_layers(rivals)
         inspected = checkpoint(inspect_bundles(bundle_files(winners, "file_name", "archive")))
-        origins = inspected.select("source_file", "archive")
-        features = read_shapefiles(inspected, crs.NATIONAL).join(origins, "source_file")
+        features = read_shapefiles(inspected, crs.NATIONAL, "archive")
         point = f"{geometry.as_point('geom')} AS geom"
         rows = features.selectExpr(*RECORD, "archive", *map(field, ADDRESS_FIELDS), point)
         in_parallel(
@@ -84,14 +83,16 @@ def stream_ingest_archives(
 
 
 def complete_bundles(files: DataFrame) -> DataFrame:
-    """One row per stem whose three main files are all there, given that each path comes once."""
+    """One row per stem whose three main files are all there; a path sent again counts once."""
     mains = files.where(F.expr("right(path, 4)").isin([f".{ending}" for ending in MAIN_FILES]))
-    arrivals = mains.groupBy(*named(stem="left(path, length(path) - 4)")).agg(
+    sized = mains.selectExpr("path", "received_at", "length(content) AS size_bytes")
+    first_copies = sized.dropDuplicates(["path"])
+    arrivals = first_copies.groupBy(*named(stem="left(path, length(path) - 4)")).agg(
         *named(
             n_files="count(*)",
             first_received_at="min(received_at)",
             completed_at="max(received_at)",
-            size_bytes="sum(length(content))",
+            size_bytes="sum(size_bytes)",
         )
     )
     wait = "(unix_micros(completed_at) - unix_micros(first_received_at)) DIV 1000000"

@@ -31,10 +31,15 @@ def is_home(row: dict | None) -> bool:
 
 def winners(polygons: list[dict], zones: list[dict]) -> dict[str, dict]:
     """Each postcode's zone: the lowest id among those within 0.1 of the largest overlap."""
-    found = {}
+    found, boxes = {}, np.array([zone["figure"].box for zone in zones]).reshape(-1, 4)
+
+    def met_by(figure: Figure) -> list[dict]:
+        near = ((boxes[:, :2] <= figure.box[2:]) & (boxes[:, 2:] >= figure.box[:2])).all(axis=1)
+        return [zones[n] for n in np.flatnonzero(near) if figure.meets(zones[n]["figure"])]
+
     for postcode, rows in grouped(polygons, "cp").items():
-        pairs = [(p["figure"], z) for p in rows for z in zones if p["figure"].meets(z["figure"])]
-        areas = [(figure.common_area(zone["figure"]), zone) for figure, zone in pairs]
+        pairs = [(row["figure"].geometry, zone) for row in rows for zone in met_by(row["figure"])]
+        areas = [(own.intersection(z["figure"].geometry).getArea(), z) for own, z in pairs]
         if areas and postcode is not None:
             largest = max(area for area, _ in areas)
             found[postcode] = min(

@@ -44,9 +44,9 @@ class Figure:
     def meets(self, other: "Figure", reach: float = 0.0) -> bool:
         if other.is_empty or not self.box_near(other.box, reach):
             return False
-        if reach:
-            return self.geometry.isWithinDistance(other.geometry, reach)
-        return self.geometry.intersects(other.geometry)
+        # The distance test is far quicker than the exact one, and rules out most pairs.
+        is_near = self.geometry.isWithinDistance(other.geometry, reach or 1.0)
+        return is_near and (reach > 0 or self.geometry.intersects(other.geometry))
 
     def common_area(self, other: "Figure") -> float:
         return self.geometry.intersection(other.geometry).getArea() if self.meets(other) else 0.0

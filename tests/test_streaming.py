@@ -71,7 +71,9 @@ def test_restarts_and_arrival_order_do_not_matter(spark, jts, country, tmp_path,
 
 def test_a_bundle_is_released_by_its_last_main_file_and_only_then(spark, tmp_path):
     released = []
-    for paths in (["a.shp", "a.prj"], ["a.dbf", "a.SHX", "a.shp.xml"], ["a.shx"], ["a.cpg"]):
+    for paths in (
+        ["a.shp", "a.prj"], ["a.dbf", "a.SHX", "a.shp.xml", "a.shp"], ["a.shx"], ["a.cpg", "a.dbf"]
+    ):
         add_rows(spark, tmp_path, "shape_files", [(path, START, b"") for path in paths])
         released.append(
             deliveries.stream_complete_bundles(spark, str(tmp_path), str(tmp_path / "out")).count()
