@@ -1,9 +1,9 @@
 """Learn, without labels, which records of different sources describe the same house.
 
-Candidate pairs are compared on street, number and distance. They are taken to be a mixture of three
-kinds: the same house, another house on its street, and its number on another street.
-Expectation-maximisation over the counts of each comparison pattern finds what each kind looks like
-(Fellegi and Sunter 1969; Winkler 1993).
+Candidate pairs are compared on street, number and distance. They are taken to be a mixture of four
+kinds: the same house, a numbered or an unnumbered neighbour on its street, and its number on
+another street. Expectation-maximisation over the counts of each comparison pattern finds what each
+kind looks like (Fellegi and Sunter 1969; Winkler 1993).
 """
 
 import numpy as np
@@ -27,60 +27,83 @@ EM_STEPS = 100
 STREET_TYPES = "ANDADOR AVENIDA CALLE CALLEJON CALZADA CAMINO CERRADA PRIVADA".split()
 DISTANCE_STEPS = (3, 6, 12, 25, 60)
 
-# Each comparison's tests from the closest agreement down; its level is the first test passed.
+# Each comparison's levels, with their tests; a pair is at the first level whose test it passes.
 COMPARISONS = {
-    "street": ("name = other.name", "levenshtein(name, other.name, 2) >= 0", "name <> other.name"),
-    "number": (
-        "value = other.value AND number = other.number",
-        "value = other.value",
-        "value <> other.value",
-    ),
-    "position": (*(f"distance <= {metres}" for metres in DISTANCE_STEPS), "true"),
+    "street": {
+        "same": "name = other.name",
+        "alike": "head = other.head OR tail = other.tail",
+        "other": "name <> other.name",
+        "missing": "true",
+    },
+    "number": {"same": "value = other.value", "other": "value <> other.value", "missing": "true"},
+    "position": {metres: f"distance <= {metres}" for metres in DISTANCE_STEPS} | {"far": "true"},
 }
-NOT_COMPARABLE = -1
-SAME_HOUSE, SAME_STREET, SAME_NUMBER = KINDS = range(3)
+SAME_HOUSE, NUMBERED_NEIGHBOUR, UNNUMBERED_NEIGHBOUR, OTHER_STREET = KINDS = range(4)
+
+# A link needs the same street or number. These are all the ways to have that: the fields that the
+# two records share, and a field that the better source's record lacks.
+AGREEMENTS = (
+    (("name", "value"), None),
+    (("head", "value"), None),
+    (("tail", "value"), None),
+    (("value",), "name"),
+    (("value",), None),
+    (("name",), "value"),
+    (("name",), None),
+)
 
 
 def comparable(addresses: DataFrame) -> DataFrame:
-    """Records as a bare street ``name``, a ``number`` with its ``value``, and a position."""
+    """Records as a position, a house ``value``, and hashes of their bare street ``name``.
+
+    One typing error leaves either the ``head`` or the ``tail`` of the name's last word intact.
+    """
     folded = addresses.select("*", *named(street=text.fold("via"), number=text.fold("hnum")))
     type_or_remark = rf"\A({'|'.join(STREET_TYPES)}|[A-Z]+\.)( |\z)|,.*"
-    parts = named(
-        name=f"nullif(regexp_replace(street, r'{type_or_remark}', ''), '')",
-        value=text.house_value("number"),
-    )
-    return folded.select(*IDENTITY, "number", *parts, "geom.x", "geom.y")
+    bare = folded.selectExpr("*", f"regexp_replace(street, r'{type_or_remark}', '') AS bare")
+    word = "substring_index(bare, ' ', -1)"
+    spellings = {"name": "bare", "head": f"left({word}, 3)", "tail": f"right({word}, 3)"}
+    hashes = {field: f"IF(bare <> '', xxhash64({sql}), NULL)" for field, sql in spellings.items()}
+    fields = named(**hashes, value=text.house_value("number"))
+    return bare.select(*IDENTITY, *fields, "geom.x", "geom.y")
 
 
-def _in_blocks(records: DataFrame) -> DataFrame:
-    """One row per block of a record: its street and value, its street alone, its value alone."""
-    blocks = "array(concat(name, '#', string(value)), name, concat('#', string(value)))"
-    blocked = records.selectExpr("*", f"explode({blocks}) AS block").dropna(subset=["block", "x"])
-    return blocked.withColumn("block", F.xxhash64("linked_source", "block"))
+def _in_blocks(records: DataFrame, are_targets: bool) -> DataFrame:
+    """One row per way in which a record can agree, with a ``block`` key that its partners share."""
 
+    def block(number: int, shared: tuple[str, ...], lacking: str | None) -> str:
+        needs = [f"{field} IS NOT NULL" for field in ("x", *shared)]
+        needs += [f"{lacking} IS NULL"] if lacking and are_targets else []
+        key = f"xxhash64(linked_source, {number}, {', '.join(shared)})"
+        return f"IF({' AND '.join(needs)}, {key}, NULL)"
 
-def _level(tests: tuple[str, ...]) -> str:
-    cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests))
-    return f"CASE {cases} ELSE {NOT_COMPARABLE} END"
+    blocks = ", ".join(block(number, *way) for number, way in enumerate(AGREEMENTS))
+    return records.selectExpr("*", f"explode(array({blocks})) AS block").dropna(subset="block")
+
+
+def _level(tests: dict) -> str:
+    cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests.values()))
+    return f"CASE {cases} END"
 
 
 def compared_pairs(records: DataFrame, radius: float) -> DataFrame:
     """Candidate links from records to those of better sources, with their comparison ``levels``.
 
-    Of the records that agree with one in the same way, none can beat the nearest. So each block is
-    asked only for that one, and for the runner-up, which shows what other houses look like.
+    Of the records that agree with one in the same way none can beat the nearest, so the nearest for
+    each way are all the candidates that there need be.
     """
-    targets = records.where(F.col("source") != SOURCES[-1])
-    sites = _in_blocks(targets.withColumnRenamed("source", "linked_source")).selectExpr(
+    targets = records.withColumnRenamed("source", "linked_source")
+    targets = targets.where(F.col("linked_source") != SOURCES[-1])
+    sites = _in_blocks(targets, are_targets=True).selectExpr(
         "block",
         "source_id AS linked_id",
-        "struct(name, number, value) AS other",
+        "struct(name, head, tail, value) AS other",
         "x AS x1",
         "y AS y1",
     )
-    index = SiteIndex(sites, ["linked_id"], radius, keys=["block"], k=2)
-    probes = _in_blocks(records.selectExpr("*", f"explode({BETTER_SOURCES}) AS linked_source"))
-    found = index.k_nearest(probes, [*IDENTITY, "block"], "place")
+    index = SiteIndex(sites, ["linked_id"], radius, keys=["block"])
+    seekers = records.selectExpr("*", f"explode({BETTER_SOURCES}) AS linked_source")
+    found = index.k_nearest(_in_blocks(seekers, are_targets=False), [*IDENTITY, "block"], "place")
     levels = f"array({', '.join(map(_level, COMPARISONS.values()))}) AS levels"
     return found.selectExpr(*IDENTITY, "linked_source", "linked_id", "distance", levels).distinct()
 
@@ -91,15 +114,22 @@ def link_probabilities(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
         column[:, None] == np.arange(len(tests))
         for column, tests in zip(levels.T, COMPARISONS.values())
     ]
-    other_street, other_number, _ = (marks[:, -1] for marks in shown)
-    first_guess = np.select([other_street, other_number], [SAME_NUMBER, SAME_STREET], SAME_HOUSE)
+    street, number, position = (
+        dict(zip(tests, marks.T)) for tests, marks in zip(COMPARISONS.values(), shown)
+    )
+    is_close = position[DISTANCE_STEPS[0]] | position[DISTANCE_STEPS[1]]
+    first_guess = np.select(
+        [street["other"], number["other"], number["missing"] & ~is_close],
+        [OTHER_STREET, NUMBERED_NEIGHBOUR, UNNUMBERED_NEIGHBOUR],
+        SAME_HOUSE,
+    )
     membership = np.eye(len(KINDS))[first_guess]
     for _ in range(EM_STEPS):
         weighted = counts[:, None] * membership
         membership = np.tile(weighted.sum(axis=0) + 1, (len(counts), 1))
         for marks in shown:
             tallies = marks.T @ weighted + 1 / marks.shape[1]
-            membership *= np.exp(marks @ np.log(tallies / tallies.sum(axis=0)))
+            membership *= marks @ (tallies / tallies.sum(axis=0))
         membership /= membership.sum(axis=1, keepdims=True)
     return membership[:, SAME_HOUSE]
 
