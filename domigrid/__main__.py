@@ -10,7 +10,7 @@ from domigrid.runtime import start_session
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
-    description = inspect.getdoc(job)
+    description = inspect.getdoc(job).replace("``", "")
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=description)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -24,7 +24,8 @@ SITES_PER_ROOT = 512
 SITES_PER_LEAF = 256
 SPLITS_PER_AXIS = 8
 PROBES_PER_SALT = 10_000
-BROADCAST_NODES = 200_000
+# Nodes and sites are narrow rows, so this many take some tens of megabytes.
+BROADCAST_ROWS = 300_000
 
 
 def euclidean(dx: str, dy: str) -> str:
@@ -97,7 +98,8 @@ class SiteIndex:
             sites = grid.with_cell(sites, self._side, "x1", "y1")
         sites = sites.dropna(subset=[*keys, "x1"]).withColumn("_path", F.lit(""))
         self._levels: list[_Nodes] = []
-        self._leaves = _Nodes(self._grow(checkpoint(sites), root_size))
+        sites, n_sites = checkpoint_counted(sites)
+        self._leaves = _Nodes(self._grow(sites, root_size), n_sites <= BROADCAST_ROWS)
 
     def _grow(self, sites: DataFrame, capacity: int) -> DataFrame:
         """Split crowded nodes level by level, and return all sites with their leaf's path.
@@ -122,7 +124,7 @@ class SiteIndex:
             crowded, n_crowded = checkpoint_counted(sizes.where(too_full))
             if not n_crowded:
                 return append_layers([*leaves, sites.select(*names)])
-            crowded = F.broadcast(crowded) if n_crowded <= BROADCAST_NODES else crowded
+            crowded = F.broadcast(crowded) if n_crowded <= BROADCAST_ROWS else crowded
             leaves.append(sites.join(crowded, self._node, "left_anti").select(*names))
             sites = sites.join(crowded, self._node)
             if not self._levels:
@@ -134,12 +136,15 @@ class SiteIndex:
             children = sites.groupBy(*self._node, "_parent").agg(*named(_n="count(*)", **summary))
             by_parent = children.withColumnsRenamed({"_path": "_child", "_parent": "_path"})
             by_parent, n_children = checkpoint_counted(by_parent)
-            self._levels.append(_Nodes(by_parent, n_children <= BROADCAST_NODES))
+            self._levels.append(_Nodes(by_parent, n_children <= BROADCAST_ROWS))
 
     def _at_roots(self, probes: DataFrame, probe_key: list[str]) -> DataFrame:
         probes = probes.where("x IS NOT NULL")
+        # Joins to broadcast nodes run in the probes' own partitions, so those must be even.
         if self._levels:
-            probes = checkpoint(deal_out(probes, *probe_key, "x", "y"))
+            probes = checkpoint(deal_out(probes, *probe_key))
+        elif self._leaves.are_few:
+            probes = deal_out(probes, *probe_key)
         probes = probes.selectExpr("*", "'' AS _path", f"{self._limit} AS _bound")
         return grid.cells_around(probes, self._radius, self._side) if self._side else probes
 
@@ -188,7 +193,7 @@ class SiteIndex:
 
         A group stops searching as soon as one of its probes sees a witness.
         """
-        visits, found = [self._at_roots(probes, group_key)], []
+        visits, found = [self._at_roots(probes, [*group_key, "x", "y"])], []
         for children in self._levels:
             sightings = self._meet(visits[-1], children, group_key).where(f"{_TO_POINT} <= _bound")
             found.append(checkpoint(sightings.select(*group_key).distinct()))

@@ -1,5 +1,7 @@
 """Check each source's keys, geometry types, places and postcodes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,7 @@ def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_geometry_type(layer: DataFrame, kind: str, srid: int) -> DataFrame:
-    """Each row's id, the ``kind`` and ``srid`` of its geometry, and whether it ``conforms``.
-
-    A row that does not is kept whole, as JSON, in ``content``. A missing geometry conforms.
-    """
+    """Add the ``kind`` and ``srid`` of each geometry, and if it ``conforms``, as null ones do."""
     if "geometry" in layer.columns:
         found = geometry_to_wkt(layer, "geometry", "wkt")
         readable = "coalesce(substring_index(wkt, ' ', 1), 'UNREADABLE')"
@@ -62,26 +61,24 @@ def check_geometry_type(layer: DataFrame, kind: str, srid: int) -> DataFrame:
         tagged = "geom.kind" if "kind" in layer.schema["geom"].dataType.names else "'POINT'"
         found, own_kind, own_srid = layer, f"IF(geom IS NULL, 'MISSING', {tagged})", "geom.srid"
     conforms = f"kind = 'MISSING' OR (kind = '{kind}' AND srid <=> {srid})"
-    content = f"IF({conforms}, NULL, to_json(struct({', '.join(layer.columns)})))"
-    return found.select("*", *named(kind=own_kind, srid=own_srid)).select(
-        "kind", "srid", *named(conforms=conforms, content=content)
-    )
+    described = found.select(*layer.columns, *named(kind=own_kind, srid=own_srid))
+    return described.withColumn("conforms", F.expr(conforms))
 
 
 def check_geometry_types(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count each layer's geometry kinds, and set aside the rows of a kind it does not take."""
-    inputs = Inputs(spark, data_dir)
-    layers = {
-        name: check_geometry_type(inputs.read(name), *demand)
-        for name, demand in DEMANDED_TYPES.items()
-    }
-    kinds = ["layer", "kind", "srid", "conforms"]
-    tallies = append_labelled("layer", layers).groupBy(*kinds, "content")
-    tallies = checkpoint(tallies.agg(F.count("*").alias("n_rows")))
-    Warehouse(spark, out_dir).table("nonconforming_rows").replace(tallies.where("NOT conforms"))
-    totals = tallies.groupBy(*kinds).agg(F.sum("n_rows").alias("n_rows"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+
+    def check(name: str) -> DataFrame:
+        checked = check_geometry_type(inputs.read(name), *DEMANDED_TYPES[name])
+        warehouse.table(f"{name}_nonconforming").replace(checked.where("NOT conforms"))
+        return checked.select("kind", "srid", "conforms")
+
+    layers = in_parallel(spark, *(partial(check, name) for name in DEMANDED_TYPES))
+    kinds = append_labelled("layer", dict(zip(DEMANDED_TYPES, layers)))
+    totals = kinds.groupBy(*kinds.columns).agg(F.count("*").alias("n_rows"))
     return totals.select("layer", "kind", "srid", "n_rows", "conforms")
 
 

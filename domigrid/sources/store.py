@@ -29,8 +29,10 @@ class Write(NamedTuple):
 class StoredTable:
     """A table that can be replaced or appended to atomically, by one job at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.path, self._schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        # Known after a write, which spares the next read a job to infer it.
+        self._schema: StructType | None = None
 
     def writes(self) -> list[Write]:
         """The completed writes that make up the table now, oldest first."""
@@ -90,5 +92,5 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: str | None = None) -> StoredTable:
-        return self._tables.setdefault(name, StoredTable(self.spark, self.path(name), schema))
+    def table(self, name: str) -> StoredTable:
+        return self._tables.setdefault(name, StoredTable(self.spark, self.path(name)))
