@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.session.timeZone": "America/Mexico_City",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("domigrid-tests", settings)

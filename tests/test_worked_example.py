@@ -14,7 +14,7 @@ from tests.support.country import EAST, NORTH, placed
 
 # A made-up map: id, parent, label, name and box of each unit.
 UNITS = [
-    (0, None, "MX", "México", box(0, 0, 400, 400)),
+    (0, None, "MX", "República", box(0, 0, 400, 400)),
     (1, 0, "MX-JAL", "Jalisco", box(0, 0, 100, 100)),
     (2, 0, "MX-CMX", "CDMX", box(100, 0, 200, 100)),
     (11, 1, "MX-JAL-Guadalajara", "Guadalajara", box(0, 0, 50, 100)),
