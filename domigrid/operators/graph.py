@@ -1,7 +1,5 @@
 """Chains of links of any length: components, nearest sources and paths to the root."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,28 +11,33 @@ from domigrid.functions import named
 from domigrid.operators.relational import append_layers
 from domigrid.runtime import checkpoint, checkpoint_counted, checkpoint_measured
 
-# Passes go on across the cluster until at most this many links remain; one task finishes those.
-LINKS_PER_TASK = 100_000
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link ``a, b`` in both directions."""
     return links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the nodes of a bounded set of links by hooking roots and jumping pointers."""
-    if not (batches := list(batches)):
-        return
-    links = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.stack([links["a"], links["b"]]), return_inverse=True)
-    root = np.arange(len(nodes))
+def lowest_linked(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of ``n_nodes`` numbered nodes, the lowest one that two rows of link ends lead to."""
+    root = np.arange(n_nodes)
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    labels = [pa.array(values, links["a"].type) for values in (nodes, nodes[root])]
-    yield pa.record_batch(labels, ["node", "component"])
+    return root
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch straight to the lowest lot that the batch connects it with."""
+    for batch in batches:
+        a, b, lot_a, lot_b = batch.columns
+        encoded = pa.concat_arrays([a, b]).dictionary_encode()
+        nodes, ends = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+        lots = np.empty(len(nodes), np.int64)
+        lots[ends] = [lot_a.to_numpy(), lot_b.to_numpy()]
+        by_lot = np.argsort(lots)
+        root = lowest_linked(np.argsort(by_lot)[ends], len(nodes))
+        yield pa.record_batch([nodes.take(by_lot), nodes.take(by_lot[root])], ["a", "b"])
 
 
 def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -43,53 +46,33 @@ def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).select(*frame.columns)
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the links ``a, b`` with the lowest node of its ``component``.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest hash,
-    which removes a constant share of the nodes (Boegeholz, Brand and Todor 2020).
+    In each pass every node draws a lot and merges into the lowest among itself and its neighbours,
+    which removes a constant share of the nodes (Boegeholz, Brand and Todor 2020). Before the
+    shuffle, each task shortens the chains that it sees. Passes go on until no link is left.
     """
-    links, n_links = checkpoint_counted(links.select("a", "b"))
-    merges = []
-    while n_links > links_per_task:
-        own, other = (f"struct(xxhash64({end}, {len(merges)}) AS lot, {end} AS id)" for end in "ab")
-        lowest = named(leader=f"min(least({own}, {other})).id")
-        merges.append(checkpoint(both_ways(links).groupBy("a").agg(*lowest)))
+    links, merges = checkpoint(links.select("a", "b").distinct()), []
+    while True:
+        lot_a, lot_b = (f"xxhash64({end}, {len(merges)})" for end in "ab")
+        stars = links.selectExpr("a", "b", lot_a, lot_b).mapInArrow(_as_stars, links.schema)
+        offers = both_ways(stars).groupBy("a")
+        own, other = f"struct({lot_a} AS lot, a AS id)", f"struct({lot_b} AS lot, b AS id)"
+        merges.append(checkpoint(offers.agg(*named(leader=f"min(least({own}, {other})).id"))))
         merged = _renamed(_renamed(links, "a", merges[-1]), "b", merges[-1]).where("a <> b")
         merged = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         links, n_links = checkpoint_counted(merged)
+        if not n_links:
+            break
 
-    schema = links.toDF("node", "component").schema
-    labels = links.coalesce(1).mapInArrow(_label_remainder, schema)
+    labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         labels = checkpoint(_renamed(merge.toDF("node", "component"), "component", labels))
-    if merges:
-        labels = _renamed(labels, "component", labels.groupBy("component").agg(F.min("node")))
-    return checkpoint(labels)
+    return checkpoint(_renamed(labels, "component", labels.groupBy("component").agg(F.min("node"))))
 
 
-def _search_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a search over a bounded set of links, where those from the frontier have labels."""
-    onward, queue, reached = defaultdict(list), [], {}
-    for batch in batches:
-        schema = batch.select(["b", "hops", "source"]).schema
-        for link in batch.to_pylist():
-            onward[link["a"]].append(link["b"])
-            if link["source"] is not None:
-                heapq.heappush(queue, (link["hops"] + 1, link["source"], link["b"]))
-    while queue:
-        hops, source, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = {"b": node, "hops": hops, "source": source}
-            for neighbour in onward[node]:
-                heapq.heappush(queue, (hops + 1, source, neighbour))
-    if reached:
-        yield pa.RecordBatch.from_pylist(list(reached.values()), schema)
-
-
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each other ``node`` that links lead to, from ``a`` to ``b``, its closest ``source``.
 
     ``hops`` is the length of the shortest chain; the lowest source at that distance wins. The
@@ -97,20 +80,13 @@ def nearest_sources(
     """
     frontier, reached = sources.toDF("a").selectExpr("a", "0 AS hops", "a AS source"), []
     while True:
-        unspent = links.join(frontier.selectExpr("a AS b"), "b", "left_anti")
-        links, n_links = checkpoint_counted(unspent)
-        if n_links <= links_per_task:
-            rest = links.join(frontier, "a", "left").repartition(1)
-            schema = rest.select("b", "hops", "source").schema
-            reached.append(rest.mapInArrow(_search_remainder, schema).toDF(*frontier.columns))
-            break
+        links = checkpoint(links.join(frontier.selectExpr("a AS b"), "b", "left_anti"))
         offers = links.join(frontier, "a").groupBy(F.col("b").alias("a"))
         nearest = offers.agg(*named(hops="min(hops) + 1", source="min(source)"))
         frontier, n_reached = checkpoint_counted(nearest)
         reached.append(frontier)
         if not n_reached:
-            break
-    return append_layers(reached).withColumnRenamed("a", "node")
+            return append_layers(reached).withColumnRenamed("a", "node")
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:

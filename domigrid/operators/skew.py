@@ -1,14 +1,44 @@
-"""A join that stays balanced when a few keys hold much of the larger side."""
+"""Joins that stay balanced when a few keys hold much of the larger side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from domigrid.runtime import checkpoint_counted
+from domigrid.runtime import checkpoint, checkpoint_counted, checkpoint_measured
 
 ROWS_PER_SALT = 100_000
 SAMPLED_PER_SALT = 100
-# Bounds the broadcast list of salted keys. Any further, cooler keys simply join unsalted.
-MAX_SALTED_KEYS = 50_000
+BROADCAST_BYTES = 32 * 2**20
+BROADCAST_KEYS = 1_000_000
+
+# What every value takes in Spark's row format, apart from any content of variable length.
+SLOT_BYTES = 8
+
+
+def _bytes_of(value: str, kind: DataType) -> int | str:
+    """The size of a value in Spark's row format: a number if its type fixes it, or else SQL."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"{2 * SLOT_BYTES}L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = f"_item{len(value)}"
+        each = _bytes_of(item, kind.elementType)
+        if isinstance(each, int):
+            return f"{2 * SLOT_BYTES}L + {each}L * greatest(size({value}), 0)"
+        summed = f"aggregate({value}, 0L, (_sum, {item}) -> _sum + {each})"
+        return f"{2 * SLOT_BYTES}L + coalesce({summed}, 0)"
+    if isinstance(kind, StructType):
+        parts = [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+        fixed = 2 * SLOT_BYTES + sum(part for part in parts if isinstance(part, int))
+        varying = [part for part in parts if isinstance(part, str)]
+        return " + ".join([f"{fixed}L", *varying]) if varying else fixed
+    return SLOT_BYTES
+
+
+def checkpoint_sized(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame and measure, in the same job, the bytes that a broadcast would take."""
+    row = " + ".join(str(_bytes_of(f"`{field.name}`", field.dataType)) for field in frame.schema)
+    stored, size = checkpoint_measured(frame, n_bytes=f"coalesce(sum({SLOT_BYTES}L + {row}), 0)")
+    return stored, size["n_bytes"]
 
 
 def salted_join(
@@ -19,23 +49,40 @@ def salted_join(
     spread_by: list[str],
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner or left equi-join that deals the rows of hot keys out over several tasks.
+    """Inner or left equi-join that deals the rows of every hot key out over several tasks.
 
-    A sample finds the hot keys and only their lookup rows are copied. The salt is a hash of the
-    ``spread_by`` columns, so a retried task sends each row to the same place as before.
+    The facts are computed once. A sample of them finds the hot keys, and only the lookup rows of
+    those are copied. The salt is a hash of the ``spread_by`` columns, so a retried task sends each
+    row to the same place as before.
     """
+    facts = checkpoint(facts)
     fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
     sampled = facts.select(F.xxhash64(*keys).alias("hot_key")).sample(fraction, seed=0)
     n_salts = F.expr(f"int(ceil(count(*) / {fraction * rows_per_salt})) AS n_salts")
-    hot = sampled.groupBy("hot_key").agg(n_salts).where("n_salts > 1")
-    hottest, n_hot = checkpoint_counted(hot.orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS))
+    hot, n_hot = checkpoint_counted(sampled.groupBy("hot_key").agg(n_salts).where("n_salts > 1"))
     if not n_hot:
-        return facts.join(lookup.hint("merge"), keys, how)
+        return facts.join(lookup, keys, how)
+    hot = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hottest), F.xxhash64(*keys) == F.col("hot_key"), "left")
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("hot_key"), "left")
         return marked.selectExpr("* EXCEPT (hot_key, n_salts)", f"{salt} AS salt")
 
     dealt = salted(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(n_salts, 1)))")
     copied = salted(lookup, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: list[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Inner or left equi-join that broadcasts a lookup measured as small, and salts a large one."""
+    lookup, n_bytes = checkpoint_sized(lookup)
+    if n_bytes <= broadcast_bytes:
+        return facts.join(F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup, keys, how, spread_by)

@@ -75,15 +75,29 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["n_rows"]
 
 
-def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by key ahead of work that is heavy per byte.
+def write_scratch(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into a compressed table in the shared folder.
 
-    Adaptive execution would merge partitions by size alone, so their number is fixed: one per core,
-    or as many as the session has been set to shuffle into.
+    For frames that are large, or whose readers each need only some of the columns.
     """
     spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def partition_count(spark: SparkSession) -> int:
+    """One partition per core, or as many as the session has been set to shuffle into."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key ahead of work that is heavy per byte.
+
+    Adaptive execution would merge partitions by size alone, so their number is fixed.
+    """
+    return frame.repartition(partition_count(frame.sparkSession), *keys)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

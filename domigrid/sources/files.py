@@ -1,11 +1,19 @@
 """Folders of delivered files as tables, on any file system that Spark can read."""
 
-from urllib.parse import unquote, urlparse
+import re
+from collections.abc import Iterator
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from domigrid.functions import named
+from domigrid.runtime import deal_out
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -14,6 +22,58 @@ def _hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme that Spark would give it, so that it means the same in every task."""
+    return _hadoop_path(spark, path)[1].toString()
+
+
+def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path, for use inside tasks, and the path within it."""
+    root, path = re.fullmatch(r"([^/:]+:(?://[^/]*)?)(.*)", location, re.DOTALL).groups()
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root) + quote(path))
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """Open the file at a qualified path for reading at any offset."""
+    file_system, path = file_system_of(location)
+    return file_system.open_input_file(path)
+
+
+def list_files(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
+    """Every file under a folder, whatever its name or size; tasks do the listing.
+
+    The columns are the ``path`` from ``folder``, the ``file_name``, the ``size`` in bytes and the
+    ``location`` that ``open_file`` takes. ``within`` narrows the listing to a subfolder.
+    """
+    root = qualified(spark, folder)
+    file_system, base = file_system_of(root)
+    if file_system.get_file_info(f"{base}/{within}").type != fs.FileType.Directory:
+        raise FileNotFoundError(f"There is no folder {root}/{within}")
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace the folders, which have no size, by what they hold."""
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.drop_null().cast(_ENTRY)
+                for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                    selector = fs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive)
+                    found = file_system.get_file_info(selector)
+                    paths = [entry.path[len(base) + 1 :] for entry in found]
+                    yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
+
+        return entries.mapInArrow(expand, "path string, size bigint")
+
+    top = spark.range(0, 1, 1, 1).select(F.lit(within).alias("path"), *named(size="bigint(NULL)"))
+    files = opened(deal_out(opened(top, False), "path"), True).where("size IS NOT NULL")
+    return files.select(
+        "path",
+        *named(file_name="substring_index(path, '/', -1)"),
+        "size",
+        F.concat(F.lit(f"{root}/"), "path").alias("location"),
+    )
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, in order."""
     file_system, location = _hadoop_path(spark, pattern)

@@ -20,17 +20,16 @@ def neighbours_of(links: list[tuple]) -> dict:
     return {node: [b for _, b in own] for node, own in leaving.items()}
 
 
-@pytest.mark.parametrize("links_per_task", [100_000, 40])
+@pytest.mark.parametrize("batch_rows", [10_000, 20])
 @pytest.mark.parametrize("name, kind", [(int, "bigint"), (lambda n: f"é{n}", "string")])
-def test_components_of_a_long_chain_a_hub_and_scraps(spark, name, kind, links_per_task):
+def test_components_of_a_long_chain_a_hub_and_scraps(spark, settings, name, kind, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     chance = random.Random(4)
     chain = chance.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((700, n) for n in range(400, 600))]
     links += [(chance.randrange(1000, 1100), chance.randrange(1000, 1100)) for _ in range(40)]
     links = [(name(a), name(b)) for a, b in links]
-    labels = connected_components(
-        spark.createDataFrame(links, f"a {kind}, b {kind}"), links_per_task
-    )
+    labels = connected_components(spark.createDataFrame(links, f"a {kind}, b {kind}"))
     graph = neighbours_of(links)
     assert sorted(rows_of(labels)) == sorted((node, min(hops_from(node, graph))) for node in graph)
 
@@ -39,11 +38,10 @@ def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).isEmpty()
 
 
-@pytest.mark.parametrize("links_per_task", [100, 8, 0])
-def test_the_nearest_source_wins_and_then_the_lowest(spark, links_per_task):
+def test_the_nearest_source_wins_and_then_the_lowest(spark):
     links = [(1, 10), (10, 11), (11, 12), (12, 2), (11, 13), (13, 14), (14, 15), (20, 21)]
     frame, sources = spark.createDataFrame(links, "a int, b int"), spark.sql("VALUES (2), (1)")
-    found = nearest_sources(both_ways(frame), sources, links_per_task)
+    found = nearest_sources(both_ways(frame), sources)
     assert sorted(rows_of(found)) == [
         (10, 1, 1), (11, 2, 1), (12, 1, 2), (13, 3, 1), (14, 4, 1), (15, 5, 1)
     ]
