@@ -26,7 +26,7 @@ from domigrid.functions import named
 from domigrid.llm import arrays, shingles
 from domigrid.llm.tables import KEY, keyed, unwrapped
 from domigrid.operators.graph import connected_components, lowest_linked
-from domigrid.operators.skew import salted_join
+from domigrid.operators.skew import lookup_join
 from domigrid.runtime import checkpoint, deal_out, write_scratch
 
 WIDTH = 5
@@ -117,14 +117,15 @@ class Measure:
         passes = (shared > 0) & self.is_enough(most, sizes[a], sizes[b])
         return passes[np.ix_(of_left, of_right)]
 
-    def link(self, members: pa.Table) -> pa.Table:
-        """Join two blocks of a cell, or one with itself.
+    def link(self, blocks: pa.Table) -> pa.Table:
+        """Join two packed blocks of a cell, or one with itself.
 
         Each linked member gets the number of documents that it links with and a ``root`` that
         stands for its local component. A pair counts only in the lowest cell that holds both.
         """
-        block = members["block"].to_numpy()
-        left, right = (np.flatnonzero(block == members[n][0].as_py()) for n in ("low", "high"))
+        sides = [pa.ipc.open_stream(packed.as_buffer()).read_all() for packed in blocks["packed"]]
+        members, block = pa.concat_tables(sides), np.repeat(range(len(sides)), [*map(len, sides)])
+        left, right = np.flatnonzero(block == 0), np.flatnonzero(block == block[-1])
         sets = self.sets(members["text"].combine_chunks())
         wanted = self.candidates(sets, left, right)
         wanted &= (block[left, None] != block[right]) | (left[:, None] < right)
@@ -162,39 +163,51 @@ def _cells(groups: DataFrame, threshold: Fraction) -> DataFrame:
     )
     frequent = checkpoint(postings.where(shingles.is_frequent("shingle")).drop("size"))
     lists = frequent.groupBy("shingle").agg(*named(cell="min(grp)", has_partner="count(*) > 1"))
-    frequent = salted_join(frequent, lists, ["shingle"], "inner", spread_by=["grp"])
+    lists = lists.where("has_partner")
+    frequent = lookup_join(frequent, lists, ["shingle"], "inner", spread_by=["grp"])
     within = groups.selectExpr("grp", "grp AS cell", "has_partner")
     meetings = rare.union(frequent.select(*rare.columns)).union(within).where("has_partner")
     return meetings.groupBy("grp").agg(*named(cells="sort_array(collect_set(cell))"))
 
 
 def _seats(members: DataFrame, shingles_per_block: int) -> DataFrame:
-    """For each member with ``cells``, the pairs of blocks, ``low`` and ``high``, that need it."""
+    """One row per member and ``cell``, with its ``block`` there and its ``earlier`` cells."""
     seats = members.selectExpr("*", "posexplode(cells) AS (nth, cell)").selectExpr(
         *KEY, "digest", "copies", "size", "cell", "slice(cells, 1, nth) AS earlier"
     )
     load = f"greatest(size / {shingles_per_block}, 1 / {MEMBERS_PER_BLOCK})"
     seats = checkpoint(seats)
     blocks = seats.groupBy("cell").agg(*named(n_blocks=f"least(ceil(sum({load})), count(*))"))
-    return salted_join(seats, blocks, ["cell"], "inner", spread_by=["digest"]).selectExpr(
-        "* EXCEPT (size)", "pmod(xxhash64(digest), n_blocks) AS block"
-    )
+    crowded = blocks.where("n_blocks > 1")
+    seats = lookup_join(seats, crowded, ["cell"], "left", ["digest"]).fillna(1, ["n_blocks"])
+    return seats.selectExpr("* EXCEPT (size)", "pmod(xxhash64(digest), n_blocks) AS block")
+
+
+def _pack(members: pa.Table) -> pa.Table:
+    """A block as one compressed row; near copies shrink to little more than their differences."""
+    name, sink = ["cell", "block", "n_blocks"], pa.BufferOutputStream()
+    content = members.drop_columns(name).combine_chunks()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
+        stream.write_table(content)
+    return members.select(name)[:1].append_column("packed", [[sink.getvalue().to_pybytes()]])
 
 
 def _links(seats: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """Fetch each seated member's text once, send it to its pairs of blocks, and join those."""
+    """Fetch each seated member's text once, pack the blocks, and join each cell's pairs of them."""
     places = named(places="collect_list(struct(cell, earlier, block, n_blocks))")
     seated = seats.groupBy(*KEY, "digest", "copies").agg(*places)
     fetched = texts.join(seated.hint("shuffle_hash"), KEY).dropDuplicates(KEY)
+    placed = fetched.selectExpr("digest", "copies", "text", "inline(places)")
+    blocks = deal_out(placed, "cell", "block").groupBy("cell", "block")
     paired = (
-        fetched.selectExpr("digest", "copies", "text", "inline(places)")
+        blocks.applyInArrow(_pack, "cell bigint, block bigint, n_blocks bigint, packed binary")
         .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .drop("n_blocks", "other")
+        .select("cell", "packed", *named(low="least(block, other)", high="greatest(block, other)"))
     )
     tasks = deal_out(paired, "cell", "low", "high").groupBy("cell", "low", "high")
     schema = "digest binary, root binary, n_links bigint"
-    return checkpoint(tasks.applyInArrow(lambda members: measure.link(members), schema))
+    return checkpoint(tasks.applyInArrow(lambda blocks: measure.link(blocks), schema))
 
 
 def _classes(rows: DataFrame, width: int, threshold: float, shingles_per_block: int) -> DataFrame:
@@ -215,7 +228,7 @@ def _classes(rows: DataFrame, width: int, threshold: float, shingles_per_block:
     differ = "min(xxhash64(digest)) < max(xxhash64(digest))"
     groups = write_scratch(filled.groupBy("grp", "size", "prefix").agg(*named(has_partner=differ)))
     heads = members.select("*", "first.id", "first.tag").drop("first")
-    meeting = salted_join(heads, _cells(groups, measure.threshold), ["grp"], "inner", ["digest"])
+    meeting = lookup_join(heads, _cells(groups, measure.threshold), ["grp"], "inner", ["digest"])
     links = _links(_seats(meeting, shingles_per_block), texts.drop("doc_id"), measure)
 
     components = connected_components(links.selectExpr("digest AS a", "root AS b"))
@@ -231,8 +244,8 @@ def _classes(rows: DataFrame, width: int, threshold: float, shingles_per_block:
         .where("n_links > 0")
     )
     firsts = members.groupBy("component").agg(*named(first="min(first)"))
-    members = salted_join(members.drop("first"), firsts, ["component"], "inner", ["digest"])
-    labelled = salted_join(described.drop("prefix", "grp"), members, ["digest"], "left", KEY)
+    members = lookup_join(members.drop("first"), firsts, ["component"], "inner", ["digest"])
+    labelled = lookup_join(described.drop("prefix", "grp"), members, ["digest"], "left", KEY)
     return labelled.selectExpr(
         *KEY, "doc_id", "size", "coalesce(n_links, 0) AS n_links", f"nvl(first, {own}) AS first"
     )
