@@ -17,12 +17,16 @@ from domigrid.llm.tokens import N_SHAPES, N_SIZES, REACH, Tokens, tokenize
 
 OUTSIDE = 0
 N_SWEEPS = 4
-# Messages are passed around spans that come within this log-odds of beating the label outside.
-PLAUSIBLE_MARGIN = 2.0
+# Skip links are followed from tokens whose own context gives them this belief in being in a span.
+PLAUSIBLE_BELIEF = 0.5
+# A span stays only if one of its words is this sure somewhere, since false spans damage clean text.
+MIN_BELIEF = 0.9
 
 _WORD_OFFSETS, _SHAPE_OFFSETS, _SIZE_OFFSETS = range(-REACH, 3), range(-2, 3), range(-2, 3)
 _FORBIDDEN = -30.0
-_N_EPOCHS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _DECAY = 5, 100, 0.35, 0.02
+_N_EPOCHS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _DECAY = 5, 100, 1.0, 0.005
+# In training, the true label must win by this much at every token (Gimpel and Smith 2010).
+_MARGIN = 2.0
 _VOCABULARY_SLOTS = 2**16
 
 
@@ -79,6 +83,12 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 
 
+def _around(tokens: Tokens, is_chosen: np.ndarray, reach: int) -> np.ndarray:
+    """The tokens that are at most ``reach`` away from a chosen one."""
+    is_near = np.any([np.roll(is_chosen, shift) for shift in range(-reach, reach + 1)], axis=0)
+    return np.flatnonzero(is_near & (tokens.text >= 0))
+
+
 def _stretches(chosen: np.ndarray) -> Chains:
     """Chains through the runs of consecutive tokens among some, which are numbered afresh."""
     return Chains(np.arange(len(chosen)), np.diff(chosen, prepend=-2) > 1)
@@ -202,20 +212,29 @@ class Tagger:
         return _normalised(local * from_text * from_skips), stretches, skips
 
     def propagate(self, tokens: Tokens) -> np.ndarray:
-        """The label that each token believes in most after loopy message passing.
+        """Each token's likeliest label after loopy message passing, without doubtful spans.
 
-        Tokens that are neither near a plausible span nor near another mention of one of its words
-        hear nothing against being outside, and are held there.
+        Skip links only penalise disagreement, so they start no span by themselves. Messages
+        therefore first go along the text alone, and then around the loops through the plausible
+        spans and all other mentions of their words. The remaining tokens are held outside, and
+        a token that its own context puts in a span is held there, so that it is never outvoted.
         """
         scores, groups = self.scores(tokens), self._mention_groups(tokens)
-        is_open = self._best_gain(tokens, scores) >= -PLAUSIBLE_MARGIN
+        free = _around(tokens, self._best_gain(tokens, scores) >= 0, 1)
+        beliefs, _, _ = self._propagate(scores, np.zeros_like(groups), free, 1)
+        is_open = np.zeros(len(scores), bool)
+        is_open[free] = 1 - beliefs[:, OUTSIDE] >= PLAUSIBLE_BELIEF
+        scores[free[1 - beliefs[:, OUTSIDE] >= MIN_BELIEF], OUTSIDE] += _FORBIDDEN
         mentions = np.flatnonzero(groups)
         is_open[mentions] |= np.isin(groups[mentions], groups[is_open])
-        is_near = np.any([np.roll(is_open, shift) for shift in range(-REACH, REACH + 1)], axis=0)
-        free = np.flatnonzero(is_near & (tokens.text >= 0))
+
+        free = _around(tokens, is_open, REACH)
         beliefs, _, _ = self._propagate(scores, groups, free, N_SWEEPS)
-        labels = np.zeros(len(scores), np.intp)
-        labels[free] = (beliefs @ ~self._differs + beliefs * 1e-6).argmax(axis=1)
+        likeliest, labels = beliefs.argmax(axis=1), np.zeros(len(scores), np.intp)
+        run = np.cumsum((likeliest == OUTSIDE) | (np.diff(free, prepend=0) > 1))
+        is_sure, groups = 1 - beliefs[:, OUTSIDE] >= MIN_BELIEF, groups[free]
+        is_sure |= np.isin(groups, groups[is_sure & (groups > 0)])
+        labels[free] = likeliest * np.isin(run, run[is_sure])
         return labels
 
     def _true_labels(self, tokens: Tokens, examples: Sequence[Example]) -> np.ndarray:
@@ -232,8 +251,10 @@ class Tagger:
         """Observed minus expected counts for the weights, the transitions and the skip links."""
         free = np.flatnonzero(tokens.text >= 0)
         groups, labels = self._mention_groups(tokens), labels[free]
-        beliefs, stretches, skips = self._propagate(self._scores(observed), groups, free, 2)
-        errors = np.eye(len(self.kind_of))[labels] - beliefs
+        truth, scores = np.eye(len(self.kind_of))[labels], self._scores(observed)
+        scores[free] -= _MARGIN * truth
+        beliefs, stretches, skips = self._propagate(scores, groups, free, 2)
+        errors = truth - beliefs
         wrong = np.flatnonzero(errors.max(axis=1) > 1e-4)
         gradients = [np.zeros(weights.shape) for weights in self.weights]
         for gradient, values in zip(gradients, observed):
@@ -242,7 +263,7 @@ class Tagger:
         return [*gradients, stretches.surplus(labels), disagreement]
 
     def fit(self, examples: Sequence[Example]) -> "Tagger":
-        """Raise the conditional likelihood of examples by AdaGrad steps, with weight decay.
+        """Raise the conditional likelihood of examples by ever smaller RMSProp steps, with weight decay.
 
         A skip link only ever penalises different kinds, so repetition alone makes no word a span.
         """
@@ -253,12 +274,13 @@ class Tagger:
             batches.append((tokens, self._observed(tokens), self._true_labels(tokens, some)))
         parameters = [*self.weights, self.transitions, self.skips]
         squares = [np.ones(values.shape) for values in parameters]
-        for batch in batches * _N_EPOCHS:
+        steps = batches * _N_EPOCHS
+        for batch, rate in zip(steps, np.linspace(_LEARNING_RATE, 0, len(steps), endpoint=False)):
             for values, square, gradient in zip(parameters, squares, self._gradients(*batch)):
                 gradient = gradient - _DECAY * values
                 square *= 0.95
                 square += gradient**2 + 0.05
-                values += _LEARNING_RATE * gradient / np.sqrt(square)
+                values += rate * gradient / np.sqrt(square)
             self.transitions[self._is_forbidden] = _FORBIDDEN
             np.minimum(self.skips, 0, out=self.skips)
         return self

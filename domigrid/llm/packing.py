@@ -134,15 +134,15 @@ def plan_pieces(
 
     ``lengths`` has a unique ``row_no``, a ``source``, a ``rank`` within it and ``doc_tokens``.
     """
-    spark = lengths.sparkSession
+    spark, weights = lengths.sparkSession, weights or {}
     by_source = lengths.groupBy("source").agg(*named(n="sum(doc_tokens)"))
-    is_named = F.array_contains(F.lit([str(name) for name in weights or ()] + [""]), F.col("source"))
-    largest = by_source.orderBy(is_named.desc(), F.desc("n"), "source").take(max_queues - 1)
+    is_named = sum((F.col("source").eqNullSafe(name).cast("int") for name in weights), F.lit(0))
+    largest = by_source.orderBy(is_named == 0, F.desc("n"), "source").take(max_queues - 1)
     if not largest:
         return spark.createDataFrame([], _PIECE)
     sources, totals = zip(*largest)
     totals = np.array([*totals, lengths.agg(F.sum("doc_tokens")).first()[0] - sum(totals)])
-    shares = np.array([*((weights or {}).get(source, 0) for source in sources), 0], float)
+    shares = np.array([*(weights.get(source, 0) for source in sources), 0], float)
     schedule = Schedule.plan(totals, shares, window)
 
     numbers = spark.createDataFrame(list(enumerate(sources)), "queue int, name string")

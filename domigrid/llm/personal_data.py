@@ -10,12 +10,13 @@ import re
 from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from domigrid.llm import templates
-from domigrid.llm.crf import Example, Tagger
+from domigrid.llm.crf import Example, Feature, Tagger
 from domigrid.llm.spans import Span, find_spans, redacted
-from domigrid.llm.tokens import DIGIT, UPPER, Tokens
+from domigrid.llm.tokens import DIGIT, MARK, UPPER, Tokens, tokenize
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 TAGGED_KINDS = ("name", "address", "identifier", "phone", "email")
@@ -33,7 +34,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SLOTS = {
     "text": ["{any} {any}\n{any} {any}", "{any}\n{named} {any} {again} {any}\n{again}",
              "{again} {any}\n{named}\n{any}", "{named} {any} {any}", "{prose} {prose}\n{prose}"],
-    "any": ["{prose}", "{prose}", "{prose}", "{prose}", "{fact}", "{fact}", "{harmless}"],
+    "any": ["{prose}", "{prose}", "{prose}", "{fact}", "{fact}", "{harmless}", "{harmless}"],
     "given": ["{A:1}{a:2-8}"],
     "family": ["{A:1}{a:2-10}"],
     "full": ["{given} {family}"] * 5 + ["{given} {A:1}. {family}", "{given} {family}-{A:1}{a:3-7}"],
@@ -86,7 +87,9 @@ SLOTS = {
     "lookalike": ["name", "dear", "contact", "call", "street", "road", "address", "number", "born",
                   "patient", "miss", "herr", "rue", "calle", "dot", "court", "author", "tel"],
     "harmless": ["{Word} {words} {lookalike} {words}{stop}", "{Word} {words} {lookalike}. {prose}",
-                 "{Word} {words}. {figure} {Word} {words}.", "Dear {words}.", "Herr {words}."],
+                 "{Word} {words}. {figure} {Word} {words}.", "Dear {words}.", "Herr {words}.",
+                 "{Common}. {prose}", "{Common}. {prose}", "{A:1}{a:1-3}. {prose}",
+                 "{Word} {words}\n{prose}", "{Word} {words} {prose}", "{Word} {word} {prose}"],
 }
 
 
@@ -127,7 +130,21 @@ def match_patterns(text: str) -> list[Span]:
     return found
 
 
-def _is_mention(tokens: Tokens):
+def _name_features(tokens: Tokens) -> list[Feature]:
+    """Whether a word follows any honorific, and whether it stutters, as no name does."""
+    titles = tokenize(SLOTS["honorific"])
+    is_word = titles.first != MARK
+    is_abbreviated = is_word & (np.roll(titles.text, -1) >= 0)
+    is_title = np.isin(tokens.word, titles.word[is_word]) & (tokens.first & UPPER > 0)
+    is_stop = tokens.spelling[tokens.place] == ord(".")
+    is_title |= is_stop & np.roll(is_title & np.isin(tokens.word, titles.word[is_abbreviated]), 1)
+    is_titled = np.roll(is_title, 1) & (tokens.first & UPPER > 0)
+    again = [np.roll(tokens.word, shift) == tokens.word for shift in (-2, -1, 1, 2)]
+    stutters = np.any(again, axis=0) & (tokens.first != MARK)
+    return [Feature(flag.astype(np.intp), 2) for flag in (is_titled & ~stutters, stutters)]
+
+
+def _is_mention(tokens: Tokens) -> np.ndarray:
     """Capitalised words of three letters or more, and numbers of five digits or more."""
     length = tokens.end - tokens.start
     return (tokens.first & UPPER > 0) & (length >= 3) | (tokens.rest & DIGIT > 0) & (length >= 5)
@@ -139,7 +156,7 @@ def made_up_examples(n_examples: int = N_MADE_UP_EXAMPLES, seed: int = 0) -> lis
 
 def fit_tagger(examples: Sequence[Example]) -> Tagger:
     """A skip-chain field for ``TAGGED_KINDS``; ``spans.sample_examples`` draws real examples."""
-    return Tagger(TAGGED_KINDS, templates.cues_of(SLOTS), mentions=_is_mention).fit(examples)
+    return Tagger(TAGGED_KINDS, templates.cues_of(SLOTS), _name_features, _is_mention).fit(examples)
 
 
 @cache

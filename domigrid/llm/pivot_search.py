@@ -106,23 +106,28 @@ class Shard:
         self.n_scored = 0
 
     def search(self, probes: pa.RecordBatch) -> Matches:
-        """The best matches that reach each probe's ``bar``, which rises as matches are found."""
+        """The best matches that reach each probe's ``bar``, which rises as matches are found.
+
+        In each round, every query opens its most promising annulus, unless its bound is too low.
+        """
         queries, bars, k = self._pivots.points(probes), np.array(probes["bar"]), self._k
         bounds = self._pivots.bounds(queries, self._annuli)
-        order = np.argsort(-bounds.max(axis=0))
-        ahead = np.maximum.accumulate(bounds[:, order[::-1]], axis=1)[:, ::-1]
         found = Matches(*np.zeros((3, 0), np.int64))
-        for step, annulus in enumerate(order):
-            if (ahead[:, step] < bars).all():
+        for annulus in np.argsort(-bounds, axis=1).T:
+            asking = np.flatnonzero(bounds[np.arange(len(bars)), annulus] >= bars)
+            if not len(asking):
                 break
-            if (asking := np.flatnonzero(bounds[:, annulus] >= bars)).size:
-                ring = self._points.take(slice(*self._edges[annulus : annulus + 2]))
-                query, ids, scores = vectors.best_matches(queries.take(asking), ring, k, np.int64)
-                good = scores >= bars[asking[query]]
-                found = found.merged(Matches(asking[query][good], ids[good], scores[good]), k)
-                last = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
-                bars[found.query[last == k - 1]] = found.scores[last == k - 1]
-                self.n_scored += len(asking) * len(ring.ids)
+            parts = [found]
+            for opened in np.unique(annulus[asking]):
+                own = asking[annulus[asking] == opened]
+                ring = self._points.take(slice(*self._edges[opened : opened + 2]))
+                query, ids, scores = vectors.best_matches(queries.take(own), ring, k, np.int64)
+                good = scores >= bars[own[query]]
+                parts.append(Matches(own[query][good], ids[good], scores[good]))
+                self.n_scored += len(own) * len(ring.ids)
+            found = Matches(*map(np.concatenate, zip(*parts))).best(k)
+            is_kth = np.arange(len(found.query)) - np.searchsorted(found.query, found.query) == k - 1
+            bars[found.query[is_kth]] = found.scores[is_kth]
         return found
 
 
@@ -171,7 +176,7 @@ def _quantised(rows: DataFrame, scale: float) -> DataFrame:
 
 def _build_index(points: DataFrame, size: dict, shard_rows: int) -> tuple[DataFrame, Directory]:
     sample = points.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).toArrow()
-    n_pivots = min(MAX_PIVOTS, int(size["n_rows"] ** 0.5 / 2) + 1)
+    n_pivots = min(MAX_PIVOTS, int(size["n_rows"] ** 0.5 / 4) + 1)
     pivots = Pivots.fit(Points.of(sample, size["dimension"]).matrix, n_pivots)
     schema = f"{points.schema.toDDL()}, pivot bigint, distance double, norm double"
     index = with_position(points.mapInArrow(pivots.key, schema), ["pivot", "distance", "id"])

@@ -38,7 +38,9 @@ PROSE = {
     "Word": ["{A:1}{a:0-4}", "{A:1}{a:3-9}", "{A:1}{a:5-22}", "{Common}"],
     "words": ["{word}", "{word} {word}", "{word} {word} {word}", "{word}, {word} {word}"],
     "stop": [".", ".", ".", ".", ".", "?", "!", ""],
-    "debris": ["{word}{!:1}", "{A:2-18}!", "{A:2-12}.!", "{Word}{!:1}", "{word} |", "{word}"],
+    "debris": ["{word}{!:1-4}", "{word}{!:1-4}", "{A:2-18}!", "{A:2-12}.!", "{Word}{stop}{!:1-4}",
+               "{word} |", "{word}", "is{!:1-4}"],
+    "echoes": ["{echo} {echo} {echo} {echo} {echo}"],
     "figure": [
         "{9:1-4}", "{9:5-19}", "{9:1-2}.{9:1-2}", "{9:1-3}.{9:1-3}.{9:1-3}", "19{9:2}", "{9:2}%",
         "20{9:2}-0{9:1}-1{9:1}", "{9:2}/{9:2}/20{9:2}", "{9:1-3},{9:3}", "${9:1-3}.{9:2}",
@@ -54,9 +56,9 @@ PROSE = {
         "{Word} {words} {words}{stop}", "{Word} {words} {words} {words}{stop}", "{Word}{stop}",
         "{Word} {words}{stop}", "{Word}, {words}{stop}", "{Word} {words} {figure} {words}{stop}",
         "{Word} {words} {figure}{stop}", "{Word} {words} {title} {words}{stop}",
-        "{Word} {words} {title}{stop}", "{debris} {debris} {debris} {debris}",
+        "{Word} {words} {title}{stop}", "{debris} {debris} {debris} {debris} {debris} {debris}",
         "{Word} | {Word} | {Word}", "{Word} {Word} {Word} {Word}", "{Word} {Word} {words}{stop}",
-        "{echo} {echo} {echo} {echo} {echo} {echo}", "{echo} {words}{stop}", "{Word}: {words}",
+        "{echoes} {echoes} {echoes} {words}", "{echo} {words}{stop}", "{Word}: {words}",
         '{Word} {word} "{words}" {word}{stop}', "{Word} {word}'s {word}-{word} ({words}){stop}",
     ],
 }
@@ -95,7 +97,7 @@ def made_up_examples(
 ) -> list[Example]:
     """Fill the slot ``text`` several times, with ``PROSE`` and the given slots to draw on."""
     chance, examples = random.Random(seed), []
-    slots = {**PROSE, "echo": ["{Word}"], **slots}
+    slots = {**PROSE, "echo": ["{Word}", "{Word}", "{Word}{stop}", "{word}{stop}"], **slots}
     for _ in range(n_examples):
         writer = _Writer(slots, ["echo", *steady], chance)
         writer.write("{text}")
