@@ -170,15 +170,16 @@ def plan_pieces(
     return deal_out(lanes, "lane").groupBy("lane").applyInArrow(pack, _PIECE)
 
 
-def _encoded(texts: DataFrame, definition: str, end_id: int, dtype: np.dtype) -> DataFrame:
-    """Replace ``text`` by its ``ids``, the end id included, and their number."""
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+def _encoded(texts: DataFrame, encoder: token_ids.Encoder, end_id: int) -> DataFrame:
+    """Replace ``text`` by its ``ids``, the end id included, and their number.
+
+    A worker keeps one encoder for all its tasks, since a tokenizer's cache is never freed.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in arrays.in_slabs(batches, _ENCODED_AT_ONCE):
-            encoder = encoder or token_ids.Encoder(shared.value, dtype)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = shared.value.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             kept = batch.drop_columns("text")
             columns = [*kept.columns, np.diff(offsets), arrays.binaries(ids, offsets)]
@@ -231,17 +232,17 @@ def pack_documents(
     """
     if window < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("window must be at least 1, and no weight may be negative")
-    definition = token_ids.read_vocabulary(tokenizer_path)
-    dtype = token_ids.id_type(definition, end_id)
+    encoder = token_ids.Encoder(tokenizer_path, end_id)
     rank = F.xxhash64("doc_id", "text") if order_by is None else order_by
     columns = named(source="string(source)", text="make_valid_utf8(coalesce(text, ''))")
-    encoded = _encoded(docs.select("doc_id", rank.alias("rank"), *columns), definition, end_id, dtype)
+    encoded = _encoded(docs.select("doc_id", rank.alias("rank"), *columns), encoder, end_id)
     encoded = write_scratch(encoded.withColumn("row_no", F.monotonically_increasing_id()))
 
     pieces = plan_pieces(encoded.select("row_no", "source", "rank", "doc_tokens"), window, weights)
     gathered = named(pieces="sort_array(collect_list(struct(start, length, sequence_id, offset)))")
     by_document = pieces.groupBy("row_no").agg(*gathered)
-    return _filled(encoded.drop("rank").join(by_document.hint("shuffle_hash"), "row_no"), dtype)
+    documents = encoded.drop("rank").join(by_document.hint("shuffle_hash"), "row_no")
+    return _filled(documents, encoder.dtype)
 
 
 def assemble_windows(pieces: DataFrame) -> DataFrame:

@@ -15,17 +15,6 @@ REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 1000
 
 
-def read_vocabulary(path: str) -> str:
-    """The definition of a tokenizer, from a file where the job is submitted."""
-    return Path(path).read_text(encoding="utf-8")
-
-
-def id_type(definition: str, end_id: int) -> np.dtype:
-    """The narrowest little-endian type that holds all ids."""
-    highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return np.dtype("<u2" if highest < 2**16 else "<u4")
-
-
 def _encodes_words_alone(definition: str) -> bool:
     """Whether the tokenizer is a plain byte-level one, whose tokens never span two words."""
     spec = json.loads(definition)
@@ -60,8 +49,12 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once for each distinct word."""
 
-    def __init__(self, definition: str, dtype: np.dtype):
-        self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
+    def __init__(self, path: str, highest_extra_id: int = 0):
+        """Read a vocabulary file. ``dtype`` is the narrowest type that holds all ids."""
+        definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_str(definition)
+        highest = max(highest_extra_id, *self._tokenizer.get_vocab().values())
+        self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(definition)
@@ -69,14 +62,14 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
-        self._ids, self._counts = np.zeros(0, self._dtype), np.zeros(0, np.int64)
+        self._ids, self._counts = np.zeros(0, self.dtype), np.zeros(0, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
         ids, counts = [self._ids], [self._counts]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = [word.decode() for word in words[start : start + _WORDS_PER_CALL].to_pylist()]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, self._dtype))
+            ids.append(np.array(encoded.ids, self.dtype))
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)

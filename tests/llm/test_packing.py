@@ -33,7 +33,7 @@ def test_encoding_by_words_gives_the_tokenizer_s_ids(vocabulary, monkeypatch):
     parts = [" ", " ", "\n", "\t", " ", " ", "a", "Zb", "é", "7", ".", ",", "'s", "'", "😀"]
     parts += ["<|endoftext|>", "\x1f", "\r\n", "!"]
     chance, tokenizer = random.Random(0), Tokenizer.from_file(path)
-    encoder = token_ids.Encoder(token_ids.read_vocabulary(path), np.dtype("<u2"))
+    encoder = token_ids.Encoder(path)
     for n_parts in (1, 4, 30, 30, 4):
         texts = ["".join(chance.choices(parts, k=chance.randrange(n_parts))) for _ in range(500)]
         ids, offsets = encoder.encode(pa.array(texts))
