@@ -34,26 +34,33 @@ LATITUDE_SERIES = (
 _ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
 
 
-def _cone() -> tuple[float, float, float]:
-    """The cone constant, and the map radii of the equator and of the origin's parallel."""
+def isometric(latitude: float, eccentricity: float) -> float:
+    """The isometric latitude, which is infinite at the poles."""
+    sine = math.sin(math.radians(latitude))
+    spherical = math.atanh(sine) if abs(sine) < 1 else math.copysign(math.inf, sine)
+    return spherical - eccentricity * math.atanh(eccentricity * sine)
 
-    def isometric(latitude: float) -> float:
-        sine = math.sin(math.radians(latitude))
-        return math.atanh(sine) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * sine)
+
+def cone_of(
+    axis: float, eccentricity: float, parallels: tuple[float, float], origin: float
+) -> tuple[float, float, float]:
+    """A conic's constant, and the map radii of the equator and of the origin's parallel."""
 
     def parallel_radius(latitude: float) -> float:
         angle = math.radians(latitude)
-        curvature = math.sqrt(1 - (_ECCENTRICITY * math.sin(angle)) ** 2)
-        return SEMI_MAJOR_AXIS * math.cos(angle) / curvature
+        return axis * math.cos(angle) / math.sqrt(1 - (eccentricity * math.sin(angle)) ** 2)
 
-    south, north = STANDARD_PARALLELS
+    south, north = parallels
+    at_south, at_north, at_origin = (isometric(at, eccentricity) for at in (*parallels, origin))
     shrink = math.log(parallel_radius(south) / parallel_radius(north))
-    constant = shrink / (isometric(north) - isometric(south))
-    equator = parallel_radius(south) / constant * math.exp(constant * isometric(south))
-    return constant, equator, equator * math.exp(-constant * isometric(ORIGIN_LATITUDE))
+    constant = shrink / (at_north - at_south) if south != north else math.sin(math.radians(south))
+    equator = parallel_radius(south) / constant * math.exp(constant * at_south)
+    return constant, equator, equator * math.exp(-constant * at_origin)
 
 
-_CONE, _EQUATOR_RADIUS, _ORIGIN_RADIUS = map(double, _cone())
+_CONE, _EQUATOR_RADIUS, _ORIGIN_RADIUS = map(
+    double, cone_of(SEMI_MAJOR_AXIS, _ECCENTRICITY, STANDARD_PARALLELS, ORIGIN_LATITUDE)
+)
 
 
 def _has_place(longitude: str, latitude: str) -> str:
@@ -63,8 +70,8 @@ def _has_place(longitude: str, latitude: str) -> str:
 def _forward(longitude: str, latitude: str) -> str:
     """The ``x`` and ``y`` arguments of a ``named_struct``."""
     sine, eccentricity = f"sin(radians({latitude}))", double(_ECCENTRICITY)
-    isometric = f"atanh({sine}) - {eccentricity} * atanh({eccentricity} * {sine})"
-    radius = f"{_EQUATOR_RADIUS} * exp(-{_CONE} * ({isometric}))"
+    height = f"atanh({sine}) - {eccentricity} * atanh({eccentricity} * {sine})"
+    radius = f"{_EQUATOR_RADIUS} * exp(-{_CONE} * ({height}))"
     east = f"({longitude} - {double(CENTRAL_MERIDIAN)})"
     angle = f"{_CONE} * radians(IF({east} > 180, {east} - 360, {east}))"
     x = f"{double(FALSE_EASTING)} + {radius} * sin({angle})"
@@ -77,6 +84,12 @@ def project(longitude: str, latitude: str, srid: int = NATIONAL) -> str:
     return f"IF({_has_place(longitude, latitude)}, {moved}, {shapes.NULL_POINT})"
 
 
+def project_vertex(vertex: str) -> str:
+    """A vertex in degrees as one in metres; null if it is off the map."""
+    x, y = f"{vertex}.x", f"{vertex}.y"
+    return f"IF({_has_place(x, y)}, named_struct({_forward(x, y)}), NULL)"
+
+
 def _from_apex(x: str, y: str) -> str:
     return f"{x} - {double(FALSE_EASTING)}, {_ORIGIN_RADIUS} - {y}"
 
@@ -123,6 +136,12 @@ def transform_point(point: str, target: int) -> str:
     return _by_source(point, target, retagged, project(x, y, target), f"named_struct({in_degrees})")
 
 
+def is_off_the_map(shape: str) -> str:
+    """Whether a shape in degrees has a vertex that cannot be projected."""
+    on_map = f"forall({shapes.vertices(shape)}, _v -> {_has_place('_v.x', '_v.y')})"
+    return f"({shape}.srid = {WGS84} AND NOT {on_map})"
+
+
 def transform_shape(shape: str, target: int) -> str:
     """A shape with every vertex moved to another coordinate system; null if one is off the map."""
 
@@ -138,7 +157,6 @@ def transform_shape(shape: str, target: int) -> str:
         moved = f"'x', {longitude_of('_v.x', '_v.y')}, 'y', {_geodetic_latitude('_angle')}"
         return f"zip_with({ring}, {conformal}, (_v, _angle) -> named_struct({moved}))"
 
-    on_map = f"forall({shapes.vertices(shape)}, _v -> {_has_place('_v.x', '_v.y')})"
-    projected = f"IF({on_map}, {tagged(shapes.map_rings(shape, to_metres))}, NULL)"
+    projected = f"IF({is_off_the_map(shape)}, NULL, {tagged(shapes.map_rings(shape, to_metres))})"
     unprojected = tagged(shapes.map_rings(shape, to_degrees))
     return _by_source(shape, target, tagged(f"{shape}.polygons"), projected, unprojected)

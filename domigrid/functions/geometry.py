@@ -54,10 +54,11 @@ def keep_polygon_parts(geometry: str) -> str:
 
 
 def as_point(geometry: str) -> str:
-    """The point of a point or one-member multipoint; null for anything else."""
+    """The point of a point or one-member multipoint; null if empty, and an error for more."""
     only = first_vertex(geometry)
     point = shapes.point(f"{only}.x", f"{only}.y", f"{geometry}.srid")
-    return f"IF({geometry}.parts.dim = array({POINTS}), {point}, NULL)"
+    refusal = f"raise_error(concat('Expected one point, not a larger ', {geometry}.kind))"
+    return f"IF({n_vertices(geometry)} > 1, {refusal}, {point})"
 
 
 def wkb_point(wkb: str) -> str:

@@ -48,6 +48,13 @@ def fold(text: str) -> str:
     return f"trim(regexp_replace(upper({plain}), r'{WHITE_SPACE}+', ' '))"
 
 
+def tidy(text: str) -> str:
+    """Text with composed accents and single inner spaces; null if empty. See ``fold`` on its use."""
+    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
+    plain = f"IF(octet_length({text}) > length({text}), {composed}, {text})"
+    return f"trim(regexp_replace(IF({text} RLIKE r'[^{WHITE_SPACE}]', {plain}, NULL), r'{WHITE_SPACE}+', ' '))"
+
+
 def match_key(folded_street: str, folded_number: str) -> str:
     """What two records of one house have in common; null without a street or a real number."""
     usable = f"{folded_street} <> '' AND {folded_number} RLIKE '[1-9]'"

@@ -1,5 +1,7 @@
 """The Arrow-in, Arrow-out steps that the polygon operators run inside their tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,23 +31,42 @@ from domigrid.kernels.faces import (
 from domigrid.kernels.thinning import thin
 from domigrid.kernels.validity import FAULTS, find_faults
 
+UNSETTLED = "edges lie too close together to be told apart"
+
 
 def _struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _by_halves(kernel: Callable, polygons: pa.ListArray, if_alone: Callable) -> pa.Array:
+    """Narrow a batch that does not settle down to the shape that is the cause."""
+    if len(polygons) == 1:
+        return if_alone()
+    middle = len(polygons) // 2
+    return pa.concat_arrays([kernel(polygons[:middle]), kernel(polygons[middle:])])
+
+
 def fault_batch(polygons: pa.ListArray) -> pa.Array:
     """Why each shape is invalid; null if it is not."""
-    return pa.array(FAULTS).take(find_faults(Polygons.from_arrow(polygons)))
+    try:
+        return pa.array(FAULTS).take(find_faults(Polygons.from_arrow(polygons)))
+    except ArithmeticError:
+        return _by_halves(fault_batch, polygons, lambda: pa.array([UNSETTLED]))
 
 
 def repair_batch(polygons: pa.ListArray) -> pa.StructArray:
     """Whether each shape is valid and, if not, the region that its rings enclose oddly often."""
     shapes = Polygons.from_arrow(polygons)
-    invalid = find_faults(shapes) > 0
-    edges, _ = shapes.edges()
-    repaired = rebuild(edges.in_rows(invalid), even_odd, shapes.n_rows)
-    return _struct(was_valid=~invalid, polygons=repaired.to_arrow())
+
+    def result(is_valid: np.ndarray, region: Polygons, problem: str | None) -> pa.StructArray:
+        problems = pa.array([problem] * len(polygons), pa.string())
+        return _struct(was_valid=is_valid, polygons=region.to_arrow(), problem=problems)
+
+    try:
+        invalid = find_faults(shapes) > 0
+        return result(~invalid, rebuild(shapes.edges()[0].in_rows(invalid), even_odd, len(polygons)), None)
+    except ArithmeticError:
+        return _by_halves(repair_batch, polygons, lambda: result(np.zeros(1, bool), shapes, UNSETTLED))
 
 
 def union_batch(polygons: pa.ListArray) -> pa.ListArray:
@@ -62,9 +83,9 @@ def combine_batch(first: pa.ListArray, second: pa.ListArray, rule: Rule) -> pa.L
     return rebuild(own.plus(other.weighted(0, 1)), rule, len(first)).to_arrow()
 
 
-def thin_batch(polygons: pa.ListArray, tolerance: float) -> pa.StructArray:
+def thin_batch(polygons: pa.ListArray, tolerance: float, careful: bool) -> pa.StructArray:
     """Each valid shape with fewer vertices, and the largest error that this makes."""
-    thinned, error = thin(Polygons.from_arrow(polygons), tolerance)
+    thinned, error = thin(Polygons.from_arrow(polygons), tolerance, careful)
     return _struct(polygons=thinned.to_arrow(), max_error=error)
 
 

@@ -100,13 +100,15 @@ def _cut(edges: Edges, which: np.ndarray, cut_edge: np.ndarray, cut_point: np.nd
 
 
 def split_at_contacts(edges: Edges) -> Edges:
-    """Cut edges until they meet only at their ends; coincident pieces add their weights."""
+    """Cut edges until they meet only at their ends; coincident pieces add their weights.
+
+    Rounded crossings can cause new ones. The snap distance never changes, so edges that do not
+    settle are an error.
+    """
     finished = []
-    for attempt in range(MAX_SPLIT_PASSES):
-        # Rounded crossings can cause new ones; widening the snap settles the rare stubborn row.
-        widening = 2 ** max(0, attempt - 4)
-        edges = _merge_coincident(edges, snap_distance(edges) * widening)
-        cut_edge, cut_point = _contacts(edges, snap_distance(edges) * widening)
+    for _ in range(MAX_SPLIT_PASSES):
+        edges = _merge_coincident(edges, snap_distance(edges))
+        cut_edge, cut_point = _contacts(edges, snap_distance(edges))
         if not len(cut_edge):
             return edges.plus(*finished)
         unsettled = np.isin(edges.row, edges.row[cut_edge])

@@ -1,13 +1,18 @@
-"""The byte layout of a shapefile, after the ESRI Shapefile Technical Description (1998)."""
+"""The byte layout of a shapefile, after the ESRI Shapefile Technical Description (1998).
+
+Files are read in chunks of records, by the offsets in the index, and decoded a column at a time.
+"""
 
 import codecs
+import re
 import struct
-from collections.abc import Iterator
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from domigrid.kernels.edges import cross
+from domigrid.kernels.edges import cross, expand_ranges, nest, offsets
 
 DEFAULT_ENCODING = "iso-8859-1"
 FILE_CODE = 9994
@@ -17,139 +22,198 @@ DELETED = ord("*")
 
 # Shape types. Their variants with heights or measures, numbered 10 and 20 higher, start the same.
 NULL_SHAPE, POINT, POLYLINE, POLYGON, MULTIPOINT = 0, 1, 3, 5, 8
-SHAPE_TYPES = {kind + extra: kind for kind in (1, 3, 5, 8) for extra in (0, 10, 20)} | {0: 0}
+SHAPE_TYPES = [NULL_SHAPE, *(kind + extra for kind in (1, 3, 5, 8) for extra in (0, 10, 20))]
+_OGC_TYPES = ["POINT", "LINESTRING", "POLYGON", "MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON"]
+
+
+class Records(NamedTuple):
+    """Each record's shape type, and the record, first byte and vertex count of each path."""
 
+    kind: np.ndarray
+    record: np.ndarray
+    start: np.ndarray
+    n_vertices: np.ndarray
+    data: bytes
+    end: int
 
-def _require(condition: bool, problem: str) -> None:
-    if not condition:
+
+def _require(condition: bool | np.ndarray, problem: str) -> None:
+    if not np.all(condition):
         raise ValueError(problem)
 
 
-def _declared_length(content: bytes, ending: str) -> int:
-    _require(len(content) >= HEADER_BYTES, f"the {ending} header is cut short")
-    code, words = struct.unpack_from(">i20xi", content)
+def encoding_of(code_page: bytes) -> str:
+    """The codec that a .cpg file names, as in ``UTF-8``, ``ANSI 1252``, ``88591`` or ``65001``."""
+    name = re.sub(r"(?i)^(ansi|oem)\s*(?=\d)", "", code_page.decode("utf-8-sig").strip())
+    name = re.sub(r"^(?:8859|2859)[-_]?(\d+)$", r"iso-8859-\1", name)
+    return codecs.lookup(f"cp{name}" if name.isdigit() else name or DEFAULT_ENCODING).name
+
+
+def _declared_length(file: pa.NativeFile, ending: str) -> int:
+    _require(file.size() >= HEADER_BYTES, f"the {ending} header is cut short")
+    code, words = struct.unpack(">i20xI", file.read_at(28, 0))
     _require(code == FILE_CODE and 2 * words >= HEADER_BYTES, f"the {ending} header is not valid")
-    _require(2 * words <= len(content), f"the {ending} file is shorter than its header says")
+    _require(2 * words <= file.size(), f"the {ending} file is shorter than its header says")
     return 2 * words
 
 
-def _shape_records(shp: bytes, at: int, end: int) -> Iterator[tuple[int, int, int, tuple]]:
-    """Each record's offset, shape type, offset of its vertices, and the bounds of its paths."""
-    while at < end:
-        stop = at + 8 + 2 * struct.unpack_from(">I", shp, at + 4)[0]
-        kind = SHAPE_TYPES.get(struct.unpack_from("<i", shp, at + 8)[0])
-        _require(kind is not None, "a record has an unknown shape type")
-        if kind in (NULL_SHAPE, POINT):
-            vertices_at, bounds = at + 12, (0, int(kind == POINT))
-        elif kind == MULTIPOINT:
-            vertices_at, bounds = at + 48, (0, *struct.unpack_from("<I", shp, at + 44))
-        else:
-            n_paths, n_vertices = struct.unpack_from("<II", shp, at + 44)
-            vertices_at = at + 52 + 4 * n_paths
-            bounds = (*struct.unpack_from(f"<{n_paths}I", shp, at + 52), n_vertices)
-            _require(all(a < b for a, b in pairwise(bounds)), "a shape has an empty part")
-        _require(vertices_at + 16 * bounds[-1] <= stop <= end, "a shape record is cut short")
-        yield at, kind, vertices_at, bounds
-        at = stop
-
-
-def _table_layout(dbf: bytes) -> tuple[int, int, int, list[tuple[str, str, int]]]:
-    """The record count, header length, record length and (name, type, width) of each field."""
-    n_records, header, record = struct.unpack_from("<4xIHH", dbf)
-    _require(
-        header + n_records * record <= len(dbf), "the .dbf file is shorter than its header says"
-    )
+def _table_layout(dbf: pa.NativeFile) -> tuple[int, dict]:
+    """The record count, and the header length, record length and fields."""
+    head = dbf.read_at(min(2**16, dbf.size()), 0)
+    n_records, header, record = struct.unpack_from("<4xIHH", head)
+    is_whole = header + n_records * record <= dbf.size()
+    _require(is_whole, "the .dbf file is shorter than its header says")
     fields = []
     for at in range(32, header - 31, 32):
-        if dbf[at] == ord("\r"):
+        if head[at] == ord("\r"):
             break
-        name, kind, width = struct.unpack_from("11sc4xB", dbf, at)
+        name, kind, width = struct.unpack_from("11sc4xB", head, at)
         name = name.split(b"\0")[0].decode(DEFAULT_ENCODING).strip().lower()
-        fields.append((name, kind.decode(DEFAULT_ENCODING), width))
-    _require(sum(field[2] for field in fields) < record, "the .dbf fields overrun its records")
-    return n_records, header, record, fields
-
-
-def inspect(shp: bytes, shx: bytes, dbf: bytes, cpg: bytes, records_per_chunk: int) -> dict:
-    """Check a whole shapefile and list byte ranges of it that can be decoded independently."""
+        fields.append({"name": name, "type": kind.decode(DEFAULT_ENCODING), "width": width})
+    _require(sum(f["width"] for f in fields) < record, "the .dbf fields overrun its records")
+    return n_records, {"header_bytes": header, "record_bytes": record, "fields": fields}
+
+
+def _table_rows(dbf: pa.NativeFile, layout: dict, chunk: range) -> np.ndarray:
+    width = layout["record_bytes"]
+    data = dbf.read_at(len(chunk) * width, layout["header_bytes"] + chunk.start * width)
+    return np.frombuffer(data, np.uint8).reshape(-1, width)
+
+
+def _numbers(data: bytes, dtype: str, at: np.ndarray) -> np.ndarray:
+    return np.ndarray(max(len(data) - np.dtype(dtype).itemsize + 1, 0), dtype, data, strides=(1,))[at]
+
+
+def _shape_records(shp: pa.NativeFile, shx: pa.NativeFile, chunk: range) -> Records:
+    """Locate and check the records of a chunk; each point of a multipoint is a path of its own."""
+    at = HEADER_BYTES + chunk.start * INDEX_ENTRY_BYTES
+    index = np.frombuffer(shx.read_at(len(chunk) * INDEX_ENTRY_BYTES, at), ">u4")
+    start, length = 2 * index.astype(np.int64).reshape(-1, 2).T
+    stop = start + 8 + length
+    fits = (start >= HEADER_BYTES) & (length >= 4) & (stop <= shp.size())
+    _require(fits, "the files' record counts differ")
+    data, end = shp.read_at(stop.max() - start.min(), start.min()), stop.max()
+    start, stop = start - start.min(), stop - start.min()
+
+    kind = _numbers(data, "<i4", start + 8)
+    _require(np.isin(kind, SHAPE_TYPES), "a record has an unknown shape type")
+    kind, cut_short = kind % 10, "a shape record is cut short"
+    is_multi, has_parts = kind == MULTIPOINT, np.isin(kind, (POLYLINE, POLYGON))
+    vertices_at = start + np.select([is_multi, has_parts], [48, 52], 12)
+    _require(vertices_at <= stop, cut_short)
+    n_paths = (kind == POINT).astype(np.int64)
+    n_paths[is_multi | has_parts] = _numbers(data, "<u4", start[is_multi | has_parts] + 44)
+    n_vertices = n_paths.copy()
+    n_vertices[has_parts] = _numbers(data, "<u4", start[has_parts] + 48)
+    vertices_at += 4 * n_paths * has_parts
+    _require(vertices_at + 16 * n_vertices <= stop, cut_short)
+
+    record, first = expand_ranges(np.zeros_like(n_paths), n_paths)
+    is_last, listed = first + 1 == n_paths[record], has_parts[record]
+    first[listed] = _numbers(data, "<u4", (start[record] + 52 + 4 * first)[listed])
+    sizes = np.where(is_last, n_vertices[record], np.roll(first, -1)) - first
+    _require(sizes > 0, "a shape has an empty part")
+    return Records(kind, record, vertices_at[record] + 16 * first, sizes, data, end)
+
+
+def inspect(files: dict[str, pa.NativeFile], records_per_chunk: int, points_only: bool) -> dict:
+    """Check a whole shapefile, given its open files by ending, and count what it holds."""
+    counts, chunks, end = np.zeros(3, np.int64), [], HEADER_BYTES
     try:
-        for ending, content in ((".shp", shp), (".shx", shx), (".dbf", dbf)):
-            _require(content is not None, f"the {ending} file is missing")
-            _require(len(content) > 0, f"the {ending} file is empty")
-        encoding = codecs.lookup((cpg or b"").decode("utf-8-sig").strip() or DEFAULT_ENCODING).name
-        n_records, header, record, fields = _table_layout(dbf)
-        body = dbf[header : header + n_records * record]
-        body.decode(encoding)
-        live = np.frombuffer(body, np.uint8)[::record] != DELETED
-        end = _declared_length(shp, ".shp")
-        records = (entry[:2] for entry in _shape_records(shp, HEADER_BYTES, end))
-        starts, kinds = np.fromiter(records, (np.int64, 2)).T
-        n_indexed = (_declared_length(shx, ".shx") - HEADER_BYTES) / INDEX_ENTRY_BYTES
-        _require(len(starts) == n_indexed == n_records, "the files' record counts differ")
+        for ending in ("shp", "shx", "dbf"):
+            _require(ending in files, f"the .{ending} file is missing")
+            _require(files[ending].size() > 0, f"the .{ending} file is empty")
+        encoding = encoding_of(files["cpg"].read(64) if "cpg" in files else b"")
+        n_records, layout = _table_layout(files["dbf"])
+        n_indexed = (_declared_length(files["shx"], ".shx") - HEADER_BYTES) / INDEX_ENTRY_BYTES
+        declared_end = _declared_length(files["shp"], ".shp")
+        _require(n_indexed == n_records, "the files' record counts differ")
+        for first in range(0, n_records, records_per_chunk):
+            chunk = range(first, min(first + records_per_chunk, n_records))
+            chunks.append((chunk.start, chunk.stop, counts[0]))
+            rows = _table_rows(files["dbf"], layout, chunk)
+            rows.tobytes().decode(encoding)
+            live, shapes = rows[:, 0] != DELETED, _shape_records(files["shp"], files["shx"], chunk)
+            n_vertices = np.bincount(shapes.record, shapes.n_vertices, len(chunk))
+            _require(not points_only or n_vertices[live] <= 1, "a shape is not a single point")
+            counts += live.sum(), (~live).sum(), (live & (shapes.kind == NULL_SHAPE)).sum()
+            end = max(end, shapes.end)
+        _require(end == declared_end, "the files' record counts differ")
     except (ValueError, LookupError, struct.error) as problem:
         return {"error": str(problem), "n_rows": 0, "n_deleted": 0, "n_null_shapes": 0}
+    totals = dict(zip(("n_rows", "n_deleted", "n_null_shapes"), counts))
+    return {**totals, **layout, "encoding": encoding, "chunks": chunks}
 
-    starts, rows_before = np.append(starts, end), np.append(0, np.cumsum(live))
-    chunks = [
-        (a, rows_before[a], starts[a], starts[b] - starts[a], header + a * record, (b - a) * record)
-        for a, b in pairwise([*range(0, n_records, records_per_chunk), n_records])
-    ]
-    return {
-        "n_rows": live.sum(),
-        "n_deleted": (~live).sum(),
-        "n_null_shapes": (live & (kinds == NULL_SHAPE)).sum(),
-        "encoding": encoding,
-        "fields": fields,
-        "record_bytes": record,
-        "chunks": chunks,
-    }
-
-
-def _group_rings(rings: list[list[tuple]]) -> list[list[list[tuple]]]:
-    """Put each counter-clockwise ring in the smallest clockwise ring around it, else the first."""
-    if len(rings) == 1:
-        return [rings]
-    points = [np.array(ring).view(complex).ravel() for ring in rings]
-    area = [cross(ring[:-1] - ring[0], ring[1:] - ring[0]).sum() for ring in points]
+
+def _shells_of(rings: list[np.ndarray]) -> list[int]:
+    """For each counter-clockwise ring the smallest clockwise ring around it, else the first."""
+    area = [cross(ring[:-1] - ring[0], ring[1:] - ring[0]).sum() for ring in rings]
     shells = [n for n in range(len(rings)) if area[n] <= 0] or range(len(rings))
 
     def encloses(shell: int, hole: int) -> bool:
-        ring = points[shell] - points[hole][:2].mean()
+        ring = rings[shell] - rings[hole][:2].mean()
         a, b = ring[:-1], ring[1:]
         return np.sum(((a.imag > 0) != (b.imag > 0)) & ((cross(a, b) > 0) == (b.imag > 0))) % 2 == 1
 
-    polygons = {shell: [rings[shell]] for shell in shells}
-    for hole in sorted(set(range(len(rings))) - set(shells)):
+    owners = list(range(len(rings)))
+    for hole in set(owners) - set(shells):
         around = (shell for shell in shells if -area[shell] > area[hole] and encloses(shell, hole))
-        polygons[max(around, key=area.__getitem__, default=shells[0])].append(rings[hole])
-    return list(polygons.values())
-
-
-def _geometry(shp: bytes, kind: int, vertices_at: int, bounds: tuple) -> tuple[str, list] | None:
-    """A record's OGC type and its (dimension, vertex lists) parts."""
-    if kind == NULL_SHAPE:
-        return None
-    vertices = list(struct.iter_unpack("<dd", shp[vertices_at : vertices_at + 16 * bounds[-1]]))
-    if kind in (POINT, MULTIPOINT):
-        return "POINT" if kind == POINT else "MULTIPOINT", [(0, [[vertex]]) for vertex in vertices]
-    paths = [vertices[a:b] for a, b in pairwise(bounds)]
-    if kind == POLYLINE:
-        name, parts = "LINESTRING", [(1, [path]) for path in paths]
-    else:
-        name, parts = "POLYGON", [(2, rings) for rings in _group_rings(paths)]
-    return name if len(parts) == 1 else f"MULTI{name}", parts
-
-
-def decode(chunk: dict) -> list[tuple]:
-    """A chunk's live records as (place in the chunk, fields that are not blank, geometry)."""
-    shp, dbf, size, encoding = (chunk[key] for key in ("shp", "dbf", "record_bytes", "encoding"))
-    spans = pairwise(accumulate((field["width"] for field in chunk["fields"]), initial=1))
-    columns = {field["name"]: slice(*span) for field, span in zip(chunk["fields"], spans)}
-    records = []
-    for place, (_, *shape) in enumerate(_shape_records(shp, 0, len(shp))):
-        record = dbf[place * size : (place + 1) * size]
-        if record[0] != DELETED:
-            values = ((name, record[span].strip(b" \0")) for name, span in columns.items())
-            filled = [(name, value.decode(encoding, "replace")) for name, value in values if value]
-            records.append((place, filled, _geometry(shp, *shape)))
-    return records
+        owners[hole] = max(around, key=area.__getitem__, default=shells[0])
+    return owners
+
+
+def _geometries(shapes: Records) -> pa.StructArray:
+    """Each record's OGC type and parts. Only polygons of several rings are looked at singly."""
+    path, nth = expand_ranges(np.zeros_like(shapes.n_vertices), shapes.n_vertices)
+    points = _numbers(shapes.data, "<c16", shapes.start[path] + 16 * nth)
+    n_records, own = len(shapes.kind), np.arange(len(shapes.record))
+    first_path, first_point = offsets(shapes.record, n_records), offsets(path, len(own))
+    shell = own.copy()
+    for record in np.flatnonzero((shapes.kind == POLYGON) & (np.diff(first_path) > 1)):
+        paths = own[first_path[record] : first_path[record + 1]]
+        shell[paths] = paths[_shells_of([points[first_point[n] : first_point[n + 1]] for n in paths])]
+
+    order = np.lexsort((shell != own, shell))
+    opens_part = shell[order] == order
+    vertices = pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"])
+    rings = nest(nest(vertices, path, len(own)).take(order), np.cumsum(opens_part) - 1, 0)
+    dimension = np.select([shapes.kind == POLYLINE, shapes.kind == POLYGON], [1, 2]).astype(np.int32)
+    record = shapes.record[order[opens_part]]
+    parts = pa.StructArray.from_arrays([dimension[record], rings], ["dim", "rings"])
+    is_multi = (shapes.kind == MULTIPOINT) | (np.bincount(record, minlength=n_records) != 1)
+    columns = [pa.array(_OGC_TYPES).take(dimension + 3 * is_multi), nest(parts, record, n_records)]
+    is_null = pa.array(shapes.kind == NULL_SHAPE)
+    return pa.StructArray.from_arrays(columns, ["kind", "parts"], mask=is_null)
+
+
+def _attributes(rows: np.ndarray, layout: dict) -> pa.MapArray:
+    """The fields that are not blank. Each distinct value of a chunk is decoded once."""
+    spans = pairwise(accumulate((field["width"] for field in layout["fields"]), initial=1))
+    spans = {field["name"]: span for field, span in zip(layout["fields"], spans) if field["width"]}
+    texts, codes = [], np.zeros((len(rows), len(spans)), np.int64)
+    for column, (start, stop) in enumerate(spans.values()):
+        cells = np.ascontiguousarray(rows[:, start:stop])
+        stored = pa.Array.from_buffers(pa.binary(stop - start), len(rows), [None, pa.py_buffer(cells)])
+        distinct = stored.dictionary_encode()
+        codes[:, column] = len(texts) + distinct.indices.to_numpy()
+        texts += [value.strip(b" \0") for value in distinct.dictionary.to_pylist()]
+    values = pa.array([text.decode(layout["encoding"], "replace") for text in texts], pa.string())
+    row, column = np.nonzero(np.array([*map(bool, texts)], bool)[codes])
+    names = pa.array(list(spans), pa.string()).take(column)
+    starts = pa.array(offsets(row, len(rows)), pa.int32())
+    return pa.MapArray.from_arrays(starts, names, values.take(codes[row, column]))
+
+
+def decode(files: dict[str, pa.NativeFile], chunk: dict) -> pa.RecordBatch:
+    """The live records of a chunk, which comes with the layout that ``inspect`` found."""
+    records = range(chunk["first_record"], chunk["next_record"])
+    rows = _table_rows(files["dbf"], chunk, records)
+    live = np.flatnonzero(rows[:, 0] != DELETED)
+    return pa.record_batch(
+        {
+            "record_no": records.start + live + 1,
+            "row_no": chunk["rows_before"] + np.arange(len(live)) + 1,
+            "attributes": _attributes(rows[live], chunk),
+            "shape": _geometries(_shape_records(files["shp"], files["shx"], records)).take(live),
+        }
+    )

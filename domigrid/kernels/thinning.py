@@ -43,13 +43,15 @@ def _suspect_edges(edges: Edges, ring: np.ndarray, tolerance: float) -> list[np.
     return [np.flatnonzero(edge_faults(edges, ring)), near_other_ring, np.arange(len(ring))]
 
 
-def thin(shapes: Polygons, tolerance: float) -> tuple[Polygons, np.ndarray]:
-    """Thinned copies of valid shapes, and the farthest that a dropped vertex lies from each."""
+def thin(shapes: Polygons, tolerance: float, careful: bool) -> tuple[Polygons, np.ndarray]:
+    """Thinned shapes, still valid if ``careful``, and the farthest that a dropped vertex lies."""
     row = shapes.row[shapes.part[shapes.ring]]
     kept = (np.diff(shapes.ring, prepend=-1) != 0) | (np.diff(shapes.ring, append=-1) != 0)
     forced, unchecked = np.zeros_like(kept), np.ones(shapes.n_rows, dtype=bool)
     while unchecked.any():
         _refine(shapes, kept, forced, tolerance)
+        if not careful:
+            break
         corners = np.flatnonzero(kept & unchecked[row])
         draft = _only(shapes, corners)
         edges, start = draft.edges()

@@ -1,12 +1,17 @@
-"""Two-dimensional WKB of any kind and byte order, rewritten as WKT or GeoJSON text."""
+"""Two-dimensional WKB of any kind and byte order, as WKT or GeoJSON text, and from and to shapes."""
 
 import io
 import json
 import math
 import struct
 from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from domigrid.kernels.edges import Polygons, offsets
 
 # The geometry types by their WKB code.
 KINDS = {
@@ -18,6 +23,10 @@ KINDS = {
     6: "MultiPolygon",
     7: "GeometryCollection",
 }
+_POLYGON, _MULTIPOLYGON = (struct.pack("<BI", 1, code) for code in (3, 6))
+_RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
+_POLYGONS = pa.list_(pa.struct({"rings": _RINGS}))
+_SHAPE = pa.struct({"srid": pa.int32(), "kind": pa.string(), "polygons": _POLYGONS})
 
 
 def _read(stream: io.BytesIO) -> dict:
@@ -75,7 +84,7 @@ def as_geojson(geometry: dict) -> str:
 def rewrite_batch(values: pa.Array, notation: Callable[[dict], str]) -> pa.Array:
     """Each WKB value in another notation; null unless it can be read in full."""
 
-    def rewrite(wkb: bytes | None) -> str | None:
+    def rewrite(wkb: bytes) -> str | None:
         stream = io.BytesIO(wkb)
         try:
             geometry = _read(stream)
@@ -83,4 +92,38 @@ def rewrite_batch(values: pa.Array, notation: Callable[[dict], str]) -> pa.Array
         except (KeyError, ValueError, RecursionError, struct.error):
             return None
 
-    return pa.array([rewrite(wkb) for wkb in values.to_pylist()], pa.string())
+    texts = pa.array([rewrite(wkb) for wkb in values.drop_null().to_pylist()], pa.string())
+    return pc.replace_with_mask(pa.nulls(len(values), pa.string()), values.is_valid(), texts)
+
+
+def write_shapes(kinds: pa.Array, polygons: pa.ListArray) -> pa.Array:
+    """Each shape as little-endian WKB; the vertices are copied a ring at a time."""
+    shapes = Polygons.from_arrow(polygons)
+
+    def counted(items: list[bytes] | np.ndarray, owner: np.ndarray, n_owners: int) -> list[bytes]:
+        join = np.ndarray.tobytes if isinstance(items, np.ndarray) else b"".join
+        edges = pairwise(offsets(owner, n_owners).tolist())
+        return [struct.pack("<I", stop - start) + join(items[start:stop]) for start, stop in edges]
+
+    rings = counted(shapes.points, shapes.ring, len(shapes.part))
+    parts = [_POLYGON + body for body in counted(rings, shapes.part, len(shapes.row))]
+    encoded = []
+    for kind, body in zip(kinds.to_pylist(), counted(parts, shapes.row, shapes.n_rows)):
+        single = body[4:] or _POLYGON + body
+        is_single = kind == "POLYGON" and struct.unpack_from("<I", body)[0] <= 1
+        encoded.append(kind and (single if is_single else _MULTIPOLYGON + body))
+    return pa.array(encoded, pa.binary())
+
+
+def read_shapes(values: pa.Array, srids: pa.Array) -> pa.Array:
+    """WKB polygons and multipolygons as shapes; any other kind is an error."""
+
+    def read(wkb: bytes, srid: int) -> tuple:
+        kind, content = _read(io.BytesIO(wkb)).values()
+        if kind not in ("Polygon", "MultiPolygon"):
+            raise ValueError(f"Expected a polygon, not a {kind}")
+        parts = [content] if kind == "Polygon" and content else content
+        return srid, kind.upper(), [(rings,) for rings in parts]
+
+    rows = zip(values.to_pylist(), srids.to_pylist())
+    return pa.array([wkb and read(wkb, srid) for wkb, srid in rows], _SHAPE)

@@ -2,7 +2,8 @@
 
 Polygons are cut into tiles and gathered by cell, so a point meets one index row and tests at most
 the few edges of its own cell. An index measured to be small is broadcast and the points are not
-shuffled at all. A larger one is joined by shuffle, with hot cells salted.
+shuffled at all. A larger one is joined by shuffle, with hot cells salted. Only the points in cells
+with too many polygons for one row take a longer way.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from domigrid.functions import named, shapes
 from domigrid.operators import grid, tiles
 from domigrid.operators.relational import first_per_key
 from domigrid.operators.skew import salted_join
-from domigrid.runtime import checkpoint_measured
+from domigrid.runtime import checkpoint, checkpoint_measured
 
 BROADCAST_BYTES = 128 * 2**20
 TILES_PER_CELL = 256
@@ -45,7 +46,7 @@ def _with_position(points: DataFrame, srid: int | None, side: float, *also: str)
 def _join_cells(points: DataFrame, index: DataFrame, how: str, key: str, small: bool) -> DataFrame:
     if small:
         return points.join(F.broadcast(index), grid.CELL, how)
-    return salted_join(points, index, grid.CELL, how, spread_by=[key])
+    return salted_join(points, index.hint("merge"), grid.CELL, how, spread_by=[key])
 
 
 def _tile_bytes(attributes: list[str]) -> str:
@@ -142,7 +143,13 @@ class PolygonIndex:
             deepest="coalesce(max(size(_stack)), 0)",
         )
         self._is_small = size["n_bytes"] <= broadcast_bytes
-        self._overflows = size["deepest"] > tiles_per_cell
+        self._is_crowded = f"coalesce(size(_stack) > {tiles_per_cell}, false)"
+        self._has_crowds = size["deepest"] > tiles_per_cell
+
+    @property
+    def leaves_points_in_place(self) -> bool:
+        """Whether ``locate`` keeps every point in the partition that it came in."""
+        return self._is_small and not self._has_crowds
 
     def locate(
         self, points: DataFrame, into: str = "polygon", key: str = "gid", group: str | None = None
@@ -158,18 +165,23 @@ class PolygonIndex:
             wanted = f"{entry}polygon.{self._group_by} = _group AND " if group else ""
             return wanted + tiles.is_interior(f"{entry}tile", *_HOLDS_POINT)
 
-        if self._overflows:
-            located, polygon = self._join_piles(placed, holds(""), key), "_first"
-        else:
-            located = _join_cells(placed, self._stacks, "left", key, self._is_small)
-            searched = f"get(filter(_stack, _layer -> {holds('_layer.')}), 0).polygon"
-            polygon = searched if group else f"coalesce({_by_masks_alone()}, {searched})"
-        return located.selectExpr(*points.columns, f"{polygon} AS {into}")
+        searched = f"get(filter(_stack, _layer -> {holds('_layer.')}), 0).polygon"
+        polygon = searched if group else f"coalesce({_by_masks_alone()}, {searched})"
+        joined = _join_cells(placed, self._stacks, "left", key, self._is_small)
+        if not self._has_crowds:
+            return joined.selectExpr(*points.columns, f"{polygon} AS {into}")
+        calm = joined.where(f"NOT {self._is_crowded}")
+        piled = self._join_piles(joined.where(self._is_crowded).select(*placed.columns), holds(""), key)
+        return calm.selectExpr(*points.columns, f"{polygon} AS {into}").union(
+            piled.select(*points.columns, "_first")
+        )
 
     def _join_piles(self, placed: DataFrame, holds: str, key: str) -> DataFrame:
         """The same answer where too many polygons pile up for one row: join tiles, then reduce."""
-        spot = ["_x", "_y", "_group"]
+        spot, placed = ["_x", "_y", "_group"], checkpoint(placed)
+        crowded = self._stacks.where(self._is_crowded).select(*grid.CELL)
+        piles = self._tiles.join(crowded, grid.CELL, "left_semi").hint("merge")
         spots = placed.select(*spot, "_bit", *grid.CELL).distinct()
-        pairs = salted_join(spots, self._tiles, grid.CELL, "inner", spread_by=spot)
+        pairs = salted_join(spots, piles, grid.CELL, "inner", spread_by=spot)
         first = pairs.where(holds).groupBy(*spot).agg(F.min("polygon").alias("_first"))
         return salted_join(placed, first, spot, "left", spread_by=[key])

@@ -9,9 +9,13 @@ CELL = ["cell_x", "cell_y"]
 SEGMENT = ["x1", "y1", "x2", "y2"]
 
 
-def cell_of(coordinate: str, side: float) -> str:
-    """The number of the cell that holds a coordinate."""
-    return f"floor(({coordinate}) / {double(side)})"
+def _as_sql(side: float | str) -> str:
+    return side if isinstance(side, str) else double(side)
+
+
+def cell_of(coordinate: str, side: float | str) -> str:
+    """The number of the cell that holds a coordinate; the side may be a column."""
+    return f"floor(({coordinate}) / {_as_sql(side)})"
 
 
 def with_cell(points: DataFrame, side: float, x: str = "x", y: str = "y") -> DataFrame:
@@ -19,7 +23,7 @@ def with_cell(points: DataFrame, side: float, x: str = "x", y: str = "y") -> Dat
     return points.withColumns(columns(cell_x=cell_of(x, side), cell_y=cell_of(y, side)))
 
 
-def _cells_between(low: str, high: str, side: float) -> str:
+def _cells_between(low: str, high: str, side: float | str) -> str:
     return f"explode(sequence({cell_of(low, side)}, {cell_of(high, side)}))"
 
 
@@ -58,16 +62,17 @@ def segments_of(layer: DataFrame, paths: str = shapes.rings("geom")) -> DataFram
     )
 
 
-def cells_along(segments: DataFrame, side: float, margin: float = 0.0) -> DataFrame:
+def cells_along(segments: DataFrame, side: float | str, margin: float = 0.0) -> DataFrame:
     """One row per cell that a segment passes within ``margin``, rather than per cell of its box."""
-    slack = double(margin + side * COURSE_MARGIN)
+    side = _as_sql(side)
+    slack = f"({double(margin)} + {side} * {double(COURSE_MARGIN)})"
 
     def x_at(y: str, if_level: str) -> str:
         share = f"least(greatest(({y} - y1) / (y2 - y1), 0D), 1D)"
         return f"IF(y1 = y2, {if_level}, x1 + (x2 - x1) * {share})"
 
-    enters = x_at(f"cell_y * {double(side)} - {slack}", "x1")
-    leaves = x_at(f"(cell_y + 1) * {double(side)} + {slack}", "x2")
+    enters = x_at(f"cell_y * {side} - {slack}", "x1")
+    leaves = x_at(f"(cell_y + 1) * {side} + {slack}", "x2")
     west, east = f"least({enters}, {leaves}) - {slack}", f"greatest({enters}, {leaves}) + {slack}"
     rows = _cells_between(f"least(y1, y2) - {slack}", f"greatest(y1, y2) + {slack}", side)
     by_row = segments.selectExpr("*", f"{rows} AS cell_y")

@@ -24,30 +24,26 @@ def batch_call(kernel: Callable, result_type: str, *inputs: str, **settings) ->
     return F.arrow_udf(call, result_type).asNondeterministic()(*map(F.expr, inputs))
 
 
-def audit_validity(layer: DataFrame) -> DataFrame:
-    """Add ``is_valid`` under Simple Features rules, null for a null shape, and why not."""
-    audited = layer.withColumn("reason", batch_call(batches.fault_batch, "string", "geom.polygons"))
-    return audited.withColumn("is_valid", F.expr("IF(geom IS NULL, NULL, reason IS NULL)"))
-
-
 def keep_valid(layer: DataFrame) -> DataFrame:
-    """The rows whose shape is valid and not empty."""
-    audited = audit_validity(layer.where(shapes.has_polygons("geom")))
-    return audited.where("is_valid").select(*layer.columns)
+    """The rows whose shape is valid and not empty: a guard ahead of overlays, without a shuffle."""
+    fault = batch_call(batches.fault_batch, "string", "geom.polygons")
+    return layer.where(shapes.has_polygons("geom")).where(fault.isNull())
 
 
-def repair_layer(layer: DataFrame, flag: str | None = None) -> DataFrame:
-    """Replace each invalid shape by the multipolygon of what its rings enclose oddly often.
+def mend_shapes(layer: DataFrame, flag: str | None = None, problem: str | None = None) -> DataFrame:
+    """Link the rings of invalid shapes anew, as ``validity.repair_layer`` does for its suspects.
 
-    A bow-tie becomes two triangles, spikes vanish and a collapsed ring becomes empty. Valid and
-    null shapes stay as they are. ``flag`` names a column to add that tells if the shape was valid.
+    Overlays call this directly, since all their shapes go to the same tasks anyway. ``flag`` names
+    a column to add that tells if the shape was valid. A shape whose edges do not settle is left as
+    it is, and ``problem`` names a column to add that says so.
     """
-    result_type = f"struct<was_valid:boolean,polygons:{shapes.POLYGONS_TYPE}>"
+    result_type = f"struct<was_valid:boolean,polygons:{shapes.POLYGONS_TYPE},problem:string>"
     checked = layer.withColumn(
         "_fix", batch_call(batches.repair_batch, result_type, "geom.polygons")
     )
     repaired = {"geom": shapes.multipolygon("_fix.polygons", "geom.srid")}
     extra = [f"IF(geom IS NULL, NULL, _fix.was_valid) AS {flag}"] if flag else []
+    extra += [f"_fix.problem AS {problem}"] if problem else []
     return (
         update_where(checked, repaired, "NOT _fix.was_valid")
         .selectExpr("*", *extra)
@@ -55,15 +51,6 @@ def repair_layer(layer: DataFrame, flag: str | None = None) -> DataFrame:
     )
 
 
-def simplify_layer(layer: DataFrame, tolerance: float) -> DataFrame:
-    """Thin valid shapes, keeping them valid, and add the ``max_error`` of at most ``tolerance``."""
-    result_type = f"struct<polygons:{shapes.POLYGONS_TYPE},max_error:double>"
-    thinned = batch_call(batches.thin_batch, result_type, "geom.polygons", tolerance=tolerance)
-    geom = F.col("geom").withField("polygons", F.col("_thin.polygons"))
-    changed = {"geom": geom, "max_error": F.col("_thin.max_error")}
-    return layer.withColumn("_thin", thinned).withColumns(changed).drop("_thin")
-
-
 def _combined(layer: DataFrame, polygons: str, rule: faces.Rule) -> DataFrame:
     own = f"IF({polygons} IS NULL, NULL, geom.polygons)"
     result = batch_call(batches.combine_batch, shapes.POLYGONS_TYPE, own, polygons, rule=rule)

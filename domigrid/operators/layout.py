@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from domigrid.functions import columns, double, named
+from domigrid.functions import columns, double, geometry, named, shapes
 from domigrid.operators import grid
-from domigrid.operators.skew import salted_join
+from domigrid.operators.skew import lookup_join
 
 CURVE_CELL_METRES = 16.0
 CURVE_BITS = 22
+METRES_PER_DEGREE = 111_320
 
 
 def with_z_order(frame: DataFrame, x: str = "geom.x", y: str = "geom.y") -> DataFrame:
@@ -25,9 +26,22 @@ def with_z_order(frame: DataFrame, x: str = "geom.x", y: str = "geom.y") -> Data
     return placed.selectExpr("* EXCEPT (_column, _row)", f"{interleaved} AS _z")
 
 
-def cluster_by_cell(points: DataFrame, key: str = "gid") -> DataFrame:
+def cluster_by_cell(
+    points: DataFrame, key: str = "gid", x: str = "geom.x", y: str = "geom.y"
+) -> DataFrame:
     """Sort points along the Z-order curve; ``key`` spreads a crowd at one spot over files."""
-    return with_z_order(points).orderBy("_z", key).drop("_z")
+    return with_z_order(points, x, y).orderBy("_z", key).drop("_z")
+
+
+def cluster_in_degrees(features: DataFrame, key: str) -> DataFrame:
+    """Sort geometries in SRID 4326 likewise, and add the box by which ``meeting_window`` skips."""
+    boxed = features.select("*", *named(**shapes.bounds(geometry.vertices("geom"))))
+    return cluster_by_cell(boxed, key, *(f"{axis}min * {METRES_PER_DEGREE}" for axis in "xy"))
+
+
+def deal_by_cell(points: DataFrame, key: str = "gid") -> DataFrame:
+    """Split points into ranges of the curve, without sorting them yet."""
+    return with_z_order(points).repartitionByRange("_z", key).drop("_z")
 
 
 def cluster_within_files(points: DataFrame) -> DataFrame:
@@ -41,12 +55,18 @@ def in_window(points: DataFrame, xmin: float, ymin: float, xmax: float, ymax: fl
     return points.where(f"{across} AND geom.y >= {double(ymin)} AND geom.y <= {double(ymax)}")
 
 
+def meeting_window(boxes: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
+    """The rows whose box meets one window. The filter reaches the Parquet scan."""
+    across = f"xmax >= {double(xmin)} AND xmin <= {double(xmax)}"
+    return boxes.where(f"{across} AND ymax >= {double(ymin)} AND ymin <= {double(ymax)}")
+
+
 def join_windows(points: DataFrame, windows: DataFrame, key: str = "gid") -> DataFrame:
     """Every pair of a point and a window ``xmin, ymin, xmax, ymax`` that holds it."""
     side = "sqrt(avg(pow(greatest(xmax - xmin, ymax - ymin), 2))) / 2"
     hull = {name: f"{name[1:]}({name})" for name in ("xmin", "ymin", "xmax", "ymax")}
     side, *hull = windows.agg(*named(side=side, **hull)).fillna(0).first()
     placed = grid.with_cell(in_window(points, *hull), side or 1, "geom.x", "geom.y")
-    pairs = salted_join(placed, grid.cells_of_box(windows, side or 1), grid.CELL, "inner", [key])
+    pairs = lookup_join(placed, grid.cells_of_box(windows, side or 1), grid.CELL, "inner", [key])
     inside = "geom.x BETWEEN xmin AND xmax AND geom.y BETWEEN ymin AND ymax"
     return pairs.where(inside).drop(*grid.CELL)

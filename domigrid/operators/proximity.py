@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from domigrid.functions import columns, double, named
 from domigrid.operators import grid
 from domigrid.operators.relational import append_layers, first_per_key, least_per_key
-from domigrid.operators.skew import salted_join
-from domigrid.runtime import checkpoint, checkpoint_counted, deal_out
+from domigrid.operators.skew import checkpoint_sized, salted_join
+from domigrid.runtime import checkpoint, deal_out
 
 # Distances within a millimetre of each other tie.
 DISTANCE_TOLERANCE = 0.001
@@ -24,8 +24,7 @@ SITES_PER_ROOT = 512
 SITES_PER_LEAF = 256
 SPLITS_PER_AXIS = 8
 PROBES_PER_SALT = 10_000
-# Nodes and sites are narrow rows, so this many take some tens of megabytes.
-BROADCAST_ROWS = 300_000
+BROADCAST_BYTES = 64 * 2**20
 
 
 def euclidean(dx: str, dy: str) -> str:
@@ -61,7 +60,7 @@ def _slot(middle: str, axis: str) -> str:
 
 
 class _Nodes(NamedTuple):
-    """Rows keyed by tree node, and whether they were counted to be few enough to broadcast."""
+    """Rows keyed by tree node, and whether they were measured to be small enough to broadcast."""
 
     frame: DataFrame
     are_few: bool = False
@@ -98,8 +97,8 @@ class SiteIndex:
             sites = grid.with_cell(sites, self._side, "x1", "y1")
         sites = sites.dropna(subset=[*keys, "x1"]).withColumn("_path", F.lit(""))
         self._levels: list[_Nodes] = []
-        sites, n_sites = checkpoint_counted(sites)
-        self._leaves = _Nodes(self._grow(sites, root_size), n_sites <= BROADCAST_ROWS)
+        sites, n_bytes = checkpoint_sized(sites)
+        self._leaves = _Nodes(self._grow(sites, root_size), n_bytes <= BROADCAST_BYTES)
 
     def _grow(self, sites: DataFrame, capacity: int) -> DataFrame:
         """Split crowded nodes level by level, and return all sites with their leaf's path.
@@ -121,10 +120,10 @@ class SiteIndex:
         names, leaves, too_full = sites.columns, [], f"_n > {capacity}"
         while True:
             sizes = sites.groupBy(*self._node).agg(*named(_n="count(*)", **spread))
-            crowded, n_crowded = checkpoint_counted(sizes.where(too_full))
-            if not n_crowded:
+            crowded, n_bytes = checkpoint_sized(sizes.where(too_full))
+            if not n_bytes:
                 return append_layers([*leaves, sites.select(*names)])
-            crowded = F.broadcast(crowded) if n_crowded <= BROADCAST_ROWS else crowded
+            crowded = F.broadcast(crowded) if n_bytes <= BROADCAST_BYTES else crowded
             leaves.append(sites.join(crowded, self._node, "left_anti").select(*names))
             sites = sites.join(crowded, self._node)
             if not self._levels:
@@ -135,8 +134,8 @@ class SiteIndex:
             sites = checkpoint(sites.withColumns(descend).select(*names, "_parent"))
             children = sites.groupBy(*self._node, "_parent").agg(*named(_n="count(*)", **summary))
             by_parent = children.withColumnsRenamed({"_path": "_child", "_parent": "_path"})
-            by_parent, n_children = checkpoint_counted(by_parent)
-            self._levels.append(_Nodes(by_parent, n_children <= BROADCAST_ROWS))
+            by_parent, n_bytes = checkpoint_sized(by_parent)
+            self._levels.append(_Nodes(by_parent, n_bytes <= BROADCAST_BYTES))
 
     def _at_roots(self, probes: DataFrame, probe_key: list[str]) -> DataFrame:
         probes = probes.where("x IS NOT NULL")

@@ -41,6 +41,12 @@ def checkpoint_sized(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, size["n_bytes"]
 
 
+def as_build_side(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The narrow side of a join without hot keys: broadcast if measured as small, else hashed."""
+    frame, n_bytes = checkpoint_sized(frame)
+    return F.broadcast(frame) if n_bytes <= broadcast_bytes else frame.hint("shuffle_hash")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

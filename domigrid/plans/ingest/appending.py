@@ -8,55 +8,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domigrid.functions import crs
+from domigrid.operators.ordering import total_before
 from domigrid.runtime import checkpoint_measured
-from domigrid.sources.shapefiles import inspect_bundles, ledger_of, read_with_feature_ids
+from domigrid.sources.shapefiles import inspect_bundles, ledger_of, read_shapefiles
 from domigrid.sources.store import StoredTable
 
+ROWS_PER_COMMIT = 5_000_000
+
+
+class SkippedFile(ValueError):
+    """A load was asked to start after a file that is not finished."""
+
 
 @dataclass(frozen=True)
 class ShapefileLoad:
     """Appends shapefiles to ``table`` under running ids, and logs the outcome of each in ``log``.
 
-    A file is finished once it is in the log, which is written after the rows. Finished files are
-    not opened again, and rows that a stopped run left behind are not added twice. ``to_rows`` gives
-    the table's columns from the features and the inspected bundles.
+    Files are committed in groups of about ``rows_per_commit`` rows, so a stopped run keeps its
+    progress. A file is finished once it is in the log, which is written after the rows. Finished
+    files are not opened again, and rows that a stopped run left behind are not added twice.
+    ``to_rows`` gives the table's columns from the features and the inspected bundles.
     """
 
     table: StoredTable
     log: StoredTable
     file_order: list[str]
     to_rows: Callable[[DataFrame, DataFrame], DataFrame]
+    points_only: bool = False
+    rows_per_commit: int = ROWS_PER_COMMIT
 
-    def numbered_rows(self, inspected: DataFrame) -> DataFrame:
-        """The table rows of some bundles, with ids that go on from those of the finished files."""
-        n_loaded = self.log.read().agg(F.sum("n_rows")).first()[0] if self.log.exists() else 0
-        first_gid = (n_loaded or 0) + 1
-        numbered = read_with_feature_ids(inspected, crs.NATIONAL, self.file_order, first_gid)
-        return self.to_rows(numbered, inspected)
+    def plan(self, bundles: DataFrame) -> tuple[DataFrame, dict]:
+        """Inspect the unfinished files, and give each the id before its first and its ``commit``.
+
+        Files whose rows a stopped run has begun to store come first, and so get the same ids again.
+        """
+        if self.log.exists():
+            bundles = bundles.join(self.log.read(), "source_file", "left_anti")
+        inspected = inspect_bundles(bundles, points_only=self.points_only)
+        if self.table.exists():
+            stored = self.table.read()
+            begun = stored.groupBy("source_file").agg(F.min("gid").alias("first_gid"))
+            inspected = inspected.join(begun, "source_file", "left")
+            highest = stored.agg(F.max("gid")).first()[0] or 0
+        else:
+            inspected, highest = inspected.selectExpr("*", "bigint(NULL) AS first_gid"), 0
+        inspected, ids = checkpoint_measured(inspected, last=f"nvl(min(first_gid) - 1, {highest})")
+        placed = total_before(inspected, ["first_gid IS NULL", *self.file_order], "n_rows", "before")
+        placed = placed.selectExpr(
+            "*", f"before + {ids['last']} AS gid_before", f"before DIV {self.rows_per_commit} AS commit"
+        )
+        return checkpoint_measured(
+            placed,
+            commits="sort_array(collect_set(commit))",
+            readable="collect_set(IF(error IS NULL, commit, NULL))",
+            n_begun="count(first_gid)",
+        )
+
+    def numbered_rows(self, planned: DataFrame) -> DataFrame:
+        """The table rows of some planned files."""
+        features = read_shapefiles(planned, crs.NATIONAL, "gid_before")
+        numbered = features.selectExpr("gid_before + row_no AS gid", "* EXCEPT (gid_before)")
+        return self.to_rows(numbered, planned)
 
     def run(self, bundles: DataFrame, start_at: str | None = None) -> DataFrame:
         """Load the unfinished files, from ``start_at`` on if given, and return the whole table."""
         if start_at is not None:
             bundles = self._from_file(bundles, start_at)
-        if self.log.exists():
-            bundles = bundles.join(self.log.read(), "source_file", "left_anti")
-        inspected, found = checkpoint_measured(
-            inspect_bundles(bundles), n_files="count(*)", n_readable="count_if(error IS NULL)"
-        )
-        rows = self.numbered_rows(inspected)
-        if self.table.exists():
-            unseen = rows.join(self.table.read(), ["source_file", "record_no"], "left_anti")
-            rows = unseen.to(rows.schema)
-        if found["n_readable"]:
-            self.table.append(rows)
-        if found["n_files"] or not self.log.exists():
-            run = F.lit("first" if start_at is None else "resumed")
-            self.log.append(ledger_of(inspected).withColumn("run", run))
-        return self.table.read() if self.table.exists() else rows
+        planned, found = self.plan(bundles)
+        run = F.lit("first" if start_at is None else "resumed")
+        for commit in found["commits"] or ([] if self.log.exists() else [0]):
+            files = planned.where(F.col("commit") == commit)
+            if commit in found["readable"]:
+                rows = self.numbered_rows(files)
+                if found["n_begun"]:
+                    record = ["source_file", "record_no"]
+                    rows = rows.join(self.table.read(), record, "left_anti").to(rows.schema)
+                self.table.append(rows)
+            self.log.append(ledger_of(files).withColumn("run", run))
+        return self.table.read() if self.table.exists() else self.numbered_rows(planned)
 
     def _from_file(self, bundles: DataFrame, start_at: str) -> DataFrame:
         start = bundles.where(F.col("source_file") == start_at).selectExpr(*self.file_order).first()
         if start is None:
             warnings.warn(f"Start file {start_at!r} was not found; nothing is loaded", stacklevel=3)
             return bundles.limit(0)
-        return bundles.where(F.array(*map(F.expr, self.file_order)) >= F.lit(list(start)))
+        is_earlier = F.array(*map(F.expr, self.file_order)) < F.lit(list(start))
+        skipped = bundles.where(is_earlier).select("source_file")
+        if self.log.exists():
+            skipped = skipped.join(self.log.read(), "source_file", "left_anti")
+        if first := skipped.orderBy(*map(F.expr, self.file_order)).first():
+            raise SkippedFile(f"{first.source_file!r} is not finished; start there or earlier")
+        return bundles.where(~is_earlier)

@@ -1,10 +1,17 @@
 """Take stock of zipped address deliveries and stage their shapefiles."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from domigrid.runtime import checkpoint, in_parallel
-from domigrid.sources.archives import SHAPEFILE_ENDINGS, catalog_layers, expand_archives
-from domigrid.sources.files import read_folder
+from domigrid.runtime import checkpoint, in_parallel, scratch_folder
+from domigrid.sources.archives import (
+    SHAPEFILE_ENDINGS,
+    catalog_layers,
+    expand_archives,
+    extract_members,
+)
+from domigrid.sources.files import list_files
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
@@ -12,7 +19,7 @@ DELIVERY_ENDING = "_s.zip"
 
 
 def delivered_members(archives: DataFrame) -> DataFrame:
-    """The members of the archives that are named as deliveries, with the shapefiles' bytes."""
+    """The members of the archives that are named as deliveries."""
     deliveries = archives.where(f"endswith(file_name, '{DELIVERY_ENDING}')")
     return expand_archives(deliveries, SHAPEFILE_ENDINGS)
 
@@ -22,17 +29,25 @@ def unreadable_zips(members: DataFrame) -> DataFrame:
     return members.where("status = 'unreadable'").select("archive", "member_path", "size_bytes")
 
 
+def readable_members(archives: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """The last delivery of each name: as a file in ``folder``, unless a table held its archive."""
+    catalog = catalog_layers(members)
+    return extract_members(catalog, folder) if "location" in archives.columns else catalog
+
+
 def staged_files(inputs: Inputs) -> DataFrame:
-    """The files that staging keeps from the table of archives, without storing them."""
-    return catalog_layers(delivered_members(inputs.spread("address_archives")))
+    """The files that staging keeps from the delivered archives, without storing a table."""
+    archives = inputs.files("address_archives")
+    return readable_members(archives, delivered_members(archives), scratch_folder(inputs.spark))
 
 
 def stage_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the kept files by layer and the list of unreadable zips; return the former."""
+    """Unpack listed archives by layer; store and return their listing, and log unreadable zips."""
     members = checkpoint(delivered_members(archives))
+    files = readable_members(archives, members, warehouse.path(f"layers/{uuid.uuid4().hex}"))
     staged, _ = in_parallel(
         warehouse.spark,
-        lambda: warehouse.table("staged_files").replace(catalog_layers(members), ["layer"]),
+        lambda: warehouse.table("staged_files").replace(files),
         lambda: warehouse.table("unreadable_zips").replace(unreadable_zips(members)),
     )
     return staged
@@ -46,12 +61,11 @@ def stage_address_archives(
     Of members with equal names, the one from the greatest archive name is kept. Returns one row per
     kept file, with a checksum by which two stagings can be compared.
     """
-    staged = stage_archives(read_folder(spark, folder), Warehouse(spark, out_dir))
-    checksum = "sha2(content, 256) AS sha256"
-    return staged.selectExpr("file_name", "layer", "archive", "size_bytes", checksum)
+    staged = stage_archives(list_files(spark, folder), Warehouse(spark, out_dir))
+    return staged.select("file_name", "layer", "archive", "size_bytes", "sha256")
 
 
 def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every archive and all that is inside it, including zips that cannot be opened."""
-    members = expand_archives(Inputs(spark, data_dir).spread("address_archives"))
+    members = expand_archives(Inputs(spark, data_dir).files("address_archives"))
     return members.select("archive", "member_path", "depth", "size_bytes", "status")

@@ -1,17 +1,20 @@
 """Load a second publisher's address CSV under a declared schema."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domigrid.functions import columns, crs, shapes
+from domigrid.functions import columns, crs, named, shapes
 from domigrid.operators.containment import PolygonIndex
-from domigrid.operators.keys import check_primary_key
 from domigrid.operators.layout import cluster_by_cell
 from domigrid.operators.relational import filter_once, first_per_key
+from domigrid.operators.skew import lookup_join
 from domigrid.runtime import checkpoint, in_parallel
 from domigrid.sources.csv_files import parse_records, read_records
 from domigrid.sources.store import Warehouse
-from domigrid.sources.tables import Inputs
+from domigrid.sources.tables import Inputs, spread
 
 CSV_SCHEMA = {
     "gid": "bigint",
@@ -44,21 +47,28 @@ def check_records(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.expr(reason)).drop("well_formed", "mistyped")
 
 
-def _first_of_each_gid(checked: DataFrame) -> DataFrame:
-    return first_per_key(filter_once(checked, "reason IS NULL"), ["gid"], ["line_id"])
+def _with_point(records: DataFrame) -> DataFrame:
+    return records.selectExpr(*CSV_SCHEMA, f"{crs.project('longitude', 'latitude')} AS geom")
 
 
 def accepted_addresses(checked: DataFrame) -> DataFrame:
     """The first sound record of each gid, with its projected point as ``geom``."""
-    point = f"{crs.project('longitude', 'latitude')} AS geom"
-    return _first_of_each_gid(checked).selectExpr(*CSV_SCHEMA, point)
+    return _with_point(first_per_key(filter_once(checked, "reason IS NULL"), ["gid"], ["line_id"]))
+
 
+def with_duplicates(checked: DataFrame) -> DataFrame:
+    """Give all sound records of a gid but the first the reason ``duplicate``, making gid a key."""
+    checked = checkpoint(checked)
+    uses = checked.where("reason IS NULL").groupBy("gid").agg(*named(first="min(line_id)", n="count(*)"))
+    marked = lookup_join(checked, uses.where("n > 1"), ["gid"], "left", ["line_id"])
+    reason = columns(reason="coalesce(reason, IF(line_id > first, 'duplicate', NULL))")
+    return marked.withColumns(reason).drop("first", "n")
 
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """All other records, unchanged; sound ones are rejected as ``duplicate``."""
-    rejected = checked.join(_first_of_each_gid(checked).select("line_id"), "line_id", "left_anti")
-    reason = "coalesce(reason, 'duplicate') AS reason"
-    return rejected.selectExpr("line_id", "file_name", "line_no", "line", reason)
+
+def rejected_records(judged: DataFrame) -> DataFrame:
+    """The records that have a reason to be rejected, unchanged."""
+    rejected = judged.where("reason IS NOT NULL")
+    return rejected.select("line_id", "file_name", "line_no", "line", "reason")
 
 
 def csv_addresses(inputs: Inputs) -> DataFrame:
@@ -77,42 +87,40 @@ def position_readings(addresses: DataFrame) -> DataFrame:
 
 
 def load_records(
-    records: DataFrame, postal_polygons: DataFrame, warehouse: Warehouse, strict: bool
+    read: Callable[[], DataFrame], postal_polygons: DataFrame, warehouse: Warehouse, strict: bool
 ) -> DataFrame:
     """Quarantine bad records and store the rest, keyed, with both points and their postcode."""
-    checked, index = in_parallel(
+    judged, index = in_parallel(
         warehouse.spark,
-        lambda: checkpoint(check_records(records)),
+        lambda: with_duplicates(check_records(spread(read()))),
         lambda: PolygonIndex(postal_polygons),
     )
-    rejected = warehouse.table("csv_quarantine").replace(rejected_records(checked))
+    rejected = warehouse.table("csv_quarantine").replace(rejected_records(judged))
     if strict and (examples := rejected.orderBy("line_id").take(3)):
         raise RejectedRecords(f"Records were rejected, such as {[r.asDict() for r in examples]}")
     extra = columns(
         geom_wgs=shapes.point("longitude", "latitude", crs.WGS84), postcode="polygon.cp"
     )
-    addresses = index.locate(accepted_addresses(checked)).withColumns(extra).drop("polygon")
-    addresses = check_primary_key(checkpoint(addresses), "gid")
+    addresses = index.locate(_with_point(judged.where("reason IS NULL")))
+    addresses = checkpoint(addresses.withColumns(extra).drop("polygon"))
     return warehouse.table("csv_addresses").replace(cluster_by_cell(addresses))
 
 
 def load_csv_addresses(
     spark: SparkSession,
+    folder: str,
     data_dir: str,
     out_dir: str | None = None,
-    csv_path: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load CSV addresses, project them, and give each the postcode of the polygon that holds it.
+    """Load a folder of address CSV files, and give each address the postcode of its polygon.
 
-    The records come from the CSV files at ``csv_path``, or else from the table that has them split
-    already. Bad records are set aside; with ``strict`` any of them fails the load.
+    ``data_dir`` holds the postal polygons. Bad records are set aside; with ``strict`` any of them
+    fails the load.
     """
-    inputs = Inputs(spark, data_dir)
-    records = read_records(spark, csv_path) if csv_path else inputs.spread("address_csv")
-    stored = load_records(
-        records, inputs.read("postal_polygons"), Warehouse(spark, out_dir), strict
-    )
+    read = partial(read_records, spark, folder, len(CSV_SCHEMA))
+    polygons = Inputs(spark, data_dir).read("postal_polygons")
+    stored = load_records(read, polygons, Warehouse(spark, out_dir), strict)
     return stored.select(*CSV_SCHEMA, "geom.x", "geom.y", "postcode")
 
 
@@ -124,5 +132,5 @@ def csv_rejected_records(
     The reason is the first that applies of ``fields``, ``gid``, ``coordinate`` and ``duplicate``.
     """
     checked = check_records(Inputs(spark, data_dir).spread("address_csv"))
-    checked = checkpoint(checked.select("line_id", "file_name", "line_no", "line", "gid", "reason"))
-    return Warehouse(spark, out_dir).table("csv_quarantine").replace(rejected_records(checked))
+    judged = with_duplicates(checked.select("line_id", "file_name", "line_no", "line", "gid", "reason"))
+    return Warehouse(spark, out_dir).table("csv_quarantine").replace(rejected_records(judged))

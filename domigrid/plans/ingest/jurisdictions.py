@@ -1,21 +1,27 @@
-"""Copy one country's part of the jurisdiction register into the working schema."""
+"""Copy the jurisdiction register and the polygon layers between databases."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domigrid.functions import shapes
 from domigrid.operators.keys import check_primary_key
-from domigrid.operators.relational import append_conforming
-from domigrid.runtime import in_parallel
+from domigrid.operators.notation import shape_to_wkb
+from domigrid.operators.relational import append_conforming, append_labelled
 from domigrid.sources.databases import Database, open_database
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
 HOME_PREFIX = "MX"
 REGISTER_TABLES = ("jurisdictions", "jurisdiction_shapes")
+# The key and the label of each polygon layer.
+LAYER_COLUMNS = {
+    "jurisdiction_shapes": ("osm_id", "isolabel_ext"),
+    "postal_polygons": ("gid", "cp"),
+    "states": ("gid", "nomgeo"),
+    "municipalities": ("gid", "nomgeo"),
+}
 
 
 def has_label_prefix(prefix: str = HOME_PREFIX) -> Column:
@@ -24,16 +30,19 @@ def has_label_prefix(prefix: str = HOME_PREFIX) -> Column:
 
 
 def copy_filtered_tables(
-    source: Database | Inputs, target: Database, tables: Sequence[str], wanted: Column, key: str
+    source: Database | Inputs, target: Database, keys: Mapping[str, str], wanted: Column
 ) -> list[DataFrame]:
-    """Create tables like the source's with the wanted rows, check their key and return them."""
+    """Create tables like the source's with the wanted rows, key each by its column, return them."""
 
-    def copy(table: str) -> DataFrame:
-        target.create(table, source.read(table).where(wanted))
-        return check_primary_key(target.read(table, split_by=key), key)
+    def copy(table: str, key: str) -> DataFrame:
+        rows = source.read(table) if isinstance(source, Inputs) else source.read(table, key)
+        target.create(table, rows.where(wanted))
+        copied = check_primary_key(target.read(table, split_by=key), key)
+        target.declare_key(table, key)
+        return copied
 
     target.ensure()
-    return in_parallel(target.spark, *(partial(copy, table) for table in tables))
+    return [copy(table, key) for table, key in keys.items()]
 
 
 def migrate_jurisdictions(
@@ -43,20 +52,21 @@ def migrate_jurisdictions(
     source: str | None = None,
     target: str | None = None,
     prefix: str = HOME_PREFIX,
+    schema: str | None = None,
 ) -> DataFrame:
     """Copy the units and shapes whose label has a prefix, and return the rows as they arrived.
 
     ``source`` and ``target`` are JDBC URLs or names of catalog schemas; the default source is the
-    input folder. Each table is filtered by its own labels, so a unit may arrive without its shape.
+    input folder. ``schema`` is the one to use behind a JDBC URL. Each table is filtered by its own
+    labels, so a unit may arrive without its shape.
     """
     warehouse = Warehouse(spark, out_dir)
-    origin = open_database(warehouse, source) if source else Inputs(spark, data_dir)
+    origin = open_database(warehouse, source, schema) if source else Inputs(spark, data_dir)
     units, outlines = copy_filtered_tables(
         origin,
-        open_database(warehouse, target),
-        REGISTER_TABLES,
+        open_database(warehouse, target, schema),
+        dict.fromkeys(REGISTER_TABLES, "osm_id"),
         has_label_prefix(prefix),
-        "osm_id",
     )
     units = units.selectExpr(
         "osm_id", "isolabel_ext", "parent_id", "name", "int(NULL) AS n_vertices"
@@ -66,3 +76,30 @@ def migrate_jurisdictions(
     return append_conforming(
         [rows.selectExpr(f"'{name}' AS source_table", "*") for name, rows in tables]
     )
+
+
+def copy_layers_between_databases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    target: str | None = None,
+    schema: str | None = None,
+    tables: str = ",".join(LAYER_COLUMNS),
+) -> DataFrame:
+    """Put the polygon layers into one database, copy them on to another, and read them back.
+
+    ``source``, ``target`` and ``schema`` are as for ``migrate_jurisdictions``, and ``tables`` is a
+    list with commas. No vertex changes, and nothing is repaired or promoted.
+    """
+    inputs, warehouse, names = Inputs(spark, data_dir), Warehouse(spark, out_dir), tables.split(",")
+    first, second = (open_database(warehouse, address, schema) for address in (source, target))
+    first.ensure()
+    for name in names:
+        first.create(name, inputs.read(name))
+    keys = {name: LAYER_COLUMNS[name][0] for name in names}
+    copies = dict(zip(names, copy_filtered_tables(first, second, keys, F.lit(True))))
+    for name, rows in copies.items():
+        described = rows.select(*LAYER_COLUMNS[name], "geom.srid", shape_to_wkb("geom"))
+        copies[name] = described.toDF("feature_id", "label", "srid", "wkb")
+    return append_labelled("layer", copies)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domigrid.functions import crs, geometry, named
+from domigrid.operators.layout import cluster_in_degrees
 from domigrid.operators.notation import (
     geometry_from_wkt,
     geometry_to_geojson,
@@ -11,7 +12,7 @@ from domigrid.operators.notation import (
     nested_to_json,
 )
 from domigrid.operators.relational import append_labelled, first_per_key, flatten_nested
-from domigrid.runtime import in_parallel
+from domigrid.runtime import checkpoint, in_parallel
 from domigrid.sources.databases import CatalogSchema, Database, open_database
 from domigrid.sources.geojson import feature_text, read_geojson, write_geojson
 from domigrid.sources.store import Warehouse
@@ -20,6 +21,7 @@ from domigrid.sources.tables import SCHEMAS, Inputs
 HOME_COUNTRY = "MX"
 FLAT_TABLE = "open_addresses"
 EXTERNAL_TABLE = "open_addresses_extract"
+READ_PARTS = 4096
 
 TEXT_COLUMNS = ["postcode", "street", "number", "unit"]
 NESTED_COLUMNS = ["bbox", "address_levels", "sources"]
@@ -114,13 +116,18 @@ def extract_open_addresses(
 
 
 def load_into_database(addresses: DataFrame, warehouse: Warehouse, database: Database) -> DataFrame:
-    """Create the flat table in a database, and store its rows with the geometry rebuilt."""
+    """Create the flat table in a database, and store its rows by location, geometry rebuilt.
+
+    No column of a release is spread evenly, so the table gets one by which to split reads.
+    """
     flat = nested_to_json(geometry_to_wkt(addresses, "geometry", "geometry_wkt"), NESTED_COLUMNS)
+    part = named(read_part=f"int(pmod(xxhash64(id, version, geometry), {READ_PARTS}))")
     database.ensure()
-    database.create(FLAT_TABLE, flat.select(*FLAT_COLUMNS, *NESTED_COLUMNS, "geometry_wkt"))
-    loaded = database.read(FLAT_TABLE, split_by="version").hint("rebalance")
-    rebuilt = geometry_from_wkt(loaded, "geometry_wkt", crs.WGS84).drop("wkt")
-    return warehouse.table("open_addresses_spatial").replace(rebuilt)
+    database.create(FLAT_TABLE, flat.select(*FLAT_COLUMNS, *NESTED_COLUMNS, "geometry_wkt", *part))
+    loaded = database.read(FLAT_TABLE, split_by="read_part").drop("read_part").hint("rebalance")
+    rebuilt = checkpoint(geometry_from_wkt(loaded, "geometry_wkt", crs.WGS84).drop("wkt"))
+    stored = warehouse.table("open_addresses_spatial").replace(cluster_in_degrees(rebuilt, "id"))
+    return stored.select(*rebuilt.columns)
 
 
 def load_open_addresses(

@@ -10,10 +10,10 @@ from domigrid.operators.layers import reproject_layer
 from domigrid.operators.ordering import with_position
 from domigrid.operators.relational import append_labelled, evolve_columns
 from domigrid.plans.ingest.appending import ShapefileLoad
-from domigrid.plans.ingest.archives import stage_archives, staged_files
-from domigrid.runtime import checkpoint, in_parallel
-from domigrid.sources.archives import SHAPEFILE_ENDINGS, catalog_layers, expand_archives, layer_of
-from domigrid.sources.files import read_folder
+from domigrid.plans.ingest.archives import readable_members, stage_archives, staged_files
+from domigrid.runtime import checkpoint, in_parallel, scratch_folder
+from domigrid.sources.archives import SHAPEFILE_ENDINGS, expand_archives, layer_of
+from domigrid.sources.files import list_files
 from domigrid.sources.shapefiles import (
     bundle_files,
     field,
@@ -70,7 +70,7 @@ def postal_load(warehouse: Warehouse) -> ShapefileLoad:
 
 def postal_edition(inputs: Inputs) -> DataFrame:
     """The rows that the postal load gives from the table of downloaded files, unstored."""
-    bundles = folder_bundles(inputs.read("shape_files"), POSTAL_FOLDER)
+    bundles = folder_bundles(inputs.files("shape_files"), POSTAL_FOLDER)
     inspected = checkpoint(inspect_bundles(bundles))
     return _postal_rows(read_with_feature_ids(inspected, crs.NATIONAL, NAME_ORDER), inspected)
 
@@ -82,7 +82,7 @@ def load_postal_shapefiles(
 
     Returns each stored polygon's origin, postcode, ring counts and bounds.
     """
-    bundles = folder_bundles(read_folder(spark, folder, POSTAL_FOLDER), POSTAL_FOLDER)
+    bundles = folder_bundles(list_files(spark, folder, POSTAL_FOLDER), POSTAL_FOLDER)
     stored = postal_load(Warehouse(spark, out_dir)).run(bundles)
     measures = named(**_ring_counts(), **shapes.bounds(shapes.vertices("geom")))
     return stored.select("gid", *RECORD, "cp", *measures)
@@ -99,8 +99,8 @@ def load_loose_address_shapefiles(
     """Append the loose address shapefiles of a download folder to one table, past any bad file."""
     warehouse = Warehouse(spark, out_dir)
     table, log = warehouse.table("loose_addresses"), warehouse.table("loose_addresses_log")
-    bundles = folder_bundles(read_folder(spark, folder, ADDRESS_LAYER), ADDRESS_LAYER)
-    stored = ShapefileLoad(table, log, NAME_ORDER, _point_rows).run(bundles)
+    bundles = folder_bundles(list_files(spark, folder, ADDRESS_LAYER), ADDRESS_LAYER)
+    stored = ShapefileLoad(table, log, NAME_ORDER, _point_rows, points_only=True).run(bundles)
     return stored.select("gid", *RECORD, *ADDRESS_FIELDS, "geom.x", "geom.y")
 
 
@@ -128,7 +128,8 @@ def flexible_rows(
 def address_load(warehouse: Warehouse) -> ShapefileLoad:
     """The load of the main address table, whose fields are those of its first file."""
     table, log = warehouse.table("addresses"), warehouse.table("addresses_log")
-    return ShapefileLoad(table, log, NATURAL_ORDER, partial(flexible_rows, table=table))
+    rows = partial(flexible_rows, table=table)
+    return ShapefileLoad(table, log, NATURAL_ORDER, rows, points_only=True)
 
 
 def as_address_points(loaded: DataFrame) -> DataFrame:
@@ -138,15 +139,15 @@ def as_address_points(loaded: DataFrame) -> DataFrame:
 
 
 def load_address_shapefiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stage the delivered archives and load their address shapefiles into the main table.
+    """Stage a folder of archives and load their address shapefiles into the main table.
 
     Files go in natural order. The first readable one fixes the fields; in later ones, missing
     fields are null and extra ones dropped. Bad files are logged and add nothing.
     """
     warehouse = Warehouse(spark, out_dir)
-    staged = stage_archives(Inputs(spark, data_dir).spread("address_archives"), warehouse)
+    staged = stage_archives(list_files(spark, folder), warehouse)
     stored = address_load(warehouse).run(layer_bundles(staged, ADDRESS_LAYER))
     return as_address_points(stored).select("gid", *RECORD, *ADDRESS_FIELDS, "geom.x", "geom.y")
 
@@ -161,15 +162,41 @@ def resume_load(bundles: DataFrame, warehouse: Warehouse, start_at: str | None)
     return report.select("source_file", "position", "run", "n_rows", "first_gid", "last_gid")
 
 
-def resume_address_load(
-    spark: SparkSession, data_dir: str, out_dir: str, start_at: str
-) -> DataFrame:
+def resume_address_load(spark: SparkSession, folder: str, out_dir: str, start_at: str) -> DataFrame:
     """Restart an interrupted address load from a named file, without losing or doubling rows.
 
-    The table ends up as after an uninterrupted load. An unknown name loads nothing and warns.
+    The table ends up as after an uninterrupted load of the archives in ``folder``. An unknown name
+    loads nothing and warns, and one that would skip an unfinished file is refused.
     """
-    bundles = layer_bundles(staged_files(Inputs(spark, data_dir)), ADDRESS_LAYER)
-    return resume_load(checkpoint(bundles), Warehouse(spark, out_dir), start_at)
+    warehouse = Warehouse(spark, out_dir)
+    staged = warehouse.table("staged_files")
+    files = staged.read() if staged.exists() else stage_archives(list_files(spark, folder), warehouse)
+    return resume_load(checkpoint(layer_bundles(files, ADDRESS_LAYER)), warehouse, start_at)
+
+
+def extend_address_table(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    load_month: str | None = None,
+    table: str = "address_register",
+) -> DataFrame:
+    """Append the address shapefiles of a growing folder that a stored table does not have yet.
+
+    New ids go on from the table's highest, and stored rows never change. New rows are marked with
+    the month of the date ``load_month``, by default today. A run may fail at any moment.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    month = F.trunc(F.lit(load_month).cast("date") if load_month else F.current_date(), "month")
+
+    def rows(features: DataFrame, inspected: DataFrame) -> DataFrame:
+        points = _point_rows(features, inspected)
+        return points.select("gid", month.alias("load_month"), *RECORD, *ADDRESS_FIELDS, "geom")
+
+    target, log = warehouse.table(table), warehouse.table(f"{table}_log")
+    load = ShapefileLoad(target, log, NATURAL_ORDER, rows, points_only=True)
+    stored = load.run(bundle_files(list_files(spark, folder), "path"))
+    return stored.select("*", "geom.x", "geom.y").drop("geom")
 
 
 def thematic_features(inspected: DataFrame) -> DataFrame:
@@ -222,10 +249,15 @@ def load_thematic_layers(
     return stored.select("layer", *RECORD, "cvegeo", "name", "geom.kind", *measures)
 
 
+def archived_bundles(archives: DataFrame) -> DataFrame:
+    """All shapefiles inside nested archives, by name without folders."""
+    members, folder = expand_archives(archives, SHAPEFILE_ENDINGS), scratch_folder(archives.sparkSession)
+    return bundle_files(readable_members(archives, members, folder), "file_name")
+
+
 def inspect_official_files(archives: DataFrame) -> DataFrame:
     """The inspected state and municipality shapefiles inside nested official archives."""
-    members = catalog_layers(expand_archives(archives, SHAPEFILE_ENDINGS))
-    bundles = bundle_files(members, "file_name")
+    bundles = archived_bundles(archives)
     return inspect_bundles(bundles.where(F.col("source_file").isin(*OFFICIAL_LAYERS)))
 
 
@@ -256,7 +288,7 @@ def load_official_boundaries(
     spark: SparkSession, folder: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the state and municipality layers from a folder of official archives, unrepaired."""
-    stored = store_official_boundaries(read_folder(spark, folder), Warehouse(spark, out_dir))
+    stored = store_official_boundaries(list_files(spark, folder), Warehouse(spark, out_dir))
     ring_areas = f"transform({shapes.rings('geom')}, _ring -> -{shapes.signed_area('_ring')})"
     measures = named(**_ring_counts(), area_m2=shapes.total(ring_areas))
     return stored.select("layer", "record_no", "cvegeo", "nomgeo", "geom.srid", *measures)
@@ -268,7 +300,7 @@ def shapefile_load_ledger(
     """Record for each loose or archived shapefile if it loads, with how many rows, or why not."""
     inputs = Inputs(spark, data_dir)
     origins = {
-        "folder": bundle_files(inputs.read("shape_files"), "path"),
+        "folder": bundle_files(inputs.files("shape_files"), "path"),
         "archive": bundle_files(staged_files(inputs), "file_name"),
     }
     ledgers = {name: ledger_of(inspect_bundles(bundles)) for name, bundles in origins.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from domigrid.functions import crs, geometry, named, text
 from domigrid.operators import grid
 from domigrid.operators.containment import count_within
-from domigrid.operators.layers import measure_area, repair_layer
+from domigrid.operators.layers import measure_area, mend_shapes
 from domigrid.operators.proximity import SiteIndex, zero_if_touching
 from domigrid.plans.ingest import shapefiles
 from domigrid.plans.ingest.archives import staged_files
@@ -63,7 +63,7 @@ def addresses_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
     points, blocks = in_parallel(
         spark,
         lambda: checkpoint(addresses.select("geom")),
-        lambda: checkpoint(measure_area(repair_layer(blocks), "area_m2")),
+        lambda: checkpoint(measure_area(mend_shapes(blocks), "area_m2")),
     )
     density = "try_divide(10000 * n_addresses, area_m2) AS per_hectare"
     counted = count_within(points, blocks, "n_addresses")

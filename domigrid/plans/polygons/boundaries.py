@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from domigrid.functions import named, shapes, text
 from domigrid.operators.containment import join_within
 from domigrid.operators.graph import ancestor_chains
-from domigrid.operators.layers import clip_to, measure_area, repair_layer
+from domigrid.operators.layers import clip_to, measure_area, mend_shapes
 from domigrid.operators.overlay import join_intersects
 from domigrid.operators.relational import append_labelled, first_per_key, least_per_key
 from domigrid.plans.ingest.shapefiles import inspect_official_files, official_boundaries
@@ -41,7 +41,7 @@ def boundary_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shape_changes(editions: DataFrame) -> DataFrame:
     """Per municipal code: both names, the kind of change, and how well the shapes agree."""
-    repaired = measure_area(repair_layer(deal_out(editions, "cvegeo")))
+    repaired = measure_area(mend_shapes(deal_out(editions, "cvegeo")))
     version = "first(struct(nomgeo, area, geom)) FILTER (WHERE edition = '{}')"
     paired = (
         repaired.groupBy("cvegeo")

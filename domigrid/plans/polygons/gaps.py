@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from domigrid.functions import columns, crs, double, named, shapes, text
 from domigrid.operators import grid
 from domigrid.operators.dissolve import dissolve, erase
-from domigrid.operators.layers import measure_area, repair_layer
+from domigrid.operators.layers import measure_area, mend_shapes
 from domigrid.operators.relational import filter_once, first_per_key
 from domigrid.plans.polygons.neighbours import known_postcodes
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
@@ -74,7 +74,7 @@ def sliver_fills(polygons: DataFrame, width: float) -> DataFrame:
     spans = ", ".join(shapes.multipolygon(ring, crs.NATIONAL) for ring in rings)
     strips = filter_once(facing, "a_from < a_to AND b_from < b_to")
     strips = strips.selectExpr("a.gid", f"explode(array({spans})) AS geom")
-    return dissolve(checkpoint(repair_layer(strips)), ["gid"])
+    return dissolve(checkpoint(mend_shapes(strips)), ["gid"])
 
 
 def clean_coverage(polygons: DataFrame, width: float) -> DataFrame:

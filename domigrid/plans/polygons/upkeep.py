@@ -6,14 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import crs, named, shapes
-from domigrid.operators.layers import (
-    audit_validity,
-    keep_valid,
-    repair_layer,
-    reproject_layer,
-    simplify_layer,
-)
-from domigrid.operators.relational import append_labelled
+from domigrid.operators.layers import keep_valid, mend_shapes, reproject_layer
+from domigrid.operators.relational import append_labelled, update_where
+from domigrid.operators.validity import audit_validity, repair_layer, simplify_layer
 from domigrid.runtime import checkpoint, deal_out, in_parallel
 from domigrid.sources.geojson import feature_text, write_geojson
 from domigrid.sources.store import Warehouse
@@ -27,7 +22,7 @@ SIMPLIFY_METRES = 50.0
 
 def clean_postal_polygons(inputs: Inputs) -> DataFrame:
     """The postal polygons with invalid shapes repaired, unstored."""
-    return repair_layer(inputs.spread("postal_polygons"))
+    return mend_shapes(inputs.spread("postal_polygons"))
 
 
 def valid_municipalities(inputs: Inputs) -> DataFrame:
@@ -51,18 +46,25 @@ def _input_features(inputs: Inputs, names: list[str], id_name: str) -> DataFrame
     return deal_out(_features({name: inputs.read(name) for name in names}, id_name), id_name)
 
 
-def _store_changed(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    changes: dict[str, Callable[[DataFrame], DataFrame]],
-    tag: str,
-) -> dict[str, DataFrame]:
-    def store(name: str) -> DataFrame:
-        return warehouse.table(f"{name}_{tag}").replace(changes[name](inputs.spread(name)))
+def store_cleaned(layer: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Store a repaired layer. A shape that defies repair is set aside, and null in its row."""
+    repaired = checkpoint(repair_layer(layer, flag="was_valid", problem="problem"))
+    cleaned = update_where(repaired, {"geom": "NULL"}, "problem IS NOT NULL").drop("problem")
+    warehouse.table(f"{name}_unrepaired").replace(repaired.where("problem IS NOT NULL"))
+    return warehouse.table(f"{name}_clean").replace(cleaned)
 
-    return dict(
-        zip(changes, in_parallel(inputs.spark, *(partial(store, name) for name in changes)))
-    )
+
+def _store_moved(layer: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Store a reprojected layer. A shape with a vertex off the map is set aside, and null."""
+    warehouse.table(f"{name}_off_the_map").replace(layer.where(crs.is_off_the_map("geom")))
+    return warehouse.table(f"{name}_moved").replace(reproject_layer(layer, OTHER_SRID[name]))
+
+
+def _store_each(
+    inputs: Inputs, warehouse: Warehouse, names: list[str], store: Callable
+) -> dict[str, DataFrame]:
+    actions = (partial(store, inputs.spread(name), warehouse, name) for name in names)
+    return dict(zip(names, in_parallel(inputs.spark, *actions)))
 
 
 def clean_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,8 +72,8 @@ def clean_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Returns for each row whether its shape was valid, and the area, parts and holes that it has now.
     """
-    changes = dict.fromkeys(REPAIRED_LAYERS, partial(repair_layer, flag="was_valid"))
-    stored = _store_changed(Inputs(spark, data_dir), Warehouse(spark, out_dir), changes, "clean")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    stored = _store_each(inputs, warehouse, REPAIRED_LAYERS, store_cleaned)
     measures = named(
         area=shapes.area("geom"), n_parts=shapes.n_parts("geom"), n_holes=shapes.n_holes("geom")
     )
@@ -105,8 +107,8 @@ def reproject_polygon_layers(
 
     Only vertices move. Returns each shape's new SRID and the bounds and mean of its vertices.
     """
-    changes = {name: partial(reproject_layer, srid=srid) for name, srid in OTHER_SRID.items()}
-    stored = _store_changed(Inputs(spark, data_dir), Warehouse(spark, out_dir), changes, "moved")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    stored = _store_each(inputs, warehouse, list(OTHER_SRID), _store_moved)
     means = {f"mean_{a}": f"try_divide({shapes.total(f'points.{a}')}, size(points))" for a in "xy"}
     summary = named(n_vertices="array_size(points)", **shapes.bounds("points"), **means)
     features = _features(stored, "feature_id", f"{shapes.vertices('geom')} AS points")
@@ -120,7 +122,8 @@ def simplify_boundaries(
 
     Every shape stays valid and keeps its parts and holes; neighbours need not stay aligned.
     """
-    valid = keep_valid(_input_features(Inputs(spark, data_dir), PROJECTED_LAYERS, "gid"))
+    audited = audit_validity(_input_features(Inputs(spark, data_dir), PROJECTED_LAYERS, "gid"))
+    valid = audited.where(f"is_valid AND {shapes.has_polygons('geom')}")
     counted = valid.selectExpr("*", f"{shapes.n_vertices('geom')} AS n_before")
     after = named(
         n_after=shapes.n_vertices("geom"), max_error_m="max_error", wkt=shapes.to_wkt("geom")

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.keys import check_primary_key
-from domigrid.operators.layers import repair_layer
+from domigrid.operators.layers import mend_shapes
 from domigrid.operators.tiles import MeasuredLayer, measure_layer
 from domigrid.plans.ingest import shapefiles
 from domigrid.plans.ingest.archives import stage_archives
 from domigrid.plans.ingest.jurisdictions import REGISTER_TABLES, has_label_prefix
 from domigrid.plans.polygons import naming
 from domigrid.plans.product.export import PRODUCT_TABLE, publish_product
-from domigrid.plans.product.validation import STAGING_TABLE, build_staging, validate_stored
+from domigrid.plans.product.validation import STAGING_TABLE, project_addresses, store_validated
 from domigrid.runtime import deal_out, in_parallel
-from domigrid.sources.files import read_folder
+from domigrid.sources.files import list_files
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
@@ -45,7 +45,7 @@ class AddressBuild:
         return measure_layer(self.register_zones)
 
     def clean(self) -> None:
-        repaired = repair_layer(deal_out(self.postal_polygons, "gid"))
+        repaired = mend_shapes(deal_out(self.postal_polygons, "gid"))
         self.warehouse.table(CLEAN_TABLE).replace(repaired)
 
     def name(self) -> None:
@@ -61,20 +61,23 @@ class AddressBuild:
         table = self.warehouse.table(naming.NAMED_TABLE)
         table.replace(naming.patch_orphans(table.read(), self._prepared_register))
 
-    def stage(self) -> None:
-        build_staging(self.addresses, self.warehouse.table(STAGING_TABLE))
+    def _index(self) -> PolygonIndex:
+        polygons = self.warehouse.table(naming.NAMED_TABLE).read()
+        return PolygonIndex(polygons.select("gid", "cp", *naming.NAMES, "geom"))
 
     def validate(self) -> None:
-        polygons = self.warehouse.table(naming.NAMED_TABLE).read()
-        index = PolygonIndex(polygons.select("gid", "cp", *naming.NAMES, "geom"))
-        validate_stored(self.warehouse.table(STAGING_TABLE), index)
+        table = self.warehouse.table(STAGING_TABLE)
+        store_validated(table.read(), self._index(), table, is_arranged=True)
 
     def export(self) -> DataFrame:
         validated = self.warehouse.table(STAGING_TABLE).read()
         return publish_product(validated, self.warehouse.table(PRODUCT_TABLE))
 
     def run(self, start_at: str = STAGES[0]) -> DataFrame:
-        """Run the stages from ``start_at`` on, and return the published rows."""
+        """Run the stages from ``start_at`` on, and return the published rows.
+
+        Where staging and validation are both due, the addresses are written once for the two.
+        """
         if start_at not in STAGES:
             raise ValueError(f"Unknown stage {start_at!r}; choose from {STAGES}")
         due = STAGES[STAGES.index(start_at) :]
@@ -84,13 +87,19 @@ class AddressBuild:
                 if stage.__name__ in due:
                     stage()
 
+        table, staging = self.warehouse.table(STAGING_TABLE), project_addresses(self.addresses)
+        is_fresh = "stage" in due or ("validate" in due and not table.exists())
         in_parallel(
             self.warehouse.spark,
             lambda: run_due(self.clean, self.name),
-            lambda: run_due(self.stage),
+            lambda: is_fresh and check_primary_key(staging, "gid"),
             lambda: "patch" in due and self._prepared_register,
         )
-        run_due(self.patch, self.validate)
+        run_due(self.patch)
+        if is_fresh:
+            store_validated(staging, self._index(), table)
+        else:
+            run_due(self.validate)
         return self.export()
 
 
@@ -118,29 +127,22 @@ def run_address_build(
     ).run(start_at)
 
 
-def build_product_from_files(
-    spark: SparkSession, folder: str, register_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Go from raw zip and shapefile deliveries to the published address CSV in one run.
-
-    ``folder`` has the subfolders ``address_archives``, ``shape_files`` and ``boundary_archives``,
-    and ``register_dir`` the two register tables. Unreadable files are logged and add nothing. A
-    restart with the same ``out_dir`` does not load finished files again.
-    """
-    warehouse = Warehouse(spark, out_dir)
+def load_delivery(warehouse: Warehouse, folder: str, register_dir: str) -> list[DataFrame]:
+    """Store a delivery's tables; return its addresses, polygons, official and register zones."""
+    spark = warehouse.spark
 
     def load_addresses() -> DataFrame:
-        staged = stage_archives(read_folder(spark, f"{folder}/{ARCHIVE_FOLDER}"), warehouse)
+        staged = stage_archives(list_files(spark, f"{folder}/{ARCHIVE_FOLDER}"), warehouse)
         bundles = shapefiles.layer_bundles(staged, shapefiles.ADDRESS_LAYER)
         return shapefiles.as_address_points(shapefiles.address_load(warehouse).run(bundles))
 
     def load_polygons() -> DataFrame:
-        files = read_folder(spark, f"{folder}/{DOWNLOAD_FOLDER}", shapefiles.POSTAL_FOLDER)
+        files = list_files(spark, f"{folder}/{DOWNLOAD_FOLDER}", shapefiles.POSTAL_FOLDER)
         bundles = shapefiles.folder_bundles(files, shapefiles.POSTAL_FOLDER)
         return shapefiles.postal_load(warehouse).run(bundles)
 
     def load_boundaries() -> DataFrame:
-        archives = read_folder(spark, f"{folder}/{BOUNDARY_FOLDER}")
+        archives = list_files(spark, f"{folder}/{BOUNDARY_FOLDER}")
         layers = shapefiles.store_official_boundaries(archives, warehouse)
         layers = layers.withColumnRenamed("record_no", "gid")
         return naming.official_zones(
@@ -154,5 +156,17 @@ def build_product_from_files(
             copies.append(check_primary_key(copy, "osm_id"))
         return naming.register_zones(*copies)
 
-    loaded = in_parallel(spark, load_addresses, load_polygons, load_boundaries, load_register)
-    return AddressBuild(warehouse, *loaded).run()
+    return in_parallel(spark, load_addresses, load_polygons, load_boundaries, load_register)
+
+
+def build_product_from_files(
+    spark: SparkSession, folder: str, register_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Go from raw zip and shapefile deliveries to the published address CSV in one run.
+
+    ``folder`` has the subfolders ``address_archives``, ``shape_files`` and ``boundary_archives``,
+    and ``register_dir`` the two register tables. Unreadable files are logged and add nothing. A
+    restart with the same ``out_dir`` does not load finished files again.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    return AddressBuild(warehouse, *load_delivery(warehouse, folder, register_dir)).run()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import crs, named, text
-from domigrid.operators.relational import first_per_key
+from domigrid.operators.relational import filter_once, first_per_key
 from domigrid.plans.polygons.naming import NAMES, postcode_names
 from domigrid.plans.polygons.neighbours import known_postcodes
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
@@ -14,14 +14,15 @@ from domigrid.sources.tables import Inputs
 
 def filed_addresses(inputs: Inputs) -> DataFrame:
     """Addresses by best known real ``postcode`` and folded ``street``, with house ``value``."""
-    folded = located_addresses(inputs).selectExpr(
+    coded = located_addresses(inputs).selectExpr("*", "coalesce(polygon.cp, cp) AS postcode")
+    folded = filter_once(coded, text.is_real_postcode("postcode")).selectExpr(
         "gid",
-        "coalesce(polygon.cp, cp) AS postcode",
+        "postcode",
         f"{text.fold(text.compose_street())} AS street",
         f"{text.fold('numext')} AS number",
         "geom",
     )
-    filed = folded.where(f"{text.is_real_postcode('postcode')} AND street <> ''")
+    filed = folded.where("street <> ''")
     return filed.selectExpr("* EXCEPT (number)", f"{text.house_value('number')} AS value")
 
 

@@ -28,6 +28,17 @@ def merge_edition(target: DataFrame, edition: DataFrame) -> DataFrame:
     return kept.unionByName(arrivals).select(*target.columns)
 
 
+def _unmerged(inputs: Inputs) -> DataFrame:
+    base = ["'base' AS origin", "gid AS source_gid", "cp", "'kept' AS action", "geom"]
+    return inputs.read("postal_polygons").selectExpr(*base)
+
+
+def merged_index(merged: DataFrame) -> PolygonIndex:
+    """A merged table as an index in which edition rows win overlaps, and then the lowest id."""
+    precedence = "struct(origin = 'base' AS is_old, source_gid) AS precedence"
+    return PolygonIndex(merged.selectExpr(precedence, "cp", "geom"))
+
+
 def merge_postal_edition(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -37,11 +48,10 @@ def merge_postal_edition(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     table = warehouse.table("postal_polygons_current")
-    base = ["'base' AS origin", "gid AS source_gid", "cp", "'kept' AS action", "geom"]
     edition, _ = in_parallel(
         spark,
         lambda: checkpoint(postal_edition(inputs)),
-        lambda: table.exists() or table.replace(inputs.read("postal_polygons").selectExpr(*base)),
+        lambda: table.exists() or table.replace(_unmerged(inputs)),
     )
     merged, _ = in_parallel(
         spark,
@@ -58,15 +68,19 @@ def _edition_index(inputs: Inputs) -> PolygonIndex:
 def postcode_edition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a delivered edition: how many addresses it would move from which postcode to which.
 
-    Nothing is stored. ``share`` is of all the addresses that have the earlier postcode, so the
-    result also serves as a table for converting figures kept by postcode.
+    Addresses are located in the table that ``merge_postal_edition`` would store, with edition rows
+    winning overlaps; nothing is stored. ``share`` is of all the addresses that have the earlier
+    postcode, so the result also serves as a table for converting figures kept by postcode.
     """
     inputs = Inputs(spark, data_dir)
-    located, edition = in_parallel(
-        spark, lambda: located_addresses(inputs), lambda: _edition_index(inputs)
-    )
-    move = named(postcode_before="polygon.cp", postcode_after="coalesce(newer, polygon).cp")
-    counts = edition.locate(located, "newer").groupBy(*move).agg(*named(n_addresses="count(*)"))
+
+    def after_merging() -> PolygonIndex:
+        edition = checkpoint(postal_edition(inputs).where("cp IS NOT NULL"))
+        return merged_index(merge_edition(_unmerged(inputs), edition))
+
+    located, merged = in_parallel(spark, lambda: located_addresses(inputs), after_merging)
+    move = named(postcode_before="polygon.cp", postcode_after="newer.cp")
+    counts = merged.locate(located, "newer").groupBy(*move).agg(*named(n_addresses="count(*)"))
     share = "n_addresses / sum(n_addresses) OVER (PARTITION BY postcode_before) AS share"
     return counts.selectExpr("*", share).where("postcode_before IS DISTINCT FROM postcode_after")
 

@@ -6,6 +6,7 @@ from domigrid.operators.layers import extract_coordinates
 from domigrid.plans.product.validation import (
     named_index,
     project_addresses,
+    stored_validation,
     validate_postcodes,
     validated_addresses,
 )
@@ -47,11 +48,13 @@ def export_address_product(
 ) -> DataFrame:
     """Publish all addresses as ordered CSV with latitude, longitude and the best known postcode.
 
-    Returns the records as parsed back from the files, each with its position there.
+    Returns the records as parsed back from the files, each with its position there. If ``out_dir``
+    holds a validated staging table, that is all that is read.
     """
-    validated = checkpoint(validated_addresses(Inputs(spark, data_dir)))
-    published = publish_product(validated, Warehouse(spark, out_dir).table(PRODUCT_TABLE))
-    return number_rows(published, "row_no")
+    warehouse = Warehouse(spark, out_dir)
+    if (validated := stored_validation(warehouse)) is None:
+        validated = checkpoint(validated_addresses(Inputs(spark, data_dir)))
+    return number_rows(publish_product(validated, warehouse.table(PRODUCT_TABLE)), "row_no")
 
 
 def sample_address_product(

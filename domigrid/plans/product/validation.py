@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from domigrid.functions import named, shapes, text
 from domigrid.operators.containment import PolygonIndex, join_within
 from domigrid.operators.keys import check_primary_key
-from domigrid.operators.layout import cluster_by_cell, cluster_within_files, in_window, join_windows
+from domigrid.operators.layout import (
+    cluster_by_cell,
+    cluster_within_files,
+    deal_by_cell,
+    in_window,
+    join_windows,
+)
 from domigrid.operators.relational import evolve_columns, update_where
 from domigrid.plans.polygons.naming import NAMES, named_postal_polygons
 from domigrid.runtime import in_parallel
@@ -57,9 +63,23 @@ def validate_postcodes(
     )
 
 
-def validate_stored(table: StoredTable, index: PolygonIndex) -> DataFrame:
-    """Validate the stored staging table in place, keeping each file in location order."""
-    return table.replace(cluster_within_files(validate_postcodes(table.read(), index)))
+def store_validated(
+    staging: DataFrame, index: PolygonIndex, table: StoredTable, is_arranged: bool = False
+) -> DataFrame:
+    """Validate addresses and store them arranged by location, with a single write.
+
+    A join that shuffles the addresses would undo their arrangement, so it then comes first.
+    """
+    if not index.leaves_points_in_place:
+        return table.replace(cluster_by_cell(validate_postcodes(staging, index)))
+    arranged = staging if is_arranged else deal_by_cell(staging)
+    return table.replace(cluster_within_files(validate_postcodes(arranged, index)))
+
+
+def stored_validation(warehouse: Warehouse) -> DataFrame | None:
+    """The staging table of a warehouse, if it is there and has been validated."""
+    table = warehouse.table(STAGING_TABLE)
+    return table.read() if table.exists() and "postcode_validado" in table.read().columns else None
 
 
 def named_index(inputs: Inputs) -> PolygonIndex:
@@ -103,12 +123,13 @@ def validate_address_postcodes(
     compares exact text and is null if either postcode is. The staging table is built if absent.
     """
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(STAGING_TABLE)
+    is_stored = table.exists()
+    staging = table.read() if is_stored else project_addresses(inputs.read("address_points"))
     index, _ = in_parallel(
-        spark,
-        lambda: named_index(inputs),
-        lambda: table.exists() or build_staging(inputs.read("address_points"), table),
+        spark, lambda: named_index(inputs), lambda: is_stored or check_primary_key(staging, "gid")
     )
-    return validate_stored(table, index).select("gid", "postcode_original", *VALIDATION_COLUMNS)
+    validated = store_validated(staging, index, table, is_arranged=is_stored)
+    return validated.select("gid", "postcode_original", *VALIDATION_COLUMNS)
 
 
 def points_within_polygons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domigrid.functions import named, text
-from domigrid.plans.product.validation import postcode_pair_counts, validated_addresses
+from domigrid.plans.product.validation import (
+    postcode_pair_counts,
+    stored_validation,
+    validated_addresses,
+)
 from domigrid.runtime import checkpoint_measured
+from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
 LOG = logging.getLogger(__name__)
@@ -43,13 +48,19 @@ def outcome_counts(*names: str, weight: str = "1") -> list:
     return named(**{name: f"coalesce(sum(IF({COUNTED[name]}, {weight}, 0)), 0)" for name in names})
 
 
-def postcode_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_quality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count null and all-zero source postcodes and the outcomes of validation, with their shares.
 
     Every zero postcode should be an orphan or a conflict. If not, a polygon itself carries a zero
-    postcode, and a warning gives the difference.
+    postcode, and a warning gives the difference. If ``out_dir`` holds a validated staging table,
+    that is all that is read.
     """
-    pairs = postcode_pair_counts(Inputs(spark, data_dir))
+    if (validated := stored_validation(Warehouse(spark, out_dir))) is None:
+        pairs = postcode_pair_counts(Inputs(spark, data_dir))
+    else:
+        pairs = validated.selectExpr("*", "1 AS n_addresses")
     counts, check = checkpoint_measured(
         pairs.agg(*outcome_counts(*COUNTED, weight="n_addresses")),
         difference="sum(n_zero - n_zero_orphans - n_zero_conflicts)",

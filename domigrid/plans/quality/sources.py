@@ -73,8 +73,10 @@ def check_geometry_types(
 
     def check(name: str) -> DataFrame:
         checked = check_geometry_type(inputs.read(name), *DEMANDED_TYPES[name])
-        warehouse.table(f"{name}_nonconforming").replace(checked.where("NOT conforms"))
-        return checked.select("kind", "srid", "conforms")
+        odd = "IF(conforms, NULL, struct(*)) AS odd"
+        checked = checkpoint(checked.selectExpr("kind", "srid", "conforms", odd))
+        warehouse.table(f"{name}_nonconforming").replace(checked.where("NOT conforms").select("odd.*"))
+        return checked.drop("odd")
 
     layers = in_parallel(spark, *(partial(check, name) for name in DEMANDED_TYPES))
     kinds = append_labelled("layer", dict(zip(DEMANDED_TYPES, layers)))

@@ -1,88 +1,141 @@
 """Nested zip deliveries: unpack them on the executors and sort their members into layers."""
 
+import hashlib
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from domigrid.operators.relational import first_per_key
+from domigrid.runtime import deal_out
+from domigrid.sources.files import open_file, qualified, with_handle, write_file
 
 MAX_DEPTH = 3
 BYTES_PER_BATCH = 32 * 2**20
+MEMBERS_PER_TASK = 64
 
 # The files that make up a shapefile, and the layer that each ending of their stem stands for.
 SHAPEFILE_ENDINGS = (".shp", ".shx", ".dbf", ".prj", ".cpg", ".shp.xml")
 LAYERS = {"ne": "direccion", "v": "vial", "m": "manzana", "as": "asentamiento"}
 
 MEMBER_SCHEMA = """archive string, member_no bigint, member_path string, file_name string,
-    depth int, size_bytes bigint, status string, content binary"""
-_MEMBER_TYPES = ("string", "int64", "string", "string", "int32", "int64", "string", "binary")
+    depth int, size_bytes bigint, status string, origin string, entries array<int>, content binary"""
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
 _READ_ERRORS = (*_ZIP_ERRORS, EOFError, OSError, RuntimeError, ValueError)
 
 
-def _open_if_complete(content: bytes) -> zipfile.ZipFile | None:
+def _open_if_complete(file: io.IOBase) -> zipfile.ZipFile | None:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        starts_as_zip = file.read(2) == b"PK"
+        archive = zipfile.ZipFile(file)
         # What is left of a cut zip may end in a whole inner zip, whose directory then starts late.
         start = min(
             (entry.header_offset for entry in archive.infolist()), default=archive.start_dir
         )
-        is_cut = start != 0 and content.startswith(b"PK")
-        return None if is_cut or archive.testzip() else archive
+        return None if (start != 0 and starts_as_zip) or archive.testzip() else archive
     except _READ_ERRORS:
         return None
 
 
 def _walk(
-    content: bytes, trail: tuple[str, ...], max_depth: int, endings: tuple
-) -> Iterator[tuple]:
-    """A zip and everything in it as (names from the outside in, size, status, content)."""
-    archive = _open_if_complete(content)
-    yield trail, len(content), "opened" if archive else "unreadable", None
-    for entry in archive.infolist() if archive else ():
-        inner = (*trail, entry.filename)
+    file: io.IOBase, size: int, trail: tuple[tuple[int, str], ...], max_depth: int
+) -> Iterator[tuple[tuple, int, str, Callable[[], bytes] | None]]:
+    """A zip and all in it as (entry numbers and names from the outside in, size, status, reader)."""
+    archive = _open_if_complete(file)
+    yield trail, size, "opened" if archive else "unreadable", None
+    for number, entry in enumerate(archive.infolist() if archive else ()):
+        inner = (*trail, (number, entry.filename))
         if entry.filename.endswith(".zip") and len(inner) < max_depth:
-            yield from _walk(archive.read(entry), inner, max_depth, endings)
+            yield from _walk(io.BytesIO(archive.read(entry)), entry.file_size, inner, max_depth)
         elif not entry.is_dir():
             status = "too_deep" if entry.filename.endswith(".zip") else "file"
-            wanted = entry.filename.endswith(endings)
-            yield inner, entry.file_size, status, archive.read(entry) if wanted else None
+            yield inner, entry.file_size, status, partial(archive.read, entry)
 
 
 def expand_archives(
     archives: DataFrame, endings: tuple[str, ...] = (), max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """One row per archive (``file_name``, ``content``) and per member, through nested zips.
+    """One row per archive of a listing or a table of files, and per member, through nested zips.
 
-    ``status`` is ``opened``, ``unreadable`` or ``too_deep`` for a zip and ``file`` otherwise.
-    Only members whose name has one of the ``endings`` carry their content.
+    ``status`` is ``opened``, ``unreadable`` or ``too_deep`` for a zip and ``file`` otherwise. A
+    member whose name has one of the ``endings`` has the ``entries`` that lead to it from the
+    archive's ``origin``. It carries its ``content`` only if the archive came from a table.
     """
-
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows), _MEMBER_TYPES)]
-        return pa.record_batch(arrays, [field.split()[0] for field in MEMBER_SCHEMA.split(",")])
+    row_type = to_arrow_type(DataType.fromDDL(MEMBER_SCHEMA))
+
+    def members_of(name: str, location: str | None, content: bytes | None) -> Iterator[tuple]:
+        with open_file(location, content) as file:
+            for number, (trail, size, status, read) in enumerate(
+                _walk(file, file.size(), (), max_depth)
+            ):
+                entries, names = zip(*trail) if trail else ((), ())
+                file_name = names[-1].rsplit("/", 1)[-1] if trail else name
+                is_wanted = read is not None and file_name.endswith(endings)
+                kept = (entries, None if location else read()) if is_wanted else (None, None)
+                place = ("!".join(names), file_name, len(trail))
+                yield name, number, *place, size, status, location, *kept
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                members = enumerate(_walk(content.as_py(), (), max_depth, endings))
-                for number, (trail, size, status, kept) in members:
-                    file_name = trail[-1].rsplit("/", 1)[-1] if trail else name
-                    place = ("!".join(trail), file_name, len(trail))
-                    rows.append((name, number, *place, size, status, kept))
-                    if (held := held + size) >= BYTES_PER_BATCH:
-                        yield as_batch(rows)
+            for name, handle in zip(batch["file_name"].to_pylist(), batch["file"]):
+                for row in members_of(name, **handle.as_py() or {"location": None, "content": b""}):
+                    rows.append(row)
+                    if (held := held + 256 + len(row[-1] or b"")) >= BYTES_PER_BATCH:
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                         rows, held = [], 0
-        if rows:
-            yield as_batch(rows)
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return with_handle(archives).select("file_name", "file").mapInArrow(unpack, MEMBER_SCHEMA)
+
+
+def _copy_out(origin: str, members: Iterator[dict], folder: str) -> Iterator[dict]:
+    """Stream members of one archive into files; each inner zip is opened once for its members."""
+    with open_file(origin) as file:
+        zips = {(): zipfile.ZipFile(file)}
+        for member in members:
+            *outer, last = member["entries"]
+            chain = [tuple(outer[:depth]) for depth in range(len(outer) + 1)]
+            zips = {key: zips[key] for key in chain if key in zips}
+            for key in chain[len(zips) :]:
+                parent = zips[key[:-1]]
+                zips[key] = zipfile.ZipFile(io.BytesIO(parent.read(parent.infolist()[key[-1]])))
+            archive, digest = zips[chain[-1]], hashlib.sha256()
+            location = f"{folder}/{member['layer'] or 'other'}/{quote(member['file_name'], '')}"
+            with archive.open(archive.infolist()[last]) as source:
+                blocks = iter(partial(source.read, BYTES_PER_BATCH), b"")
+                write_file(location, (digest.update(block) or block for block in blocks))
+            yield member | {"location": location, "sha256": digest.hexdigest()}
+
+
+def extract_members(catalog: DataFrame, folder: str) -> DataFrame:
+    """Write catalogued members of listed archives to one subfolder per layer, when evaluated.
+
+    The result lists them with their ``location`` and ``sha256``. Many tasks share a large archive.
+    """
+    folder = qualified(catalog.sparkSession, folder)
+    kept = catalog.select("file_name", "archive", "size_bytes", "layer").schema
+    schema = kept.add("location", "string").add("sha256", "string")
+    row_type = to_arrow_type(schema)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_archive = groupby(batch.to_pylist(), lambda member: member["origin"])
+            rows = [row for origin, own in by_archive for row in _copy_out(origin, own, folder)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return archives.select("file_name", "content").mapInArrow(unpack, MEMBER_SCHEMA)
+    shares = catalog.selectExpr("*", f"member_no DIV {MEMBERS_PER_TASK} AS share")
+    ordered = deal_out(shares, "origin", "share").sortWithinPartitions("origin", "member_no")
+    return ordered.mapInArrow(extract, schema)
 
 
 def stem(name: str) -> str:
@@ -101,6 +154,6 @@ def layer_of(name: str, layers: Mapping[str, str] = LAYERS) -> str:
 def catalog_layers(members: DataFrame, layers: Mapping[str, str] = LAYERS) -> DataFrame:
     """One member per file name, with its ``layer``: the last delivery of a name replaces others."""
     latest_first = ["archive DESC", "member_path DESC", "member_no DESC"]
-    kept = first_per_key(members.where("content IS NOT NULL"), ["file_name"], latest_first)
+    kept = first_per_key(members.where("entries IS NOT NULL"), ["file_name"], latest_first)
     layer = f"{layer_of('file_name', layers)} AS layer"
-    return kept.selectExpr("file_name", "archive", "size_bytes", "content", layer)
+    return kept.drop("member_path", "depth", "status").selectExpr("*", layer)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from domigrid.functions import named, text
 from domigrid.operators.ordering import total_before
+from domigrid.operators.skew import lookup_join
 from domigrid.runtime import checkpoint
 from domigrid.sources.store import StoredTable
 
@@ -28,6 +29,10 @@ NUMBER_FORMATS = {
 # Spark reads quoted empty text as null unless null is given another spelling: two noncharacters.
 _UNUSED_TEXT = "﷐﷑"
 
+_OPENS_FIELD = r'(\A|,)"(?:[^"]++|"")*+\z'
+_CLOSES_FIELD = r'\A(?:[^"]++|"")*+"(,|\r?\z)'
+_LINES_PER_BLOCK = 64
+
 
 def write_ordered_csv(rows: DataFrame, target: StoredTable, order_by: str) -> str:
     """Publish rows as part files that are in order when taken by name, and return their folder."""
@@ -40,39 +45,81 @@ def read_strict_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
 
 
-def number_rows(scan: DataFrame, into: str) -> DataFrame:
-    """Number a file scan's rows from 1 as they stand in the files, taken in natural name order."""
+def number_rows(scan: DataFrame, into: str, within_file: str | None = None) -> DataFrame:
+    """Number a file scan's rows from 1 as they stand in the files, taken in natural name order.
+
+    ``within_file`` names a second column to add, which starts again in each file.
+    """
     piece = "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS _piece"
     marked = checkpoint(scan.selectExpr("*", piece, "monotonically_increasing_id() AS _read"))
     pieces = marked.groupBy("_piece").agg(*named(_first="min(_read)", _size="count(*)"))
-    order = [text.natural_key("_piece.path"), "_piece"]
-    placed = marked.join(total_before(pieces, order, "_size", "_before"), "_piece")
-    return placed.selectExpr(f"_before + _read - _first + 1 AS {into}", *scan.columns)
-
-
-def _total_within_file(lines: DataFrame, amount: str, into: str) -> DataFrame:
-    running = total_before(lines, ["position"], amount, "_running")
-    at_start = running.groupBy("file_name").agg(F.min("_running").alias("_at_start"))
-    within = running.join(at_start, "file_name")
-    return within.selectExpr(*lines.columns, f"_running - _at_start AS {into}")
+    pieces = total_before(pieces, [text.natural_key("_piece.path"), "_piece"], "_size", "_before")
+    pieces = pieces.selectExpr("*", "min(_before) OVER (PARTITION BY _piece.path) AS _elsewhere")
+    number = "_before + _read - _first + 1"
+    restarted = [f"{number} - _elsewhere AS {within_file}"] if within_file else []
+    placed = lookup_join(marked, pieces, ["_piece"], "inner", ["_read"])
+    return placed.selectExpr(f"{number} AS {into}", *scan.columns, *restarted)
+
+
+def _n_commas(text: str) -> str:
+    """The commas outside quotes, in text that starts outside them."""
+    return f"""regexp_count(regexp_replace({text}, '"[^"]*+"?', ''), ',')"""
+
+
+def _possible_spans(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Stretches from a line that opens a quoted field to the next odd one, if that closes it."""
+    following = "OVER (PARTITION BY file ORDER BY line_id)"
+    odd = lines.where("""regexp_count(value, '"') % 2 = 1""").select(
+        "file",
+        "line_id",
+        *named(
+            opens=f"IF(value RLIKE r'{_OPENS_FIELD}', {_n_commas('value')}, NULL)",
+            closes=f"""IF(value RLIKE r'{_CLOSES_FIELD}', {_n_commas("'\"' || value")}, NULL)""",
+        ),
+    )
+    spans = odd.selectExpr(
+        "line_id AS first",
+        f"lead(line_id) {following} AS last",
+        f"opens + lead(closes) {following} AS n_commas",
+    )
+    blocks = f"explode(sequence(first DIV {_LINES_PER_BLOCK}, last DIV {_LINES_PER_BLOCK})) AS block"
+    return spans.where(f"n_commas < {n_fields}").selectExpr("first", "last", blocks)
+
+
+def _joined_records(lines: DataFrame, n_fields: int) -> DataFrame:
+    """The well-formed records of several lines: the ``line_id`` of each line, and their text."""
+    placed = lines.selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS block")
+    inside = lookup_join(placed, _possible_spans(lines, n_fields), ["block"], "inner", ["line_id"])
+    inside = inside.where("line_id BETWEEN first AND last")
+    n_commas = _n_commas("""IF(line_id = first, '', '"') || value""")
+    spans = inside.groupBy("file", "first", "last").agg(*named(n_commas=f"sum({n_commas})"))
+
+    # Where one line could both end a record and begin the next, every other stretch is a record.
+    in_order = "OVER (PARTITION BY file ORDER BY first)"
+    chained = spans.where(f"n_commas = {n_fields - 1}").selectExpr(
+        "*", f"row_number() {in_order} AS nth", f"lag(last) {in_order} <=> first AS goes_on"
+    )
+    ranks = chained.selectExpr("first", f"nth - max(IF(goes_on, 0, nth)) {in_order} AS rank")
+    records = inside.join(ranks.where("rank % 2 = 0"), "first").groupBy("first", "last")
+    text = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
+    each = records.agg(*named(text=text)).selectExpr("*", "explode(sequence(first, last)) AS line_id")
+    return each.selectExpr("line_id", "first", "IF(line_id = first, text, NULL) AS text")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
     """The unparsed records of CSV files: ``line_id``, ``file_name``, ``line_no`` and ``line``.
 
-    A line starts a record if evenly many quotes precede it in its file. Counting them across
-    splits lets many tasks read one file even though fields may hold line breaks.
+    A line that leaves a quote open is joined with the next ones only if they then make a record of
+    ``n_fields`` fields. Otherwise it stands alone, and reading goes on from the next line. Many
+    tasks read one file. ``line_no`` is the line of its file on which a record starts.
     """
-    scan = spark.read.text(path, lineSep="\n").withColumn("file_name", F.col("_metadata.file_name"))
-    lines = _total_within_file(number_rows(scan, "position"), "regexp_count(value, '\"')", "quotes")
-    ends_record = "int((quotes + regexp_count(value, '\"')) % 2 = 0)"
-    lines = _total_within_file(lines, ends_record, "records_before")
-    joined = r"array_join(sort_array(collect_list(struct(position, value))).value, '\n')"
-    return (
-        lines.groupBy("file_name", (F.col("records_before") + 1).alias("line_no"))
-        .agg(*named(line_id="min(position)", line=rf"regexp_replace({joined}, r'\r\z', '')"))
-        .select("line_id", "file_name", "line_no", "line")
-    )
+    scan = spark.read.text(path, lineSep="\n")
+    scan = scan.selectExpr("value", "_metadata.file_name", "xxhash64(_metadata.file_path) AS file")
+    lines = number_rows(scan, "line_id", within_file="line_no")
+    marked = lookup_join(lines, _joined_records(lines, n_fields), ["line_id"], "left", ["line_id"])
+    line = r"regexp_replace(coalesce(text, value), r'\r\z', '') AS line"
+    starts = marked.where("first IS NULL OR line_id = first")
+    return starts.selectExpr("line_id", "file_name", "line_no", line)
 
 
 def parse_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import uuid
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from domigrid.functions.shapes import SHAPE_TYPE
+from domigrid.operators.notation import shape_from_wkb, shape_to_wkb
 from domigrid.sources.store import Warehouse
 
+JDBC_SETTINGS = "spark.domigrid.jdbc."
+
 
 @dataclass(frozen=True)
 class CatalogSchema:
@@ -35,6 +40,10 @@ class CatalogSchema:
         """Create a table with the rows' columns and types; one that exists is an error."""
         rows.write.mode("errorifexists").saveAsTable(f"{self.name}.{table}")
 
+    def declare_key(self, table: str, column: str) -> None:
+        """Record a table's primary key; the catalog does not enforce it."""
+        self.spark.sql(f"ALTER TABLE {self.name}.{table} SET TBLPROPERTIES (primary_key = '{column}')")
+
     def register_external_table(self, table: str, folder: str) -> DataFrame:
         """Expose a Parquet folder as a table without copying it, or point that table at it."""
         name = f"{self.name}.{table}"
@@ -70,26 +79,53 @@ class JdbcDatabase:
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the numeric column ``split_by``."""
-        name, jdbc = self._qualified(table), self.spark.read.jdbc
-        if split_by is None:
-            return jdbc(self.url, name, properties=self.properties)
-        extremes = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) span'
-        low, high = jdbc(self.url, extremes, properties=self.properties).fillna(0).first()
-        return self.spark.read.jdbc(
-            self.url, name, split_by, low, high + 1, self.connections, properties=self.properties
-        )
+        name, jdbc = self._qualified(table), partial(self.spark.read.jdbc, self.url)
+        ranges = ()
+        if split_by is not None:
+            extremes = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) span'
+            low, high = jdbc(extremes, properties=self.properties).fillna(0).first()
+            ranges = (split_by, low, high + 1, self.connections)
+        rows = jdbc(name, *ranges, properties=self.properties)
+        for column, kind in rows.dtypes:
+            if kind == "binary" and (srid := f"{column}_srid") in rows.columns:
+                rows = rows.withColumn(column, shape_from_wkb(column, srid)).drop(srid)
+        return rows
 
     def create(self, table: str, rows: DataFrame) -> None:
-        """Create a table with the rows' columns and types; one that exists is an error."""
+        """Create a table with the rows' columns and types; one that exists is an error.
+
+        A shape is held as WKB, with its SRID in a column named ``<column>_srid``.
+        """
+        for column, kind in rows.dtypes:
+            if kind == SHAPE_TYPE:
+                held = {column: shape_to_wkb(column), f"{column}_srid": rows[column]["srid"]}
+                rows = rows.withColumns(held)
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, self._qualified(table), "errorifexists", self.properties)
 
+    def declare_key(self, table: str, column: str) -> None:
+        """Make a column the table's primary key, which the database then enforces."""
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.putAll(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            for change in (f'ALTER COLUMN "{column}" SET NOT NULL', f'ADD PRIMARY KEY ("{column}")'):
+                connection.createStatement().execute(f"ALTER TABLE {self._qualified(table)} {change}")
+        finally:
+            connection.close()
+
 
 Database = CatalogSchema | JdbcDatabase
 
 
-def open_database(warehouse: Warehouse, address: str | None) -> Database:
-    """The database at a JDBC URL, or else the catalog schema of that name."""
-    if address and address.startswith("jdbc:"):
-        return JdbcDatabase(warehouse.spark, address)
-    return CatalogSchema.inside(warehouse, address)
+def open_database(warehouse: Warehouse, address: str | None, schema: str | None = None) -> Database:
+    """The database at a JDBC URL, within ``schema`` if given; or else the catalog schema so named.
+
+    Session settings that start with ``spark.domigrid.jdbc.`` become connection properties.
+    """
+    if not address or not address.startswith("jdbc:"):
+        return CatalogSchema.inside(warehouse, address)
+    settings = warehouse.spark.conf.getAll.items()
+    properties = {k.removeprefix(JDBC_SETTINGS): v for k, v in settings if k.startswith(JDBC_SETTINGS)}
+    return JdbcDatabase(warehouse.spark, address, schema, properties)

@@ -1,8 +1,10 @@
 """Folders of delivered files as tables, on any file system that Spark can read."""
 
+import posixpath
 import re
-from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlparse
+import uuid
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,22 +35,48 @@ def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root) + quote(path))
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open the file at a qualified path for reading at any offset."""
+def open_file(location: str | None, content: bytes | pa.Buffer | None = None) -> pa.NativeFile:
+    """Open the file at a qualified path, or one that a table holds, for reading at any offset."""
+    if location is None:
+        return pa.BufferReader(content or b"")
     file_system, path = file_system_of(location)
     return file_system.open_input_file(path)
 
 
+def with_handle(files: DataFrame) -> DataFrame:
+    """Replace a listing's ``location``, or a table's ``content``, by ``file``, a struct of both."""
+    location = "location" if "location" in files.columns else "string(NULL)"
+    content = "content" if "content" in files.columns else "binary(NULL)"
+    handle = f"named_struct('location', {location}, 'content', {content})"
+    is_absent = f"{location} IS NULL AND {content} IS NULL"
+    handled = files.selectExpr("*", f"IF({is_absent}, NULL, {handle}) AS file")
+    return handled.drop("location", "content")
+
+
+def write_file(location: str, blocks: Iterable[bytes]) -> None:
+    """Write a file from inside a task. It gets its name once it is whole, so retries are safe."""
+    file_system, path = file_system_of(location)
+    file_system.create_dir(posixpath.dirname(path))
+    unfinished = f"{posixpath.dirname(path)}/{uuid.uuid4().hex}.open"
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file:
+        for block in blocks:
+            file.write(block)
+    file_system.move(unfinished, path)
+
+
 def list_files(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
-    """Every file under a folder, whatever its name or size; tasks do the listing.
+    """One file, or every file under a folder, whatever its name or size; tasks do the listing.
 
     The columns are the ``path`` from ``folder``, the ``file_name``, the ``size`` in bytes and the
     ``location`` that ``open_file`` takes. ``within`` narrows the listing to a subfolder.
     """
     root = qualified(spark, folder)
     file_system, base = file_system_of(root)
-    if file_system.get_file_info(f"{base}/{within}").type != fs.FileType.Directory:
-        raise FileNotFoundError(f"There is no folder {root}/{within}")
+    start = file_system.get_file_info(f"{base}/{within}".rstrip("/"))
+    if start.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"There is no {root}/{within}")
+    if start.is_file and not within:
+        root, within = root.rsplit("/", 1)
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
         """Replace the folders, which have no size, by what they hold."""
@@ -64,7 +92,9 @@ def list_files(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
 
         return entries.mapInArrow(expand, "path string, size bigint")
 
-    top = spark.range(0, 1, 1, 1).select(F.lit(within).alias("path"), *named(size="bigint(NULL)"))
+    # Spark knows no size for an RDD, and so never takes what is read from the files for small.
+    seed = spark.sparkContext.parallelize([(within, start.size)], 1)
+    top = spark.createDataFrame(seed, "path string, size bigint")
     files = opened(deal_out(opened(top, False), "path"), True).where("size IS NOT NULL")
     return files.select(
         "path",
@@ -78,22 +108,3 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, in order."""
     file_system, location = _hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
-
-
-def read_folder(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
-    """The ``path`` from ``folder``, ``file_name`` and ``content`` of each file under it.
-
-    ``within`` narrows the listing to a subfolder. Spark's file scans skip files of length zero,
-    which a load log has to report, so those are added back from the listing.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan = reader.load(f"{folder}/{within}")
-    filled = scan.selectExpr("regexp_replace(path, '^[^/]*:(//[^/]*)?', '') AS path", "content")
-    listing = pa.array([unquote(urlparse(uri).path) for uri in scan.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"path": listing})).join(filled, "path", "left_anti")
-    prefix = _hadoop_path(spark, folder)[1].toUri().getPath().rstrip("/")
-    return filled.union(empty.selectExpr("path", "X''")).selectExpr(
-        f"substring(path, {len(prefix) + 2}) AS path",
-        "substring_index(path, '/', -1) AS file_name",
-        "content",
-    )

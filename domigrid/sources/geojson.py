@@ -1,11 +1,17 @@
 """GeoJSON features, read from documents or files and written one per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from domigrid.functions import crs
 from domigrid.operators.notation import geometry_from_geojson
+from domigrid.sources.files import list_files
+from domigrid.sources.json_ranges import RANGE_BYTES, feature_texts
 from domigrid.sources.store import StoredTable
 
+_SPARK_BOOKKEEPING = r"(^|/)(_SUCCESS$|_temporary/|\..*\.crc$)"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
 def feature_text(properties: list[str], geometry_json: str) -> str:
     """A Feature with some columns as its properties, null ones included."""
@@ -21,33 +27,48 @@ def write_geojson(features: DataFrame, target: StoredTable) -> str:
 
 
 def with_features(documents: DataFrame, body: str) -> DataFrame:
-    """Add each document's ``features``; null unless it is one whole Feature or collection."""
-    # The variant parser stops after the first value, so trailing text needs a check of its own.
-    whole = f"IF(json_array_length('[' || {body} || ']') = 1, try_parse_json({body}), NULL)"
-    features = """CASE try_variant_get(_document, '$.type', 'string')
-        WHEN 'Feature' THEN array(_document)
-        WHEN 'FeatureCollection' THEN try_variant_get(_document, '$.features', 'array<variant>')
-        END"""
+    """Add each document's ``features``; null unless it is one whole Feature or collection.
+
+    A collection is split before its members are parsed, so its size does not matter.
+    """
+    # The parser stops after the first value, so trailing text needs a check of its own.
+    split = f"from_json({body}, 'type string, features array<string>', {_STRICT_JSON})"
+    whole = f"IF(json_array_length('[' || {body} || ']') = 1, {split}, NULL)"
+    features = f"""CASE _document.type WHEN 'Feature' THEN array(try_parse_json({body}))
+        WHEN 'FeatureCollection'
+        THEN transform(_document.features, _text -> try_parse_json(coalesce(_text, 'null'))) END"""
     parsed = documents.selectExpr("*", f"{whole} AS _document")
-    return parsed.selectExpr(*documents.columns, f"{features} AS features")
+    parsed = parsed.selectExpr(*documents.columns, f"{features} AS features")
+    return parsed.withColumn("features", F.expr("IF(exists(features, _f -> _f IS NULL), NULL, features)"))
 
 
-def explode_features(documents: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per feature, with its ``feature_no``, variant ``properties`` and ``geom``."""
-    features = documents.selectExpr(*keys, "posexplode_outer(features) AS (place, feature)")
-    members = features.where("place IS NOT NULL").selectExpr(
+def _described(features: DataFrame, *keys: str) -> DataFrame:
+    members = features.selectExpr(
         *keys,
-        "place + 1 AS feature_no",
         "try_variant_get(feature, '$.properties') AS properties",
         "try_variant_get(feature, '$.geometry') AS geometry",
     )
     return geometry_from_geojson(members, "geometry", crs.WGS84).drop("geometry")
 
 
+def explode_features(documents: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per feature, with its ``feature_no``, variant ``properties`` and ``geom``."""
+    features = documents.selectExpr(*keys, "posexplode_outer(features) AS (place, feature)")
+    return _described(features.where("place IS NOT NULL"), *keys, "place + 1 AS feature_no")
+
+
 def read_geojson(
-    spark: SparkSession, path: str, properties_type: str, whole_files: bool = False
+    spark: SparkSession, path: str, properties_type: str, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """The typed properties and ``geom`` of files with one document per line, or per file."""
-    documents = with_features(spark.read.text(path, wholetext=whole_files), "value")
+    """The typed properties and ``geom`` of every feature in a file, or in a folder's files.
+
+    A file holds features and collections of any size, on one line or many. Anything else in it is
+    an error. The markers and checksums that Spark's writers leave in a folder are not read.
+    """
+    files = list_files(spark, path).where(f"NOT path RLIKE r'{_SPARK_BOOKKEEPING}'")
+    parsed = feature_texts(files, range_bytes).selectExpr("*", "try_parse_json(text) AS parsed")
+    refusal = "raise_error(concat(location, ' holds something that is no Feature: ', left(text, 99)))"
+    feature = f"IF(try_variant_get(parsed, '$.type', 'string') = 'Feature', parsed, {refusal})"
     typed = f"try_variant_get(properties, '$', '{properties_type}') AS properties"
-    return explode_features(documents, []).selectExpr(typed, "geom").select("properties.*", "geom")
+    features = _described(parsed.selectExpr(f"{feature} AS feature"))
+    return features.selectExpr(typed, "geom").select("properties.*", "geom")

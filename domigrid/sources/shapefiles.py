@@ -5,11 +5,12 @@ every feature be numbered without sorting the features themselves.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from domigrid.functions import geometry, named
@@ -17,45 +18,66 @@ from domigrid.kernels import shapefile
 from domigrid.operators.layers import batch_call
 from domigrid.operators.ordering import total_before
 from domigrid.runtime import deal_out
+from domigrid.sources.files import open_file, with_handle
 
 RECORDS_PER_CHUNK = 20_000
 MAIN_FILES = ("shp", "shx", "dbf")
-BUNDLED_FILES = (*MAIN_FILES, "cpg")
+BUNDLED_FILES = (*MAIN_FILES, "cpg", "prj")
 
 _REPORT_TYPE = """struct<error:string, n_rows:bigint, n_deleted:bigint, n_null_shapes:bigint,
-    encoding:string, fields:array<struct<name:string,type:string,width:int>>, record_bytes:int,
-    chunks:array<struct<records_before:bigint, rows_before:bigint,
-        shp_from:int, shp_bytes:int, dbf_from:int, dbf_bytes:int>>>"""
+    encoding:string, fields:array<struct<name:string,type:string,width:int>>, header_bytes:int,
+    record_bytes:int, projection:string,
+    chunks:array<struct<first_record:bigint, next_record:bigint, rows_before:bigint>>>"""
+_LAYOUT = ["encoding", "fields", "header_bytes", "record_bytes"]
 _RECORD_SCHEMA = f"""record_no bigint, row_no bigint, attributes map<string,string>,
     shape struct<kind:string,parts:{geometry.PARTS_TYPE}>"""
 
 
 def bundle_files(files: DataFrame, path: str, *carry: str) -> DataFrame:
-    """One row per ``.shp`` file, named ``source_file``, with the bytes of it and its sidecars.
+    """One row per ``.shp`` file, named ``source_file``, with a handle on it and on each sidecar.
 
-    The ``carry`` columns are taken from the row of the ``.shp`` file.
+    ``files`` is a listing, of which only the locations move, or a table that holds their
+    ``content``. The ``carry`` columns are taken from the row of the ``.shp`` file.
     """
-    members = files.selectExpr(
+    members = with_handle(files).selectExpr(
         f"concat(left({path}, length({path}) - 3), 'shp') AS source_file",
         f"right({path}, 4) AS ending",
-        "content",
+        "file",
         *carry,
     ).where(F.col("ending").isin([f".{name}" for name in BUNDLED_FILES]))
-    contents = {name: f"first(content) FILTER (WHERE ending = '.{name}')" for name in BUNDLED_FILES}
-    contents |= {name: f"first({name}) FILTER (WHERE ending = '.shp')" for name in carry}
-    bundles = deal_out(members, "source_file").groupBy("source_file").agg(*named(**contents))
+    handles = {name: f"first(file) FILTER (WHERE ending = '.{name}')" for name in BUNDLED_FILES}
+    handles |= {name: f"first({name}) FILTER (WHERE ending = '.shp')" for name in carry}
+    bundles = deal_out(members, "source_file").groupBy("source_file").agg(*named(**handles))
     return bundles.where("shp IS NOT NULL")
 
 
-def inspect_bundles(bundles: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
-    """Add each bundle's counts, fields and chunks, or the ``error`` that makes it unreadable."""
+@contextmanager
+def _opened(bundle: dict) -> Iterator[dict[str, pa.NativeFile]]:
+    with ExitStack() as stack:
+        present = (name for name in BUNDLED_FILES if bundle.get(name))
+        yield {name: stack.enter_context(open_file(**bundle[name])) for name in present}
+
+
+def inspect_bundles(
+    bundles: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK, points_only: bool = False
+) -> DataFrame:
+    """Add each bundle's counts, fields and chunks, or the ``error`` that makes it unreadable.
+
+    ``projection`` is the text of any .prj file. With ``points_only``, a shape of several vertices
+    is an error too.
+    """
     report_type = to_arrow_type(DataType.fromDDL(_REPORT_TYPE))
 
-    def inspect_batch(*contents: pa.Array) -> pa.Array:
-        files = zip(*(column.to_pylist() for column in contents))
-        return pa.array([shapefile.inspect(*f, records_per_chunk) for f in files], report_type)
+    def inspect(bundle: dict) -> dict:
+        with _opened(bundle) as files:
+            projection = files["prj"].read().decode("latin-1") if "prj" in files else None
+            report = shapefile.inspect(files, records_per_chunk, points_only)
+        return report | {"projection": projection}
+
+    def inspect_batch(handles: pa.Array) -> pa.Array:
+        return pa.array([inspect(bundle.as_py()) for bundle in handles], report_type)
 
-    report = batch_call(inspect_batch, _REPORT_TYPE, *BUNDLED_FILES)
+    report = batch_call(inspect_batch, _REPORT_TYPE, f"struct({', '.join(BUNDLED_FILES)})")
     return bundles.withColumn("report", report).select(*bundles.columns, "report.*")
 
 
@@ -72,27 +94,23 @@ def read_shapefiles(inspected: DataFrame, srid: int, *carry: str) -> DataFrame:
 
     ``record_no`` counts a file's records from 1 and ``row_no`` only its undeleted ones.
     ``attributes`` maps lower-case field names to unpadded text, and the ``carry`` columns are the
-    bundle's. Chunks are shuffled apart first, so that one huge file is decoded by many tasks.
+    bundle's. Each task reads the byte ranges of its own chunks, so many tasks share one huge file.
     """
     labels = inspected.select("source_file", *carry).schema
     schema = StructType([*labels, *DataType.fromDDL(_RECORD_SCHEMA)])
-    row_type = to_arrow_type(schema)
+    arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-            of_file, first = [chunk[name] for name in labels.names], chunk["records_before"] + 1
-            records = enumerate(shapefile.decode(chunk), chunk["rows_before"] + 1)
-            rows += [(*of_file, first + at, row_no, *rest) for row_no, (at, *rest) in records]
-            if len(rows) >= RECORDS_PER_CHUNK:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                rows = []
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    slices = (f"substring({f}, {f}_from + 1, {f}_bytes) AS {f}" for f in ("shp", "dbf"))
-    layout = ["records_before", "rows_before", "encoding", "fields", "record_bytes"]
-    chunks = inspected.selectExpr("*", "inline(chunks)").selectExpr(*labels.names, *layout, *slices)
-    features = deal_out(chunks, "source_file", "records_before").mapInArrow(decode, schema)
+        for batch in batches:
+            for row in range(len(batch)):
+                [chunk] = batch.slice(row, 1).to_pylist()
+                with _opened(chunk) as files:
+                    records = shapefile.decode(files, chunk)
+                of_file = [pa.repeat(batch[name][row], len(records)) for name in labels.names]
+                yield pa.record_batch([*of_file, *records.columns], schema=arrow_schema)
+
+    chunks = inspected.selectExpr(*labels.names, *MAIN_FILES, *_LAYOUT, "inline(chunks)")
+    features = deal_out(chunks, "source_file", "first_record").mapInArrow(decode, schema)
     tagged = f"named_struct('srid', {srid}, 'kind', shape.kind, 'parts', shape.parts)"
     geom = f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom"
     return features.selectExpr("* EXCEPT (shape)", geom)

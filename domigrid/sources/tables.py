@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions.shapes import POINT_TYPE, SHAPE_TYPE
+from domigrid.sources.files import list_files, matching_paths
 
 FILES_PER_BATCH = 1000
 
@@ -54,6 +55,13 @@ class Inputs:
         """A table in at least as many partitions as the cluster has cores."""
         return spread(self.read(name))
 
+    def files(self, name: str) -> DataFrame:
+        """Delivered files: those in the subfolder ``name`` if there is one, else in that table."""
+        folder = f"{self.data_dir}/{name}"
+        if matching_paths(self.spark, folder):
+            return list_files(self.spark, folder)
+        return self.spread(name)
+
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -52,7 +52,8 @@ class ArchiveIngest:
             rivals = arrived.unionByName(earlier.drop("batch"))
 
         winners = catalog_layers(rivals)
-        inspected = checkpoint(inspect_bundles(bundle_files(winners, "file_name", "archive")))
+        bundles = bundle_files(winners, "file_name", "archive")
+        inspected = checkpoint(inspect_bundles(bundles, points_only=True))
         features = read_shapefiles(inspected, crs.NATIONAL, "archive")
         point = f"{geometry.as_point('geom')} AS geom"
         rows = features.selectExpr(*RECORD, "archive", *map(field, ADDRESS_FIELDS), point)

@@ -461,6 +461,12 @@ class AddressJobs(PolygonJobs):
                 yield gid, own, problem, claim, count, len(rows)
 
     def postcode_edition_moves(self):
-        moves = Counter(row[1:3] for row in self.revalidate_with_new_edition())
+        coded = [row for row in self.in_folder("poligonos") if row.get("cp") is not None]
+        kept = [row for row in self.postal if row["cp"] not in {new["cp"] for new in coded}]
+        sides = (self.located(self.surveyed, own) for own in (self.with_figures(coded), kept))
+        moves = Counter(
+            (before["validated"], (new if new["holders"] else old)["validated"])
+            for before, new, old in zip(self.surveyed, *sides)
+        )
         totals = Counter(address["validated"] for address in self.surveyed)
         return [(old, new, n, n / totals[old]) for (old, new), n in moves.items() if old != new]

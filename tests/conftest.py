@@ -5,7 +5,8 @@ import os
 import pytest
 
 from domigrid.runtime import start_session
-from tests.support.country import write_country
+from tests.support import country as made_up
+from tests.support.builders import write_files
 from tests.support.jts import Jts
 
 
@@ -38,13 +39,26 @@ def jts(spark):
 def country(spark, tmp_path_factory) -> str:
     """A folder with all input tables of a small made-up country."""
     folder = tmp_path_factory.mktemp("country")
-    write_country(folder)
+    made_up.write_country(folder)
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def delivery(tmp_path_factory) -> str:
+    """A folder with the same country's archives, downloads and CSV file as real files."""
+    root = tmp_path_factory.mktemp("delivery")
+    for files in (made_up.address_archives, made_up.shape_files, made_up.boundary_archives):
+        write_files(root / files.__name__, files())
+    records = "\n".join(record["line"] for record in made_up.address_csv())
+    write_files(root / "address_csv", {"a.csv": records.encode()})
+    return str(root)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of the smallest sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

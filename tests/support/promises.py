@@ -11,6 +11,7 @@ from tests.brute_force.addresses import outcome, segment_distance
 from tests.brute_force.basics import flat, grouped, is_sound, pick
 from tests.brute_force.files import ADDRESS_FIELDS
 from tests.brute_force.texts import from_wkt
+from tests.support.country import SLIVER_BLOCK, block_ring, placed
 from tests.support.jts import Figure
 
 
@@ -151,6 +152,11 @@ def close_postal_slivers(rows: list[dict], truth: BruteForce) -> None:
     assert all(old == new for old, new in zip(*homes) if old and new)
     assert homes[1].count(None) <= homes[0].count(None)
 
+    [[western_edge]] = placed([[block_ring(*SLIVER_BLOCK)[:2]]])
+    in_sliver = [tuple(np.mean(western_edge, axis=0) + (0.7, 0))]
+    layers = (truth.postal, _disjoint_layer(rows, truth))
+    assert [len(truth.holders(in_sliver, layer)[0]) for layer in layers] == [0, 1]
+
 
 def infer_missing_postal_polygons(rows: list[dict], truth: BruteForce) -> None:
     drawn = _disjoint_layer(rows, truth)

@@ -5,9 +5,14 @@ from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from domigrid.operators import tiles
+from domigrid.operators import containment, tiles
 from domigrid.operators.containment import PolygonIndex, count_within, join_within
+from domigrid.operators.layout import cluster_by_cell
+from domigrid.operators.skew import salted_join
+from domigrid.plans.product.validation import store_validated
+from domigrid.sources.store import Warehouse
 from tests.brute_force import BruteForce
 from tests.support.builders import box, layer, points, shape, tangle
 from tests.support.compare import plan_of, rows_of
@@ -68,6 +73,40 @@ def test_with_a_small_index_points_are_neither_shuffled_nor_sent_to_python(spark
     assert "hashpartitioning" not in plan and "Arrow" not in plan
 
 
+def test_a_crowded_cell_leaves_other_points_on_the_plain_join(spark, monkeypatch):
+    pile = [shape([box(0, 0, 1 + n / 100, 1)]) for n in range(9)]
+    index = PolygonIndex(layer(spark, [*pile, shape([box(900, 0, 901, 1)])]), tiles_per_cell=4)
+    detoured = []
+
+    def counting(facts, *others, **options):
+        detoured.append(facts.count())
+        return salted_join(facts, *others, **options)
+
+    monkeypatch.setattr(containment, "salted_join", counting)
+    located = index.locate(points(spark, [(1.025, 0.5), *[(900.5, 0.5)] * 99]))
+    assert sorted(row.polygon.gid for row in located.collect()) == [3] + [9] * 99
+    assert detoured == [1, 1]
+
+
+@pytest.mark.parametrize("is_arranged", [False, True])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_staging_files_stay_local_with_an_index_of_any_size(
+    spark, settings, broadcast_bytes, is_arranged
+):
+    index = PolygonIndex(
+        layer(spark, SHAPES).selectExpr("gid", "'1' AS cp", "geom"), broadcast_bytes=broadcast_bytes
+    )
+    settings({"spark.sql.shuffle.partitions": 4, "spark.sql.adaptive.enabled": False})
+    staging = points(spark, [(n * 37 % 400 * 100, 0) for n in range(400)])
+    staging = staging.selectExpr("*", "'1' AS postcode_original")
+    table = Warehouse(spark).table("staging")
+    staging = table.replace(cluster_by_cell(staging)) if is_arranged else staging
+    settings({"spark.sql.files.maxPartitionBytes": 2**20})
+    stored = store_validated(staging, index, table, is_arranged)
+    widths = stored.groupBy("_metadata.file_name").agg(F.max("geom.x") - F.min("geom.x"))
+    assert max(width for _, width in widths.collect()) < 15_000
+
+
 def test_counts_include_repeated_points_and_copied_shapes(spark, holders):
     counted = count_within(points(spark, POSITIONS * 2), layer(spark, SHAPES), "n").drop("geom")
     assert dict(rows_of(counted)) == {

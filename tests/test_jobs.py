@@ -8,33 +8,37 @@ from domigrid.jobs import find_jobs
 from domigrid.sources.tables import Inputs
 from domigrid.statements import stated_jobs
 from tests.brute_force import BruteForce
-from tests.support import country as made_up
 from tests.support import promises
-from tests.support.builders import embedded_database, write_files
+from tests.support.builders import embedded_database
 from tests.support.outcomes import assert_like_brute_force, assert_like_statement
 
 JOBS = find_jobs()
-# These need an earlier run to work on, or known true links, and have tests of their own.
-TESTED_ELSEWHERE = ("resume_address_load", "look_up_window", "learn_address_linkage")
+# These need an earlier run to work on, known true links or other inputs, and have their own tests.
+TESTED_ELSEWHERE = """resume_address_load look_up_window learn_address_linkage extend_address_table
+    load_build_tables run_build_step audit_stepwise_build split_national_geojson look_up_features
+    copy_layers_between_databases check_shapefile_projections unify_shapefile_projections
+    product_release_changes standardise_address_text""".split()
 
 
 @pytest.fixture(scope="module")
-def arguments(spark, country, tmp_path_factory) -> dict[str, dict]:
+def arguments(spark, country, delivery, tmp_path_factory) -> dict[str, dict]:
     """The arguments of the jobs that read folders of files instead of the input tables."""
-    root = tmp_path_factory.mktemp("delivery")
     archives, download, boundaries = (
-        write_files(root / files.__name__, files())
-        for files in (made_up.address_archives, made_up.shape_files, made_up.boundary_archives)
+        f"{delivery}/{name}" for name in ("address_archives", "shape_files", "boundary_archives")
     )
-    release = str(root / "release")
+    release = str(tmp_path_factory.mktemp("open") / "release")
     versions = Inputs(spark, country).read("open_addresses")
     versions.write.partitionBy("theme", "type").parquet(release)
     return {
         "stage_address_archives": {"folder": archives},
+        "load_address_shapefiles": {"folder": archives},
+        "load_csv_addresses": {"folder": f"{delivery}/address_csv", "data_dir": country},
+        "load_thematic_layers": {"data_dir": delivery},
+        "shapefile_load_ledger": {"data_dir": delivery},
         "load_postal_shapefiles": {"folder": download},
         "load_loose_address_shapefiles": {"folder": download},
         "load_official_boundaries": {"folder": boundaries},
-        "build_product_from_files": {"folder": str(root), "register_dir": country},
+        "build_product_from_files": {"folder": delivery, "register_dir": country},
         "extract_open_addresses": {"folder": release},
         "load_open_addresses": {"folder": release, "database": embedded_database()},
         "compare_open_address_loads": {"folder": release},

@@ -7,14 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from domigrid.functions import crs, shapes
-from domigrid.operators.layers import (
-    assign_srid,
-    audit_validity,
-    measure_area,
-    repair_layer,
-    reproject_layer,
-    simplify_layer,
-)
+from domigrid.kernels import batches, faces
+from domigrid.operators.layers import assign_srid, measure_area, reproject_layer
+from domigrid.operators.validity import audit_validity, repair_layer, simplify_layer
+from domigrid.plans.polygons.upkeep import store_cleaned
+from domigrid.sources.store import Warehouse
 from tests.support.builders import box, layer, points, ring, shape, tangle
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import polygons_of
@@ -71,6 +68,39 @@ def test_validity_and_repair_agree_with_jts_on_random_tangles(spark, jts, shift)
     assert sorted(rows_of(repair_layer(repaired))) == sorted(rows_of(repaired))
 
 
+def test_the_audit_agrees_with_jts_on_known_faults_and_random_tangles(spark, jts):
+    chance = random.Random(8)
+    cases = [case[0] for case in CASES.values()] + [tangle(chance) for _ in range(150)]
+    for _ in range(150):
+        corners = [(chance.uniform(0, 9), chance.uniform(11, 20)) for _ in range(4)]
+        rings = [box(low, low, high, high) for low, high in corners]
+        cases.append(chance.choice([[rings[:2]], [rings[:1], rings[1:2]], [rings[:2], rings[2:3]]]))
+    audited = audit_validity(layer(spark, [shape(*parts) for parts in cases])).orderBy("gid")
+    assert [row.is_valid for row in audited.collect()] == [jts.is_valid(parts) for parts in cases]
+
+
+def test_valid_shapes_whose_rings_do_not_touch_skip_python(spark, monkeypatch):
+    def refuse(_):
+        raise AssertionError("a shape reached Python")
+
+    monkeypatch.setattr(batches, "fault_batch", refuse)
+    monkeypatch.setattr(batches, "repair_batch", refuse)
+    names = ("island in a hole", "doubled vertices", "empty")
+    sound = layer(spark, [shape([SQUARE]), *(shape(*CASES[name][0]) for name in names)])
+    assert all(row.is_valid for row in audit_validity(sound).collect())
+    assert sorted(rows_of(repair_layer(sound))) == sorted(rows_of(sound))
+
+
+def test_a_shape_that_does_not_settle_is_set_aside_alone(spark, monkeypatch):
+    monkeypatch.setattr(faces, "MAX_SPLIT_PASSES", 1)
+    warehouse = Warehouse(spark)
+    stored = layer(spark, [shape(*CASES[name][0]) for name in ("nested shells", "bow-tie")] * 2)
+    cleaned = measure_area(store_cleaned(stored.coalesce(1), warehouse, "areas")).orderBy("gid")
+    assert [row.area for row in cleaned.collect()] == [96, None, 96, None]
+    set_aside = warehouse.table("areas_unrepaired").read().select("gid", "problem")
+    assert sorted(rows_of(set_aside)) == [(1, batches.UNSETTLED), (3, batches.UNSETTLED)]
+
+
 def test_a_vertex_one_rounding_step_from_an_edge_is_judged_exactly(spark):
     def notched(y: float) -> dict:
         return shape([ring(0.1, 0.1, 24.3, 24.3, 20, 30, 12.7, y, 0, 20)])

@@ -1,25 +1,33 @@
 """Jobs that are stopped, resumed, run twice or run with other options."""
 
 import logging
+from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from domigrid.plans.ingest import shapefiles
-from domigrid.plans.ingest.archives import staged_files
+from domigrid.plans.ingest.appending import SkippedFile
+from domigrid.plans.ingest.archives import stage_archives
 from domigrid.plans.ingest.csv_addresses import RejectedRecords, load_csv_addresses
 from domigrid.plans.ingest.jurisdictions import REGISTER_TABLES, migrate_jurisdictions
-from domigrid.plans.product.editions import merge_postal_edition, revalidate_with_new_edition
+from domigrid.plans.product.editions import (
+    merge_postal_edition,
+    postcode_edition_moves,
+    revalidate_with_new_edition,
+)
 from domigrid.plans.product.validation import look_up_window, store_addresses_by_location
 from domigrid.plans.quality.outcomes import postcode_quality_report
 from domigrid.runtime import checkpoint
-from domigrid.sources.databases import CatalogSchema
-from domigrid.sources.shapefiles import inspect_bundles
+from domigrid.sources.databases import CatalogSchema, JdbcDatabase
+from domigrid.sources.files import list_files
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 from tests.brute_force import BruteForce
-from tests.support.builders import add_rows, box, point, shape, write_files
+from tests.support.builders import add_rows, box, embedded_database, point, shape, write_files
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.country import EAST, NORTH, address_csv
+from tests.support.country import EAST, NORTH
 
 
 @pytest.fixture(scope="module")
@@ -27,47 +35,108 @@ def truth(country, jts):
     return BruteForce(country, jts)
 
 
-def test_a_load_stopped_inside_a_file_resumes_to_the_same_table(spark, country, truth):
+def loaded_points(load) -> list[tuple]:
+    points = shapefiles.as_address_points(load.table.read())
+    fields = [*shapefiles.RECORD, *shapefiles.ADDRESS_FIELDS]
+    return rows_of(points.select("gid", *fields, "geom.x", "geom.y"))
+
+
+def staged_bundles(spark, delivery: str, warehouse: Warehouse):
+    staged = stage_archives(list_files(spark, f"{delivery}/address_archives"), warehouse)
+    return checkpoint(shapefiles.layer_bundles(staged, "direccion"))
+
+
+def test_a_load_stopped_inside_a_file_resumes_to_the_same_table(spark, delivery, truth):
     warehouse = Warehouse(spark)
-    load = shapefiles.address_load(warehouse)
-    bundles = checkpoint(
-        shapefiles.layer_bundles(staged_files(Inputs(spark, country)), "direccion")
-    )
+    load, bundles = shapefiles.address_load(warehouse), staged_bundles(spark, delivery, warehouse)
     load.run(bundles.where("length(source_file) = 7"))
-    stopped_in = checkpoint(inspect_bundles(bundles.where("source_file = '10ne.shp'")))
+    stopped_in, _ = load.plan(bundles.where("source_file = '10ne.shp'"))
     load.table.append(load.numbered_rows(stopped_in).where("record_no <= 30"))
+    resume = partial(
+        shapefiles.resume_address_load, spark, f"{delivery}/address_archives", warehouse.root
+    )
 
-    def table() -> list[tuple]:
-        points = shapefiles.as_address_points(load.table.read())
-        return rows_of(
-            points.select("gid", *shapefiles.RECORD, *shapefiles.ADDRESS_FIELDS, "geom.x", "geom.y")
-        )
-
-    before = table()
+    before = loaded_points(load)
     with pytest.warns(UserWarning, match="not found"):
-        shapefiles.resume_address_load(spark, country, warehouse.root, "0ne.shp")
-    assert_same_rows(table(), before)
+        resume("0ne.shp")
+    with pytest.raises(SkippedFile, match="10ne.shp"):
+        resume("11ne.shp")
+    assert_same_rows(loaded_points(load), before)
     for _ in range(2):
-        report = shapefiles.resume_address_load(spark, country, warehouse.root, "10ne.shp")
-        assert_same_rows(table(), truth.load_address_shapefiles())
-        resumed = report.where("run = 'resumed'").select("source_file")
+        resumed = resume("10ne.shp").where("run = 'resumed'").select("source_file")
+        assert_same_rows(loaded_points(load), truth.load_address_shapefiles())
         assert sorted(rows_of(resumed)) == [("10ne.shp",), ("11ne.shp",), ("20ne.shp",)]
 
 
+def test_a_load_that_fails_midway_keeps_its_finished_files(spark, delivery, truth, monkeypatch):
+    warehouse = Warehouse(spark)
+    load = replace(shapefiles.address_load(warehouse), rows_per_commit=1)
+    bundles, append = staged_bundles(spark, delivery, warehouse), load.log.append
+
+    def log_only_once(entries):
+        if load.log.exists():
+            raise InterruptedError
+        append(entries)
+
+    with monkeypatch.context() as failing, pytest.raises(InterruptedError):
+        failing.setattr(load.log, "append", log_only_once)
+        load.run(bundles)
+    finished, expected = load.table.folders(), list(truth.load_address_shapefiles())
+    assert 0 < sum(entry.n_rows for entry in load.log.read().collect()) < len(expected)
+    shapefiles.address_load(warehouse).run(bundles)
+    assert load.table.folders()[: len(finished)] == finished
+    assert_same_rows(loaded_points(load), expected)
+
+
 @pytest.mark.parametrize(
     "job", [merge_postal_edition, revalidate_with_new_edition, shapefiles.load_address_shapefiles]
 )
-def test_a_second_run_changes_nothing(spark, country, truth, tmp_path, job):
-    job(spark, country, str(tmp_path))
-    assert_same_rows(rows_of(job(spark, country, str(tmp_path))), getattr(truth, job.__name__)())
+def test_a_second_run_changes_nothing(spark, country, delivery, truth, tmp_path, job):
+    folder = f"{delivery}/address_archives" if job is shapefiles.load_address_shapefiles else country
+    job(spark, folder, str(tmp_path))
+    assert_same_rows(rows_of(job(spark, folder, str(tmp_path))), getattr(truth, job.__name__)())
+
+
+def test_an_open_quote_costs_one_record_and_fails_a_strict_load(spark, country, tmp_path):
+    records = [f'{n},a,b,"c{"\n" * (n % 7 == 0)}",1,e,20,-100' for n in range(1, 1001)]
+    records[9] = '10,a,b,"left open,1,e,20,-100'
+    folder = write_files(tmp_path / "in", {"a.csv": "\n".join(["header", *records]).encode()})
+    warehouse = Warehouse(spark)
+    loaded = load_csv_addresses(spark, folder, country, warehouse.root).select("gid", "via")
+    assert dict(rows_of(loaded)) == {n: "c" + "\n" * (n % 7 == 0) for n in range(1, 1001) if n != 10}
+    quarantine = warehouse.table("csv_quarantine").read().select("line", "reason")
+    assert rows_of(quarantine) == [(records[9], "fields")]
+    with pytest.raises(RejectedRecords, match="left open"):
+        load_csv_addresses(spark, folder, country, strict=True)
 
 
-def test_csv_files_load_like_their_records_and_fail_a_strict_load(spark, country, truth, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "\n".join(r["line"] for r in address_csv()).encode()})
-    loaded = load_csv_addresses(spark, country, csv_path=folder)
-    assert_same_rows(rows_of(loaded), truth.load_csv_addresses(), 1e-7)
-    with pytest.raises(RejectedRecords, match="duplicate"):
-        load_csv_addresses(spark, country, strict=True)
+def test_the_preview_of_an_edition_equals_a_count_over_the_merged_table(spark, country, truth):
+    warehouse = Warehouse(spark)
+    merge_postal_edition(spark, country, warehouse.root)
+    merged = warehouse.table("postal_polygons_current").read().toArrow().to_pylist()
+    merged.sort(key=lambda row: (row["origin"] == "base", row["source_gid"]))
+    polygons = truth.with_figures([row | {"gid": gid} for gid, row in enumerate(merged)])
+    after = truth.located(truth.surveyed, polygons)
+    moves = Counter((old["validated"], new["validated"]) for old, new in zip(truth.surveyed, after))
+    preview = rows_of(postcode_edition_moves(spark, country).drop("share"))
+    assert_same_rows(preview, [(old, new, n) for (old, new), n in moves.items() if old != new])
+    set_aside = warehouse.table("edition_without_postcode").read().select("gid")
+    uncoded = [(row[0],) for row in truth.load_postal_shapefiles() if row[3] is None]
+    assert uncoded and sorted(rows_of(set_aside)) == uncoded
+
+
+def test_shapes_cross_two_databases_with_every_vertex(spark, country):
+    inputs, urls = Inputs(spark, country), [embedded_database(), embedded_database()]
+    source, target = (JdbcDatabase(spark, url, "REGISTER") for url in urls)
+    source.ensure()
+    for table in REGISTER_TABLES:
+        source.create(table, inputs.read(table))
+    migrate_jurisdictions(spark, "", source=urls[0], target=urls[1], schema="REGISTER")
+    for table in REGISTER_TABLES:
+        expected = inputs.read(table).where("startswith(isolabel_ext, 'MX')").orderBy("osm_id")
+        assert rows_of(target.read(table).orderBy("osm_id")) == rows_of(expected)
+    with pytest.raises(Exception, match="duplicate key"):
+        target.read("jurisdictions").limit(1).write.jdbc(urls[1], "REGISTER.jurisdictions", "append")
 
 
 def test_migration_takes_a_source_a_target_and_a_prefix(spark, country):

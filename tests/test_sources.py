@@ -4,6 +4,7 @@ import csv
 import json
 import struct
 import zipfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from domigrid.operators.layout import cluster_by_cell, in_window
 from domigrid.sources import csv_files, geojson
 from domigrid.sources.archives import expand_archives
 from domigrid.sources.databases import CatalogSchema, JdbcDatabase
-from domigrid.sources.files import read_folder
+from domigrid.sources.files import list_files, open_file
 from domigrid.sources.shapefiles import bundle_files, inspect_bundles, read_shapefiles
 from domigrid.sources.store import StoredTable, Warehouse
 from tests.brute_force.basics import signed_area
@@ -36,10 +37,28 @@ def part_files(folder: str) -> list[Path]:
     return sorted(Path(folder.removeprefix("file:")).glob("part-*"))
 
 
-def test_a_folder_is_read_with_its_empty_files(spark, tmp_path):
-    files = {"a b/ñ%20+.shp": b"x", "a b/vacío.dbf": b"", "c.shx": b"yz"}
-    found = read_folder(spark, write_files(tmp_path / "la carpeta", files))
-    assert sorted(rows_of(found.drop("file_name"))) == sorted(files.items())
+def test_a_folder_is_listed_with_its_empty_and_hidden_files(spark, tmp_path):
+    files = {"a b/ñ%20+.shp": b"x", "a b/vacío.dbf": b"", "c.shx": b"yz", "_d/.e/_b.shp": b"w"}
+    listed = list_files(spark, write_files(tmp_path / "la carpeta", files)).collect()
+    assert {file.path: open_file(file.location).read() for file in listed} == files
+
+
+@pytest.mark.parametrize(
+    "code_page, codec", [("ANSI 1252", "cp1252"), ("88591", "latin-1"), ("65001", "utf-8")]
+)
+def test_usual_code_pages_and_names_that_spark_hides_are_loaded(spark, tmp_path, code_page, codec):
+    files = shapefile("_b", builders.POINT_Z, {"CP": "C"}, [({"cp": "ñ"}, [[(1, 2)]])], encoding=codec)
+    listed = list_files(spark, write_files(tmp_path, files | {"_b.cpg": code_page.encode()}))
+    features = read_shapefiles(inspect_bundles(bundle_files(listed, "path")), 6362)
+    assert rows_of(features.select("source_file", "attributes.cp")) == [("_b.shp", "ñ")]
+
+
+def test_a_multipoint_of_two_members_is_no_address(spark):
+    bundles = bundles_of(spark, shapefile("a", builders.MULTIPOINT, {}, [({}, [[(1, 2), (3, 4)]])]))
+    assert inspect_bundles(bundles, points_only=True).first().error == "a shape is not a single point"
+    features = read_shapefiles(inspect_bundles(bundles), 6362)
+    with pytest.raises(Exception, match="Expected one point"):
+        features.selectExpr(geometry.as_point("geom")).collect()
 
 
 def test_damaged_zips_are_unreadable_even_if_they_end_in_a_whole_one(spark):
@@ -136,11 +155,55 @@ def test_csv_keeps_awkward_text_and_its_order_across_files(spark, tmp_path, sett
 def test_csv_records_are_found_across_splits_and_line_breaks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 64})
     records = ["gid,via", *(f'{n},"a""\n\nb,{n}"' if n % 3 else f"{n},c" for n in range(30))]
-    files = {"10.csv": "\r\n".join(records).encode(), "2.csv": b'gid,via\n1,"left open\n2,x\n'}
-    found = csv_files.read_records(spark, write_files(tmp_path, files)).orderBy("line_id")
-    expected = [("2.csv", 1, "gid,via"), ("2.csv", 2, '1,"left open\n2,x')]
-    expected += [("10.csv", number, record) for number, record in enumerate(records, 1)]
-    assert rows_of(found.drop("line_id")) == expected
+    broken = ["gid,via", '1,"left open', "2,x", '3,"a\nb"', '"4\n","\n"', '5,"\n,"', '6,"\n"', '7,"']
+    files = {"2.csv": "\n".join(broken).encode(), "10.csv": "\r\n".join(records).encode()}
+    found = csv_files.read_records(spark, write_files(tmp_path, files), 2).orderBy("line_id")
+    assert rows_of(found.drop("line_id")) == [
+        (name, 1 + sum(earlier.count("\n") + 1 for earlier in own[:number]), record)
+        for name, own in zip(files, (broken, records))
+        for number, record in enumerate(own)
+    ]
+
+
+def made_up_features(count: int) -> list[dict]:
+    texts = [*AWKWARD_TEXTS, '"features":[{', "]}" * 3000]
+    return [
+        {
+            "properties": {"gid": n, "name": texts[n % len(texts)], "features": [{"a": [n]}]},
+            "bbox": [n, 0, n, 0],
+            "geometry": {"type": "Point", "coordinates": [n, 0.5]},
+            "type": "Feature",
+        }
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize("range_bytes", [37, 2**24])
+def test_geojson_of_any_layout_gives_every_feature(spark, tmp_path, range_bytes):
+    features = made_up_features(20)
+    whole = {"links": [{"rel": "self"}], "features": features, "type": "FeatureCollection"}
+    layouts = {
+        "one line": json.dumps(whole),
+        "_indented": json.dumps(whole, indent=2, sort_keys=True),
+        "a feature per line": json.dumps(whole).replace('{"properties"', '\n{"properties"'),
+        "a sequence": "\n".join(map(json.dumps, [*features[:9], whole | {"features": features[9:]}])),
+    }
+    folder = write_files(tmp_path, {name: text.encode() for name, text in layouts.items()})
+    found = geojson.read_geojson(spark, folder, "struct<gid:int,name:string>", range_bytes)
+    expected = [(n, feature["properties"]["name"], n) for n, feature in enumerate(features)]
+    found = found.selectExpr("gid", "name", f"{geometry.first_vertex('geom')}.x")
+    assert Counter(rows_of(found)) == Counter(expected * len(layouts))
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [lambda t: t[:-2], lambda t: t[:-40], lambda t: t + "x", lambda t: t.replace("0.5", "0..5")],
+)
+def test_damaged_geojson_is_an_error(spark, tmp_path, damage):
+    text = damage(json.dumps({"type": "FeatureCollection", "features": made_up_features(3)}))
+    folder = write_files(tmp_path, {"a.json": text.encode()})
+    with pytest.raises(Exception, match="a.json"):
+        geojson.read_geojson(spark, f"{folder}/a.json", "struct<gid:int>", 100).collect()
 
 
 def test_geojson_is_wound_correctly_and_reads_back(spark, tmp_path):

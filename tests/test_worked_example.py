@@ -5,7 +5,9 @@ import pytest
 from domigrid.operators.keys import KeyViolation
 from domigrid.plans.polygons.naming import NAMED_TABLE
 from domigrid.plans.product.build import AddressBuild, run_address_build
+from domigrid.plans.product.export import export_address_product
 from domigrid.plans.product.validation import STAGING_TABLE, build_address_staging
+from domigrid.plans.quality.outcomes import postcode_quality_report
 from domigrid.sources.store import Warehouse
 from tests.brute_force.basics import unproject
 from tests.support.builders import add_rows, box, point, ring, shape
@@ -108,6 +110,17 @@ def test_addresses_are_validated_and_published(built):
     assert [row[-1] for row in built[1]] == [address[4] for address in ADDRESSES]
 
 
+def test_a_fresh_build_writes_the_staging_table_once(built):
+    assert built[0].table(STAGING_TABLE).last_number() == 0
+
+
+def test_report_and_export_need_only_the_stored_staging_table(spark, built):
+    warehouse, published = built
+    assert postcode_quality_report(spark, "/nowhere", warehouse.root).first().n_total == len(ADDRESSES)
+    exported = export_address_product(spark, "/nowhere", warehouse.root).drop("row_no")
+    assert sorted(rows_of(exported)) == published
+
+
 def test_the_register_gives_the_capital_no_municipality(spark, data_dir):
     warehouse = Warehouse(spark)
     run_address_build(spark, data_dir, warehouse.root, method="hierarchy")
