@@ -26,7 +26,7 @@ from domigrid.functions import named
 from domigrid.llm import arrays, shingles
 from domigrid.llm.tables import KEY, keyed, unwrapped
 from domigrid.operators.graph import connected_components, lowest_linked
-from domigrid.operators.skew import lookup_join
+from domigrid.operators.skew import as_build_side, lookup_join
 from domigrid.runtime import checkpoint, deal_out, write_scratch
 
 WIDTH = 5
@@ -34,6 +34,8 @@ THRESHOLD = 0.8
 SHINGLES_PER_BLOCK = 400_000
 MEMBERS_PER_BLOCK = 1000
 
+# A prefix is lengthened by one part in this many, and must then share as many shingles more.
+_LENGTHENING = 8
 _COLUMNS_AT_ONCE = 4096
 _LINKED = pa.schema({"digest": pa.binary(), "root": pa.binary(), "n_links": pa.int64()})
 
@@ -79,9 +81,10 @@ class Measure:
         return Sets(*map(np.concatenate, zip(*parts)))
 
     def prefixes(self, sets: Sets) -> Sets:
-        """The first shingles of each set: one more than a similar set may lack."""
+        """The first shingles of each set: somewhat more than a similar set may lack."""
         over, under = self.threshold.as_integer_ratio()
-        n_first = np.minimum(sets.sizes * (under - over) // under + 1, sets.sizes)
+        n_lacking = sets.sizes * (under - over) // under
+        n_first = np.minimum(n_lacking + n_lacking // _LENGTHENING + 1, sets.sizes)
         return sets.take(np.arange(len(sets.sizes)), n_first)
 
     def is_enough(self, overlap: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -145,8 +148,8 @@ class Measure:
         return pa.table(linked, schema=_LINKED).filter(n_links > 0)
 
 
-def _cells(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sorted ``cells`` of each group that shares a prefix shingle with another.
+def _meetings(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per group and prefix shingle that another group has too, with that list's ``cell``.
 
     The lists of rare shingles are short and are filtered by size in one shuffle. Those of frequent
     shingles are reduced to their lowest group before they are shuffled.
@@ -157,17 +160,50 @@ def _cells(groups: DataFrame, threshold: Fraction) -> DataFrame:
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     rare = postings.where(f"NOT {shingles.is_frequent('shingle')}").selectExpr(
         "grp",
+        "size",
         f"min(grp) OVER ({by_size} {whole}) AS cell",
         f"""lag(size) OVER ({by_size}) * {under}L >= size * {over}L
             OR size * {under}L >= lead(size) OVER ({by_size}) * {over}L AS has_partner""",
     )
-    frequent = checkpoint(postings.where(shingles.is_frequent("shingle")).drop("size"))
+    frequent = postings.where(shingles.is_frequent("shingle"))
     lists = frequent.groupBy("shingle").agg(*named(cell="min(grp)", has_partner="count(*) > 1"))
     lists = lists.where("has_partner")
     frequent = lookup_join(frequent, lists, ["shingle"], "inner", spread_by=["grp"])
-    within = groups.selectExpr("grp", "grp AS cell", "has_partner")
-    meetings = rare.union(frequent.select(*rare.columns)).union(within).where("has_partner")
-    return meetings.groupBy("grp").agg(*named(cells="sort_array(collect_set(cell))"))
+    return rare.union(frequent.select(*rare.columns)).where("has_partner").drop("has_partner")
+
+
+def _cells(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sorted ``cells`` in which each group may find a similar one, or its own other members.
+
+    Lengthened prefixes of similar sets share more than ``spare`` shingles (Wang, Li and Feng 2012).
+    So a group that shares no more has no partner, and each of a pair may leave cells worth half as
+    many, such as those of stray sentences, and still meet the other. A cell is also dropped if all
+    its groups have their most shingles in one other cell, since they meet there too.
+    """
+    over, under = threshold.as_integer_ratio()
+    smallest_partner = f"size * {over}L DIV {under}"
+    spare = f"({smallest_partner} * {under - over} DIV {under} DIV {_LENGTHENING})"
+    shared = _meetings(groups, threshold).groupBy("grp", "size", "cell").count()
+    within = groups.where("has_partner").selectExpr("grp", "int(size)", "grp", f"{spare} + 1", "true")
+    seated = shared.selectExpr("*", "false AS is_several").union(within).groupBy("grp", "size")
+    seated = seated.agg(
+        *named(n_shared="sum(count)", is_several="bool_or(is_several)"),
+        *named(by_worth="sort_array(collect_list(struct(count, cell)))"),
+    )
+    n_left = f"""aggregate(by_worth.count, struct(0L AS worth, 0 AS n), (so_far, more) ->
+        struct(so_far.worth + more AS worth,
+            so_far.n + int(2 * (so_far.worth + more) <= {spare}) AS n)).n"""
+    seats = seated.where(f"n_shared > {spare}").selectExpr(
+        "grp",
+        "is_several",
+        "element_at(by_worth, -1).cell AS best",
+        f"explode(array_distinct(slice(by_worth.cell, {n_left} + 1, size(by_worth)))) AS cell",
+    )
+    seats = checkpoint(seats)
+    is_needless = "sum(1 + int(is_several)) = 1 OR min(best) = max(best) AND min(best) <> cell"
+    needless = seats.groupBy("cell").agg(*named(needless=is_needless)).where("needless")
+    needed = lookup_join(seats, needless, ["cell"], "left", ["grp"]).where("needless IS NULL")
+    return needed.groupBy("grp").agg(*named(cells="sort_array(collect_list(cell))"))
 
 
 def _seats(members: DataFrame, shingles_per_block: int) -> DataFrame:
@@ -197,7 +233,7 @@ def _links(seats: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     """Fetch each seated member's text once, pack the blocks, and join each cell's pairs of them."""
     places = named(places="collect_list(struct(cell, earlier, block, n_blocks))")
     seated = seats.groupBy(*KEY, "digest", "copies").agg(*places)
-    fetched = texts.join(seated.hint("shuffle_hash"), KEY).dropDuplicates(KEY)
+    fetched = texts.join(as_build_side(seated), KEY).dropDuplicates(KEY)
     placed = fetched.selectExpr("digest", "copies", "text", "inline(places)")
     blocks = deal_out(placed, "cell", "block").groupBy("cell", "block")
     paired = (
@@ -281,6 +317,8 @@ def drop_near_duplicates(
     """
     rows = keyed(docs)
     classes = _classes(rows, width, threshold, SHINGLES_PER_BLOCK)
-    firsts = classes.where("id = first.id AND tag = first.tag").select(*KEY)
-    kept = rows.drop("text").join(firsts.hint("shuffle_hash"), KEY, "left_semi")
-    return unwrapped(kept.dropDuplicates(KEY))
+    is_first = "bool_or(id = first.id AND tag = first.tag)"
+    fates = classes.groupBy(*KEY).agg(*named(is_first=is_first, n_rows="count(*)"))
+    marked = rows.drop("text").join(as_build_side(fates.where("NOT is_first OR n_rows > 1")), KEY, "left")
+    repeated = marked.where("is_first").dropDuplicates(KEY)
+    return unwrapped(marked.where("is_first IS NULL").union(repeated))
