@@ -53,6 +53,8 @@ def in_slabs(
     for batch in batches:
         for rows in text_slabs(batch["text"], slab_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and would otherwise keep the most that Arrow ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
