@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -36,6 +36,7 @@ MIN_EVIDENCE = 7.5
 
 _STEM_LENGTHS = range(3, 10)
 _TERMS_THAT_EXPLAIN = 3
+_HITS_THAT_FIND = 2
 _COUNTED_AT_ONCE = 2**21
 
 
@@ -130,41 +131,49 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms, *columns], schema=schema)
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float) -> dict[str, float]:
-    """The terms that lean to toxic documents, most evident first, weighted by their log lift."""
+def _telling_terms(examples: DataFrame, toxic_share: float) -> list[Row]:
+    """Each ``term`` that leans to toxic documents, with ``lift`` and ``n_clean``, best first."""
     counts = examples.mapInArrow(_count_terms, "term string, n_toxic bigint, n_clean bigint")
     counts = counts.groupBy("term").agg(*named(a="sum(n_toxic)", b="sum(n_clean)"))
     p, q = double(toxic_share), double(1 - toxic_share)
     rated = counts.where(f"a >= {MIN_SUPPORT}").selectExpr(
         "term",
+        "b AS n_clean",
         f"(a + {p}) / {p} / ((b + {q}) / {q}) AS lift",
         f"a * ln(a / ((a + b) * {p})) + IF(b = 0, 0, b * ln(b / ((a + b) * {q}))) AS evidence",
     )
     telling = rated.where(f"lift >= {MIN_LIFT} AND evidence >= {MIN_EVIDENCE}")
-    best = telling.orderBy(F.desc("evidence"), F.length("term").desc(), "term").take(MAX_TERMS)
-    return {row.term: math.log(row.lift) for row in best}
+    return telling.orderBy(F.desc("evidence"), F.length("term").desc(), "term").take(MAX_TERMS)
 
 
-def _needed_terms(examples: DataFrame, telling: dict[str, float]) -> dict[str, float]:
-    """Drop terms that merely come along with better ones, as the words of one copied text do."""
-    matcher, numbers = Matcher(Lexicon(telling)), {term: n for n, term in enumerate(telling)}
+def _needed_terms(examples: DataFrame, telling: list[Row]) -> dict[str, float]:
+    """Weigh terms by their log lift, without those that merely come along with better ones.
+
+    A term must add to toxic documents that have few terms yet, and find at least as many that have
+    hardly any hit as it hits clean ones.
+    """
+    numbers = {row.term: number for number, row in enumerate(telling)}
+    matcher = Matcher(Lexicon(numbers))
 
     def held(text: str) -> list[int]:
-        return list({numbers[term] for _, term in matcher.matches(text)})
+        counts = Counter(numbers[term] for _, term in matcher.matches(text))
+        return [number for number, n in counts.items() for _ in range(min(n, _HITS_THAT_FIND))]
 
-    holders = defaultdict(list)
+    holders = defaultdict(Counter)
     toxic = examples.where("toxic").select(_per_text(held, "text", pa.list_(pa.int16())))
     for document, terms in enumerate(toxic.toArrow()[0]):
         for number in terms.as_py():
-            holders[number].append(document)
-    needed, n_held = {}, Counter()
-    for term, weight in telling.items():
-        documents = holders[numbers[term]]
-        n_unexplained = sum(n_held[document] < _TERMS_THAT_EXPLAIN for document in documents)
-        is_variant = any(term.startswith(other) or other.startswith(term) for other in needed)
-        if n_unexplained >= MIN_SUPPORT and not is_variant:
-            needed[term] = weight
-            n_held.update(documents)
+            holders[number][document] += 1
+    needed, n_terms, n_hits = {}, Counter(), Counter()
+    for number, row in enumerate(telling):
+        hits = holders[number]
+        n_unexplained = sum(n_terms[document] < _TERMS_THAT_EXPLAIN for document in hits)
+        n_found = sum(n_hits[document] < _HITS_THAT_FIND for document in hits)
+        is_variant = any(row.term.startswith(t) or t.startswith(row.term) for t in needed)
+        if n_unexplained >= MIN_SUPPORT and n_found >= row.n_clean and not is_variant:
+            needed[row.term] = math.log(row.lift)
+            n_terms.update(hits.keys())
+            n_hits.update(hits)
     return needed
 
 
