@@ -1,9 +1,9 @@
 """Conditional random fields that tag tokens as the beginning or inside of a span, or as outside.
 
-Label 0 is outside; kind n has the labels 2n + 1 and 2n + 2. A linear chain (Lafferty et al. 2001) is
-decoded by Viterbi. A skip chain (Sutton and McCallum 2004) also links distant mentions of a word,
-and is decoded by loopy belief propagation. Both run on all the texts of a batch at once: a step
-handles the n-th link of every chain.
+Label 0 is outside; kind n has the labels 2n + 1 and 2n + 2. A linear chain (Lafferty et al. 2001)
+is decoded by Viterbi. A skip chain (Sutton and McCallum 2004) also links distant mentions of a
+word, and is decoded by loopy belief propagation. Both run on all the texts of a batch at once: a
+step handles the n-th link of every chain.
 """
 
 from collections.abc import Callable, Sequence
@@ -70,7 +70,7 @@ class Chains:
         return self._forward * self._backward
 
     def surplus(self, labels: np.ndarray) -> np.ndarray:
-        """How much more often linked tokens have each pair of labels than the last sweep expects."""
+        """How much more often linked tokens have two labels than the last sweep expects."""
         left = (self._evidence * self._forward)[self.earlier]
         right = (self._evidence * self._backward)[self.later]
         total = ((left @ self._factor) * right).sum(axis=1, keepdims=True)
@@ -99,8 +99,8 @@ class Tagger:
     """A field over the labels of some ``kinds`` of span.
 
     Every token is described by the shapes and sizes around it, by those of the words and marks
-    around it that are ``cues``, and by any ``more_features``. With ``mentions``, which picks tokens,
-    each of those is linked to the next one in its text that has the same stem.
+    around it that are ``cues``, and by any ``more_features``. With ``mentions``, which picks
+    tokens, each of those is linked to the next one in its text that has the same stem.
     """
 
     kinds: Sequence[str]
@@ -109,7 +109,9 @@ class Tagger:
     mentions: Callable[[Tokens], np.ndarray] | None = None
 
     def __post_init__(self):
-        self._cue_hashes = np.concatenate([np.zeros(1, np.uint64), np.unique(tokenize(self.cues).word)])
+        self._cue_hashes = np.concatenate(
+            [np.zeros(1, np.uint64), np.unique(tokenize(self.cues).word)]
+        )
         self._may_be_cue = np.zeros(_VOCABULARY_SLOTS, bool)
         self._may_be_cue[self._cue_hashes.astype(np.uint16)] = True
         n_labels = 2 * len(self.kinds) + 1
@@ -263,7 +265,7 @@ class Tagger:
         return [*gradients, stretches.surplus(labels), disagreement]
 
     def fit(self, examples: Sequence[Example]) -> "Tagger":
-        """Raise the conditional likelihood of examples by ever smaller RMSProp steps, with weight decay.
+        """Raise the likelihood of examples by ever smaller RMSProp steps, with weight decay.
 
         A skip link only ever penalises different kinds, so repetition alone makes no word a span.
         """

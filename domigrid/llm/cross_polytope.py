@@ -75,7 +75,9 @@ class Tables:
         buckets = np.broadcast_to(np.arange(n_tables)[:, None], (n_vectors, n_tables, 1))
         scores = np.zeros(buckets.shape, np.float32)
         for nth in range(n_hashes):
-            scores = (scores[..., None] + leanings[:, :, None, nth]).reshape(n_vectors, n_tables, -1)
+            scores = (
+                scores[..., None] + leanings[:, :, None, nth]
+            ).reshape(n_vectors, n_tables, -1)
             if n_probes == 1:
                 best = scores.argmax(axis=2, keepdims=True)
             else:
@@ -148,7 +150,7 @@ def _calibrate(
 
 
 def _hashed(points: DataFrame, tables: Tables, n_probes: int | None = None) -> DataFrame:
-    """Copy each candidate, or each query with ``n_probes``, to every ``bucket`` that it belongs in."""
+    """Copy each candidate, or each query with ``n_probes``, to every ``bucket`` that it has."""
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _CELLS_AT_ONCE // (tables.signs.shape[2] * (n_probes or 1)))

@@ -40,7 +40,8 @@ def rotating_schedules(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3))
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Per ``key``: the ``knots``, the ``areas`` under the schedule up to each, and its mean."""
     trapezoid = "element_at(sums, -1) + (knots[n - 1] + knots[n]) / 2"
-    areas = f"aggregate(sequence(1, size(knots) - 1), array(0D), (sums, n) -> sums || array({trapezoid}))"
+    areas = f"""aggregate(sequence(1, size(knots) - 1), array(0D),
+        (sums, n) -> sums || array({trapezoid}))"""
     is_sound = "size(weights) > 0 AND forall(weights, w -> coalesce(w >= 0 AND w < 1E300, false))"
     knots = f"""CASE WHEN NOT coalesce({is_sound}, false)
         THEN raise_error('A schedule needs finite weights that are not negative')
@@ -111,7 +112,9 @@ def _with_uses(allotted: DataFrame, whole_documents: bool) -> DataFrame:
     located = f"transform({due}, use -> struct(use AS use, {piece} AS n))"
 
     # Solves knot * t + slope * t * t / 2 = rest, in a form that also holds for a slope of zero.
-    rest, knot, slope = "(at.use.area - areas[at.n])", "knots[at.n]", "(knots[at.n + 1] - knots[at.n])"
+    rest, knot, slope = (
+        "(at.use.area - areas[at.n])", "knots[at.n]", "(knots[at.n + 1] - knots[at.n])"
+    )
     root = f"sqrt(greatest({knot} * {knot} + 2 * {slope} * {rest}, 0))"
     time = f"(at.n + coalesce(try_divide(2 * {rest}, {knot} + {root}), 0)) / (size(knots) - 1)"
     use = f"struct(at.use.epoch AS epoch, at.use.words AS words, {time} AS position)"

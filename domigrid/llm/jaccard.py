@@ -20,7 +20,6 @@ import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from domigrid.functions import named
 from domigrid.llm import arrays, shingles
@@ -184,7 +183,9 @@ def _cells(groups: DataFrame, threshold: Fraction) -> DataFrame:
     smallest_partner = f"size * {over}L DIV {under}"
     spare = f"({smallest_partner} * {under - over} DIV {under} DIV {_LENGTHENING})"
     shared = _meetings(groups, threshold).groupBy("grp", "size", "cell").count()
-    within = groups.where("has_partner").selectExpr("grp", "int(size)", "grp", f"{spare} + 1", "true")
+    within = groups.where("has_partner").selectExpr(
+        "grp", "int(size)", "grp", f"{spare} + 1", "true"
+    )
     seated = shared.selectExpr("*", "false AS is_several").union(within).groupBy("grp", "size")
     seated = seated.agg(
         *named(n_shared="sum(count)", is_several="bool_or(is_several)"),
@@ -319,6 +320,8 @@ def drop_near_duplicates(
     classes = _classes(rows, width, threshold, SHINGLES_PER_BLOCK)
     is_first = "bool_or(id = first.id AND tag = first.tag)"
     fates = classes.groupBy(*KEY).agg(*named(is_first=is_first, n_rows="count(*)"))
-    marked = rows.drop("text").join(as_build_side(fates.where("NOT is_first OR n_rows > 1")), KEY, "left")
+    marked = rows.drop("text").join(
+        as_build_side(fates.where("NOT is_first OR n_rows > 1")), KEY, "left"
+    )
     repeated = marked.where("is_first").dropDuplicates(KEY)
     return unwrapped(marked.where("is_first IS NULL").union(repeated))

@@ -228,7 +228,8 @@ def pack_documents(
     document's ``doc_id``, ``source``, ``doc_tokens`` and a ``row_no`` that is unique in this run.
 
     A null or empty text is the end id alone, and null is a source like any other. Repeated rows,
-    and rows with null or equal ids, are each packed. Other columns are ignored. No rows give no rows.
+    and rows with null or equal ids, are each packed. Other columns are ignored. No rows give no
+    rows.
     """
     if window < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("window must be at least 1, and no weight may be negative")

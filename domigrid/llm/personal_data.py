@@ -46,7 +46,8 @@ SLOTS = {
         "{Word} {word} {honorific} {name=either} {words}.", "My name is {name=full}{stop}",
         "{Word}, my name is {name=full} and {words}.", "Name: {name=full}\n", "Dear {name=full},",
         "Dear {honorific} {name=either},", "Regards,\n{name=full}\n", "Sincerely,\n{name=full}\n",
-        "Please contact {name=full} at {contact}.", "Signed by {name=full}.", "Author: {name=full}\n",
+        "Please contact {name=full} at {contact}.", "Signed by {name=full}.",
+        "Author: {name=full}\n",
         "Written by {name=full} {words}.", "Patient {name=full} {words}.", "Ich heiße {name=full}.",
         "Je m'appelle {name=full}.", "Me llamo {name=full}.", "From: {name=full} <{email=mailbox}>",
     ],

@@ -5,10 +5,10 @@ stretch of one pivot's vectors is an annulus around it. By the triangle inequali
 least ``gap`` from all of an annulus, and none of its vectors x can then score more than
 ``(|q|^2 + max |x|^2 - gap^2) / 2``.
 
-A query first searches the shard where its own key falls, which gives it a k-th score to beat. It then
-goes only to the shards whose bound reaches that score. Within a shard, annuli are opened in order of
-their bounds until none can reach it. Vectors without clusters leave little to exclude, and the search
-then does the work of a blocked scan.
+A query first searches the shard where its own key falls, which gives it a k-th score to beat. It
+then goes only to the shards whose bound reaches that score. Within a shard, annuli are opened in
+order of their bounds until none can reach it. Vectors without clusters leave little to exclude, and
+the search then does the work of a blocked scan.
 """
 
 from collections.abc import Iterator
@@ -126,7 +126,9 @@ class Shard:
                 parts.append(Matches(own[query][good], ids[good], scores[good]))
                 self.n_scored += len(own) * len(ring.ids)
             found = Matches(*map(np.concatenate, zip(*parts))).best(k)
-            is_kth = np.arange(len(found.query)) - np.searchsorted(found.query, found.query) == k - 1
+            is_kth = np.arange(len(found.query)) - np.searchsorted(
+                found.query, found.query
+            ) == k - 1
             bars[found.query[is_kth]] = found.scores[is_kth]
         return found
 
@@ -225,7 +227,9 @@ def exact_top_k(
         )
 
     asking = _quantised(queries, scale)
-    asking = checkpoint(asking.mapInArrow(directory.send_home, f"{asking.schema.toDDL()}, home long"))
+    asking = checkpoint(
+        asking.mapInArrow(directory.send_home, f"{asking.schema.toDDL()}, home long")
+    )
     no_bar = "double('-Infinity')"
     at_home = checkpoint(search(asking.selectExpr("*", "home AS shard", f"{no_bar} AS bar")))
     bars = at_home.groupBy(*named(id="query_id")).agg(*named(n="count(*)", low="min(score)"))

@@ -130,7 +130,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to mean weights of 1, 2 and 3: what is taken of a document, and first when."""
+    """Mix sources to mean weights of 1, 2 and 3: what each document gives, and first when."""
     docs = read_table(spark, data_dir, "documents")
     sizes = docs.selectExpr("doc_id", "source", f"{curriculum.word_count('text')} AS size")
     sizes = checkpoint(sizes)

@@ -21,7 +21,9 @@ PATTERN_KINDS = ("assign", "access", "hex")
 N_MADE_UP_EXAMPLES = 2500
 
 # The assignment is searched in text whose ASCII letters are in lower case.
-_ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""")
+_ASSIGN = re.compile(
+    rb"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+)
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
 _MIN_VALUE_LENGTH = 6
@@ -59,13 +61,15 @@ SLOTS = {
     "armour": ["PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY"],
     "body": ["{B:64}\n{B:10-62}==", "{B:64}\n{B:64}\n{B:64}\n{B:8-60}"],
     "option": ["{l:2-9}", "{l:2-7}_{l:2-7}", "{A:3-9}", "host", "port", "user", "name", "id"],
-    "plain": ["{word}", "{figure}", "true", "false", "{l:3-8}{A:1}{l:3-8}{A:1}{l:2-8}", "{l:3-7}{9:1}",
+    "plain": ["{word}", "{figure}", "true", "false", "{l:3-8}{A:1}{l:3-8}{A:1}{l:2-8}",
+              "{l:3-7}{9:1}",
               "{x:8}-{x:4}-{x:4}-{x:4}-{x:12}", "/{l:3-6}/{l:3-8}/{l:3-8}.{l:2-4}", "utf8"],
     "setting": [
         "{option}{is}{plain}", '{option}{is}"{plain}"', '"{option}": "{plain}",', "# {words}",
         "{option} = {plain}({option}, {figure})", "{key}{is}None", "{key}{is}${A:3-8}_{A:3-8}",
         '{key} = os.environ["{A:3-9}"]', "{key}{is}<{l:3-8}>", "commit {x:7-40}", "import {l:3-9}",
-        "sha256: {x:64}", "{l:3-8}.{9:1-3}@{l:3-6}{9:0-1}.{l:4-8}.com", "+{9:1} ({9:3}) {9:3}-{9:4}",
+        "sha256: {x:64}", "{l:3-8}.{9:1-3}@{l:3-6}{9:0-1}.{l:4-8}.com",
+        "+{9:1} ({9:3}) {9:3}-{9:4}",
     ],
 }
 
@@ -82,7 +86,7 @@ def match_patterns(text: str) -> list[Span]:
 
 
 def _file_features(tokens: Tokens) -> list[Feature]:
-    """How much of a token's file is marks, assignments and line starts, which tells code from prose."""
+    """How much of a token's file is marks, assignments and line starts: is it code or prose?"""
     file, first = tokens.text + 1, tokens.spelling[tokens.place]
     n_tokens = np.maximum(np.bincount(file), 1)
 
@@ -93,7 +97,9 @@ def _file_features(tokens: Tokens) -> list[Feature]:
     marks = grade(tokens.first == MARK, [0.25, 0.4])
     assignments = grade((first == ord("=")) | (first == ord(":")), [0.03, 0.08])
     lines = grade(tokens.gap == LINE_START, [0.06, 0.15])
-    return [Feature(marks * 3 + lines, 9), Feature(assignments * N_SIZES + tokens.size, 3 * N_SIZES)]
+    return [
+        Feature(marks * 3 + lines, 9), Feature(assignments * N_SIZES + tokens.size, 3 * N_SIZES)
+    ]
 
 
 def made_up_examples(n_examples: int = N_MADE_UP_EXAMPLES, seed: int = 0) -> list[Example]:
@@ -101,7 +107,7 @@ def made_up_examples(n_examples: int = N_MADE_UP_EXAMPLES, seed: int = 0) -> lis
 
 
 def fit_tagger(examples: Sequence[Example]) -> Tagger:
-    """A linear chain for spans of kind ``secret``; ``spans.sample_examples`` draws real examples."""
+    """A linear chain for ``secret`` spans; ``spans.sample_examples`` draws real examples."""
     return Tagger(["secret"], templates.cues_of(SLOTS), _file_features).fit(examples)
 
 

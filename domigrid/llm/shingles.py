@@ -1,7 +1,8 @@
 """Sets of word shingles, as integers in an order that puts the corpus's rare shingles first.
 
 Any fixed order keeps a prefix filter exact; a good one keeps its candidates few. This one sorts by
-how often the corpus has a shingle, then longest first, since long words are rare ones, then by hash.
+how often the corpus has a shingle, then longest first, since long words are rare ones, then by
+hash.
 """
 
 from collections.abc import Iterator

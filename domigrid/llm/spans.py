@@ -58,7 +58,7 @@ def _masked(text: str | None, spans: list[dict]) -> str | None:
 
 
 def redacted(text: Column | str, spans: Column | str) -> Column:
-    """A text with each span replaced by its kind, as in ``[EMAIL]``; overlapping spans go as one."""
+    """A text with each span replaced by its kind, as in ``[EMAIL]``; overlaps go as one."""
 
     def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
         has_spans = pc.greater(pc.list_value_length(found), 0)
@@ -70,7 +70,9 @@ def redacted(text: Column | str, spans: Column | str) -> Column:
 
 def sample_examples(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Example]:
     """A bounded, repeatable sample of whole rows of ``text`` and ``spans`` to fit a tagger on."""
-    rows = labelled.where("text IS NOT NULL").select("text", "spans", F.xxhash64("text").alias("lot"))
+    rows = labelled.where("text IS NOT NULL").select(
+        "text", "spans", F.xxhash64("text").alias("lot")
+    )
     so_far = "sum(length(text)) OVER (ORDER BY lot ROWS UNBOUNDED PRECEDING) AS so_far"
     sample = rows.orderBy("lot").limit(max_examples).selectExpr("*", so_far)
     return [

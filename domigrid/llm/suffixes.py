@@ -2,16 +2,17 @@
 
 A *window* is a string of ``min_bytes`` bytes. Its *anchor* is the place where its lowest-hashing
 eight bytes start, so equal windows have their anchors at the same offset (Roberts et al. 2004).
-Only the suffixes that start at anchors are kept, about one in 150. Each carries the bytes ``before``
-and ``after`` it that its windows cover, and a window is named by its *reach*: the number of bytes
-that it takes from before the anchor. Windows are ordered by the leading bytes of their suffix, then
-by the bytes before it, then by their place in the corpus, which puts equal windows side by side.
+Only the suffixes that start at anchors are kept, about one in 150. Each carries the bytes
+``before`` and ``after`` it that its windows cover, and a window is named by its *reach*: the number
+of bytes that it takes from before the anchor. Windows are ordered by the leading bytes of their
+suffix, then by the bytes before it, then by their place in the corpus, which puts equal windows
+side by side.
 
 1. A suffix whose leading bytes occur nowhere else is dropped before any text is moved.
 2. Sampled splitters cut the order into buckets, also in the middle of a hot passage.
-3. Each bucket is sorted by multikey quicksort (Bentley and Sedgewick 1997), which compares the bytes
-   themselves. A splitter is the first window of its bucket and also goes to the bucket before, so
-   neighbours are compared across every boundary.
+3. Each bucket is sorted by multikey quicksort (Bentley and Sedgewick 1997), which compares the
+   bytes themselves. A splitter is the first window of its bucket and also goes to the bucket
+   before, so neighbours are compared across every boundary.
 """
 
 from bisect import bisect_left, bisect_right
@@ -320,7 +321,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1")
     rows = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     spans = _repeated_spans(rows.select(*KEY, "text"), min_bytes, suffixes_per_bucket)
-    by_document = spans.groupBy(*KEY).agg(*named(spans="sort_array(collect_set(struct(start, end)))"))
+    by_document = spans.groupBy(*KEY).agg(
+        *named(spans="sort_array(collect_set(struct(start, end)))")
+    )
     cut = F.arrow_udf(_without_spans, "removed array<struct<start:bigint,end:bigint>>, kept binary")
     marked = rows.join(by_document.hint("shuffle_hash"), KEY, "left")
     text = F.expr("binary(coalesce(row.text, ''))")

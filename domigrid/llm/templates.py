@@ -1,8 +1,8 @@
 """Labelled texts made up from templates, to train taggers where nobody has labelled real ones.
 
-In a template, ``{slot}`` is filled from a table of further templates, and ``{kind=slot}`` also marks
-what is filled in as a span. ``{9:4}`` is four random digits and ``{a:3-8}`` three to eight random
-letters; ``ALPHABETS`` has the other such slots.
+In a template, ``{slot}`` is filled from a table of further templates, and ``{kind=slot}`` also
+marks what is filled in as a span. ``{9:4}`` is four random digits and ``{a:3-8}`` three to eight
+random letters; ``ALPHABETS`` has the other such slots.
 """
 
 import random

@@ -1,4 +1,4 @@
-"""What the vector searches share: usable rows, exact scoring, and the meeting of probes and shards."""
+"""What the vector searches share: usable rows, exact scoring, and searching by shard."""
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple

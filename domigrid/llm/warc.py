@@ -42,7 +42,9 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.17\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _ENTRY = pa.schema(

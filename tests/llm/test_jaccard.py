@@ -14,7 +14,9 @@ from tests.support.compare import rows_of
 
 def by_all_pairs(rows: list[tuple], width: int, threshold: float) -> Counter:
     words = [(text or "").encode().lower().split() for _, text, *_ in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = [
+        {tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words
+    ]
     groups, n_links, least = [{n} for n in range(len(rows))], Counter(), Fraction(str(threshold))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -23,7 +25,9 @@ def by_all_pairs(rows: list[tuple], width: int, threshold: float) -> Counter:
             merged = groups[a] | groups[b]
             for member in merged:
                 groups[member] = merged
-    lowest = [min((rows[n][0] for n in own if rows[n][0] is not None), default=None) for own in groups]
+    lowest = [
+        min((rows[n][0] for n in own if rows[n][0] is not None), default=None) for own in groups
+    ]
     return Counter((rows[n][0], len(sets[n]), lowest[n], n_links[n]) for n in range(len(rows)))
 
 
@@ -35,7 +39,9 @@ def families() -> list[tuple]:
         for _ in range(n_members):
             edited = words if family == 1 else list(words)
             for _ in range(chance.randrange(4)):
-                edited[chance.randrange(len(edited))] = chance.choice(["x", "y", prose(1, len(texts))])
+                edited[chance.randrange(len(edited))] = chance.choice(
+                    ["x", "y", prose(1, len(texts))]
+                )
             texts.append(" ".join(edited))
     texts += [f"{prose(60, 50)} {prose(chance.randrange(1, 30), 60 + n)}" for n in range(40)]
     texts += [prose(chance.randrange(1, 9), n, n_spellings=2) for n in range(40)]

@@ -55,7 +55,9 @@ def test_lanes_give_what_one_pass_over_the_queues_gives(spark, rounds_per_lane):
             taken, deficits[source] = divmod(deficits[source] + window * weights[source] / 4, 1)
             expected += queue[: int(taken)]
             del queue[: int(taken)]
-    pieces = packing.plan_pieces(spark.createDataFrame(rows, LENGTHS), window, weights, rounds_per_lane)
+    pieces = packing.plan_pieces(
+        spark.createDataFrame(rows, LENGTHS), window, weights, rounds_per_lane
+    )
     assert stream_of(pieces.collect(), window) == expected
 
 

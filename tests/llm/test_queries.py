@@ -58,7 +58,9 @@ def test_span_reports_count_digest_and_order_their_spans(spark, tmp_path):
 
 def test_toxicity_is_predicted_on_held_out_labels(spark, sample_dir):
     larger = sample_dir.replace("sf0.001", "sf0.1")
-    scored = queries.toxicity_scores(spark, larger).join(read_table(spark, larger, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, larger).join(
+        read_table(spark, larger, "labels"), "doc_id"
+    )
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     outcomes = Counter((row.toxic, row.predicted) for row in rows if row.held_out)
@@ -69,7 +71,9 @@ def test_toxicity_is_predicted_on_held_out_labels(spark, sample_dir):
 
 def test_the_mixture_meets_each_source_s_target(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    rows, taken = queries.source_mixture(spark, sample_dir).join(docs, "doc_id").collect(), Counter()
+    rows, taken = (
+        queries.source_mixture(spark, sample_dir).join(docs, "doc_id").collect(), Counter()
+    )
     for row in rows:
         taken[row.source] += row.taken
     assert len(rows) == docs.count()

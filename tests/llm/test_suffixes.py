@@ -27,7 +27,9 @@ def found(result) -> Counter:
     return Counter((r.doc_id, tuple(map(tuple, r.removed)), r.kept) for r in result.collect())
 
 
-@pytest.mark.parametrize("size, alphabet, per_bucket", [(12, "ab", 50), (21, "aaab\0", 25_000), (1, "", 9)])
+@pytest.mark.parametrize(
+    "size, alphabet, per_bucket", [(12, "ab", 50), (21, "aaab\0", 25_000), (1, "", 9)]
+)
 def test_dense_overlapping_repeats_in_many_buckets(spark, size, alphabet, per_bucket):
     chance = random.Random(size)
     letters = alphabet or [chr(code) for code in range(600)]

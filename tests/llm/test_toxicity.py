@@ -48,7 +48,9 @@ def test_a_learned_lexicon_holds_on_unlabelled_documents(spark):
             insult = chance.choice(["toad", "T04D", "wretch", f"grux{prose(1, chance.random())}"])
             words.insert(chance.randrange(len(words)), insult)
         rows.append((n, " ".join(words + ["cane toad"] * 3 * (n % 105 == 1)), "a"))
-    labels = [(n, int(is_toxic[n])) for n in range(400)] + [(None, 1), (900, None), (0, 0), (901, 1)]
+    labels = [
+        (n, int(is_toxic[n])) for n in range(400)
+    ] + [(None, 1), (900, None), (0, 0), (901, 1)]
     docs = frame(spark, rows + odd_documents())
     lexicon = learn_lexicon(docs, spark.createDataFrame(labels, LABELS))
     assert lexicon.weights.keys() == {" toad ", " wretch ", " grux"}
@@ -60,7 +62,9 @@ def test_a_learned_lexicon_holds_on_unlabelled_documents(spark):
 
 
 def test_without_labels_or_rows_the_seed_stands(spark):
-    lexicon = learn_lexicon(frame(spark, odd_documents()), spark.createDataFrame([], LABELS), LEXICON)
+    lexicon = learn_lexicon(
+        frame(spark, odd_documents()), spark.createDataFrame([], LABELS), LEXICON
+    )
     assert lexicon == LEXICON
     assert score_toxicity(frame(spark, []), lexicon).isEmpty()
     assert score_toxicity(frame(spark, [(1, "toad", "a")]), Lexicon({})).first().predicted == 0

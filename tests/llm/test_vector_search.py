@@ -55,7 +55,9 @@ def test_hashing_finds_nine_tenths_with_exact_scores(spark, spread, bucket_rows,
     found, expected = rows_of(found.select(*RESULT)), nearest(rows, range(0, 1200, 4), 10)
     assert sorted(row[:2] for row in found) == [row[:2] for row in expected]
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    scored = [{(query, other, score) for query, _, other, score in own} for own in (found, expected)]
+    scored = [
+        {(query, other, score) for query, _, other, score in own} for own in (found, expected)
+    ]
     assert len(scored[0] & scored[1]) >= 0.9 * len(expected)
 
 
