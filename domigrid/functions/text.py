@@ -49,10 +49,11 @@ def fold(text: str) -> str:
 
 
 def tidy(text: str) -> str:
-    """Text with composed accents and single inner spaces; null if empty. See ``fold`` on its use."""
+    """Text with composed accents and single inner spaces; null if empty. Use it like ``fold``."""
     composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
     plain = f"IF(octet_length({text}) > length({text}), {composed}, {text})"
-    return f"trim(regexp_replace(IF({text} RLIKE r'[^{WHITE_SPACE}]', {plain}, NULL), r'{WHITE_SPACE}+', ' '))"
+    filled = f"IF({text} RLIKE r'[^{WHITE_SPACE}]', {plain}, NULL)"
+    return f"trim(regexp_replace({filled}, r'{WHITE_SPACE}+', ' '))"
 
 
 def match_key(folded_street: str, folded_number: str) -> str:

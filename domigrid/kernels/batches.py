@@ -64,9 +64,13 @@ def repair_batch(polygons: pa.ListArray) -> pa.StructArray:
 
     try:
         invalid = find_faults(shapes) > 0
-        return result(~invalid, rebuild(shapes.edges()[0].in_rows(invalid), even_odd, len(polygons)), None)
+        return result(
+            ~invalid, rebuild(shapes.edges()[0].in_rows(invalid), even_odd, len(polygons)), None
+        )
     except ArithmeticError:
-        return _by_halves(repair_batch, polygons, lambda: result(np.zeros(1, bool), shapes, UNSETTLED))
+        return _by_halves(
+            repair_batch, polygons, lambda: result(np.zeros(1, bool), shapes, UNSETTLED)
+        )
 
 
 def union_batch(polygons: pa.ListArray) -> pa.ListArray:

@@ -81,7 +81,9 @@ def _table_rows(dbf: pa.NativeFile, layout: dict, chunk: range) -> np.ndarray:
 
 
 def _numbers(data: bytes, dtype: str, at: np.ndarray) -> np.ndarray:
-    return np.ndarray(max(len(data) - np.dtype(dtype).itemsize + 1, 0), dtype, data, strides=(1,))[at]
+    return np.ndarray(
+        max(len(data) - np.dtype(dtype).itemsize + 1, 0), dtype, data, strides=(1,)
+    )[at]
 
 
 def _shape_records(shp: pa.NativeFile, shx: pa.NativeFile, chunk: range) -> Records:
@@ -171,13 +173,17 @@ def _geometries(shapes: Records) -> pa.StructArray:
     shell = own.copy()
     for record in np.flatnonzero((shapes.kind == POLYGON) & (np.diff(first_path) > 1)):
         paths = own[first_path[record] : first_path[record + 1]]
-        shell[paths] = paths[_shells_of([points[first_point[n] : first_point[n + 1]] for n in paths])]
+        shell[paths] = (
+            paths[_shells_of([points[first_point[n] : first_point[n + 1]] for n in paths])]
+        )
 
     order = np.lexsort((shell != own, shell))
     opens_part = shell[order] == order
     vertices = pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"])
     rings = nest(nest(vertices, path, len(own)).take(order), np.cumsum(opens_part) - 1, 0)
-    dimension = np.select([shapes.kind == POLYLINE, shapes.kind == POLYGON], [1, 2]).astype(np.int32)
+    dimension = np.select(
+        [shapes.kind == POLYLINE, shapes.kind == POLYGON], [1, 2]
+    ).astype(np.int32)
     record = shapes.record[order[opens_part]]
     parts = pa.StructArray.from_arrays([dimension[record], rings], ["dim", "rings"])
     is_multi = (shapes.kind == MULTIPOINT) | (np.bincount(record, minlength=n_records) != 1)
@@ -193,7 +199,9 @@ def _attributes(rows: np.ndarray, layout: dict) -> pa.MapArray:
     texts, codes = [], np.zeros((len(rows), len(spans)), np.int64)
     for column, (start, stop) in enumerate(spans.values()):
         cells = np.ascontiguousarray(rows[:, start:stop])
-        stored = pa.Array.from_buffers(pa.binary(stop - start), len(rows), [None, pa.py_buffer(cells)])
+        stored = pa.Array.from_buffers(
+            pa.binary(stop - start), len(rows), [None, pa.py_buffer(cells)]
+        )
         distinct = stored.dictionary_encode()
         codes[:, column] = len(texts) + distinct.indices.to_numpy()
         texts += [value.strip(b" \0") for value in distinct.dictionary.to_pylist()]

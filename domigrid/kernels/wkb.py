@@ -1,4 +1,4 @@
-"""Two-dimensional WKB of any kind and byte order, as WKT or GeoJSON text, and from and to shapes."""
+"""Two-dimensional WKB of any kind and byte order, as WKT or GeoJSON, and from and to shapes."""
 
 import io
 import json

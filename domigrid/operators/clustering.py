@@ -13,6 +13,7 @@ from domigrid.functions import double, named
 from domigrid.operators import grid
 from domigrid.operators.graph import connected_components
 from domigrid.operators.proximity import SiteIndex, euclidean
+from domigrid.operators.skew import lookup_join
 from domigrid.runtime import checkpoint, checkpoint_measured, in_parallel
 
 # A cell's diagonal is then shorter than the radius, and a link spans at most two cells each way.
@@ -100,5 +101,5 @@ def link_clusters(
         .where("size > 1 OR component < first")
         .selectExpr(*keys, *grid.CELL, "coalesce(component, first) AS cluster")
     )
-    labelled = placed.join(shared, [*keys, *grid.CELL], "left")
+    labelled = lookup_join(placed, shared, [*keys, *grid.CELL], "left", [point_id])
     return labelled.selectExpr(*points.columns, f"coalesce(cluster, {point_id}) AS cluster")

@@ -171,7 +171,9 @@ class PolygonIndex:
         if not self._has_crowds:
             return joined.selectExpr(*points.columns, f"{polygon} AS {into}")
         calm = joined.where(f"NOT {self._is_crowded}")
-        piled = self._join_piles(joined.where(self._is_crowded).select(*placed.columns), holds(""), key)
+        piled = self._join_piles(
+            joined.where(self._is_crowded).select(*placed.columns), holds(""), key
+        )
         return calm.selectExpr(*points.columns, f"{polygon} AS {into}").union(
             piled.select(*points.columns, "_first")
         )

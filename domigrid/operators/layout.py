@@ -55,7 +55,9 @@ def in_window(points: DataFrame, xmin: float, ymin: float, xmax: float, ymax: fl
     return points.where(f"{across} AND geom.y >= {double(ymin)} AND geom.y <= {double(ymax)}")
 
 
-def meeting_window(boxes: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
+def meeting_window(
+    boxes: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float
+) -> DataFrame:
     """The rows whose box meets one window. The filter reaches the Parquet scan."""
     across = f"xmax >= {double(xmin)} AND xmin <= {double(xmax)}"
     return boxes.where(f"{across} AND ymax >= {double(ymin)} AND ymin <= {double(ymax)}")

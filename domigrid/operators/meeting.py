@@ -17,7 +17,9 @@ def _sweep(edge: str, other: str, end: int) -> str:
 
 def _straddles(edge: str, other: str) -> str:
     """Whether a segment does not lie wholly on one side of an edge's line, beyond rounding."""
-    size = f"(abs({edge}.x1) + abs({edge}.y1)) * hypot({edge}.x2 - {edge}.x1, {edge}.y2 - {edge}.y1)"
+    size = (
+        f"(abs({edge}.x1) + abs({edge}.y1)) * hypot({edge}.x2 - {edge}.x1, {edge}.y2 - {edge}.y1)"
+    )
     noise = f"{double(2 * tiles.ON_EDGE_SHARE)} * {size}"
     sweeps = ", ".join(_sweep(edge, other, end) for end in (1, 2))
     return f"least({sweeps}) <= {noise} AND greatest({sweeps}) >= -{noise}"
@@ -26,7 +28,9 @@ def _straddles(edge: str, other: str) -> str:
 def _touching(features: DataFrame, zones: tiles.MeasuredLayer, key: str) -> DataFrame:
     """The pairs in which a feature's vertex or edge meets a zone's edge."""
     side = tiles.exact_side(zones.tile_side())
-    paths = f"transform({geometry.paths('geom')}, _path -> IF(size(_path) = 1, _path || _path, _path))"
+    paths = (
+        f"transform({geometry.paths('geom')}, _path -> IF(size(_path) = 1, _path || _path, _path))"
+    )
     own, borders = (
         grid.cells_along(segments, side).selectExpr(
             "* EXCEPT (x1, y1, x2, y2)", f"struct(x1, y1, x2, y2) AS {name}"

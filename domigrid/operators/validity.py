@@ -1,9 +1,9 @@
-"""Audit, repair and thin polygon layers, with the search for faults done as joins of their segments.
+"""Audit, repair and thin polygon layers, finding faults by joins of their segments.
 
-Each shape gets a grid of its own, a few of its edges wide. Segments that share a cell are tested for
-contact, and rings are nested by counting the edges east of each ring's first vertex, all in column
-expressions. Python sees only the shapes that these cannot decide, because rings touch or rounding
-hides a sign, and those whose rings have to be linked anew.
+Each shape gets a grid of its own, a few of its edges wide. Segments that share a cell are tested
+for contact, and rings are nested by counting the edges east of each ring's first vertex, all in
+column expressions. Python sees only the shapes that these cannot decide, because rings touch or
+rounding hides a sign, and those whose rings have to be linked anew.
 """
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def _segments(keyed: DataFrame) -> DataFrame:
 
 
 def _turn(edge: str, x: str, y: str) -> str:
-    """1, -1 or 0 as a point is left of, right of or on an edge's line; null if rounding hides it."""
+    """1, -1 or 0 as a point is left of, right of or on an edge's line; null if unsure."""
     left = f"({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1)"
     right = f"({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1)"
     noise = f"{double(faults.DETERMINANT_ERROR)} * (abs({left}) + abs({right}))"
@@ -66,9 +66,13 @@ def _contact_faults(segments: DataFrame) -> DataFrame:
             - greatest(least(a.{axis}1, a.{axis}2), least(b.{axis}1, b.{axis}2))"""
         for axis in "xy"
     }
-    pairs = segments.alias("a").join(segments.alias("b").hint("shuffle_hash"), ["_shape", *grid.CELL])
+    pairs = segments.alias("a").join(
+        segments.alias("b").hint("shuffle_hash"), ["_shape", *grid.CELL]
+    )
     same_ring = "a.part = b.part AND a.ring = b.ring"
-    is_ordered = f"a.part < b.part OR a.part = b.part AND a.ring < b.ring OR {same_ring} AND a.nth < b.nth"
+    is_ordered = (
+        f"a.part < b.part OR a.part = b.part AND a.ring < b.ring OR {same_ring} AND a.nth < b.nth"
+    )
     turns = {
         f"{point}{end}": _turn(edge, f"{point}.x{end}", f"{point}.y{end}")
         for edge, point in ("ab", "ba")
@@ -132,13 +136,17 @@ def _with_fault(layer: DataFrame) -> DataFrame:
 def audit_validity(layer: DataFrame) -> DataFrame:
     """Add ``is_valid`` under Simple Features rules, null for a null shape, and why not."""
     marked, is_open = _with_fault(layer), F.expr(f"_fault <=> {UNDECIDED}")
-    decided = marked.where(~is_open).withColumn("reason", F.lit(list(faults.FAULTS))[F.col("_fault")])
+    decided = marked.where(~is_open).withColumn(
+        "reason", F.lit(list(faults.FAULTS))[F.col("_fault")]
+    )
     exact = batch_call(batches.fault_batch, "string", "geom.polygons")
     audited = decided.union(marked.where(is_open).withColumn("reason", exact)).drop("_fault")
     return audited.withColumns(columns(is_valid="IF(geom IS NULL, NULL, reason IS NULL)"))
 
 
-def repair_layer(layer: DataFrame, flag: str | None = None, problem: str | None = None) -> DataFrame:
+def repair_layer(
+    layer: DataFrame, flag: str | None = None, problem: str | None = None
+) -> DataFrame:
     """Replace each invalid shape by the multipolygon of what its rings enclose oddly often.
 
     A bow-tie becomes two triangles, spikes vanish and a collapsed ring becomes empty. Valid and

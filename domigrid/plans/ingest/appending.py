@@ -53,9 +53,13 @@ class ShapefileLoad:
         else:
             inspected, highest = inspected.selectExpr("*", "bigint(NULL) AS first_gid"), 0
         inspected, ids = checkpoint_measured(inspected, last=f"nvl(min(first_gid) - 1, {highest})")
-        placed = total_before(inspected, ["first_gid IS NULL", *self.file_order], "n_rows", "before")
+        placed = total_before(
+            inspected, ["first_gid IS NULL", *self.file_order], "n_rows", "before"
+        )
         placed = placed.selectExpr(
-            "*", f"before + {ids['last']} AS gid_before", f"before DIV {self.rows_per_commit} AS commit"
+            "*",
+            f"before + {ids['last']} AS gid_before",
+            f"before DIV {self.rows_per_commit} AS commit",
         )
         return checkpoint_measured(
             placed,

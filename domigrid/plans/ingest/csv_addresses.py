@@ -59,7 +59,9 @@ def accepted_addresses(checked: DataFrame) -> DataFrame:
 def with_duplicates(checked: DataFrame) -> DataFrame:
     """Give all sound records of a gid but the first the reason ``duplicate``, making gid a key."""
     checked = checkpoint(checked)
-    uses = checked.where("reason IS NULL").groupBy("gid").agg(*named(first="min(line_id)", n="count(*)"))
+    uses = checked.where("reason IS NULL").groupBy("gid").agg(
+        *named(first="min(line_id)", n="count(*)")
+    )
     marked = lookup_join(checked, uses.where("n > 1"), ["gid"], "left", ["line_id"])
     reason = columns(reason="coalesce(reason, IF(line_id > first, 'duplicate', NULL))")
     return marked.withColumns(reason).drop("first", "n")
@@ -132,5 +134,7 @@ def csv_rejected_records(
     The reason is the first that applies of ``fields``, ``gid``, ``coordinate`` and ``duplicate``.
     """
     checked = check_records(Inputs(spark, data_dir).spread("address_csv"))
-    judged = with_duplicates(checked.select("line_id", "file_name", "line_no", "line", "gid", "reason"))
+    judged = with_duplicates(
+        checked.select("line_id", "file_name", "line_no", "line", "gid", "reason")
+    )
     return Warehouse(spark, out_dir).table("csv_quarantine").replace(rejected_records(judged))

@@ -38,9 +38,13 @@ def split_national_geojson(
 
     is_state = has_label_prefix(prefix) & (F.length("isolabel_ext") == STATE_LABEL_LENGTH)
     states = Inputs(spark, data_dir).spread("jurisdiction_shapes").where(is_state)
-    pairs = join_meeting(stored.select("feature_id", "geom"), mend_shapes(states.drop("isolabel_ext")))
+    pairs = join_meeting(
+        stored.select("feature_id", "geom"), mend_shapes(states.drop("isolabel_ext"))
+    )
     pairs = lookup_join(pairs, states.drop("geom"), ["osm_id"], "inner", ["feature_id"])
-    placed = stored.join(pairs, "feature_id", "left").select("osm_id", "isolabel_ext", *features.columns)
+    placed = stored.join(pairs, "feature_id", "left").select(
+        "osm_id", "isolabel_ext", *features.columns
+    )
     extracts = warehouse.table("state_extracts").replace(placed, partition_by=["osm_id"])
     summary = named(geometry_kind="geom.kind", n_vertices=geometry.n_vertices("geom"))
     return extracts.select(*placed.columns, *summary).drop("geom")

@@ -170,7 +170,9 @@ def resume_address_load(spark: SparkSession, folder: str, out_dir: str, start_at
     """
     warehouse = Warehouse(spark, out_dir)
     staged = warehouse.table("staged_files")
-    files = staged.read() if staged.exists() else stage_archives(list_files(spark, folder), warehouse)
+    files = staged.read() if staged.exists() else stage_archives(
+        list_files(spark, folder), warehouse
+    )
     return resume_load(checkpoint(layer_bundles(files, ADDRESS_LAYER)), warehouse, start_at)
 
 
@@ -251,7 +253,9 @@ def load_thematic_layers(
 
 def archived_bundles(archives: DataFrame) -> DataFrame:
     """All shapefiles inside nested archives, by name without folders."""
-    members, folder = expand_archives(archives, SHAPEFILE_ENDINGS), scratch_folder(archives.sparkSession)
+    members, folder = expand_archives(
+        archives, SHAPEFILE_ENDINGS
+    ), scratch_folder(archives.sparkSession)
     return bundle_files(readable_members(archives, members, folder), "file_name")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import named, text
 from domigrid.operators.proximity import SiteIndex
+from domigrid.operators.skew import lookup_join
 from domigrid.plans.ingest.csv_addresses import csv_addresses
 from domigrid.plans.ingest.open_addresses import latest_open_addresses
 from domigrid.plans.product.directories import filed_addresses
@@ -59,7 +60,7 @@ def geocode_open_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = latest_open_addresses(spark, data_dir).select("id", "postcode", *folded)
     requests = checkpoint(requests.selectExpr("id", "postcode", "street", value))
     answers = _positions_along_streets(known, requests.select(*_HOUSE))
-    geocoded = requests.join(answers, _HOUSE, "left").fillna("none", ["method"])
+    geocoded = lookup_join(requests, answers, _HOUSE, "left", ["id"]).fillna("none", ["method"])
     return geocoded.select("id", "method", "x", "y")
 
 

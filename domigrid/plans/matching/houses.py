@@ -8,6 +8,7 @@ from domigrid.operators.clustering import link_clusters
 from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.proximity import SiteIndex
 from domigrid.operators.relational import append_labelled
+from domigrid.operators.skew import lookup_join
 from domigrid.plans.ingest.csv_addresses import csv_addresses
 from domigrid.plans.ingest.open_addresses import open_address_points
 from domigrid.plans.product.validation import project_addresses
@@ -51,7 +52,7 @@ def duplicate_addresses(
     repeats = checkpoint(clustered.where("gid <> cluster").selectExpr("gid", "cluster AS keep_gid"))
     groups = repeats.groupBy("keep_gid").agg(*named(group_size="count(*) + 1"))
     kept = groups.selectExpr("keep_gid AS gid", "*")
-    return kept.unionByName(repeats.join(groups, "keep_gid"))
+    return kept.unionByName(lookup_join(repeats, groups, ["keep_gid"], "inner", ["gid"]))
 
 
 def match_addresses_across_sources(

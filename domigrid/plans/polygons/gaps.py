@@ -8,6 +8,7 @@ from domigrid.operators import grid
 from domigrid.operators.dissolve import dissolve, erase
 from domigrid.operators.layers import measure_area, mend_shapes
 from domigrid.operators.relational import filter_once, first_per_key
+from domigrid.operators.skew import lookup_join
 from domigrid.plans.polygons.neighbours import known_postcodes
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
 from domigrid.plans.product.validation import located_addresses
@@ -153,7 +154,8 @@ def infer_missing_postal_polygons(
     )
     support = claims.groupBy("cp").agg(F.count("*").alias("n_addresses"))
     support = support.where(f"n_addresses >= {min_claims}")
-    drafts = claimed_territory(claims.join(support, "cp"), PLOT_METRES, CLAIM_REACH_METRES)
+    supported = lookup_join(claims, support, ["cp"], "inner", ["geom"])
+    drafts = claimed_territory(supported, PLOT_METRES, CLAIM_REACH_METRES)
     fitted = erase(checkpoint(drafts), existing).where(shapes.has_polygons("geom"))
     stored = (
         Warehouse(spark, out_dir)

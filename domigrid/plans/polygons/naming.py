@@ -18,6 +18,7 @@ from domigrid.operators.relational import (
     update_from,
     update_where,
 )
+from domigrid.operators.skew import lookup_join
 from domigrid.operators.tiles import Layer, measure_layer
 from domigrid.plans.ingest.jurisdictions import has_label_prefix
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
@@ -133,7 +134,7 @@ def _renamed(
     polygons, zones = measure_layers(polygons, zones)
     unnamed = polygons.frame.drop(*names, obsolete, "parent_abbrev", "patched")
     chosen = winning_zones(polygons.view(*_OUTLINE), zones, levels).select("cp", *named(**names))
-    return unnamed.join(chosen, "cp", "left").select(*unnamed.columns, *names)
+    return lookup_join(unnamed, chosen, ["cp"], "left", ["gid"]).select(*unnamed.columns, *names)
 
 
 def enrich_by_boundaries(polygons: Layer, zones: Layer) -> DataFrame:
@@ -176,11 +177,8 @@ def postcode_names(inputs: Inputs, polygons: Layer) -> DataFrame:
 def named_postal_polygons(inputs: Inputs) -> DataFrame:
     """The postal polygons as delivered, with their final names."""
     names = postcode_names(inputs, clean_postal_polygons(inputs))
-    return (
-        inputs.read("postal_polygons")
-        .join(names, "cp", "left")
-        .select("gid", "cp", *NAMES, "geom")
-    )
+    polygons = lookup_join(inputs.read("postal_polygons"), names, ["cp"], "left", ["gid"])
+    return polygons.select("gid", "cp", *NAMES, "geom")
 
 
 def name_postcodes_by_boundaries(

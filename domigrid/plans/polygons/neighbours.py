@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from domigrid.operators.graph import both_ways, connected_components, nearest_sources
 from domigrid.operators.overlay import pairs_within_layer
+from domigrid.operators.skew import lookup_join
 from domigrid.plans.polygons.naming import postcode_names
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
 from domigrid.plans.product.validation import postcode_pair_counts
@@ -49,7 +50,7 @@ def contiguous_postal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     members = connected_components(links).toDF("cp", "region_cp")
     sizes = members.groupBy("region_cp").agg(F.count("*").alias("region_size"))
     degrees = both_ways(links).groupBy("a").count().toDF("cp", "n_neighbours")
-    connected = members.join(sizes, "region_cp").join(degrees, "cp")
+    connected = lookup_join(members, sizes, ["region_cp"], "inner", ["cp"]).join(degrees, "cp")
     return (
         known_postcodes(inputs)
         .join(connected, "cp", "left")

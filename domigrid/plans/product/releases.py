@@ -42,13 +42,15 @@ def product_release_changes(
         read_release(spark, path or f"{data_dir}/{table}.parquet")
         .selectExpr("*", place)
         .selectExpr("gid", f"struct(*) AS {side}")
-        for side, path, table in (("old", earlier, "earlier_product"), ("new", later, "later_product"))
+        for side, path, table in (
+            ("old", earlier, "earlier_product"), ("new", later, "later_product")
+        )
     )
     in_both = "old IS NOT NULL AND new IS NOT NULL"
     distance = "hypot(old.at.x - new.at.x, old.at.y - new.at.y)"
     is_far = f"{distance} > {double(metres)}"
     changes = named(
-        change="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",
+        change="IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'changed'))",
         moved=f"{in_both} AND coalesce({is_far}, isnull(old.at) <> isnull(new.at))",
         recoded=f"{in_both} AND old.postcode IS DISTINCT FROM new.postcode",
         distance_m=f"IF({is_far}, {distance}, NULL)",
@@ -68,9 +70,13 @@ def _respellings(addresses: DataFrame, column: str) -> DataFrame:
     """The ``_standard`` form of each municipality's raw values that are not in that form yet."""
     counts = addresses.groupBy(*named(_key=_spelling_key(column))).count()
     tidied = counts.selectExpr("*", "_key.place", f"{text.tidy('_key.raw')} AS tidy")
-    tidied = checkpoint(tidied.selectExpr("*", f"struct(place, {text.fold('tidy')} AS folded) AS name"))
+    tidied = checkpoint(
+        tidied.selectExpr("*", f"struct(place, {text.fold('tidy')} AS folded) AS name")
+    )
     votes = tidied.groupBy("name", "tidy").agg(*named(n="sum(count)"))
-    winners = first_per_key(votes, ["name"], ["n DESC", "tidy"]).selectExpr("name", "tidy AS _standard")
+    winners = first_per_key(
+        votes, ["name"], ["n DESC", "tidy"]
+    ).selectExpr("name", "tidy AS _standard")
     changed = tidied.join(winners, "name").where("_key.raw IS DISTINCT FROM _standard")
     return changed.selectExpr("_key", "_standard", "true AS _differs")
 

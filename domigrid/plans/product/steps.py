@@ -61,12 +61,16 @@ class BuildSteps:
 
     def _validated(self) -> DataFrame:
         if (validated := stored_validation(self.warehouse)) is None:
-            raise FileNotFoundError(f"No validated table is at {self.warehouse.path(STAGING_TABLE)}")
+            raise FileNotFoundError(
+                f"No validated table is at {self.warehouse.path(STAGING_TABLE)}"
+            )
         return validated
 
     def _store_names(self, polygons: DataFrame) -> DataFrame:
         stored = self.warehouse.table(naming.NAMED_TABLE).replace(polygons)
-        return _counts(stored, no_state="isnull(estado_name)", no_municipality="isnull(municipio_name)")
+        return _counts(
+            stored, no_state="isnull(estado_name)", no_municipality="isnull(municipio_name)"
+        )
 
     def clean(self) -> DataFrame:
         def repair(measure: str) -> DataFrame:
@@ -80,7 +84,9 @@ class BuildSteps:
     def name(self) -> DataFrame:
         polygons = self._read("postal_areas_clean")
         state, municipality = (
-            self._read(table).withColumnRenamed("record_no", "gid") for table in ("estado", "municipio")
+            self._read(table).withColumnRenamed("record_no", "gid") for table in (
+                "estado", "municipio"
+            )
         )
         zones = naming.official_zones(state=state, municipality=municipality)
         return self._store_names(naming.enrich_by_boundaries(polygons, zones))
@@ -92,11 +98,15 @@ class BuildSteps:
 
     def stage(self) -> DataFrame:
         addresses = as_address_points(self._read("addresses"))
-        return _counts(build_staging(addresses, self.warehouse.table(STAGING_TABLE)), addresses="true")
+        return _counts(
+            build_staging(addresses, self.warehouse.table(STAGING_TABLE)), addresses="true"
+        )
 
     def validate(self) -> DataFrame:
         staging, table = self._read(STAGING_TABLE), self.warehouse.table(STAGING_TABLE)
-        index = PolygonIndex(self._read(naming.NAMED_TABLE).select("gid", "cp", *naming.NAMES, "geom"))
+        index = PolygonIndex(
+            self._read(naming.NAMED_TABLE).select("gid", "cp", *naming.NAMES, "geom")
+        )
         store_validated(staging, index, table, is_arranged=True)
         return self.report()
 
@@ -110,19 +120,25 @@ class BuildSteps:
 
 
 def _account(warehouse: Warehouse, step: str, measures: DataFrame) -> DataFrame:
-    return warehouse.table(f"measures_{step}").replace(measures.select(F.lit(step).alias("step"), "*"))
+    return warehouse.table(f"measures_{step}").replace(
+        measures.select(F.lit(step).alias("step"), "*")
+    )
 
 
 def _compare_totals(warehouse: Warehouse) -> None:
-    tables = (warehouse.table(f"measures_{step}") for step in ("load", "stage", "validate", "export"))
+    tables = (
+        warehouse.table(f"measures_{step}") for step in ("load", "stage", "validate", "export")
+    )
     measures = append_layers(table.read() for table in tables if table.exists())
     totals = dict(measures.where(F.col("measure").isin(*ADDRESS_TOTALS)).drop("measure").collect())
     if len(set(totals.values())) > 1:
         LOG.warning("The steps disagree on the number of addresses: %s", totals)
 
 
-def load_build_tables(spark: SparkSession, folder: str, register_dir: str, out_dir: str) -> DataFrame:
-    """Load a delivery, laid out as for ``build_product_from_files``, and count each table's rows."""
+def load_build_tables(
+    spark: SparkSession, folder: str, register_dir: str, out_dir: str
+) -> DataFrame:
+    """Load a delivery, laid out as for ``build_product_from_files``, and count what it holds."""
     warehouse = Warehouse(spark, out_dir)
     load_delivery(warehouse, folder, register_dir)
     counts = (
@@ -150,7 +166,7 @@ def run_build_step(spark: SparkSession, out_dir: str, step: str) -> DataFrame:
 def audit_stepwise_build(
     spark: SparkSession, folder: str, register_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run every step from load to export as its own command, and account for the rows after each."""
+    """Run every step from load to export as its own command, and count the rows after each."""
     out_dir = Warehouse(spark, out_dir).root
     measures = [load_build_tables(spark, folder, register_dir, out_dir)]
     measures += [run_build_step(spark, out_dir, step) for step in STEPS]

@@ -8,6 +8,7 @@ from domigrid.operators.clustering import link_clusters
 from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.proximity import SiteIndex, closest, euclidean, zero_if_touching
 from domigrid.operators.relational import filter_once, most_frequent
+from domigrid.operators.skew import lookup_join
 from domigrid.plans.polygons import naming
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
 from domigrid.plans.product.directories import filed_addresses
@@ -159,5 +160,6 @@ def stray_house_numbers(
     )
     distances = ", ".join(euclidean(f"x - {end}.x", f"y - {end}.y") for end in ("below", "above"))
     findings = named(house_number="value", distance_m=f"least({distances})")
-    strays = filed.join(settled, house).select("gid", "postcode", "street", *findings)
+    compared = lookup_join(filed, settled, house, "inner", ["gid"])
+    strays = compared.select("gid", "postcode", "street", *findings)
     return strays.where(f"distance_m > {limit}")

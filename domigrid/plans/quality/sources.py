@@ -75,7 +75,9 @@ def check_geometry_types(
         checked = check_geometry_type(inputs.read(name), *DEMANDED_TYPES[name])
         odd = "IF(conforms, NULL, struct(*)) AS odd"
         checked = checkpoint(checked.selectExpr("kind", "srid", "conforms", odd))
-        warehouse.table(f"{name}_nonconforming").replace(checked.where("NOT conforms").select("odd.*"))
+        warehouse.table(f"{name}_nonconforming").replace(
+            checked.where("NOT conforms").select("odd.*")
+        )
         return checked.drop("odd")
 
     layers = in_parallel(spark, *(partial(check, name) for name in DEMANDED_TYPES))

@@ -28,7 +28,8 @@ SHAPEFILE_ENDINGS = (".shp", ".shx", ".dbf", ".prj", ".cpg", ".shp.xml")
 LAYERS = {"ne": "direccion", "v": "vial", "m": "manzana", "as": "asentamiento"}
 
 MEMBER_SCHEMA = """archive string, member_no bigint, member_path string, file_name string,
-    depth int, size_bytes bigint, status string, origin string, entries array<int>, content binary"""
+    depth int, size_bytes bigint, status string, origin string, entries array<int>,
+    content binary"""
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
 _READ_ERRORS = (*_ZIP_ERRORS, EOFError, OSError, RuntimeError, ValueError)
 
@@ -49,7 +50,7 @@ def _open_if_complete(file: io.IOBase) -> zipfile.ZipFile | None:
 def _walk(
     file: io.IOBase, size: int, trail: tuple[tuple[int, str], ...], max_depth: int
 ) -> Iterator[tuple[tuple, int, str, Callable[[], bytes] | None]]:
-    """A zip and all in it as (entry numbers and names from the outside in, size, status, reader)."""
+    """A zip and all in it as (numbered names from the outside in, size, status, reader)."""
     archive = _open_if_complete(file)
     yield trail, size, "opened" if archive else "unreadable", None
     for number, entry in enumerate(archive.infolist() if archive else ()):

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from domigrid.functions import named, text
 from domigrid.operators.ordering import total_before
@@ -82,7 +81,9 @@ def _possible_spans(lines: DataFrame, n_fields: int) -> DataFrame:
         f"lead(line_id) {following} AS last",
         f"opens + lead(closes) {following} AS n_commas",
     )
-    blocks = f"explode(sequence(first DIV {_LINES_PER_BLOCK}, last DIV {_LINES_PER_BLOCK})) AS block"
+    blocks = (
+        f"explode(sequence(first DIV {_LINES_PER_BLOCK}, last DIV {_LINES_PER_BLOCK})) AS block"
+    )
     return spans.where(f"n_commas < {n_fields}").selectExpr("first", "last", blocks)
 
 
@@ -102,7 +103,9 @@ def _joined_records(lines: DataFrame, n_fields: int) -> DataFrame:
     ranks = chained.selectExpr("first", f"nth - max(IF(goes_on, 0, nth)) {in_order} AS rank")
     records = inside.join(ranks.where("rank % 2 = 0"), "first").groupBy("first", "last")
     text = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
-    each = records.agg(*named(text=text)).selectExpr("*", "explode(sequence(first, last)) AS line_id")
+    each = records.agg(*named(text=text)).selectExpr(
+        "*", "explode(sequence(first, last)) AS line_id"
+    )
     return each.selectExpr("line_id", "first", "IF(line_id = first, text, NULL) AS text")
 
 

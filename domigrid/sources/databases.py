@@ -42,7 +42,9 @@ class CatalogSchema:
 
     def declare_key(self, table: str, column: str) -> None:
         """Record a table's primary key; the catalog does not enforce it."""
-        self.spark.sql(f"ALTER TABLE {self.name}.{table} SET TBLPROPERTIES (primary_key = '{column}')")
+        self.spark.sql(
+            f"ALTER TABLE {self.name}.{table} SET TBLPROPERTIES (primary_key = '{column}')"
+        )
 
     def register_external_table(self, table: str, folder: str) -> DataFrame:
         """Expose a Parquet folder as a table without copying it, or point that table at it."""
@@ -82,7 +84,9 @@ class JdbcDatabase:
         name, jdbc = self._qualified(table), partial(self.spark.read.jdbc, self.url)
         ranges = ()
         if split_by is not None:
-            extremes = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) span'
+            extremes = (
+                f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) span'
+            )
             low, high = jdbc(extremes, properties=self.properties).fillna(0).first()
             ranges = (split_by, low, high + 1, self.connections)
         rows = jdbc(name, *ranges, properties=self.properties)
@@ -110,8 +114,12 @@ class JdbcDatabase:
         settings.putAll(self.properties)
         connection = java.sql.DriverManager.getConnection(self.url, settings)
         try:
-            for change in (f'ALTER COLUMN "{column}" SET NOT NULL', f'ADD PRIMARY KEY ("{column}")'):
-                connection.createStatement().execute(f"ALTER TABLE {self._qualified(table)} {change}")
+            for change in (
+                f'ALTER COLUMN "{column}" SET NOT NULL', f'ADD PRIMARY KEY ("{column}")'
+            ):
+                connection.createStatement().execute(
+                    f"ALTER TABLE {self._qualified(table)} {change}"
+                )
         finally:
             connection.close()
 
@@ -127,5 +135,7 @@ def open_database(warehouse: Warehouse, address: str | None, schema: str | None
     if not address or not address.startswith("jdbc:"):
         return CatalogSchema.inside(warehouse, address)
     settings = warehouse.spark.conf.getAll.items()
-    properties = {k.removeprefix(JDBC_SETTINGS): v for k, v in settings if k.startswith(JDBC_SETTINGS)}
+    properties = {
+        k.removeprefix(JDBC_SETTINGS): v for k, v in settings if k.startswith(JDBC_SETTINGS)
+    }
     return JdbcDatabase(warehouse.spark, address, schema, properties)

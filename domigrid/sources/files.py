@@ -108,3 +108,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, in order."""
     file_system, location = _hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()

@@ -39,7 +39,9 @@ def with_features(documents: DataFrame, body: str) -> DataFrame:
         THEN transform(_document.features, _text -> try_parse_json(coalesce(_text, 'null'))) END"""
     parsed = documents.selectExpr("*", f"{whole} AS _document")
     parsed = parsed.selectExpr(*documents.columns, f"{features} AS features")
-    return parsed.withColumn("features", F.expr("IF(exists(features, _f -> _f IS NULL), NULL, features)"))
+    return parsed.withColumn(
+        "features", F.expr("IF(exists(features, _f -> _f IS NULL), NULL, features)")
+    )
 
 
 def _described(features: DataFrame, *keys: str) -> DataFrame:
@@ -67,7 +69,9 @@ def read_geojson(
     """
     files = list_files(spark, path).where(f"NOT path RLIKE r'{_SPARK_BOOKKEEPING}'")
     parsed = feature_texts(files, range_bytes).selectExpr("*", "try_parse_json(text) AS parsed")
-    refusal = "raise_error(concat(location, ' holds something that is no Feature: ', left(text, 99)))"
+    refusal = (
+        "raise_error(concat(location, ' holds something that is no Feature: ', left(text, 99)))"
+    )
     feature = f"IF(try_variant_get(parsed, '$.type', 'string') = 'Feature', parsed, {refusal})"
     typed = f"try_variant_get(properties, '$', '{properties_type}') AS properties"
     features = _described(parsed.selectExpr(f"{feature} AS feature"))

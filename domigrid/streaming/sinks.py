@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from domigrid.sources.files import total_bytes
 from domigrid.sources.store import StoredTable
 
 ADDITIONS_PER_COMPACTION = 16
@@ -44,19 +45,26 @@ def apply_batches(
     _drain(stream.writeStream.outputMode(mode).foreachBatch(once), table.path)
 
 
+def _is_worth_compacting(table: StoredTable) -> bool:
+    if len(writes := table.writes()) < ADDITIONS_PER_COMPACTION:
+        return False
+    whole, *additions = (total_bytes(table.spark, write.folder) for write in writes)
+    return sum(additions) >= whole
+
+
 def upsert_batches(
     stream: DataFrame, table: StoredTable, prepare: Callable[[DataFrame], DataFrame], merge: Merge
 ) -> DataFrame:
     """Keep a keyed table up to date from a stream, and return its current rows.
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped.
-    So a batch costs only its own size: it is stored as an addition that reads merge in, and every
-    so often the additions are folded into a new whole table.
+    So a batch costs only its own size: it is stored as an addition that reads merge in, and the
+    additions are folded into a new whole table only once they are as large as the last one.
     """
 
     def upsert(batch: DataFrame, number: int) -> None:
         changes = prepare(batch)
-        if len(table.writes()) < ADDITIONS_PER_COMPACTION:
+        if not _is_worth_compacting(table):
             table.append(merge(changes), number)
         else:
             table.replace(merge(changes.unionByName(table.read())), number=number)

@@ -1,11 +1,15 @@
 """Check a job's rows against its brute-force version, or against its statement in DuckDB."""
 
 import json
+from configparser import ConfigParser
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType
 
 from domigrid.sources.tables import SCHEMAS
 from domigrid.statements import statement
@@ -24,6 +28,14 @@ def _area_if_valid(jts: Jts, wkt: str) -> float | str:
     return geometry.getArea() if wkt.startswith("MULTIPOLYGON") and geometry.isValid() else wkt
 
 
+def assert_columns(job: str, result: pa.Table) -> None:
+    """The other checks compare rows by position; this one compares names and types."""
+    listed = ConfigParser()
+    listed.read(Path(__file__).with_name("result_columns.ini"))
+    expected = DataType.fromDDL(listed["columns"][job])
+    assert from_arrow_schema(result.schema).simpleString() == expected.simpleString()
+
+
 def assert_like_brute_force(job: str, result: pa.Table, expected: BruteForce) -> None:
     """Columns whose wording or notation is free are compared by what they mean."""
     meanings = dict.fromkeys(["error", "filename", "feature"], bool) | {

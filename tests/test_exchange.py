@@ -8,7 +8,10 @@ import pytest
 from domigrid.functions import crs, projections
 from domigrid.plans.ingest.jurisdictions import copy_layers_between_databases
 from domigrid.plans.ingest.national_geojson import look_up_features, split_national_geojson
-from domigrid.plans.ingest.projections import check_shapefile_projections, unify_shapefile_projections
+from domigrid.plans.ingest.projections import (
+    check_shapefile_projections,
+    unify_shapefile_projections,
+)
 from domigrid.plans.product.export import PRODUCT_SCHEMA
 from domigrid.plans.product.releases import product_release_changes, standardise_address_text
 from domigrid.sources.csv_files import write_ordered_csv
@@ -42,7 +45,9 @@ DELIVERED = {
     "bare": (None, (2800163.326, 829057.519), "missing", (-99.1332, 19.4326)),
     "degrees": (geographic(), (-99.1332, 19.4326), "geographic", (-99.1332, 19.4326)),
     "feet": (
-        conic(33, 45, spheroid=CLARKE_1866, unit=0.3048, Central_Meridian=-96, Latitude_Of_Origin=23),
+        conic(
+            33, 45, spheroid=CLARKE_1866, unit=0.3048, Central_Meridian=-96, Latitude_Of_Origin=23
+        ),
         (1894410.9 / 0.3048, 1564649.5 / 0.3048), "other_parameters", (-75, 35),
     ),
     "mercator": (
@@ -50,7 +55,9 @@ DELIVERED = {
         (127106.5, 4484124.4), "other_projection", (-73.5, 40.5),
     ),
     "origin": (
-        projected("Transverse_Mercator", Central_Meridian=-99, Latitude_Of_Origin=20, False_Easting=500),
+        projected(
+            "Transverse_Mercator", Central_Meridian=-99, Latitude_Of_Origin=20, False_Easting=500
+        ),
         (500, 0), "other_projection", (-99, 20),
     ),
     "albers": (projected("Albers"), (1e6, 1e6), "other_projection", None),
@@ -66,7 +73,9 @@ DELIVERED = {
 def regional(tmp_path_factory):
     root = tmp_path_factory.mktemp("regional")
     for stem, (definition, position, _, _) in DELIVERED.items():
-        files = shapefile(stem, builders.POINT, {"CP": "C"}, [({"cp": stem}, [[position]]), ({}, None)])
+        files = shapefile(
+            stem, builders.POINT, {"CP": "C"}, [({"cp": stem}, [[position]]), ({}, None)]
+        )
         files |= {} if definition is None else {f"{stem}.prj": definition.encode()}
         write_files(root / "regional_files", files)
     others = {"address_archives/a_s.zip": zipped({}), "boundary_archives/b.zip": zipped(files)}
@@ -90,7 +99,9 @@ def test_files_move_by_their_own_prj_or_are_set_aside(spark, regional):
     moved = unify_shapefile_projections(spark, f"{regional}/regional_files", warehouse.root)
     places = [(stem, *map(float, case[3])) for stem, case in DELIVERED.items() if case[3]]
     expected = spark.createDataFrame(places, "cp string, x double, y double")
-    expected = expected.selectExpr("cp", f"{crs.project('x', 'y')} AS at").select("cp", "at.x", "at.y")
+    expected = expected.selectExpr(
+        "cp", f"{crs.project('x', 'y')} AS at"
+    ).select("cp", "at.x", "at.y")
     assert_same_rows(rows_of(moved.select("cp", "xmin", "ymax").dropna()), rows_of(expected), 0.1)
     set_aside = warehouse.table("regional_log").read().where("reason IS NOT NULL")
     assert (moved.count(), set_aside.count()) == (2 * len(places), len(DELIVERED) - len(places))
@@ -107,7 +118,9 @@ def test_features_of_every_kind_go_to_each_state_that_they_meet(spark, jts, tmp_
         geometries += [("Polygon", [box(x, y, x + dx + 0.5, y + dy + 0.5)])]
 
     def as_wkt(item) -> str:
-        return "{} {}".format(*item) if isinstance(item, tuple) else f"({','.join(map(as_wkt, item))})"
+        return (
+            "{} {}".format(*item) if isinstance(item, tuple) else f"({','.join(map(as_wkt, item))})"
+        )
 
     features, expected = [{"type": "Feature", "properties": None, "geometry": None}], [(None, None)]
     for n, (kind, coordinates) in enumerate(geometries):
@@ -116,10 +129,14 @@ def test_features_of_every_kind_go_to_each_state_that_they_meet(spark, jts, tmp_
         figure = jts.read(kind + as_wkt([coordinates] if kind == "Point" else coordinates))
         met = [state for state in states if figure.intersects(jts.multipolygon(states[state]))]
         expected += [(state, n) for state in met or [None]]
-    (tmp_path / "all.json").write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+    (tmp_path / "all.json").write_text(
+        json.dumps({"type": "FeatureCollection", "features": features})
+    )
     found = split_national_geojson(spark, f"{tmp_path}/all.json", str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(rows_of(found.select("osm_id", "version")), expected)
-    assert rows_of(look_up_features(spark, f"{tmp_path}/out", -9, -9, -8, -8).select("version")) == [(0,)]
+    assert rows_of(
+        look_up_features(spark, f"{tmp_path}/out", -9, -9, -8, -8).select("version")
+    ) == [(0,)]
 
 
 def test_copied_layers_come_back_as_the_same_wkb(spark, tmp_path):
@@ -147,11 +164,15 @@ def test_a_stored_release_is_compared_with_a_published_one(spark, tmp_path):
         return spark.createDataFrame(rows, PRODUCT_SCHEMA)
 
     earlier = {gid: (20.0, None) for gid in range(1, 6)}
-    later = {2: (20.000001, None), 3: (20.001, None), 4: (90.0, None), 5: (20.0, ""), 6: (None, "1")}
+    later = {
+        2: (20.000001, None), 3: (20.001, None), 4: (90.0, None), 5: (20.0, ""), 6: (None, "1")
+    }
     release(earlier).write.parquet(f"{tmp_path}/earlier_product.parquet")
     published = write_ordered_csv(release(later), Warehouse(spark).table("product"), "gid")
     changes = product_release_changes(spark, str(tmp_path), later=published)
-    assert sorted(rows_of(changes.selectExpr("gid", "change", "moved", "recoded", "int(distance_m)"))) == [
+    assert sorted(
+        rows_of(changes.selectExpr("gid", "change", "moved", "recoded", "int(distance_m)"))
+    ) == [
         (1, "removed", False, False, None),
         (3, "changed", True, False, 110),
         (4, "changed", True, False, None),

@@ -10,7 +10,7 @@ from domigrid.statements import stated_jobs
 from tests.brute_force import BruteForce
 from tests.support import promises
 from tests.support.builders import embedded_database
-from tests.support.outcomes import assert_like_brute_force, assert_like_statement
+from tests.support.outcomes import assert_columns, assert_like_brute_force, assert_like_statement
 
 JOBS = find_jobs()
 # These need an earlier run to work on, known true links or other inputs, and have their own tests.
@@ -67,6 +67,7 @@ def truth(country, jts):
 def test_job(job, results, country, truth):
     result = results[job].result()
     assert result.num_rows > 0
+    assert_columns(job, result)
     if job in stated_jobs():
         assert_like_statement(job, result, country)
     elif hasattr(promises, job):

@@ -92,7 +92,9 @@ def test_a_load_that_fails_midway_keeps_its_finished_files(spark, delivery, trut
     "job", [merge_postal_edition, revalidate_with_new_edition, shapefiles.load_address_shapefiles]
 )
 def test_a_second_run_changes_nothing(spark, country, delivery, truth, tmp_path, job):
-    folder = f"{delivery}/address_archives" if job is shapefiles.load_address_shapefiles else country
+    folder = (
+        f"{delivery}/address_archives" if job is shapefiles.load_address_shapefiles else country
+    )
     job(spark, folder, str(tmp_path))
     assert_same_rows(rows_of(job(spark, folder, str(tmp_path))), getattr(truth, job.__name__)())
 
@@ -103,7 +105,9 @@ def test_an_open_quote_costs_one_record_and_fails_a_strict_load(spark, country,
     folder = write_files(tmp_path / "in", {"a.csv": "\n".join(["header", *records]).encode()})
     warehouse = Warehouse(spark)
     loaded = load_csv_addresses(spark, folder, country, warehouse.root).select("gid", "via")
-    assert dict(rows_of(loaded)) == {n: "c" + "\n" * (n % 7 == 0) for n in range(1, 1001) if n != 10}
+    assert dict(rows_of(loaded)) == {
+        n: "c" + "\n" * (n % 7 == 0) for n in range(1, 1001) if n != 10
+    }
     quarantine = warehouse.table("csv_quarantine").read().select("line", "reason")
     assert rows_of(quarantine) == [(records[9], "fields")]
     with pytest.raises(RejectedRecords, match="left open"):
@@ -136,7 +140,9 @@ def test_shapes_cross_two_databases_with_every_vertex(spark, country):
         expected = inputs.read(table).where("startswith(isolabel_ext, 'MX')").orderBy("osm_id")
         assert rows_of(target.read(table).orderBy("osm_id")) == rows_of(expected)
     with pytest.raises(Exception, match="duplicate key"):
-        target.read("jurisdictions").limit(1).write.jdbc(urls[1], "REGISTER.jurisdictions", "append")
+        target.read("jurisdictions").limit(1).write.jdbc(
+            urls[1], "REGISTER.jurisdictions", "append"
+        )
 
 
 def test_migration_takes_a_source_a_target_and_a_prefix(spark, country):

@@ -47,7 +47,9 @@ def test_a_folder_is_listed_with_its_empty_and_hidden_files(spark, tmp_path):
     "code_page, codec", [("ANSI 1252", "cp1252"), ("88591", "latin-1"), ("65001", "utf-8")]
 )
 def test_usual_code_pages_and_names_that_spark_hides_are_loaded(spark, tmp_path, code_page, codec):
-    files = shapefile("_b", builders.POINT_Z, {"CP": "C"}, [({"cp": "ñ"}, [[(1, 2)]])], encoding=codec)
+    files = shapefile(
+        "_b", builders.POINT_Z, {"CP": "C"}, [({"cp": "ñ"}, [[(1, 2)]])], encoding=codec
+    )
     listed = list_files(spark, write_files(tmp_path, files | {"_b.cpg": code_page.encode()}))
     features = read_shapefiles(inspect_bundles(bundle_files(listed, "path")), 6362)
     assert rows_of(features.select("source_file", "attributes.cp")) == [("_b.shp", "ñ")]
@@ -55,7 +57,9 @@ def test_usual_code_pages_and_names_that_spark_hides_are_loaded(spark, tmp_path,
 
 def test_a_multipoint_of_two_members_is_no_address(spark):
     bundles = bundles_of(spark, shapefile("a", builders.MULTIPOINT, {}, [({}, [[(1, 2), (3, 4)]])]))
-    assert inspect_bundles(bundles, points_only=True).first().error == "a shape is not a single point"
+    assert inspect_bundles(
+        bundles, points_only=True
+    ).first().error == "a shape is not a single point"
     features = read_shapefiles(inspect_bundles(bundles), 6362)
     with pytest.raises(Exception, match="Expected one point"):
         features.selectExpr(geometry.as_point("geom")).collect()
@@ -155,7 +159,9 @@ def test_csv_keeps_awkward_text_and_its_order_across_files(spark, tmp_path, sett
 def test_csv_records_are_found_across_splits_and_line_breaks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 64})
     records = ["gid,via", *(f'{n},"a""\n\nb,{n}"' if n % 3 else f"{n},c" for n in range(30))]
-    broken = ["gid,via", '1,"left open', "2,x", '3,"a\nb"', '"4\n","\n"', '5,"\n,"', '6,"\n"', '7,"']
+    broken = [
+        "gid,via", '1,"left open', "2,x", '3,"a\nb"', '"4\n","\n"', '5,"\n,"', '6,"\n"', '7,"'
+    ]
     files = {"2.csv": "\n".join(broken).encode(), "10.csv": "\r\n".join(records).encode()}
     found = csv_files.read_records(spark, write_files(tmp_path, files), 2).orderBy("line_id")
     assert rows_of(found.drop("line_id")) == [
@@ -186,7 +192,9 @@ def test_geojson_of_any_layout_gives_every_feature(spark, tmp_path, range_bytes)
         "one line": json.dumps(whole),
         "_indented": json.dumps(whole, indent=2, sort_keys=True),
         "a feature per line": json.dumps(whole).replace('{"properties"', '\n{"properties"'),
-        "a sequence": "\n".join(map(json.dumps, [*features[:9], whole | {"features": features[9:]}])),
+        "a sequence": "\n".join(
+            map(json.dumps, [*features[:9], whole | {"features": features[9:]}])
+        ),
     }
     folder = write_files(tmp_path, {name: text.encode() for name, text in layouts.items()})
     found = geojson.read_geojson(spark, folder, "struct<gid:int,name:string>", range_bytes)

@@ -52,7 +52,9 @@ def test_separate_steps_publish_what_the_single_run_does(spark, stepwise, truth)
 
 
 @pytest.mark.parametrize(
-    "step, table", [("clean", "postal_areas"), ("stage", "addresses"), ("export", "address_staging")]
+    "step, table", [
+        ("clean", "postal_areas"), ("stage", "addresses"), ("export", "address_staging")
+    ]
 )
 def test_a_step_names_the_input_that_is_not_stored(spark, tmp_path, step, table):
     with pytest.raises(FileNotFoundError, match=table):
@@ -62,9 +64,13 @@ def test_a_step_names_the_input_that_is_not_stored(spark, tmp_path, step, table)
 def test_loads_log_every_file_and_unreadable_zip(spark, country, stepwise, truth):
     warehouse, ledger = stepwise[0], [row[1:4] for row in truth.shapefile_load_ledger()]
     shapefiles.load_thematic_layers(spark, country, warehouse.root)
-    assert logged(warehouse, "postal_areas_log") == {r for r in ledger if r[0].startswith("poligonos")}
+    assert logged(warehouse, "postal_areas_log") == {
+        r for r in ledger if r[0].startswith("poligonos")
+    }
     assert logged(warehouse, "addresses_log") == {r for r in ledger if r[0].endswith("ne.shp")}
-    thematic = {r for r in ledger if "/" not in r[0] and r[0].endswith(("v.shp", "m.shp", "as.shp"))}
+    thematic = {
+        r for r in ledger if "/" not in r[0] and r[0].endswith(("v.shp", "m.shp", "as.shp"))
+    }
     assert logged(warehouse, "thematic_log") == thematic
     unreadable = {row[:2] for row in truth.list_archive_members() if row[-1] == "unreadable"}
     assert {row[:2] for row in rows_of(warehouse.table("unreadable_zips").read())} == unreadable
@@ -75,7 +81,9 @@ def test_nonconforming_rows_are_set_aside_whole(spark, country):
     for row in check_geometry_types(spark, country, warehouse.root).where("NOT conforms").collect():
         expected[row.layer, row.kind] += row.n_rows
     tables = {layer: warehouse.table(f"{layer}_nonconforming").read() for layer in DEMANDED_TYPES}
-    assert Counter((name, row.kind) for name in tables for row in tables[name].collect()) == expected
+    assert Counter(
+        (name, row.kind) for name in tables for row in tables[name].collect()
+    ) == expected
     assert expected and tables["postal_polygons"].columns[:3] == ["gid", "cp", "geom"]
 
 
@@ -84,12 +92,16 @@ def test_unusable_geojson_is_set_aside(spark, tmp_path):
     add_rows(spark, tmp_path, "geometry_texts", [(n, "geojson", b) for n, b in enumerate(bodies)])
     warehouse = Warehouse(spark)
     assert read_geojson_features(spark, str(tmp_path), warehouse.root).count() == 1
-    assert sorted(rows_of(warehouse.table("geojson_unusable").read())) == list(enumerate(bodies))[1:]
+    assert sorted(
+        rows_of(warehouse.table("geojson_unusable").read())
+    ) == list(enumerate(bodies))[1:]
 
 
 def test_published_geojson_files_hold_the_reported_features(spark, country):
     warehouse = Warehouse(spark)
-    report = {row.gid: row for row in write_postal_geojson(spark, country, warehouse.root).collect()}
+    report = {
+        row.gid: row for row in write_postal_geojson(spark, country, warehouse.root).collect()
+    }
     folder = Path(warehouse.table("postal_geojson").folders()[0].removeprefix("file:"))
     features = [json.loads(line) for path in folder.glob("part-*") for line in path.open()]
     assert sorted(feature["properties"]["gid"] for feature in features) == sorted(report)

@@ -116,7 +116,9 @@ def test_a_fresh_build_writes_the_staging_table_once(built):
 
 def test_report_and_export_need_only_the_stored_staging_table(spark, built):
     warehouse, published = built
-    assert postcode_quality_report(spark, "/nowhere", warehouse.root).first().n_total == len(ADDRESSES)
+    assert postcode_quality_report(
+        spark, "/nowhere", warehouse.root
+    ).first().n_total == len(ADDRESSES)
     exported = export_address_product(spark, "/nowhere", warehouse.root).drop("row_no")
     assert sorted(rows_of(exported)) == published
 
