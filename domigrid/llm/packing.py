@@ -145,7 +145,8 @@ def plan_pieces(
     shares = np.array([*(weights.get(source, 0) for source in sources), 0], float)
     schedule = Schedule.plan(totals, shares, window)
 
-    numbers = spark.createDataFrame(list(enumerate(sources)), "queue int, name string")
+    numbers = {"queue": range(len(sources)), "name": pa.array(sources, pa.string())}
+    numbers = spark.createDataFrame(pa.table(numbers))
     queued = lengths.join(F.broadcast(numbers), F.expr("source <=> name"), "left")
     queued = queued.fillna(len(sources), ["queue"]).drop("source", "name")
     placed = total_before(queued, ["queue", "rank", "row_no"], "doc_tokens", "place")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from domigrid.llm import templates
 from domigrid.llm.crf import Example, Feature, Tagger
@@ -166,10 +166,6 @@ def default_tagger() -> Tagger:
     return fit_tagger(made_up_examples())
 
 
-def _spans(tagger: Tagger | None) -> Column:
-    return find_spans("text", match_patterns, tagger or default_tagger())
-
-
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """Add the ``spans`` of personal data in each row's whole ``text``, without a shuffle.
 
@@ -177,9 +173,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     Pattern matches always stay. A null or empty text has no spans, repeated rows have the same
     ones, and no rows give no rows.
     """
-    return docs.withColumn("spans", _spans(tagger))
+    return docs.withColumn("spans", find_spans("text", match_patterns, tagger or default_tagger()))
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """Replace the personal data in ``text`` by its kind. All rows stay, and a null text is null."""
-    return docs.withColumn("text", redacted("text", _spans(tagger)))
+    return docs.withColumn("text", redacted("text", match_patterns, tagger or default_tagger()))

@@ -1,11 +1,10 @@
 """Spans of text, as ``kind``, ``start`` and exclusive ``end`` in code points."""
 
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -18,6 +17,7 @@ MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_CHARACTERS = 20_000_000
 
 Span = tuple[str, int, int]
+Matcher = Callable[[str], list[Span]]
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "tagged": pa.bool_()})
@@ -33,39 +33,45 @@ def _apart_from(tagged: list[Span], matched: list[Span]) -> list[Span]:
     return [span for span in tagged if reach[bisect_left(starts, span[1] + 1)] < span[2]]
 
 
-def find_spans(text: Column | str, match: Callable[[str], list[Span]], tagger: Tagger) -> Column:
+def _scanned(texts: pa.Array, match: Matcher, tagger: Tagger) -> Iterator[tuple[list, list]]:
+    """A few texts at a time, each with its spans as ``(kind, start, end, tagged)``."""
+    for rows in text_slabs(texts.fill_null("")):
+        some, found = texts[rows].to_pylist(), []
+        filled = [text or "" for text in some]
+        for matched, tagged in zip(map(match, filled), tagger.spans(filled)):
+            added = [(*span, True) for span in _apart_from(tagged, matched)]
+            found.append([(*span, False) for span in matched] + added)
+        yield some, found
+
+
+def find_spans(text: Column | str, match: Matcher, tagger: Tagger) -> Column:
     """All spans that patterns ``match``, and those that a tagger adds, which are ``tagged``."""
 
     def find(texts: pa.Array) -> pa.Array:
-        texts, found = texts.fill_null(""), []
-        for rows in text_slabs(texts):
-            some = texts[rows].to_pylist()
-            for matched, tagged in zip(map(match, some), tagger.spans(some)):
-                added = [(*span, True) for span in _apart_from(tagged, matched)]
-                found.append([(*span, False) for span in matched] + added)
-        return pa.array(found, _SPANS)
+        return pa.array(
+            [own for _, found in _scanned(texts, match, tagger) for own in found], _SPANS
+        )
 
     return F.arrow_udf(find, from_arrow_type(_SPANS))(text)
 
 
-def _masked(text: str | None, spans: list[dict]) -> str | None:
+def _masked(text: str | None, spans: list[tuple]) -> str | None:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
+    for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
     return "".join([*parts, text[done:]]) if spans else text
 
 
-def redacted(text: Column | str, spans: Column | str) -> Column:
+def redacted(text: Column | str, match: Matcher, tagger: Tagger) -> Column:
     """A text with each span replaced by its kind, as in ``[EMAIL]``; overlaps go as one."""
 
-    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        has_spans = pc.greater(pc.list_value_length(found), 0)
-        marked = (column.filter(has_spans).to_pylist() for column in (texts, found))
-        return pc.replace_with_mask(texts, has_spans, pa.array(map(_masked, *marked), texts.type))
+    def mask(texts: pa.Array) -> pa.Array:
+        slabs = (list(map(_masked, *slab)) for slab in _scanned(texts, match, tagger))
+        return pa.chunked_array(slabs, pa.string()).combine_chunks()
 
-    return F.arrow_udf(mask, "string")(text, spans)
+    return F.arrow_udf(mask, "string")(text)
 
 
 def sample_examples(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Example]:
