@@ -30,7 +30,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents to weigh the sources 1, 2 and 3, in training order."""
-    carried = docs.select("doc_id", "source", "text", F.struct(*docs.drop("text")).alias("rest"))
+    carried = docs.selectExpr("doc_id", "source", "text", "struct(* EXCEPT (text)) AS rest")
     uses = curriculum.plan_curriculum(carried, curriculum.rotating_schedules(docs))
     return uses.where("position IS NOT NULL").select("text", "rest.*").to(docs.schema)
 
