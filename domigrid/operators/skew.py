@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from domigrid.runtime import checkpoint, checkpoint_counted, checkpoint_measured
+from domigrid.runtime import checkpoint, checkpoint_counted, checkpoint_measured, deal_out
 
 ROWS_PER_SALT = 100_000
 SAMPLED_PER_SALT = 100
@@ -76,7 +76,7 @@ def salted_join(
 
     dealt = salted(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(n_salts, 1)))")
     copied = salted(lookup, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    return deal_out(dealt, *keys, "salt").join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def lookup_join(

@@ -96,6 +96,7 @@ def expand_archives(
                         rows, held = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
+    archives = deal_out(archives, "location") if "location" in archives.columns else archives
     return with_handle(archives).select("file_name", "file").mapInArrow(unpack, MEMBER_SCHEMA)
 
 

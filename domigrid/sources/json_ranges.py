@@ -53,14 +53,14 @@ def _after_escapes(file: pa.NativeFile, offset: int) -> int:
     return offset
 
 
-def _opens_features(file: pa.NativeFile, offset: int) -> bool:
-    """Whether the bracket at an offset opens a member named ``features``."""
-    length = _LOOK_AROUND
-    while True:
-        before = file.read_at(min(length, offset) + 1, max(offset - length, 0))
-        if len(before := before.translate(None, b" \t\r\n")) > 16 or length >= offset:
-            return before.endswith(b'"features":[')
-        length *= 2
+def _opens_features(file: pa.NativeFile, start: int, data: bytes, at: int) -> bool:
+    """Whether a bracket of the data read from ``start`` opens a member named ``features``."""
+    length, offset = min(at, 64), start + at
+    before = data[at - length : at + 1]
+    while len(before := before.translate(None, b" \t\r\n")) <= 16 and length < offset:
+        length = min(2 * length + 64, offset)
+        before = file.read_at(length + 1, offset - length)
+    return before.endswith(b'"features":[')
 
 
 def _sum_up(file: pa.NativeFile, piece: dict) -> list[dict]:
@@ -71,7 +71,7 @@ def _sum_up(file: pa.NativeFile, piece: dict) -> list[dict]:
         at, opens, depth, n_quotes = Brackets.find(data, in_string, 0)
         still_open = opens & (depth == np.minimum.accumulate(depth[::-1])[::-1])
         outermost = zip(depth[still_open][:2], at[still_open][:2])
-        unclosed = [(level, _opens_features(file, start + place)) for level, place in outermost]
+        unclosed = [(level, _opens_features(file, start, data, n)) for level, n in outermost]
         cases.append({"depth": depth[-1] if len(at) else 0, "opens_features": unclosed})
     return [piece | {"start": start, "stop": stop, "n_quotes": n_quotes, "cases": cases}]
 
@@ -108,7 +108,7 @@ def _texts_between(
             break
         check_gap(at)
         if opens and depth == 2 and data[at] == ord("["):
-            in_features = _opens_features(file, piece["start"] + at)
+            in_features = _opens_features(file, piece["start"], data, at)
             begun = None if in_features else begun
         elif depth + (not opens) == (3 if in_features else 1):
             if not opens and begun is not None:

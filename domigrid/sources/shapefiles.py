@@ -103,14 +103,19 @@ def read_shapefiles(inspected: DataFrame, srid: int, *carry: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                [chunk] = batch.slice(row, 1).to_pylist()
-                with _opened(chunk) as files:
-                    records = shapefile.decode(files, chunk)
-                of_file = [pa.repeat(batch[name][row], len(records)) for name in labels.names]
-                yield pa.record_batch([*of_file, *records.columns], schema=arrow_schema)
-
-    chunks = inspected.selectExpr(*labels.names, *MAIN_FILES, *_LAYOUT, "inline(chunks)")
-    features = deal_out(chunks, "source_file", "first_record").mapInArrow(decode, schema)
+                [share] = batch.slice(row, 1).to_pylist()
+                with _opened(share) as files:
+                    for chunk in share["chunks"]:
+                        records = shapefile.decode(files, share | chunk)
+                        own = [pa.repeat(batch[name][row], len(records)) for name in labels.names]
+                        yield pa.record_batch([*own, *records.columns], schema=arrow_schema)
+
+    # A file that a table holds travels with its bytes, so its chunks stay together.
+    apart = "IF(shp.location IS NULL, array(chunks), transform(chunks, _one -> array(_one)))"
+    shares = inspected.where("size(chunks) > 0").selectExpr(
+        *labels.names, *MAIN_FILES, *_LAYOUT, f"posexplode({apart}) AS (share, chunks)"
+    )
+    features = deal_out(shares, "source_file", "share").mapInArrow(decode, schema)
     tagged = f"named_struct('srid', {srid}, 'kind', shape.kind, 'parts', shape.parts)"
     geom = f"IF(shape IS NULL, {geometry.NULL_GEOMETRY}, {tagged}) AS geom"
     return features.selectExpr("* EXCEPT (shape)", geom)

@@ -40,10 +40,10 @@ def probes(spark):
     return numbered(spark, [*PROBES, (None, None)], "probe int, x double, y double")
 
 
-@pytest.mark.parametrize("broadcast_rows", [10_000, 0])
+@pytest.mark.parametrize("broadcast_bytes", [2**24, 0])
 @pytest.mark.parametrize("root_size", [1000, 12])
-def test_the_k_nearest_are_exact(spark, probes, monkeypatch, root_size, broadcast_rows):
-    monkeypatch.setattr(proximity, "BROADCAST_ROWS", broadcast_rows)
+def test_the_k_nearest_are_exact(spark, probes, monkeypatch, root_size, broadcast_bytes):
+    monkeypatch.setattr(proximity, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(proximity, "PROBES_PER_SALT", 20)
     sites = numbered(spark, [*SITES, (None, None)], "site int, x1 double, y1 double")
     index = SiteIndex(sites, ["site"], RADIUS, k=3, root_size=root_size)
