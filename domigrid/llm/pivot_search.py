@@ -49,7 +49,7 @@ class Annuli(NamedTuple):
 
 @dataclass(frozen=True)
 class Pivots:
-    """The reference points of an index."""
+    """The points from which an index measures distances."""
 
     matrix: np.ndarray
 
