@@ -9,11 +9,13 @@ in advance, so each lane starts with exactly the deficits that the lane before i
 the result is that of one pass over the whole corpus. Lanes see only lengths; ids move once.
 """
 
+import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,12 +173,22 @@ def plan_pieces(
     return deal_out(lanes, "lane").groupBy("lane").applyInArrow(pack, _PIECE)
 
 
+class WithCode:
+    """Pickles as the given object with its code, which broadcasts otherwise leave behind."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _encoded(texts: DataFrame, encoder: token_ids.Encoder, end_id: int) -> DataFrame:
     """Replace ``text`` by its ``ids``, the end id included, and their number.
 
     A worker keeps one encoder for all its tasks, since a tokenizer's cache is never freed.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(encoder)
+    shared = texts.sparkSession.sparkContext.broadcast(WithCode(encoder))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches, _ENCODED_AT_ONCE):

@@ -1,6 +1,9 @@
 """Packing, against the tokenizer itself and against one plain pass of deficit round-robin."""
 
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -92,6 +95,12 @@ def test_every_id_is_packed_once_and_every_window_mirrors_the_mixture(spark):
     assert b"".join(window.ids for window in windows) == b"".join(piece.ids for piece in in_order)
 
 
+def test_the_broadcast_encoder_loads_where_the_library_is_not_installed(tmp_path):
+    pickled = pickle.dumps(packing.WithCode(token_ids.Encoder(tokenizer_path())))
+    program = "import pickle, sys; sys.modules['domigrid'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=pickled, cwd=tmp_path, check=True)
+
+
 def test_a_queue_follows_a_given_order(spark):
     docs = frame(spark, [(n, prose(5, n), "a") for n in range(9)])
     pieces = packing.pack_documents(docs, tokenizer_path(), order_by=-F.col("doc_id"))
