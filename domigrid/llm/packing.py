@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from domigrid.functions import named
 from domigrid.llm import arrays, token_ids
@@ -32,7 +33,9 @@ MAX_QUEUES = 256
 # Credit is counted in whole fractions of a token, so that every task computes the same deficits.
 _UNIT = 2**14
 _ENCODED_AT_ONCE = 2**21
-_PIECE = "row_no bigint, start bigint, length bigint, sequence_id bigint, offset bigint"
+_PIECE = pa.schema(
+    dict.fromkeys(["row_no", "start", "length", "sequence_id", "offset"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -95,6 +98,8 @@ def _pack_lane(documents: pa.Table, schedule: Schedule, rounds: range, window: i
     Places are counted along the queues laid end to end, and positions along the packed stream.
     """
     served, turns = schedule.serve(rounds)
+    if not turns.any():
+        return _PIECE.empty_table()
     heads = arrays.offsets_of(schedule.totals)[:-1] + served
     turn_place = (heads + np.cumsum(turns, axis=0) - turns)[turns > 0]
     lengths = turns[turns > 0]
@@ -103,7 +108,8 @@ def _pack_lane(documents: pa.Table, schedule: Schedule, rounds: range, window: i
 
     breaks = np.arange(-(-served.sum() // window) * window, end, window)
     broken = np.searchsorted(turn_position, breaks, "right") - 1
-    documents = documents.sort_by("place")
+    # A document of a small queue may wait through a whole lane between two of its tokens.
+    documents = documents.filter(turns.any(axis=0)[documents["queue"]]).sort_by("place")
     starts = documents["place"].to_numpy()
     cuts = [turn_place, turn_place[broken] + breaks - turn_position[broken]]
     cuts = np.unique(np.concatenate([*cuts, np.maximum(starts, heads[documents["queue"]])]))
@@ -141,7 +147,7 @@ def plan_pieces(
     is_named = sum((F.col("source").eqNullSafe(name).cast("int") for name in weights), F.lit(0))
     largest = by_source.orderBy(is_named == 0, F.desc("n"), "source").take(max_queues - 1)
     if not largest:
-        return spark.createDataFrame([], _PIECE)
+        return spark.createDataFrame([], from_arrow_schema(_PIECE))
     sources, totals = zip(*largest)
     totals = np.array([*totals, lengths.agg(F.sum("doc_tokens")).first()[0] - sum(totals)])
     shares = np.array([*(weights.get(source, 0) for source in sources), 0], float)
@@ -170,7 +176,7 @@ def plan_pieces(
         return _pack_lane(documents, schedule, range(first, first + rounds_per_lane), window)
 
     lanes = placed.mapInArrow(into_lanes, f"{placed.schema.toDDL()}, lane bigint")
-    return deal_out(lanes, "lane").groupBy("lane").applyInArrow(pack, _PIECE)
+    return deal_out(lanes, "lane").groupBy("lane").applyInArrow(pack, from_arrow_schema(_PIECE))
 
 
 class WithCode:

@@ -74,6 +74,15 @@ def test_a_dry_queue_s_share_goes_to_the_others_and_small_sources_are_pooled(spa
     assert {row for row, _ in stream[400:2300]} == {1}
 
 
+@pytest.mark.parametrize("window, rounds_per_lane", [(10, 3), (1, 1)])
+def test_a_source_too_small_to_appear_in_every_lane_is_packed_once(spark, window, rounds_per_lane):
+    rows = [(0, "a", 0, 200), (1, "b", 0, 190), (2, "c", 0, 3)]
+    lengths = spark.createDataFrame(rows, LENGTHS)
+    pieces = packing.plan_pieces(lengths, window, rounds_per_lane=rounds_per_lane)
+    stream = stream_of(pieces.collect(), window)
+    assert sorted(stream) == [(row[0], n) for row in rows for n in range(row[3])]
+
+
 def test_every_id_is_packed_once_and_every_window_mirrors_the_mixture(spark):
     rows = [(n, prose(40 * n, n), "abc"[n % 3]) for n in range(30)] + odd_documents()
     pieces = packing.pack_documents(frame(spark, rows), tokenizer_path(), window=512)
