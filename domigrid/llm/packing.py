@@ -2,7 +2,8 @@
 
 Each source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese 1995): every
 round adds a queue's quantum to its deficit, takes the whole tokens that the deficit pays for, and
-carries the remainder on. The quanta of a round add up to one window.
+carries the remainder on. The quanta of a round add up to one window. They may change along the way,
+so that the windows follow the mixture of a curriculum.
 
 Rounds are dealt to tasks in *lanes*. The credit that a queue has received before any round is known
 in advance, so each lane starts with exactly the deficits that the lane before it ends with, and
@@ -10,7 +11,7 @@ the result is that of one pass over the whole corpus. Lanes see only lengths; id
 """
 
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,9 @@ WINDOW = 2048
 END_ID = 1
 ROUNDS_PER_LANE = 256
 MAX_QUEUES = 256
+# Windows follow an order's mixture in at most this many stretches, of at least this many windows.
+MAX_STRETCHES = 256
+MIN_STRETCH_WINDOWS = 64
 
 # Credit is counted in whole fractions of a token, so that every task computes the same deficits.
 _UNIT = 2**14
@@ -42,8 +46,8 @@ _PIECE = pa.schema(
 class Schedule:
     """The quanta of the queues over time.
 
-    A *phase* lasts until a queue runs dry; its share then goes to the others. ``credits`` holds
-    what each queue has received when a phase begins.
+    A *phase* lasts until a milestone is reached, or until a queue runs dry and its share goes to
+    the others. ``credits`` holds what each queue has received when a phase begins.
     """
 
     totals: np.ndarray
@@ -52,10 +56,26 @@ class Schedule:
     quanta: np.ndarray
 
     @classmethod
-    def plan(cls, totals: np.ndarray, weights: np.ndarray, window: int) -> "Schedule":
+    def plan(
+        cls,
+        totals: np.ndarray,
+        weights: np.ndarray,
+        window: int,
+        milestones: Iterable[np.ndarray] = (),
+    ) -> "Schedule":
+        """Aim at each milestone, a count of tokens per queue, and serve the rest by weight."""
         phases, first_round, credit = [], 0, np.zeros_like(totals)
+        for milestone in milestones:
+            owed = milestone * _UNIT - credit
+            if n_rounds := owed.sum() // (window * _UNIT):
+                quanta = (owed / owed.sum() * window * _UNIT).astype(np.int64)
+                quanta = np.minimum(quanta, owed // n_rounds)
+                phases.append((first_round, credit, quanta))
+                first_round, credit = first_round + n_rounds, credit + n_rounds * quanta
+
+        rest = totals * _UNIT - credit
         while (is_open := credit < totals * _UNIT).any():
-            shares = weights * is_open if weights[is_open].any() else totals * is_open
+            shares = weights * is_open if weights[is_open].any() else rest * is_open
             quanta = np.ceil(shares / shares.sum() * window * _UNIT).astype(np.int64)
             phases.append((first_round, credit, quanta))
             owed = (totals * _UNIT - credit)[quanta > 0]
@@ -131,16 +151,30 @@ def _pack_lane(documents: pa.Table, schedule: Schedule, rounds: range, window: i
     )
 
 
+def _milestones(queued: DataFrame, totals: np.ndarray, window: int) -> np.ndarray:
+    """The tokens of each queue up to evenly spaced places in the order of all ``rank`` values."""
+    n_tokens = int(totals.sum())
+    n_stretches = min(MAX_STRETCHES, max(1, n_tokens // (window * MIN_STRETCH_WINDOWS)))
+    placed = total_before(queued, ["rank", "row_no"], "doc_tokens", "place")
+    stretches = placed.groupBy(*named(stretch=f"place DIV {-(-n_tokens // n_stretches)}"), "queue")
+    tokens = np.zeros((n_stretches, len(totals)), np.int64)
+    for stretch, queue, n in stretches.sum("doc_tokens").collect():
+        tokens[stretch, queue] = n
+    return np.cumsum(tokens, axis=0)[:-1]
+
+
 def plan_pieces(
     lengths: DataFrame,
     window: int = WINDOW,
     weights: Mapping[str | None, float] | None = None,
     rounds_per_lane: int = ROUNDS_PER_LANE,
     max_queues: int = MAX_QUEUES,
+    follow_ranks: bool = False,
 ) -> DataFrame:
     """Cut documents into pieces and give each piece a place in a window; see ``pack_documents``.
 
-    ``lengths`` has a unique ``row_no``, a ``source``, a ``rank`` within it and ``doc_tokens``.
+    ``lengths`` has a unique ``row_no``, a ``source``, a ``rank`` within it and ``doc_tokens``. With
+    ``follow_ranks``, ranks also compare across sources, and the mixture along them is the target.
     """
     spark, weights = lengths.sparkSession, weights or {}
     by_source = lengths.groupBy("source").agg(*named(n="sum(doc_tokens)"))
@@ -151,12 +185,13 @@ def plan_pieces(
     sources, totals = zip(*largest)
     totals = np.array([*totals, lengths.agg(F.sum("doc_tokens")).first()[0] - sum(totals)])
     shares = np.array([*(weights.get(source, 0) for source in sources), 0], float)
-    schedule = Schedule.plan(totals, shares, window)
 
     numbers = {"queue": range(len(sources)), "name": pa.array(sources, pa.string())}
     numbers = spark.createDataFrame(pa.table(numbers))
     queued = lengths.join(F.broadcast(numbers), F.expr("source <=> name"), "left")
     queued = queued.fillna(len(sources), ["queue"]).drop("source", "name")
+    milestones = _milestones(queued, totals, window) if follow_ranks else ()
+    schedule = Schedule.plan(totals, shares, window, milestones)
     placed = total_before(queued, ["queue", "rank", "row_no"], "doc_tokens", "place")
     placed = placed.select("row_no", "queue", "place", "doc_tokens")
 
@@ -240,7 +275,9 @@ def pack_documents(
     All windows but the last are full. ``weights`` are the sources' target proportions, by default
     their shares of all tokens, so that all run dry together. Sources without a weight follow the
     weighted ones. Beyond ``MAX_QUEUES`` sources, the smallest share one queue. Within a queue,
-    documents come by ``order_by``, or else in a fixed pseudo-random order.
+    documents come by ``order_by``, or else in a fixed pseudo-random order. Given an order and no
+    weights, the targets are the sources' shares of each stretch of that order, so a curriculum's
+    changing mixture carries over to the windows.
 
     A result row is a piece: ``length`` ids from ``start`` in its document, at ``offset`` in window
     ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers. It also has its
@@ -258,7 +295,9 @@ def pack_documents(
     encoded = _encoded(docs.select("doc_id", rank.alias("rank"), *columns), encoder, end_id)
     encoded = write_scratch(encoded.withColumn("row_no", F.monotonically_increasing_id()))
 
-    pieces = plan_pieces(encoded.select("row_no", "source", "rank", "doc_tokens"), window, weights)
+    lengths = encoded.select("row_no", "source", "rank", "doc_tokens")
+    is_curriculum = order_by is not None and not weights
+    pieces = plan_pieces(lengths, window, weights, follow_ranks=is_curriculum)
     gathered = named(pieces="sort_array(collect_list(struct(start, length, sequence_id, offset)))")
     by_document = pieces.groupBy("row_no").agg(*gathered)
     documents = encoded.drop("rank").join(by_document.hint("shuffle_hash"), "row_no")

@@ -5,6 +5,7 @@ import random
 import subprocess
 import sys
 from collections import Counter, defaultdict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -116,5 +117,28 @@ def test_a_queue_follows_a_given_order(spark):
     assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == list(range(8, -1, -1))
 
 
+def test_windows_follow_the_changing_mixture_of_an_order(spark):
+    sources = "aaab" * 160 + "b" * 640 + "abbc" * 160
+    rows = [(n, source, n, 10) for n, source in enumerate(sources)]
+    lengths = spark.createDataFrame(rows, LENGTHS)
+    pieces = packing.plan_pieces(lengths, 100, rounds_per_lane=7, follow_ranks=True)
+    stream = stream_of(pieces.collect(), 100)
+    assert sorted(stream) == [(row[0], n) for row in rows for n in range(10)]
+    targets = [{"a": 75, "b": 25}, {"b": 100}, {"a": 25, "b": 50, "c": 25}]
+    for number, window in enumerate(batched(stream, 100)):
+        assert Counter(sources[row] for row, _ in window) == targets[number // 64]
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_following_an_uneven_order_packs_every_token_once(spark, seed):
+    chance = random.Random(seed)
+    sizes = chance.choices([1, 2, 17, 90, 2500], [5, 5, 5, 5, 1], k=150)
+    rows = [(n, chance.choice([*"aaabc", None]), n // 3, size) for n, size in enumerate(sizes)]
+    lengths = spark.createDataFrame(rows, LENGTHS)
+    pieces = packing.plan_pieces(lengths, 13, rounds_per_lane=20, follow_ranks=True)
+    stream = stream_of(pieces.collect(), 13)
+    assert sorted(stream) == [(row[0], n) for row in rows for n in range(row[3])]
+
+
 def test_no_rows_give_no_pieces(spark):
     assert packing.pack_documents(frame(spark, []), tokenizer_path()).isEmpty()
