@@ -3,7 +3,8 @@
 The reader checks each gzip member's checksum, and each record's header, length, terminator and
 block digest. After a failed check it searches for the next gzip member or version line that passes,
 and logs the bytes in between as one quarantined gap. So every byte of a file belongs to a record or
-to a gap. Files are the unit of work, and a task holds one record of a file at a time.
+to a gap. A large file is shared among tasks in byte ranges that begin at valid records, and a task
+holds one record at a time.
 """
 
 import base64
@@ -11,7 +12,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
 from urllib.parse import quote
@@ -32,6 +33,7 @@ from domigrid.sources.files import file_system_of, list_files, open_file, qualif
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**28
 MAX_RECORD_BYTES = 2**29
+RANGE_BYTES = 2**30
 
 _READ_BYTES = 2**22
 _INFLATE_BYTES = 2**14
@@ -80,12 +82,12 @@ class _Archive:
             self._start = offset
         return self._buffer[offset - self._start : offset - self._start + length]
 
-    def next_start(self, offset: int) -> int:
-        """Where the next gzip member or version line begins, or else the file ends."""
-        for start in range(offset, self.size, _INFLATE_BYTES):
+    def next_start(self, offset: int, stop: int) -> int:
+        """Where the next gzip member or version line begins, or ``stop`` if that comes first."""
+        for start in range(offset, stop, _INFLATE_BYTES):
             if found := _START.search(self.read(start, _INFLATE_BYTES + _LONGEST_START)):
-                return start + found.start()
-        return self.size
+                return min(start + found.start(), stop)
+        return stop
 
 
 def _labelled_digest(data: bytes) -> str:
@@ -159,20 +161,33 @@ def _inflate(archive: _Archive, offset: int, max_bytes: int) -> tuple[bytes, int
     return b"".join(parts), offset - len(inflater.unused_data)
 
 
-def salvage(file: pa.NativeFile, max_bytes: int, inflates: bool = True) -> Iterator[dict]:
-    """The records and gaps of one file in order, each with its ``offset`` and ``length``."""
-    archive, offset, gap = _Archive(file), 0, None
-    while offset < archive.size:
+def _entries_at(
+    archive: _Archive, offset: int, max_bytes: int, inflates: bool = True
+) -> tuple[Iterable[dict], int]:
+    """What the gzip member or plain record at an offset holds, and where it ends."""
+    if inflates and archive.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+        content, end = _inflate(archive, offset, max_bytes)
+        return salvage(pa.BufferReader(content), max_bytes, inflates=False), end
+    record, end = _read_record(archive, offset, max_bytes)
+    return [record], end
+
+
+def salvage(
+    file: pa.NativeFile,
+    max_bytes: int,
+    start: int = 0,
+    stop: int | None = None,
+    inflates: bool = True,
+) -> Iterator[dict]:
+    """The records and gaps that begin in a range of a file, each with ``offset`` and ``length``."""
+    archive, offset, gap = _Archive(file), start, None
+    stop = archive.size if stop is None else stop
+    while offset < stop:
         try:
-            if inflates and archive.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, end = _inflate(archive, offset, max_bytes)
-                entries = salvage(pa.BufferReader(content), max_bytes, inflates=False)
-            else:
-                record, end = _read_record(archive, offset, max_bytes)
-                entries = [record]
+            entries, end = _entries_at(archive, offset, max_bytes, inflates)
         except Damage as damage:
             gap = gap or {"offset": offset, "problem": str(damage)}
-            offset = archive.next_start(offset + 1)
+            offset = archive.next_start(offset + 1, stop)
             continue
         if gap:
             yield gap | {"length": offset - gap["offset"]}
@@ -182,8 +197,54 @@ def salvage(file: pa.NativeFile, max_bytes: int, inflates: bool = True) -> Itera
         yield gap | {"length": offset - gap["offset"]}
 
 
+def _handover(file: pa.NativeFile, max_bytes: int, start: int, stop: int) -> int:
+    """The first valid start from ``stop`` on, as a reader that enters at ``start`` comes to it.
+
+    That reader steps over whole records, and so over any that a payload merely quotes. A range in
+    which nothing valid begins lies within the work of an earlier one, and gives 0.
+    """
+    archive, offset, has_begun = _Archive(file), start, False
+    while offset < (limit := archive.size if has_begun else stop):
+        try:
+            _, end = _entries_at(archive, offset, max_bytes)
+        except Damage:
+            offset = archive.next_start(offset + 1, limit)
+            continue
+        if offset >= stop:
+            break
+        offset, has_begun = end, True
+    return offset if has_begun else 0
+
+
+def _ranges(files: DataFrame, max_bytes: int, range_bytes: int) -> DataFrame:
+    """Cut listed files from ``start`` to ``stop``, at places that no record or gap spans.
+
+    Finding those places costs one more reading of all but the last range of a file.
+    """
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.to_pylist()
+            for part in parts:
+                if part["stop"] < part["size"]:
+                    with open_file(part["location"]) as file:
+                        part["stop"] = _handover(file, max_bytes, part["start"], part["stop"])
+            yield pa.RecordBatch.from_pylist(parts, batch.schema)
+
+    starts = f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start"
+    even = files.where("size > 0").selectExpr("path", "location", "size", starts)
+    even = even.selectExpr("*", f"least(start + {range_bytes}L, size) AS stop")
+    aligned = deal_out(even, "location", "start").mapInArrow(align, even.schema)
+    earlier = "PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = f"coalesce(max(stop) OVER ({earlier}), 0) AS start"
+    return aligned.selectExpr("path", "location", reached, "stop").where("start < stop")
+
+
 def read_warc(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Every record and every quarantined gap of the ``.warc`` and ``.warc.gz`` files in a folder.
 
@@ -191,15 +252,15 @@ def read_warc(
     member has that member's. A gap has the first failed check as its ``problem``, and nothing else.
     A record has a null problem, ``record_type``, ``record_id``, ``headers`` by lower-case name, any
     ``http_head`` and the ``payload``. A record or member above ``max_record_bytes`` is logged as a
-    gap. An empty file or folder gives no rows.
+    gap. An empty file or folder gives no rows. Files are read in parts of about ``range_bytes``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, n_bytes = [], 0
-        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(listed["location"]) as file:
-                for entry in salvage(file, max_record_bytes):
-                    entries.append(entry | {"path": listed["path"]})
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with open_file(part["location"]) as file:
+                for entry in salvage(file, max_record_bytes, part["start"], part["stop"]):
+                    entries.append(entry | {"path": part["path"]})
                     n_bytes += len(entry.get("payload", b"")) + 2**10
                     if n_bytes >= _READ_BYTES:
                         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
@@ -207,8 +268,8 @@ def read_warc(
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
     files = list_files(spark, folder).where(F.col("path").rlike(r"(?i)\.warc(\.gz)?$"))
-    files = deal_out(files.select("path", "location"), "location")
-    return files.mapInArrow(read, from_arrow_schema(_ENTRY))
+    parts = deal_out(_ranges(files, max_record_bytes, range_bytes), "location", "start")
+    return parts.mapInArrow(read, from_arrow_schema(_ENTRY))
 
 
 def _record_id(*parts: object) -> str:

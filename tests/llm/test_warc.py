@@ -113,3 +113,20 @@ def test_gaps_are_logged_by_file(spark, tmp_path):
     assert rows_of(found) == [
         ("a/_b.warc", 0, "no version line", None), ("a/_b.warc", 3, None, "folded line")
     ]
+
+
+@pytest.mark.parametrize("range_bytes", [61, 700, 5000])
+def test_reading_in_ranges_gives_what_one_pass_gives(spark, tmp_path, range_bytes):
+    quoting = record(4, record(5) + gzip.compress(record(6)) + record(7) + b"rest")
+    records = [record(1), flipped(record(2), 400), record(3), quoting, record(8)[:500], record(9)]
+    members = [gzip.compress(own) for own in records]
+    files = {
+        "plain.warc": b"".join([bytes(900), *records, bytes(3000), quoting, b"WARC/1.0\r\n"]),
+        "members.warc.gz": b"".join([*members, flipped(members[0], 200), *members]),
+        "one_member.warc.gz": gzip.compress(b"".join(records)),
+        "noise.warc": bytes(2000),
+    }
+    entries = warc.read_warc(spark, write_files(tmp_path, files), range_bytes=range_bytes)
+    found = entries.selectExpr("path", "offset", "length", "coalesce(problem, record_id)")
+    expected = [(path, *entry) for path, data in files.items() for entry in salvaged(data)]
+    assert Counter(rows_of(found)) == Counter(expected)
