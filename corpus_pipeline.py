@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into windows, taking each source's documents in the order of their files."""
+    """Pack the mix into windows that follow its stored order and its changing proportions."""
     stored_order = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
