@@ -12,6 +12,7 @@ from domigrid.kernels.tiling import COURSE_MARGIN
 from domigrid.operators import grid, tiles
 from domigrid.operators.layers import batch_call
 from domigrid.operators.relational import first_per_key
+from domigrid.operators.skew import pairing_join
 from domigrid.operators.tiles import Layer, MeasuredLayer, attributes_of, measure_layer
 from domigrid.runtime import deal_out, in_parallel
 
@@ -45,8 +46,7 @@ def _nearby_edges(
     starts_here = " AND ".join(f"cell_{axis} = {grid.cell_of(f'_{axis}', side)}" for axis in "xy")
     right_tiles = tiles.cut_into_tiles(right, side, "_owner").selectExpr("*", "_owner.*")
     return (
-        grid.cells_of_box(probes, side)
-        .join(right_tiles, grid.CELL)
+        pairing_join(grid.cells_of_box(probes, side), right_tiles, grid.CELL, left.columns[0])
         .where(where)
         .selectExpr(
             left.columns[0],

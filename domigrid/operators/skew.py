@@ -7,6 +7,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from domigrid.runtime import checkpoint, checkpoint_counted, checkpoint_measured, deal_out
 
 ROWS_PER_SALT = 100_000
+# For joins in which both sides crowd the same keys, so that each row meets many.
+PAIRING_ROWS_PER_SALT = 1000
 SAMPLED_PER_SALT = 100
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_KEYS = 1_000_000
@@ -86,9 +88,16 @@ def lookup_join(
     how: str,
     spread_by: list[str],
     broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner or left equi-join that broadcasts a lookup measured as small, and salts a large one."""
     lookup, n_bytes = checkpoint_sized(lookup)
     if n_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how, spread_by)
+    return salted_join(facts, lookup, keys, how, spread_by, rows_per_salt)
+
+
+def pairing_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Many-to-many inner join that never shuffles the rows of a crowded key into one task."""
+    limits = BROADCAST_BYTES, PAIRING_ROWS_PER_SALT
+    return lookup_join(left, right, keys, "inner", [spread_by], *limits)

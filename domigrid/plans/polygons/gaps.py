@@ -8,7 +8,7 @@ from domigrid.operators import grid
 from domigrid.operators.dissolve import dissolve, erase
 from domigrid.operators.layers import measure_area, mend_shapes
 from domigrid.operators.relational import filter_once, first_per_key
-from domigrid.operators.skew import lookup_join
+from domigrid.operators.skew import lookup_join, pairing_join
 from domigrid.plans.polygons.neighbours import known_postcodes
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
 from domigrid.plans.product.validation import located_addresses
@@ -57,7 +57,7 @@ def sliver_fills(polygons: DataFrame, width: float) -> DataFrame:
     near = grid.cells_along(unshared, side, 2 * width).selectExpr(*grid.CELL, f"{edge} AS a")
     far = grid.cells_along(unshared, side).selectExpr(*grid.CELL, f"{edge} AS b")
     facing = (
-        near.join(far, grid.CELL)
+        pairing_join(near, far, grid.CELL, "a")
         .where("a.gid < b.gid")
         .select("a", "b")
         .distinct()

@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
+from domigrid.operators import skew
 from domigrid.operators.dissolve import dissolve, erase, union_area
 from domigrid.operators.overlay import assign_largest_overlap, intersect_layers, pairs_within_layer
 from tests.support.builders import box, layer, ring, shape
@@ -82,6 +83,17 @@ def test_intersections_agree_with_jts(spark, jts, small, large):
     assert "NestedLoop" not in plan_of(pairs) and "Cartesian" not in plan_of(pairs)
 
 
+def test_salting_crowded_cells_does_not_change_the_pairs(spark, small, large, monkeypatch):
+    def pairs() -> list[tuple]:
+        cut = intersect_layers(frame(spark, small + small[:1] * 40), frame(spark, large, "zone"))
+        return rows_of(cut.drop("geom"))
+
+    expected = pairs()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "PAIRING_ROWS_PER_SALT", 5)
+    assert_same_rows(pairs(), expected)
+
+
 @pytest.mark.parametrize("reach", [0.0, 0.1, 1.5])
 def test_pairs_within_a_layer_agree_with_jts(spark, jts, small, reach):
     pairs = pairs_within_layer(frame(spark, small), reach).selectExpr("a.gid a", "b.gid b", "area")
