@@ -1,8 +1,8 @@
 """The graph of neighbouring postcodes, and what follows from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from domigrid.functions import named, shapes
 from domigrid.operators.graph import both_ways, connected_components, nearest_sources
 from domigrid.operators.overlay import pairs_within_layer
 from domigrid.operators.skew import lookup_join
@@ -28,6 +28,27 @@ def neighbour_links(polygons: DataFrame) -> DataFrame:
     return checkpoint(pairs.selectExpr("a.cp AS a", "b.cp AS b").where("a <> b").distinct())
 
 
+def twin_postcodes(polygons: DataFrame, *alike: str) -> DataFrame:
+    """Each ``cp`` with a shape, and the lowest, ``head``, of the ``n_twins`` with the same shapes.
+
+    Twins are neighbours and share all other neighbours, so a head can stand for them in the graph,
+    and no pairs among them are needed. They also agree in the ``alike`` columns of a postcode.
+    """
+    shaped = polygons.where(f"cp IS NOT NULL AND {shapes.has_polygons('geom')}")
+    held = shaped.selectExpr("cp", *alike, f"{shapes.fingerprint('geom')} AS shape").distinct()
+    digest = "array(bit_xor(xxhash64(1, shape)), bit_xor(xxhash64(2, shape)))"
+    signed = checkpoint(held.groupBy("cp", *alike).agg(*named(digest=digest)))
+    heads = signed.groupBy("digest", *alike).agg(*named(head="min(cp)", n_twins="count(*)"))
+    twins = lookup_join(signed, heads.where("n_twins > 1"), ["digest", *alike], "left", ["cp"])
+    return twins.select("cp", *named(head="coalesce(head, cp)", n_twins="coalesce(n_twins, 1)"))
+
+
+def head_links(polygons: DataFrame, twins: DataFrame) -> DataFrame:
+    """The neighbour links among the heads of twins."""
+    heads = twins.where("cp = head").select("cp")
+    return neighbour_links(lookup_join(polygons, heads, ["cp"], "inner", ["gid"]))
+
+
 def postcode_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each postcode's neighbours, with the addresses that claim it but lie in each of them."""
     inputs = Inputs(spark, data_dir)
@@ -46,11 +67,22 @@ def contiguous_postal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     This exposes isolated postcodes, and those whose distant polygons bridge two towns.
     """
     inputs = Inputs(spark, data_dir)
-    links = neighbour_links(checkpoint(clean_postal_polygons(inputs)))
-    members = connected_components(links).toDF("cp", "region_cp")
-    sizes = members.groupBy("region_cp").agg(F.count("*").alias("region_size"))
-    degrees = both_ways(links).groupBy("a").count().toDF("cp", "n_neighbours")
-    connected = lookup_join(members, sizes, ["region_cp"], "inner", ["cp"]).join(degrees, "cp")
+    polygons = checkpoint(clean_postal_polygons(inputs))
+    twins = twin_postcodes(polygons)
+    heads, links = twins.where("cp = head").drop("cp"), head_links(polygons, twins)
+    beside = lookup_join(both_ways(links), heads.toDF("b", "n_twins"), ["b"], "inner", ["a"])
+    placed = checkpoint(
+        heads.join(connected_components(links).toDF("head", "region_cp"), "head", "left")
+        .join(beside.groupBy("a").sum("n_twins").toDF("head", "n_beside"), "head", "left")
+        .selectExpr(
+            *heads.columns,
+            "coalesce(region_cp, head) AS region_cp",
+            "coalesce(n_beside, 0) + n_twins - 1 AS n_neighbours",
+        )
+    )
+    sizes = placed.groupBy("region_cp").agg(*named(region_size="sum(n_twins)"))
+    sized = lookup_join(placed.drop("n_twins"), sizes, ["region_cp"], "inner", ["head"])
+    connected = lookup_join(twins, sized, ["head"], "inner", ["cp"])
     return (
         known_postcodes(inputs)
         .join(connected, "cp", "left")
@@ -66,13 +98,13 @@ def spread_states_to_orphan_polygons(spark: SparkSession, data_dir: str) -> Data
     """
     inputs = Inputs(spark, data_dir)
     polygons = checkpoint(clean_postal_polygons(inputs))
-    names, links = in_parallel(
-        spark,
-        lambda: checkpoint(postcode_names(inputs, polygons)),
-        lambda: neighbour_links(polygons),
-    )
-    donors = names.where("estado_name IS NOT NULL")
-    reached = nearest_sources(both_ways(links), donors.select("cp")).toDF("cp", "hops", "donor_cp")
-    given = reached.join(donors.selectExpr("cp AS donor_cp", "estado_name"), "donor_cp")
+    donors = checkpoint(postcode_names(inputs, polygons).select("cp", "estado_name").dropna())
+    marked = lookup_join(polygons, donors, ["cp"], "left", ["gid"])
+    twins = twin_postcodes(marked.selectExpr("*", "estado_name IS NULL AS is_orphan"), "is_orphan")
+    reached = nearest_sources(both_ways(head_links(polygons, twins)), donors.select("cp"))
+    reached = reached.toDF("head", "hops", "donor_cp")
+    states = donors.withColumnRenamed("cp", "donor_cp")
+    reached = lookup_join(reached, states, ["donor_cp"], "inner", ["head"])
+    given = lookup_join(twins, reached, ["head"], "inner", ["cp"])
     orphans = known_postcodes(inputs).join(donors, "cp", "left_anti")
     return orphans.join(given, "cp", "left").select("cp", "hops", "donor_cp", "estado_name")
