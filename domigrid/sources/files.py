@@ -110,6 +110,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The matching folders that Spark has marked as complete, last first, checked on demand."""
+    file_system, location = _hadoop_path(spark, pattern)
+    for status in reversed(file_system.globStatus(location) or []):
+        if file_system.exists(status.getPath().suffix("/_SUCCESS")):
+            yield status.getPath().toString()
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = _hadoop_path(spark, folder)

@@ -6,14 +6,14 @@ table that it replaces, and nothing is ever deleted: superseded folders are left
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from domigrid.runtime import scratch_folder
-from domigrid.sources.files import matching_paths
+from domigrid.sources.files import finished_folders
 
 WHOLE, ADDITION = "whole", "addition"
 
@@ -34,21 +34,24 @@ class StoredTable:
         # Known after a write, which spares the next read a job to infer it.
         self._schema: StructType | None = None
 
+    def _newest_first(self) -> Iterator[Write]:
+        """The completed writes back to the last whole one; superseded ones are never opened."""
+        for folder in finished_folders(self.spark, f"{self.path}/*-*-*"):
+            number, kind, _ = folder.rsplit("/", 1)[1].split("-")
+            yield Write(int(number), kind, folder)
+            if kind != ADDITION:
+                return
+
     def writes(self) -> list[Write]:
         """The completed writes that make up the table now, oldest first."""
-        current = []
-        for marker in matching_paths(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            current = [*(current if kind == ADDITION else []), Write(int(number), kind, folder)]
-        return current
+        return list(self._newest_first())[::-1]
 
     def last_number(self) -> int:
         """The number of the latest completed write; -1 before the first."""
-        return max((write.number for write in self.writes()), default=-1)
+        return next((write.number for write in self._newest_first()), -1)
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return self.last_number() >= 0
 
     def folders(self) -> list[str]:
         """The folders that hold the table's files now."""

@@ -11,7 +11,7 @@ from domigrid.plans.product.validation import named_index, project_addresses, va
 from domigrid.plans.quality.outcomes import outcome_counts
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs, spread
-from domigrid.streaming.sinks import append_to_files, apply_batches, upsert_batches
+from domigrid.streaming.sinks import add_batch, append_to_files, apply_batches, upsert_batches
 
 DAILY_COUNTS = ("n_total", "n_orphans", "n_no_original", "n_matches", "n_conflicts")
 UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(surveyed_at) / 86400)))"
@@ -29,7 +29,7 @@ def stream_validate_addresses(
 
     def publish(batch: DataFrame, number: int) -> None:
         validated = validate_postcodes(spread(batch), index)
-        table.append(final_product(validated, "flag_postcode_match"), number)
+        add_batch(table, final_product(validated, "flag_postcode_match"), number)
 
     apply_batches(project_addresses(inputs.stream("address_points")), table, publish)
     return table.read()

@@ -1,5 +1,7 @@
 """Load file deliveries as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ from domigrid.sources.shapefiles import (
 )
 from domigrid.sources.store import StoredTable, Warehouse
 from domigrid.sources.tables import Inputs, spread
-from domigrid.streaming.sinks import apply_batches
+from domigrid.streaming.sinks import add_batch, apply_batches
 
 
 def _append_once(table: StoredTable, rows: DataFrame, number: int) -> None:
     if number > table.last_number():
-        table.append(rows.withColumn("batch", F.lit(number).cast("bigint")), number)
+        add_batch(table, rows.withColumn("batch", F.lit(number).cast("bigint")), number)
 
 
 class ArchiveIngest:
@@ -111,5 +113,5 @@ def stream_complete_bundles(
     """
     table = Warehouse(spark, out_dir).table("complete_bundles")
     released = complete_bundles(Inputs(spark, data_dir).stream("shape_files"))
-    apply_batches(released, table, table.append, mode="update")
+    apply_batches(released, table, partial(add_batch, table), mode="update")
     return table.read()

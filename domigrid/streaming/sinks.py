@@ -45,6 +45,10 @@ def apply_batches(
     _drain(stream.writeStream.outputMode(mode).foreachBatch(once), table.path)
 
 
+def _unmerged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _is_worth_compacting(table: StoredTable) -> bool:
     if len(writes := table.writes()) < ADDITIONS_PER_COMPACTION:
         return False
@@ -52,22 +56,25 @@ def _is_worth_compacting(table: StoredTable) -> bool:
     return sum(additions) >= whole
 
 
+def add_batch(table: StoredTable, rows: DataFrame, number: int, merge: Merge = _unmerged) -> None:
+    """Store a batch's rows as an addition, or fold all additions into a new whole table.
+
+    Folding waits until the additions are as large as the last whole table, so all rewriting
+    together stays in proportion to what the stream has brought.
+    """
+    if _is_worth_compacting(table):
+        table.replace(merge(rows.unionByName(table.read())), number=number)
+    else:
+        table.append(merge(rows), number)
+
+
 def upsert_batches(
     stream: DataFrame, table: StoredTable, prepare: Callable[[DataFrame], DataFrame], merge: Merge
 ) -> DataFrame:
     """Keep a keyed table up to date from a stream, and return its current rows.
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped.
-    So a batch costs only its own size: it is stored as an addition that reads merge in, and the
-    additions are folded into a new whole table only once they are as large as the last one.
+    So a batch costs only its own size: it is stored as an addition that reads merge in.
     """
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        changes = prepare(batch)
-        if not _is_worth_compacting(table):
-            table.append(merge(changes), number)
-        else:
-            table.replace(merge(changes.unionByName(table.read())), number=number)
-
-    apply_batches(stream, table, upsert)
+    apply_batches(stream, table, lambda batch, n: add_batch(table, prepare(batch), n, merge))
     return merge(table.read())

@@ -79,3 +79,16 @@ def test_a_bundle_is_released_by_its_last_main_file_and_only_then(spark, tmp_pat
             deliveries.stream_complete_bundles(spark, str(tmp_path), str(tmp_path / "out")).count()
         )
     assert released == [0, 0, 1, 1]
+
+
+def test_appended_batches_are_folded_together_and_unfinished_writes_ignored(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sinks, "ADDITIONS_PER_COMPACTION", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(5):
+        sinks.add_batch(table, spark.range(number, number + 1, numPartitions=1), number)
+    (tmp_path / "0000000005-whole-stopped").mkdir()
+    assert [write[:2] for write in table.writes()] == [(3, "whole"), (4, "addition")]
+    assert table.last_number() == 4
+    assert sorted(row.id for row in table.read().collect()) == list(range(5))
