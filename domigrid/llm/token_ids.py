@@ -1,6 +1,7 @@
 """Token ids of whole texts, by a ``tokenizers`` vocabulary file."""
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +15,22 @@ from domigrid.llm import arrays
 REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 1000
 
+# A word of Latin-1 letters, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Such a model spells the bytes that do not print as the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+
 
 def _encodes_words_alone(definition: str) -> bool:
     """Whether the tokenizer is a plain byte-level one, whose tokens never span two words."""
     spec = json.loads(definition)
     splitter = spec["pre_tokenizer"] or {}
     plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+        token["lstrip"]
+        or token["rstrip"]
+        or token["content"].isalpha()
+        or set(token["content"]) & set(" \n.,")
         for token in spec["added_tokens"]
     )
     return (
@@ -37,6 +47,10 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_space = data == ord(" ")
     is_graphic = data - np.uint8(ord("!")) < 94
     is_alphanumeric = ((data | 32) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+    # In UTF-8, 0xC3 begins the accented letters of Latin-1, and the signs for times and divide.
+    leads = np.flatnonzero(data == 0xC3)
+    accented = leads[data[leads + 1] | 32 != 0xB7, None] + [0, 1]
+    is_graphic[accented] = is_alphanumeric[accented] = True
     is_stop = (data == ord(".")) | (data == ord(","))
     splits = np.zeros(len(data) + 1, bool)
     splits[1:-1] = is_graphic[:-1] & (is_space | (data == ord("\n")))[1:]
@@ -64,13 +78,24 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._ids, self._counts = np.zeros(0, self.dtype), np.zeros(0, np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
+    def _by_tokenizer(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
+        """The ids of any words, and how many each has."""
+        some = [word.decode() for word in words]
+        encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+
+    def _by_model(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
+        """The same for plain words, without the splitting that takes most of a tokenizer's time."""
+        spelled = (word.decode("latin-1").translate(_SPELLING) for word in words)
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        return [token.id for own in tokens for token in own], np.fromiter(map(len, tokens), int)
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[bytes]], tuple]) -> None:
         ids, counts = [self._ids], [self._counts]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[start : start + _WORDS_PER_CALL].to_pylist()]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, self.dtype))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+            more, lengths = encode(words[start : start + _WORDS_PER_CALL].to_pylist())
+            ids.append(np.array(more, self.dtype))
+            counts.append(lengths)
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
 
@@ -82,8 +107,11 @@ class Encoder:
         found = pc.index_in(self._words, words)
         entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(words.take(unknown))
+        is_plain = pc.match_substring_regex(words.take(unknown).cast(pa.string()), _PLAIN_WORD)
+        is_plain = np.asarray(is_plain) & self._by_word
+        for chosen, encode in ((is_plain, self._by_model), (~is_plain, self._by_tokenizer)):
+            entries[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._learn(words.take(unknown[chosen]), encode)
         return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

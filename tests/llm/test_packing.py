@@ -35,7 +35,7 @@ def test_encoding_by_words_gives_the_tokenizer_s_ids(vocabulary, monkeypatch):
     monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 300)
     path = tokenizer_path().replace("byte_bpe_50k.json", vocabulary)
     parts = [" ", " ", "\n", "\t", " ", " ", "a", "Zb", "é", "7", ".", ",", "'s", "'", "😀"]
-    parts += ["<|endoftext|>", "\x1f", "\r\n", "!"]
+    parts += ["<|endoftext|>", "\x1f", "\r\n", "!", "×", "÷", "ß", "Ü", "í", "à"]
     chance, tokenizer = random.Random(0), Tokenizer.from_file(path)
     encoder = token_ids.Encoder(path)
     for n_parts in (1, 4, 30, 30, 4):
