@@ -1,5 +1,6 @@
 """Token ids of whole texts, by a ``tokenizers`` vocabulary file."""
 
+import codecs
 import json
 from collections.abc import Callable
 from pathlib import Path
@@ -19,7 +20,9 @@ _WORDS_PER_CALL = 1000
 _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Such a model spells the bytes that do not print as the characters from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def _encodes_words_alone(definition: str) -> bool:
@@ -72,11 +75,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(definition)
-        self._forget()
+        self._words, self._has_recurred = pa.array([], pa.binary()), np.zeros(0, bool)
+        self._ids, self._counts = np.zeros(0, self.dtype), np.zeros(0, np.int64)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._counts = np.zeros(0, self.dtype), np.zeros(0, np.int64)
+        """Keep only the words that have come up again since the last time."""
+        kept = self._has_recurred
+        self._ids, self._counts = self._ids[np.repeat(kept, self._counts)], self._counts[kept]
+        self._words, self._has_recurred = self._words.filter(kept), np.zeros(kept.sum(), bool)
 
     def _by_tokenizer(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
         """The ids of any words, and how many each has."""
@@ -86,17 +92,18 @@ class Encoder:
 
     def _by_model(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
         """The same for plain words, without the splitting that takes most of a tokenizer's time."""
-        spelled = (word.decode("latin-1").translate(_SPELLING) for word in words)
-        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        spelled, _ = codecs.charmap_decode(b"\0".join(words), "strict", _SPELLING)
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split(_SPELLING[0])))
         return [token.id for own in tokens for token in own], np.fromiter(map(len, tokens), int)
 
     def _learn(self, words: pa.Array, encode: Callable[[list[bytes]], tuple]) -> None:
         ids, counts = [self._ids], [self._counts]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            more, lengths = encode(words[start : start + _WORDS_PER_CALL].to_pylist())
+            more, lengths = encode(np.asarray(words[start : start + _WORDS_PER_CALL]).tolist())
             ids.append(np.array(more, self.dtype))
             counts.append(lengths)
         self._words = pa.concat_arrays([self._words, words])
+        self._has_recurred = np.append(self._has_recurred, np.zeros(len(words), bool))
         self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
@@ -106,6 +113,7 @@ class Encoder:
         entries = np.full(len(words), -1)
         found = pc.index_in(self._words, words)
         entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        self._has_recurred[entries[entries >= 0]] = True
         unknown = np.flatnonzero(entries < 0)
         is_plain = pc.match_substring_regex(words.take(unknown).cast(pa.string()), _PLAIN_WORD)
         is_plain = np.asarray(is_plain) & self._by_word
