@@ -104,8 +104,13 @@ class Polygons(NamedTuple):
         def owners(lists: pa.ListArray) -> np.ndarray:
             return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
 
-        parts = shapes.flatten().field("rings")
-        rings = parts.flatten()
+        def items(lists: pa.ListArray) -> pa.Array:
+            # Spark sends a level without items with no offsets, which Arrow crashes on reading.
+            flat = lists.flatten()
+            return flat if len(flat) else pa.array([], flat.type)
+
+        parts = items(shapes).field("rings")
+        rings = items(parts)
         points = read_points(rings.flatten(), "x", "y")
         return Polygons(points, owners(rings), owners(parts), owners(shapes), len(shapes))
 
