@@ -66,6 +66,17 @@ def shingle_sets(
     return shingles[distinct], np.diff(arrays.offsets_of(distinct)[offsets])
 
 
+def min_hashes(texts: pa.Array, width: int, n_hashes: int) -> np.ndarray:
+    """A row for each text; two rows agree in about the share of shingles that their texts do."""
+    shingles, sizes = shingle_sets(texts, width)
+    hashes, starts = shingles.astype(np.uint32), arrays.offsets_of(sizes)[:-1][sizes > 0]
+    factors = arrays.mixed(np.arange(n_hashes, dtype=np.uint64)).astype(np.uint32) | 1
+    least = np.zeros((len(texts), n_hashes), np.uint32)
+    for column, factor in enumerate(factors):
+        least[sizes > 0, column] = np.minimum.reduceat(hashes * factor, starts)
+    return least.view(np.int32)
+
+
 def _packed(counts: np.ndarray) -> bytes:
     return pa.compress(counts, "zstd", asbytes=True)
 

@@ -9,6 +9,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import ahocorasick
 import numpy as np
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from domigrid.functions import double, named
-from domigrid.llm.arrays import in_slabs
+from domigrid.llm import arrays, shingles
 from domigrid.llm.folding import fold
+from domigrid.operators.graph import lowest_linked
 from domigrid.runtime import checkpoint, checkpoint_measured, deal_out
 
 # A lexicon is learned from at most this many toxic and this many clean documents.
 MAX_EXAMPLES = 5000
-MAX_TERMS = 2000
 # Added to a text's word count, so that a single hit in a very short text is not overrated.
 SMOOTHING_WORDS = 50
 
@@ -34,10 +35,16 @@ MIN_SUPPORT = 3
 MIN_LIFT = 12
 MIN_EVIDENCE = 7.5
 
+# Examples of one class are near copies if their shingles of this many words are about this similar.
+COPY_WIDTH = 3
+COPY_SIMILARITY = 0.7
+
 _STEM_LENGTHS = range(3, 10)
 _TERMS_THAT_EXPLAIN = 3
 _HITS_THAT_FIND = 2
 _COUNTED_AT_ONCE = 2**21
+_TERMS_AT_ONCE = 2000
+_MIN_HASHES, _BANDS = 128, 32
 
 
 @dataclass(frozen=True)
@@ -105,7 +112,7 @@ def _per_text(function, text: Column | str, kind: pa.DataType) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct folded ``text`` and ``toxic`` flag of a bounded sample of each class."""
+    """A bounded sample of each class: a ``doc_id``, the distinct folded ``text``, ``toxic``."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = checkpoint(known.agg(*named(toxic="max(int(toxic)) > 0")))
     toxic, clean = (
@@ -114,27 +121,63 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     by_id = texts.groupBy("doc_id", "toxic").agg(*named(text="max(text)"))
-    distinct = deal_out(by_id, "text").groupBy("text").agg(*named(toxic="max(toxic)"))
-    return distinct.select(_per_text(fold, "text", pa.string()).alias("text"), "toxic")
+    copies = deal_out(by_id, "text").groupBy("text")
+    distinct = copies.agg(*named(doc_id="min(doc_id)", toxic="max(toxic)"))
+    return distinct.select("doc_id", _per_text(fold, "text", pa.string()).alias("text"), "toxic")
+
+
+def _families(sketches: np.ndarray) -> np.ndarray:
+    """The first row of each row's family. Rows with an equal band of min-hashes are compared."""
+    links = []
+    for band in np.hsplit(sketches, _BANDS):
+        _, firsts, bucket = np.unique(band, axis=0, return_index=True, return_inverse=True)
+        is_copy = (sketches == sketches[firsts[bucket]]).mean(axis=1) >= COPY_SIMILARITY
+        links.append(np.stack([np.flatnonzero(is_copy), firsts[bucket][is_copy]]))
+    return lowest_linked(np.hstack(links), len(sketches))
+
+
+def _weighed(examples: DataFrame) -> DataFrame:
+    """Add each example's ``weight``, so that a family of near copies weighs as much as one text."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.in_slabs(batches):
+            least = shingles.min_hashes(batch["text"], COPY_WIDTH, _MIN_HASHES)
+            column = arrays.lists(least.ravel(), np.full(len(batch), _MIN_HASHES))
+            yield batch.drop_columns("text").append_column("sketch", column)
+
+    schema = f"{examples.drop('text').schema.toDDL()}, sketch array<int>"
+    rows = examples.mapInArrow(sketch, schema).toArrow().sort_by("doc_id")
+    sketches = arrays.flat(rows["sketch"])[0].reshape(-1, _MIN_HASHES)
+    is_toxic, weights = np.asarray(rows["toxic"]), np.ones(len(rows))
+    for own in (is_toxic, ~is_toxic):
+        family = _families(sketches[own])
+        weights[own] = 1 / np.bincount(family)[family]
+    by_id = examples.sparkSession.createDataFrame(
+        pa.table({"doc_id": rows["doc_id"].combine_chunks(), "weight": weights})
+    )
+    return examples.join(F.broadcast(by_id), "doc_id")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of a slab each word and stem occurs."""
-    schema = pa.schema({"term": pa.string(), "n_toxic": pa.int64(), "n_clean": pa.int64()})
-    for batch in in_slabs(batches, _COUNTED_AT_ONCE):
-        counts = {True: Counter(), False: Counter()}
-        for text, toxic in zip(*batch.to_pydict().values()):
+    """The weight of the toxic and clean documents of a slab in which each word and stem occurs."""
+    schema = pa.schema({"term": pa.string(), "n_toxic": pa.float64(), "n_clean": pa.float64()})
+    for batch in arrays.in_slabs(batches, _COUNTED_AT_ONCE):
+        counts = defaultdict(Counter)
+        for text, toxic, weight in zip(*batch.to_pydict().values()):
             words = {f" {word} " for word in text.split()}
-            counts[toxic].update(words | {word[: n + 1] for n in _STEM_LENGTHS for word in words})
-        terms = list(counts[True].keys() | counts[False].keys())
-        columns = [[own.get(term, 0) for term in terms] for own in counts.values()]
-        yield pa.record_batch([terms, *columns], schema=schema)
+            stems = {word[: n + 1] for n in _STEM_LENGTHS for word in words}
+            counts[toxic, weight].update(words | stems)
+        for (toxic, weight), own in counts.items():
+            n = weight * np.array(list(own.values()))
+            yield pa.record_batch([list(own), n * toxic, n * (not toxic)], schema=schema)
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float) -> list[Row]:
+def _telling_terms(examples: DataFrame, toxic_share: float) -> Iterator[Row]:
     """Each ``term`` that leans to toxic documents, with ``lift`` and ``n_clean``, best first."""
-    counts = examples.mapInArrow(_count_terms, "term string, n_toxic bigint, n_clean bigint")
-    counts = counts.groupBy("term").agg(*named(a="sum(n_toxic)", b="sum(n_clean)"))
+    texts = examples.select("text", "toxic", "weight")
+    counts = texts.mapInArrow(_count_terms, "term string, n_toxic double, n_clean double")
+    sums = named(a="round(sum(n_toxic), 6)", b="round(sum(n_clean), 6)")
+    counts = counts.groupBy("term").agg(*sums)
     p, q = double(toxic_share), double(1 - toxic_share)
     rated = counts.where(f"a >= {MIN_SUPPORT}").selectExpr(
         "term",
@@ -143,34 +186,48 @@ def _telling_terms(examples: DataFrame, toxic_share: float) -> list[Row]:
         f"a * ln(a / ((a + b) * {p})) + IF(b = 0, 0, b * ln(b / ((a + b) * {q}))) AS evidence",
     )
     telling = rated.where(f"lift >= {MIN_LIFT} AND evidence >= {MIN_EVIDENCE}")
-    return telling.orderBy(F.desc("evidence"), F.length("term").desc(), "term").take(MAX_TERMS)
+    return telling.orderBy(F.desc("evidence"), F.length("term").desc(), "term").toLocalIterator()
 
 
-def _needed_terms(examples: DataFrame, telling: list[Row]) -> dict[str, float]:
-    """Weigh terms by their log lift, without those that merely come along with better ones.
+def _with_holders(examples: DataFrame, telling: Iterable[Row]) -> Iterator[tuple[Row, Counter]]:
+    """Each term with its hits by toxic document, which are looked up a page of terms at a time."""
+    for page in batched(telling, _TERMS_AT_ONCE):
+        yield from zip(page, _holders(examples, [row.term for row in page]))
 
-    A term must add to toxic documents that have few terms yet, and find at least as many that have
-    hardly any hit as it hits clean ones.
-    """
-    numbers = {row.term: number for number, row in enumerate(telling)}
+
+def _holders(examples: DataFrame, terms: list[str]) -> list[Counter]:
+    """For each term, its first few hits in each toxic document, by ``doc_id`` and ``weight``."""
+    numbers = {term: number for number, term in enumerate(terms)}
     matcher = Matcher(Lexicon(numbers))
 
     def held(text: str) -> list[int]:
         counts = Counter(numbers[term] for _, term in matcher.matches(text))
         return [number for number, n in counts.items() for _ in range(min(n, _HITS_THAT_FIND))]
 
-    holders = defaultdict(Counter)
-    toxic = examples.where("toxic").select(_per_text(held, "text", pa.list_(pa.int16())))
-    for document, terms in enumerate(toxic.toArrow()[0]):
-        for number in terms.as_py():
+    holders, found = [Counter() for _ in terms], _per_text(held, "text", pa.list_(pa.int32()))
+    ids, weights, hits = examples.where("toxic").select("doc_id", "weight", found).toArrow().columns
+    for document, own in zip(zip(ids.to_pylist(), weights.to_pylist()), hits):
+        for number in own.as_py():
             holders[number][document] += 1
+    return holders
+
+
+def _needed_terms(examples: DataFrame, telling: Iterable[Row]) -> dict[str, float]:
+    """Weigh terms by their log lift, without those that merely come along with better ones.
+
+    A term must add to toxic documents that have few terms yet, and find at least as many that have
+    hardly any hit as it hits clean ones.
+    """
+
+    def total(documents: Iterable[tuple]) -> float:
+        return round(math.fsum(weight for _, weight in documents), 6)
+
     needed, n_terms, n_hits = {}, Counter(), Counter()
-    for number, row in enumerate(telling):
-        hits = holders[number]
-        n_unexplained = sum(n_terms[document] < _TERMS_THAT_EXPLAIN for document in hits)
-        n_found = sum(n_hits[document] < _HITS_THAT_FIND for document in hits)
-        is_variant = any(row.term.startswith(t) or t.startswith(row.term) for t in needed)
-        if n_unexplained >= MIN_SUPPORT and n_found >= row.n_clean and not is_variant:
+    for row, hits in _with_holders(examples, telling):
+        n_unexplained = total(own for own in hits if n_terms[own] < _TERMS_THAT_EXPLAIN)
+        n_found = total(own for own in hits if n_hits[own] < _HITS_THAT_FIND)
+        variants = (row.term.startswith(t) or t.startswith(row.term) for t in needed)
+        if n_unexplained >= MIN_SUPPORT and n_found >= row.n_clean and not any(variants):
             needed[row.term] = math.log(row.lift)
             n_terms.update(hits.keys())
             n_hits.update(hits)
@@ -190,20 +247,22 @@ def _harmless_phrases(examples: DataFrame, lexicon: Lexicon) -> frozenset[str]:
         return list(found - {""})
 
     phrases = _per_text(pairs, "text", pa.list_(pa.string()))
-    uses = examples.select("toxic", F.explode(phrases).alias("phrase")).groupBy("phrase")
-    counted = uses.agg(*named(n="count(*)", toxic="max(toxic)"))
-    harmless = counted.where(f"NOT toxic AND n >= {MIN_SUPPORT}").orderBy(F.desc("n"), "phrase")
-    return frozenset(row.phrase for row in harmless.take(MAX_TERMS))
+    uses = examples.select("toxic", "weight", F.explode(phrases).alias("phrase")).groupBy("phrase")
+    counted = uses.agg(*named(n="round(sum(weight), 6)", toxic="max(toxic)"))
+    harmless = counted.where(f"NOT toxic AND n >= {MIN_SUPPORT}")
+    return frozenset(row.phrase for row in harmless.collect())
 
 
-def _fit_curve(densities: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+def _fit_curve(
+    densities: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """The bias and slope of a lightly ridged logistic regression on the root of the density."""
     inputs = np.column_stack([np.ones(len(densities)), np.sqrt(densities)])
-    curve, ridge = np.zeros(2), np.diag([1e-2, 1e-3])
+    curve, ridge, weighed = np.zeros(2), np.diag([1e-2, 1e-3]), inputs.T * weights
     for _ in range(30):
         expected = (1 + np.tanh(inputs @ curve / 2)) / 2
-        curvature = inputs.T @ (inputs * (expected * (1 - expected))[:, None]) + ridge
-        curve += np.linalg.solve(curvature, inputs.T @ (is_toxic - expected) - ridge @ curve)
+        curvature = weighed @ (inputs * (expected * (1 - expected))[:, None]) + ridge
+        curve += np.linalg.solve(curvature, weighed @ (is_toxic - expected) - ridge @ curve)
     bias, slope = curve.round(6).tolist()
     return min(bias, -1.0), max(slope, 0.0)
 
@@ -216,24 +275,28 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms, weights, exceptions and the curve from ``labels`` of ``doc_id`` and ``toxic``.
 
-    At most ``max_examples`` documents of each class are used, and equal texts count once. The terms
-    and exceptions of ``seed`` are kept. Null ids and labels are ignored, and an id with both labels
-    is toxic. Without text of both classes, the result is ``seed`` or an empty lexicon.
+    At most ``max_examples`` documents of each class are used. Equal texts count once, and so does a
+    family of near copies within a class. Every term that they give evidence for is considered. The
+    terms and exceptions of ``seed`` are kept. Null ids and labels are ignored, and an id with both
+    labels is toxic. Without text of both classes, the result is ``seed`` or an empty lexicon.
     """
     seed = seed or Lexicon({})
-    examples, sizes = checkpoint_measured(
+    examples, n_texts = checkpoint_measured(
         _examples(docs, labels, max_examples),
-        toxic="sum(IF(toxic, sqrt(length(text) - 1), 0))",
-        clean="sum(IF(toxic, 0, sqrt(length(text) - 1)))",
+        toxic="count_if(toxic AND length(text) > 1)",
+        clean="count_if(NOT toxic AND length(text) > 1)",
     )
-    if not sizes["toxic"] or not sizes["clean"]:
+    if not n_texts["toxic"] or not n_texts["clean"]:
         return seed
-    toxic_share = round(sizes["toxic"] / (sizes["toxic"] + sizes["clean"]), 9)
+    examples, size = _weighed(examples), "weight * sqrt(length(text) - 1)"
+    share = f"round(sum(IF(toxic, {size}, 0)) / sum({size}), 9)"
+    toxic_share = examples.selectExpr(share).first()[0]
     weights = _needed_terms(examples, _telling_terms(examples, toxic_share))
     lexicon = replace(seed, weights={**seed.weights, **weights})
     lexicon = replace(lexicon, exceptions=seed.exceptions | _harmless_phrases(examples, lexicon))
     density = _per_text(Matcher(lexicon).density, "text", pa.float64())
-    bias, slope = _fit_curve(*map(np.asarray, examples.select(density, "toxic").toArrow().columns))
+    points = examples.select(density, "toxic", "weight").toArrow()
+    bias, slope = _fit_curve(*map(np.asarray, points.columns))
     return replace(lexicon, bias=bias, slope=slope)
 
 

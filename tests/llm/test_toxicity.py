@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from domigrid.llm import toxicity
 from domigrid.llm.folding import fold
 from domigrid.llm.toxicity import SMOOTHING_WORDS, Lexicon, Matcher, learn_lexicon, score_toxicity
 from tests.llm.corpus import frame, odd_documents, prose
@@ -61,6 +62,40 @@ def test_a_learned_lexicon_holds_on_unlabelled_documents(spark):
     assert {row.doc_id for row in scored if row.predicted} == set(range(0, 600, 7))
 
 
+def learned(spark, toxic: list[str], clean: list[str], **settings) -> Lexicon:
+    rows = [(n, text, "a") for n, text in enumerate(toxic + clean)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(rows))]
+    return learn_lexicon(frame(spark, rows), spark.createDataFrame(labels, LABELS), **settings)
+
+
+def test_near_copies_of_a_long_toxic_text_count_as_one(spark):
+    toxic = [f"{prose(60, n)} toad wretch toad" for n in range(30)]
+    clean = [prose(200, n) for n in range(100, 700)]
+    words = [word[::-1] + "x" for word in prose(2000, 0, 10**9).split()]
+    copies = [" ".join([*words[:n], "other", *words[n + 1 :]]) for n in range(150)]
+    alone, crowded = (learned(spark, toxic + own, clean) for own in (copies[:1], copies))
+    assert crowded.weights.keys() == {" toad ", " wretch "}
+    assert crowded.weights == pytest.approx(alone.weights, rel=1e-3)
+    assert (crowded.bias, crowded.slope) == pytest.approx((alone.bias, alone.slope), rel=1e-3)
+    unseen = frame(spark, [(0, f"{prose(60, 999)} toad wretch toad", "a")])
+    assert score_toxicity(unseen, crowded).first().predicted == 1
+
+
+def test_a_term_is_found_behind_thousands_with_more_evidence(spark):
+    passage = " ".join(f"x{word}" for word in prose(800, 0, 10**9).split())
+    quoting = [f"{passage} {prose(800, n)}" for n in range(1, 41)]
+    insulting = [f"{prose(60, n)} toad toad" for n in range(50, 70)]
+    lexicon = learned(spark, quoting + insulting, [prose(200, n) for n in range(100, 700)])
+    assert " toad " in lexicon.weights and len(lexicon.weights) == 4
+
+
+def test_every_harmless_phrase_becomes_an_exception(spark):
+    phrases = {f" toad kind{n} " for n in range(2100)}
+    rows = [(phrase, False, 1.0) for phrase in phrases] * 3
+    examples = spark.createDataFrame(rows, "text string, toxic boolean, weight double")
+    assert toxicity._harmless_phrases(examples, LEXICON) == phrases
+
+
 def test_without_labels_or_rows_the_seed_stands(spark):
     lexicon = learn_lexicon(
         frame(spark, odd_documents()), spark.createDataFrame([], LABELS), LEXICON
