@@ -8,6 +8,9 @@ so that the windows follow the mixture of a curriculum.
 Rounds are dealt to tasks in *lanes*. The credit that a queue has received before any round is known
 in advance, so each lane starts with exactly the deficits that the lane before it ends with, and
 the result is that of one pass over the whole corpus. Lanes see only lengths; ids move once.
+
+Where sources are many, the small ones are pooled in one queue. A second level cuts their documents
+into turns and lines these up so that the pool's quantum is split among them by their shares.
 """
 
 import pickle
@@ -24,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from domigrid.functions import named
 from domigrid.llm import arrays, token_ids
 from domigrid.operators.ordering import total_before
+from domigrid.operators.skew import lookup_join
 from domigrid.runtime import deal_out, write_scratch
 
 WINDOW = 2048
@@ -143,7 +147,7 @@ def _pack_lane(documents: pa.Table, schedule: Schedule, rounds: range, window: i
     return pa.table(
         {
             "row_no": documents["row_no"].take(document),
-            "start": cuts - starts[document],
+            "start": cuts - starts[document] + documents["skipped"].to_numpy()[document],
             "length": stops - cuts,
             "sequence_id": sequence_id,
             "offset": offset,
@@ -151,18 +155,39 @@ def _pack_lane(documents: pa.Table, schedule: Schedule, rounds: range, window: i
     )
 
 
-def _milestones(queued: DataFrame, totals: np.ndarray, window: int) -> np.ndarray:
-    """The tokens of each queue up to evenly spaced places in the order of all ``rank`` values."""
-    n_tokens = int(totals.sum())
-    n_stretches = min(MAX_STRETCHES, max(1, n_tokens // (window * MIN_STRETCH_WINDOWS)))
-    placed = total_before(queued, ["rank", "row_no"], "doc_tokens", "place")
-    stretches = placed.groupBy(*named(stretch=f"place DIV {-(-n_tokens // n_stretches)}"), "queue")
-    tokens = np.zeros((n_stretches, len(totals)), np.int64)
-    for stretch, queue, n in stretches.sum("doc_tokens").collect():
+def _milestones(queued: DataFrame, n_stretches: int, n_queues: int) -> np.ndarray:
+    """The tokens of each queue up to the end of every ``stretch`` but the last."""
+    tokens = np.zeros((n_stretches, n_queues), np.int64)
+    for stretch, queue, n in queued.groupBy("stretch", "queue").sum("doc_tokens").collect():
         tokens[stretch, queue] = n
     return np.cumsum(tokens, axis=0)[:-1]
 
 
+def _in_turns(pooled: DataFrame, n_rounds: int) -> DataFrame:
+    """Cut what each source has in a stretch into even turns, one a round but none of them empty.
+
+    A row becomes the ``doc_tokens`` that follow the ``skipped`` ones of its document. It is ``due``
+    at its source's running count over its total, so in that order all sources advance together.
+    """
+    parts = pooled.selectExpr("*", "struct(stretch, source) AS part")
+    placed = total_before(parts, ["stretch", "source", "rank", "row_no"], "doc_tokens", "place")
+    extents = placed.groupBy("part").agg(*named(head="min(place)", total="sum(doc_tokens)"))
+    placed = lookup_join(placed, extents, ["part"], "inner", ["row_no"])
+    placed = deal_out(placed, "row_no").selectExpr(
+        "*", "place - head AS before", f"least(total, {n_rounds}) AS n_turns"
+    )
+    # Tokens times turns can exceed 64 bits, so that product is widened or split up.
+    turn_of = "CAST({} AS decimal(19)) * n_turns DIV total".format
+    start_of = """{0} * (total DIV n_turns)
+        + ({0} * (total % n_turns) + n_turns - 1) DIV n_turns - before""".format
+    own = f"sequence({turn_of('before')}, {turn_of('before + doc_tokens - 1')})"
+    turns = placed.selectExpr("*", f"explode({own}) AS turn").selectExpr(
+        "*", f"greatest({start_of('turn')}, 0) AS skipped", "(turn + 0.5D) / n_turns AS due"
+    )
+    length = F.expr(f"least({start_of('(turn + 1)')}, doc_tokens) - skipped")
+    return turns.withColumn("doc_tokens", length).select(*pooled.columns, "skipped", "due")
+
+
 def plan_pieces(
     lengths: DataFrame,
     window: int = WINDOW,
@@ -178,8 +203,10 @@ def plan_pieces(
     """
     spark, weights = lengths.sparkSession, weights or {}
     by_source = lengths.groupBy("source").agg(*named(n="sum(doc_tokens)"))
-    is_named = sum((F.col("source").eqNullSafe(name).cast("int") for name in weights), F.lit(0))
-    largest = by_source.orderBy(is_named == 0, F.desc("n"), "source").take(max_queues - 1)
+    is_named = F.col("source").isin([name for name in weights if name is not None])
+    is_named = F.when(F.isnull("source"), None in weights).otherwise(is_named)
+    by_claim = by_source.orderBy(~is_named, F.desc("n"), "source")
+    largest = by_claim.take(max(max_queues - 1, len(weights)))
     if not largest:
         return spark.createDataFrame([], from_arrow_schema(_PIECE))
     sources, totals = zip(*largest)
@@ -189,11 +216,27 @@ def plan_pieces(
     numbers = {"queue": range(len(sources)), "name": pa.array(sources, pa.string())}
     numbers = spark.createDataFrame(pa.table(numbers))
     queued = lengths.join(F.broadcast(numbers), F.expr("source <=> name"), "left")
-    queued = queued.fillna(len(sources), ["queue"]).drop("source", "name")
-    milestones = _milestones(queued, totals, window) if follow_ranks else ()
+    queued = queued.fillna(len(sources), ["queue"]).drop("name")
+    if follow_ranks:
+        n_stretches = min(MAX_STRETCHES, max(1, totals.sum() // (window * MIN_STRETCH_WINDOWS)))
+        stretch_tokens = -(-totals.sum() // n_stretches)
+        queued = total_before(queued, ["rank", "row_no"], "doc_tokens", "place")
+        queued = queued.selectExpr("* EXCEPT (place)", f"place DIV {stretch_tokens} AS stretch")
+        milestones = _milestones(queued, n_stretches, len(totals))
+    else:
+        stretch_tokens, milestones = totals[shares == 0].sum(), ()
+        queued = queued.selectExpr("*", "0L AS stretch")
     schedule = Schedule.plan(totals, shares, window, milestones)
-    placed = total_before(queued, ["queue", "rank", "row_no"], "doc_tokens", "place")
-    placed = placed.select("row_no", "queue", "place", "doc_tokens")
+
+    waiting, order = queued.selectExpr("*", "0L AS skipped", "0D AS due"), ["rank", "row_no"]
+    if totals[-1]:
+        is_pooled = F.col("queue") == len(sources)
+        turns = _in_turns(queued.where(is_pooled), -(-stretch_tokens // window))
+        waiting = waiting.where(~is_pooled).union(turns)
+        order = ["stretch", "due", "source", *order]
+    waiting = waiting.select("queue", *order, "skipped", "doc_tokens")
+    placed = total_before(waiting, ["queue", *order], "doc_tokens", "place")
+    placed = placed.select("row_no", "queue", "place", "skipped", "doc_tokens")
 
     def into_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,10 +317,11 @@ def pack_documents(
 
     All windows but the last are full. ``weights`` are the sources' target proportions, by default
     their shares of all tokens, so that all run dry together. Sources without a weight follow the
-    weighted ones. Beyond ``MAX_QUEUES`` sources, the smallest share one queue. Within a queue,
-    documents come by ``order_by``, or else in a fixed pseudo-random order. Given an order and no
-    weights, the targets are the sources' shares of each stretch of that order, so a curriculum's
-    changing mixture carries over to the windows.
+    weighted ones. Every weighted source has its own queue. Beyond ``MAX_QUEUES`` sources, the
+    smallest others take turns in one queue, each still at its own share. Within a source, documents
+    come by ``order_by``, or else in a fixed pseudo-random order. Given an order and no weights, the
+    targets are the sources' shares of each stretch of that order, so a curriculum's changing
+    mixture carries over to the windows.
 
     A result row is a piece: ``length`` ids from ``start`` in its document, at ``offset`` in window
     ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers. It also has its

@@ -140,5 +140,46 @@ def test_following_an_uneven_order_packs_every_token_once(spark, seed):
     assert sorted(stream) == [(row[0], n) for row in rows for n in range(row[3])]
 
 
+def largest_drift(sources: list, window: int) -> float:
+    """How many tokens any source is ahead of or behind its share at the end of any window."""
+    totals, seen, drift = Counter(sources), Counter(), 0
+    for some in batched(sources, window):
+        seen.update(some)
+        done = seen.total() / len(sources)
+        drift = max(drift, *(abs(seen[source] - done * totals[source]) for source in totals))
+    return drift
+
+
+def test_more_sources_than_queues_each_keep_their_share_and_order(spark):
+    sources = [None, *(f"s{n}" for n in range(1, 600))]
+    rows = [(n, sources[n % 600], -n, 2 + n % 600 // 6) for n in range(1200)]
+    pieces = packing.plan_pieces(spark.createDataFrame(rows, LENGTHS), rounds_per_lane=7)
+    stream = stream_of(pieces.collect(), packing.WINDOW)
+    in_order = sorted(rows, key=lambda row: (row[0] % 600, row[2]))
+    expected = [(row[0], n) for row in in_order for n in range(row[3])]
+    assert sorted(stream, key=lambda token: token[0] % 600) == expected
+    assert largest_drift([rows[row][1] for row, _ in stream], packing.WINDOW) <= 8
+
+
+def test_pooled_sources_follow_the_changing_mixture_of_an_order(spark):
+    sources = "aaaabbcd" + "aaaacdde"
+    lengths = spark.createDataFrame([(n, s, n, 512) for n, s in enumerate(sources)], LENGTHS)
+    pieces = packing.plan_pieces(lengths, 64, rounds_per_lane=7, max_queues=2, follow_ranks=True)
+    stream = stream_of(pieces.collect(), 64)
+    assert sorted(stream) == [(row, n) for row in range(16) for n in range(512)]
+    for number, window in enumerate(batched(stream, 64)):
+        target = Counter(8 * (sources[:8] if number < 64 else sources[8:]))
+        assert Counter(sources[row] for row, _ in window) == target
+
+
+def test_more_weights_than_queues_all_count(spark):
+    weights = {f"s{n}": 1 + n % 2 for n in range(299)} | {None: 2}
+    rows = [(n, source, 0, 12) for n, source in enumerate([*weights, "x", "y"])]
+    pieces = packing.plan_pieces(spark.createDataFrame(rows, LENGTHS), 450, weights)
+    stream = stream_of(pieces.collect(), 450)
+    assert sorted(stream) == [(row[0], n) for row in rows for n in range(12)]
+    assert Counter(rows[row][1] for row, _ in stream[:450]) == weights
+
+
 def test_no_rows_give_no_pieces(spark):
     assert packing.pack_documents(frame(spark, []), tokenizer_path()).isEmpty()
