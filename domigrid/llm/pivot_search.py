@@ -36,6 +36,8 @@ MAX_BANDS = 4096
 
 _LLOYD_STEPS = 5
 _ROUTED_AT_ONCE = 2**16
+# Beyond this, squared distances would overflow a double.
+_MAX_SQUARED_NORM = 1e300
 
 
 class Annuli(NamedTuple):
@@ -169,11 +171,14 @@ class Directory:
 
 
 def _quantised(rows: DataFrame, scale: float) -> DataFrame:
-    """Usable vectors as whole numbers, held in doubles, whose products fit 64-bit integers."""
+    """Usable vectors as whole numbers, held in doubles."""
     scaled = f"transform(vector, x -> x * {double(scale)}) AS vector"
-    fitting = vectors.usable_vectors(rows).selectExpr("id", scaled)
-    fitting = fitting.where(f"{vectors.SQUARED_NORM} < {double(2**62)}")
-    return fitting.selectExpr("id", "transform(vector, x -> double(floor(x))) AS vector")
+    # ``floor`` gives a 64-bit integer, and doubles too large for that are whole already.
+    whole = f"transform(vector, x -> IF(abs(x) < {double(2**53)}, double(floor(x)), x))"
+    refusal = "raise_error('Vector ' || id || ' is too long for its scores to fit 64 bits')"
+    checked = f"IF({vectors.SQUARED_NORM} < {double(_MAX_SQUARED_NORM)}, {whole}, {refusal})"
+    points = vectors.usable_vectors(rows).selectExpr("id", scaled)
+    return points.selectExpr("id", f"{checked} AS vector")
 
 
 def _build_index(points: DataFrame, size: dict, shard_rows: int) -> tuple[DataFrame, Directory]:
@@ -207,9 +212,10 @@ def exact_top_k(
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller
     id, and a query never matches its own id.
 
-    Rows with a null id or vector, with a null or non-finite component, or too long for scores to
-    fit 64 bits take no part. Of rows that share an id, the greatest vector stands. Shorter vectors
-    are padded with zeros. Other columns are ignored. An empty table on either side gives no rows.
+    Rows with a null id or vector, or with a null or non-finite component, take no part. Long
+    vectors do, and it is an error if a score of the result does not fit 64 bits. Of rows that share
+    an id, the greatest vector stands. Shorter vectors are padded with zeros. Other columns are
+    ignored. An empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -237,4 +243,6 @@ def exact_top_k(
         *asking.columns, f"IF(n = {k}, double(low), {no_bar}) AS bar"
     )
     onward = asking.mapInArrow(directory.send_onward, f"{asking.schema.toDDL()}, shard bigint")
-    return vectors.ranked(at_home.union(search(onward)), k)
+    refusal = "'The score of ' || query_id || ' with ' || vec_id || ' does not fit 64 bits'"
+    fits = f"assert_true(rank > {k} OR abs(score) < {vectors.SCORE_LIMIT}, {refusal}) IS NULL"
+    return vectors.ranked(at_home.union(search(onward)), k).where(fits)

@@ -13,6 +13,8 @@ from domigrid.runtime import deal_out
 
 SHARD_ROWS = 8192
 SQUARED_NORM = "aggregate(vector, 0D, (total, x) -> total + x * x)"
+# Whole scores stop at this or its negative, which stand for all that do not fit 64 bits.
+SCORE_LIMIT = 2**63 - 1
 
 _PROBES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
@@ -68,6 +70,16 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return sound.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def _whole_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact inner products of pairs of whole-numbered rows, up to ``SCORE_LIMIT``."""
+    with np.errstate(invalid="ignore"):
+        scores = (left.astype(np.int64) * right.astype(np.int64)).sum(axis=1)
+    for pair in np.flatnonzero(np.abs(left * right).sum(axis=1) >= SCORE_LIMIT / 2):
+        score = sum(int(x) * int(y) for x, y in zip(left[pair], right[pair]))
+        scores[pair] = max(-SCORE_LIMIT, min(score, SCORE_LIMIT))
+    return scores
+
+
 def best_matches(queries: Points, points: Points, k: int, dtype: type = np.float64) -> Matches:
     """Each query's ``k`` largest inner products with points of another id.
 
@@ -85,8 +97,10 @@ def best_matches(queries: Points, points: Points, k: int, dtype: type = np.float
     for start in range(0, len(query), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
         left, right = queries.matrix[query[some]], points.matrix[point[some]]
-        products = left.astype(dtype, copy=False) * right.astype(dtype, copy=False)
-        scores[some] += np.cumsum(products, axis=1)[:, -1]
+        if dtype is np.int64:
+            scores[some] = _whole_scores(left, right)
+        else:
+            scores[some] += np.cumsum(left * right, axis=1, dtype=dtype)[:, -1]
     return Matches(query, points.ids[point], scores).best(k)
 
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from domigrid.llm import cross_polytope, pivot_search
 from tests.llm.corpus import clustered_vectors, embeddings, nearest, unusable_vectors
@@ -23,12 +24,28 @@ def test_the_pivot_index_is_exact(spark, monkeypatch, spread, shard_rows, max_ba
     rows = clustered_vectors(400, 6, spread, seed=1)
     rows += [(400 + n, rows[0][1]) for n in range(200)]
     rows += [(700, [0.0] * 6), (707, []), (714, [-2.5]), (721, [4e6, 3.0]), (722, [4e6, 2.0])]
-    odd = [*unusable_vectors(), (9100, [1e30]), rows[7], (14, [-99.0])]
+    odd = [*unusable_vectors(), rows[7], (14, [-99.0])]
     table = embeddings(spark, rows + odd)
     found = pivot_search.exact_top_k(table, table.where("vec_id % 7 = 0"), 5, shard_rows=shard_rows)
     assert sorted(rows_of(found)) == nearest(quantised(rows), [n for n, _ in rows if n % 7 == 0], 5)
 
 
+def test_long_vectors_take_part_as_candidates_and_as_queries(spark):
+    rows = clustered_vectors(120, 4, 1.0, seed=5)
+    rows += [(700, [2.0**23]), (701, [0.0, -(2.0**40), 3.0]), (707, [1.0, 2.0**41, 0.0, 0.25])]
+    table = embeddings(spark, rows)
+    found = pivot_search.exact_top_k(table, table.where("vec_id % 7 = 0"), 5, shard_rows=25)
+    assert sorted(rows_of(found)) == nearest(quantised(rows), [n for n, _ in rows if n % 7 == 0], 5)
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30, 1e200])
+def test_a_result_beyond_64_bits_is_an_error(spark, component):
+    rows = [(0, [1.0]), (1, [2.0]), (9100, [component])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    with pytest.raises(PySparkException, match="9100 .* fit 64 bits"):
+        pivot_search.exact_top_k(table, table.where("vec_id = 0"), 2).collect()
+
+
 def test_bounds_spare_most_of_a_clustered_shard():
     ids, vectors = zip(*quantised(clustered_vectors(4000, 8, 0.05, seed=2)))
     matrix = np.array(vectors, float)
