@@ -111,10 +111,15 @@ def _per_text(function, text: Column | str, kind: pa.DataType) -> Column:
     return F.arrow_udf(apply, from_arrow_type(kind))(text)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A bounded sample of each class: a ``doc_id``, the distinct folded ``text``, ``toxic``."""
+def _known(labels: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """One ``toxic`` flag per ``doc_id``, and how many ids are ``toxic`` and ``clean``."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    known = checkpoint(known.agg(*named(toxic="max(int(toxic)) > 0")))
+    known = known.agg(*named(toxic="max(int(toxic)) > 0"))
+    return checkpoint_measured(known, toxic="count_if(toxic)", clean="count_if(NOT toxic)")
+
+
+def _examples(docs: DataFrame, known: DataFrame, max_examples: int) -> DataFrame:
+    """A bounded sample of each class: a ``doc_id``, the distinct folded ``text``, ``toxic``."""
     toxic, clean = (
         known.where(wanted).orderBy(F.xxhash64("doc_id")).limit(max_examples)
         for wanted in ("toxic", "NOT toxic")
@@ -279,10 +284,13 @@ def learn_lexicon(
     family of near copies within a class. Every term that they give evidence for is considered. The
     terms and exceptions of ``seed`` are kept. Null ids and labels are ignored, and an id with both
     labels is toxic. Without text of both classes, the result is ``seed`` or an empty lexicon.
+
+    The curve is fitted to the classes' ratio among all labels, whatever their ratio in the sample.
     """
     seed = seed or Lexicon({})
+    known, n_labels = _known(labels)
     examples, n_texts = checkpoint_measured(
-        _examples(docs, labels, max_examples),
+        _examples(docs, known, max_examples),
         toxic="count_if(toxic AND length(text) > 1)",
         clean="count_if(NOT toxic AND length(text) > 1)",
     )
@@ -296,7 +304,10 @@ def learn_lexicon(
     lexicon = replace(lexicon, exceptions=seed.exceptions | _harmless_phrases(examples, lexicon))
     density = _per_text(Matcher(lexicon).density, "text", pa.float64())
     points = examples.select(density, "toxic", "weight").toArrow()
-    bias, slope = _fit_curve(*map(np.asarray, points.columns))
+    densities, is_toxic, shares = map(np.asarray, points.columns)
+    stands_for = {kind: n / min(n, max_examples) for kind, n in n_labels.items()}
+    shares = shares * np.where(is_toxic, stands_for["toxic"], stands_for["clean"])
+    bias, slope = _fit_curve(densities, is_toxic, shares)
     return replace(lexicon, bias=bias, slope=slope)
 
 

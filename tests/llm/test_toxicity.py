@@ -89,6 +89,13 @@ def test_a_term_is_found_behind_thousands_with_more_evidence(spark):
     assert " toad " in lexicon.weights and len(lexicon.weights) == 4
 
 
+def test_the_curve_keeps_the_class_ratio_of_all_labels(spark):
+    toxic = [prose(40, n) + " toad toad" * (n % 2) for n in range(100)]
+    clean = [prose(40, n) for n in range(100, 900)]
+    whole, sampled = (learned(spark, toxic, clean, max_examples=n) for n in (800, 100))
+    assert sampled.bias == pytest.approx(whole.bias, abs=0.05)
+
+
 def test_every_harmless_phrase_becomes_an_exception(spark):
     phrases = {f" toad kind{n} " for n in range(2100)}
     rows = [(phrase, False, 1.0) for phrase in phrases] * 3
