@@ -31,6 +31,9 @@ _UNUSED_TEXT = "﷐﷑"
 _OPENS_FIELD = r'(\A|,)"(?:[^"]++|"")*+\z'
 _CLOSES_FIELD = r'\A(?:[^"]++|"")*+"(,|\r?\z)'
 _LINES_PER_BLOCK = 64
+# Lines are paired section by section, and one summary row for each links them within a file.
+_LINES_PER_SECTION = 2**14
+_BY_SECTION = "PARTITION BY file ORDER BY section"
 
 
 def write_ordered_csv(rows: DataFrame, target: StoredTable, order_by: str) -> str:
@@ -67,19 +70,23 @@ def _n_commas(text: str) -> str:
 
 def _possible_spans(lines: DataFrame, n_fields: int) -> DataFrame:
     """Stretches from a line that opens a quoted field to the next odd one, if that closes it."""
-    following = "OVER (PARTITION BY file ORDER BY line_id)"
     odd = lines.where("""regexp_count(value, '"') % 2 = 1""").select(
         "file",
         "line_id",
         *named(
+            section=f"line_id DIV {_LINES_PER_SECTION}",
             opens=f"IF(value RLIKE r'{_OPENS_FIELD}', {_n_commas('value')}, NULL)",
             closes=f"""IF(value RLIKE r'{_CLOSES_FIELD}', {_n_commas("'\"' || value")}, NULL)""",
         ),
     )
-    spans = odd.selectExpr(
-        "line_id AS first",
-        f"lead(line_id) {following} AS last",
-        f"opens + lead(closes) {following} AS n_commas",
+    odd, end = checkpoint(odd), "struct(line_id, closes)"
+    heads = odd.groupBy("file", "section").agg(*named(head=f"min({end})"))
+    onward = heads.selectExpr("file", "section", f"lead(head) OVER ({_BY_SECTION}) AS beyond")
+    following = f"lead({end}) OVER (PARTITION BY file, section ORDER BY line_id)"
+    spans = (
+        lookup_join(odd, onward, ["file", "section"], "inner", ["line_id"])
+        .selectExpr("line_id AS first", "opens", f"coalesce({following}, beyond) AS closing")
+        .selectExpr("first", "closing.line_id AS last", "opens + closing.closes AS n_commas")
     )
     blocks = (
         f"explode(sequence(first DIV {_LINES_PER_BLOCK}, last DIV {_LINES_PER_BLOCK})) AS block"
@@ -87,6 +94,27 @@ def _possible_spans(lines: DataFrame, n_fields: int) -> DataFrame:
     return spans.where(f"n_commas < {n_fields}").selectExpr("first", "last", blocks)
 
 
+def _chain_ranks(spans: DataFrame) -> DataFrame:
+    """Each span's ``rank`` from 0 in its chain, where one begins on the line that ends another."""
+    in_order = "OVER (PARTITION BY file, section ORDER BY first)"
+    chained = spans.selectExpr("*", f"first DIV {_LINES_PER_SECTION} AS section").selectExpr(
+        "*", f"row_number() {in_order} AS nth", f"lag(last) {in_order} <> first AS breaks"
+    )
+    # ``start`` is null in a section's first chain, which may have begun in an earlier section.
+    chained = checkpoint(chained.selectExpr("*", f"max(IF(breaks, nth, NULL)) {in_order} AS start"))
+    ends = named(n="count(*)", first="min(first)", last="max(last)", start="max(start)")
+    sections = chained.groupBy("file", "section").agg(*ends).selectExpr(
+        "*",
+        f"sum(n) OVER ({_BY_SECTION}) - n AS before",
+        f"lag(last) OVER ({_BY_SECTION}) <=> first AS goes_on",
+    )
+    earlier = f"OVER ({_BY_SECTION} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    latest = f"max(before + coalesce(start, IF(goes_on, NULL, 1))) {earlier}"
+    carried = sections.selectExpr("file", "section", f"IF(goes_on, {latest} - before, 1) AS begun")
+    placed = lookup_join(chained, carried, ["file", "section"], "inner", ["first"])
+    return placed.selectExpr("first", "nth - coalesce(start, begun) AS rank")
+
+
 def _joined_records(lines: DataFrame, n_fields: int) -> DataFrame:
     """The well-formed records of several lines: the ``line_id`` of each line, and their text."""
     placed = lines.selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS block")
@@ -96,11 +124,7 @@ def _joined_records(lines: DataFrame, n_fields: int) -> DataFrame:
     spans = inside.groupBy("file", "first", "last").agg(*named(n_commas=f"sum({n_commas})"))
 
     # Where one line could both end a record and begin the next, every other stretch is a record.
-    in_order = "OVER (PARTITION BY file ORDER BY first)"
-    chained = spans.where(f"n_commas = {n_fields - 1}").selectExpr(
-        "*", f"row_number() {in_order} AS nth", f"lag(last) {in_order} <=> first AS goes_on"
-    )
-    ranks = chained.selectExpr("first", f"nth - max(IF(goes_on, 0, nth)) {in_order} AS rank")
+    ranks = _chain_ranks(spans.where(f"n_commas = {n_fields - 1}"))
     records = inside.join(ranks.where("rank % 2 = 0"), "first").groupBy("first", "last")
     text = r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n')"
     each = records.agg(*named(text=text)).selectExpr(

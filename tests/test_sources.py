@@ -171,6 +171,17 @@ def test_csv_records_are_found_across_splits_and_line_breaks(spark, tmp_path, se
     ]
 
 
+@pytest.mark.parametrize("n_lines", [1, 3, 8])
+def test_csv_records_and_their_chains_cross_sections(spark, tmp_path, monkeypatch, n_lines):
+    monkeypatch.setattr(csv_files, "_LINES_PER_SECTION", n_lines)
+    # Made-up records; each line of the first could both end a record and begin one.
+    chained, long = ',"\n,"', '1,"a' + "\nb" * 20 + '"'
+    records = [own for n in range(9) for own in [*[chained] * n, long if n % 3 else "2,x"]]
+    files = dict.fromkeys(["1.csv", "2.csv"], "\n".join([*records, ',"']).encode())
+    found = csv_files.read_records(spark, write_files(tmp_path, files), 2).orderBy("line_id")
+    assert [row.line for row in found.collect()] == 2 * [*records, ',"']
+
+
 def made_up_features(count: int) -> list[dict]:
     texts = [*AWKWARD_TEXTS, '"features":[{', "]}" * 3000]
     return [
