@@ -24,18 +24,11 @@ def batch_call(kernel: Callable, result_type: str, *inputs: str, **settings) ->
     return F.arrow_udf(call, result_type).asNondeterministic()(*map(F.expr, inputs))
 
 
-def keep_valid(layer: DataFrame) -> DataFrame:
-    """The rows whose shape is valid and not empty: a guard ahead of overlays, without a shuffle."""
-    fault = batch_call(batches.fault_batch, "string", "geom.polygons")
-    return layer.where(shapes.has_polygons("geom")).where(fault.isNull())
-
-
 def mend_shapes(layer: DataFrame, flag: str | None = None, problem: str | None = None) -> DataFrame:
     """Link the rings of invalid shapes anew, as ``validity.repair_layer`` does for its suspects.
 
-    Overlays call this directly, since all their shapes go to the same tasks anyway. ``flag`` names
-    a column to add that tells if the shape was valid. A shape whose edges do not settle is left as
-    it is, and ``problem`` names a column to add that says so.
+    ``flag`` names a column to add that tells if the shape was valid. A shape whose edges do not
+    settle is left as it is, and ``problem`` names a column to add that says so.
     """
     result_type = f"struct<was_valid:boolean,polygons:{shapes.POLYGONS_TYPE},problem:string>"
     checked = layer.withColumn(

@@ -144,6 +144,14 @@ def audit_validity(layer: DataFrame) -> DataFrame:
     return audited.withColumns(columns(is_valid="IF(geom IS NULL, NULL, reason IS NULL)"))
 
 
+def keep_valid(layer: DataFrame) -> DataFrame:
+    """The rows whose shape is valid and not empty: a guard ahead of overlays."""
+    marked = _with_fault(layer.where(shapes.has_polygons("geom")))
+    exact = batch_call(batches.fault_batch, "string", "geom.polygons")
+    cleared = marked.where(f"_fault = {UNDECIDED}").where(exact.isNull())
+    return marked.where("_fault IS NULL").union(cleared).drop("_fault")
+
+
 def repair_layer(
     layer: DataFrame, flag: str | None = None, problem: str | None = None
 ) -> DataFrame:

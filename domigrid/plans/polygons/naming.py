@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import crs, named
 from domigrid.operators.containment import PolygonIndex
-from domigrid.operators.layers import keep_valid, mend_shapes, reproject_layer
+from domigrid.operators.layers import reproject_layer
 from domigrid.operators.overlay import assign_largest_overlap, measure_layers
 from domigrid.operators.relational import (
     append_labelled,
@@ -20,6 +20,7 @@ from domigrid.operators.relational import (
 )
 from domigrid.operators.skew import lookup_join
 from domigrid.operators.tiles import Layer, measure_layer
+from domigrid.operators.validity import keep_valid, repair_layer
 from domigrid.plans.ingest.jurisdictions import has_label_prefix
 from domigrid.plans.polygons.upkeep import clean_postal_polygons
 from domigrid.runtime import deal_out, in_parallel
@@ -63,7 +64,7 @@ def lookup_parent(units: DataFrame) -> DataFrame:
 
 def projected_outlines(outlines: DataFrame) -> DataFrame:
     """The register's shapes, repaired and then moved to the national projection."""
-    return reproject_layer(mend_shapes(deal_out(outlines, "osm_id")), crs.NATIONAL)
+    return reproject_layer(repair_layer(deal_out(outlines, "osm_id")), crs.NATIONAL)
 
 
 def register_zones(units: DataFrame, outlines: DataFrame, with_states: bool = True) -> DataFrame:

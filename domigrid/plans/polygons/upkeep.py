@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.functions import crs, named, shapes
-from domigrid.operators.layers import keep_valid, mend_shapes, reproject_layer
+from domigrid.operators.layers import reproject_layer
 from domigrid.operators.relational import append_labelled, update_where
-from domigrid.operators.validity import audit_validity, repair_layer, simplify_layer
+from domigrid.operators.validity import audit_validity, keep_valid, repair_layer, simplify_layer
 from domigrid.runtime import checkpoint, deal_out, in_parallel
 from domigrid.sources.geojson import feature_text, write_geojson
 from domigrid.sources.store import Warehouse
@@ -22,7 +22,7 @@ SIMPLIFY_METRES = 50.0
 
 def clean_postal_polygons(inputs: Inputs) -> DataFrame:
     """The postal polygons with invalid shapes repaired, unstored."""
-    return mend_shapes(inputs.spread("postal_polygons"))
+    return repair_layer(inputs.spread("postal_polygons"))
 
 
 def valid_municipalities(inputs: Inputs) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domigrid.operators.containment import PolygonIndex
 from domigrid.operators.keys import check_primary_key
-from domigrid.operators.layers import mend_shapes
 from domigrid.operators.tiles import MeasuredLayer, measure_layer
+from domigrid.operators.validity import repair_layer
 from domigrid.plans.ingest import shapefiles
 from domigrid.plans.ingest.archives import stage_archives
 from domigrid.plans.ingest.jurisdictions import REGISTER_TABLES, has_label_prefix
@@ -45,7 +45,7 @@ class AddressBuild:
         return measure_layer(self.register_zones)
 
     def clean(self) -> None:
-        repaired = mend_shapes(deal_out(self.postal_polygons, "gid"))
+        repaired = repair_layer(deal_out(self.postal_polygons, "gid"))
         self.warehouse.table(CLEAN_TABLE).replace(repaired)
 
     def name(self) -> None:

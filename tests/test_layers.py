@@ -2,6 +2,7 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,9 @@ from domigrid.functions import crs, shapes
 from domigrid.kernels import batches, faces
 from domigrid.operators.layers import assign_srid, measure_area, reproject_layer
 from domigrid.operators.validity import audit_validity, repair_layer, simplify_layer
+from domigrid.plans.polygons import upkeep
 from domigrid.plans.polygons.upkeep import store_cleaned
+from domigrid.plans.product.build import CLEAN_TABLE, AddressBuild
 from domigrid.sources.store import Warehouse
 from tests.support.builders import box, layer, points, ring, shape, tangle
 from tests.support.compare import assert_same_rows, rows_of
@@ -157,3 +160,27 @@ def test_unknown_coordinate_systems_are_refused(spark):
         reproject_layer(layer(spark, [shape([SQUARE])]), 3857)
     with pytest.raises(PySparkException, match="Unknown SRID 3857"):
         reproject_layer(layer(spark, [shape([SQUARE], srid=3857)]), crs.WGS84).collect()
+
+
+def test_plainly_sound_shapes_never_reach_the_python_kernels(spark, monkeypatch):
+    def refuse(polygons):
+        raise AssertionError(f"{len(polygons)} sound shapes were sent to Python")
+
+    monkeypatch.setattr(batches, "repair_batch", refuse)
+    monkeypatch.setattr(batches, "fault_batch", refuse)
+    sound = layer(spark, [shape([SQUARE]), shape([SQUARE, box(2, 2, 4, 4)])])
+    sound = sound.selectExpr(f"{sound.columns[0]} AS gid", "'a' AS nomgeo", "geom")
+    inputs = SimpleNamespace(read=lambda name: sound, spread=lambda name: sound)
+    assert len(upkeep.clean_postal_polygons(inputs).collect()) == 2
+    assert len(upkeep.valid_municipalities(inputs).collect()) == 2
+    build = AddressBuild(Warehouse(spark), None, sound, None, None)
+    build.clean()
+    assert sorted(rows_of(build.warehouse.table(CLEAN_TABLE).read())) == sorted(rows_of(sound))
+
+
+def test_only_valid_municipalities_with_some_area_are_kept(spark):
+    cases = layer(spark, [*(shape(*case[0]) for case in CASES.values()), None])
+    cases = cases.selectExpr(f"{cases.columns[0]} AS gid", "'a' AS nomgeo", "geom")
+    kept = upkeep.valid_municipalities(SimpleNamespace(read=lambda name: cases))
+    areas = [row[0] for row in kept.selectExpr(shapes.area("geom")).collect()]
+    assert sorted(areas) == sorted(case[2] for case in CASES.values() if case[0] and case[1])
