@@ -3,20 +3,33 @@
 Sites, which are points ``x1, y1`` or segments on to ``x2, y2``, are filed under their key and grid
 cell. A node with too many sites is split, again and again, into a tree of boxes. Probes ``x, y`` go
 down only into the boxes that can change their answer, and then meet the sites of those leaves.
+
+Points with many keys each are first shuffled by district, and filed under their keys only there.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from domigrid.functions import columns, double, named
+from domigrid.kernels import nearest
 from domigrid.operators import grid
 from domigrid.operators.relational import append_layers, first_per_key, least_per_key
-from domigrid.operators.skew import checkpoint_sized, salted_join
-from domigrid.runtime import checkpoint, deal_out
+from domigrid.operators.skew import as_build_side, checkpoint_sized, salted_join
+from domigrid.runtime import (
+    checkpoint,
+    checkpoint_measured,
+    deal_out,
+    partition_count,
+    write_scratch,
+)
 
 # Distances within a millimetre of each other tie.
 DISTANCE_TOLERANCE = 0.001
@@ -25,6 +38,9 @@ SITES_PER_LEAF = 256
 SPLITS_PER_AXIS = 8
 PROBES_PER_SALT = 10_000
 BROADCAST_BYTES = 64 * 2**20
+RADII_ACROSS_DISTRICT = 32
+ROWS_PER_DISTRICT = 250_000
+ROWS_PER_TASK = 1_000_000
 
 
 def euclidean(dx: str, dy: str) -> str:
@@ -51,6 +67,7 @@ _TO_SEGMENT = euclidean(*(f"{a} - {a}1 - {_ALONG} * ({a}2 - {a}1)" for a in "xy"
 _TO_POINT = euclidean("x - x1", "y - y1")
 _TO_BOX = euclidean(*(f"greatest({a}min - {a}, {a} - {a}max, 0D)" for a in "xy"))
 _ACROSS_BOX = euclidean(*(f"greatest({a} - {a}min, {a}max - {a})" for a in "xy"))
+_MILLIMETRES = f"floor(distance * {round(1 / DISTANCE_TOLERANCE)} + 0.5D)"
 
 
 def _slot(middle: str, axis: str) -> str:
@@ -184,7 +201,7 @@ class SiteIndex:
 
     def k_nearest(self, probes: DataFrame, probe_key: list[str], rank: str) -> DataFrame:
         """Each probe's ``k`` nearest sites, by distance in whole millimetres and then by tie."""
-        order = [f"floor(distance * {round(1 / DISTANCE_TOLERANCE)} + 0.5D)", *self._tie_break]
+        order = [_MILLIMETRES, *self._tie_break]
         return first_per_key(self.candidates(probes, probe_key), probe_key, order, self._k, rank)
 
     def any_within(self, probes: DataFrame, group_key: list[str]) -> DataFrame:
@@ -214,3 +231,138 @@ class SiteIndex:
         singly = self._pairs(visits, probe_key)
         found.append(singly.selectExpr(*probe_key, f"{self._weight} AS _weight"))
         return append_layers(found).groupBy(*probe_key).agg(F.sum("_weight").alias(into))
+
+
+def _placed(points: DataFrame) -> DataFrame:
+    return points.where("abs(x) + abs(y) < double('inf')")
+
+
+def _with_district(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("_district", F.xxhash64(*grid.CELL)).drop(*grid.CELL)
+
+
+def _memberships(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position of each row, and every (row, block) that is not null."""
+    lists = points["_blocks"].combine_chunks()
+    row, block = lists.value_parent_indices(), lists.flatten()
+    position = points["x"].to_numpy() + 1j * points["y"].to_numpy()
+    return position, row.filter(block.is_valid()).to_numpy(), block.drop_null().to_numpy()
+
+
+class BlockedSiteIndex:
+    """The nearest-site search of ``SiteIndex`` for points ``x, y`` that each have many keys.
+
+    ``blocks`` is SQL for the array of a point's bigint keys, in which nulls are skipped. A copy of
+    every point per key and cell would take many times the input on disk, so each point is shuffled
+    once, to its square district, and the trees of that district are grown inside its task. Sites
+    near a border also go to the districts beyond it. A district with more than ``district_size``
+    points is too much for one task, and gets a ``SiteIndex`` spread over the cluster.
+    """
+
+    def __init__(
+        self,
+        sites: DataFrame,
+        blocks: str,
+        tie_break: Sequence[str],
+        radius: float,
+        district_size: int = ROWS_PER_DISTRICT,
+    ):
+        self._blocks, self._tie_break, self._radius = blocks, list(tie_break), radius
+        self._district_size = district_size
+        reach = radius + DISTANCE_TOLERANCE
+        self._side = RADII_ACROSS_DISTRICT * reach
+        self._sites = _with_district(grid.cells_around(_placed(sites), reach, self._side))
+
+    def _search_in_tasks(
+        self, sites: DataFrame, probes: DataFrame, blocks: str, n_tasks: int
+    ) -> DataFrame:
+        """Each probe's nearest sites: once, or per ``_block`` if they must yet meet other rows."""
+        radius, order = self._radius, [(name, "ascending") for name in self._tie_break]
+        spent = "x", "y", "_district", "_repeats"
+        own, other = probes.drop(*spent).schema, sites.drop(*spent).schema
+        schema = StructType([*own, *other]).add("distance", "double").add("_block", "long")
+        result_type = to_arrow_schema(schema)
+
+        def search(sites: pa.Table, probes: pa.Table) -> pa.Table:
+            if not len(sites) or not len(probes):
+                return result_type.empty_table()
+            sites = sites.sort_by(order, null_placement="at_start")
+            site_at, site, site_block = _memberships(sites)
+            if not len(site):
+                return result_type.empty_table()
+            probe_at, probe, block = _memberships(probes)
+            trees = nearest.BlockTrees(site_at, site, site_block)
+            found, site = trees.nearest(probe_at[probe], block, radius, DISTANCE_TOLERANCE)
+            probe, block = probe[found], block[found]
+            distance = nearest.distance(probe_at[probe] - site_at[site])
+
+            _, first = np.unique(probe * len(sites) + site, return_index=True)
+            # Two sites that the tie-break cannot tell apart may give a probe equal rows.
+            _, name = np.unique(sites["_name"].to_numpy()[site[first]], return_inverse=True)
+            met, n_sites = np.unique(probe[first] * len(sites) + name, return_counts=True)
+            is_open = np.isin(probe, met[n_sites > 1] // len(sites))
+            is_open |= probes["_repeats"].to_numpy()[probe]
+            kept = np.union1d(first, np.flatnonzero(is_open))
+            pairs = probes.select(own.names).take(probe[kept]).columns
+            pairs += sites.select(other.names).take(site[kept]).columns
+            pairs += [distance[kept], pa.array(block[kept], mask=~is_open[kept])]
+            return pa.table(pairs, schema=result_type)
+
+        def by_district(points: DataFrame, **derived: str) -> GroupedData:
+            dealt = points.repartition(n_tasks, "_district").sortWithinPartitions("_district")
+            # Both sides may stem from one table, whose columns Spark could not tell apart.
+            fresh = dealt.toDF(*dealt.columns)
+            return fresh.withColumns(columns(**derived)).groupBy("_district")
+
+        site_name = f"xxhash64({', '.join(self._tie_break)})"
+        offered = by_district(sites, _blocks=self._blocks, _name=site_name)
+        return offered.cogroup(by_district(probes, _blocks=blocks)).applyInArrow(search, schema)
+
+    def _search_across_tasks(
+        self, sites: DataFrame, probes: DataFrame, blocks: str, probe_key: list[str]
+    ) -> DataFrame:
+        """Each probe key's nearest site per ``_block`` and district."""
+
+        def per_block(points: DataFrame, blocks: str) -> DataFrame:
+            return points.selectExpr("*", f"explode({blocks}) AS _block").dropna(subset="_block")
+
+        keys = ["_district", "_block"]
+        sites = per_block(sites, self._blocks).withColumnsRenamed({"x": "x1", "y": "y1"})
+        index = SiteIndex(sites, self._tie_break, self._radius, keys)
+        return index.k_nearest(per_block(probes, blocks), [*probe_key, *keys], "_place")
+
+    def nearest_per_block(
+        self, probes: DataFrame, blocks: str, probe_key: list[str], *report: str
+    ) -> DataFrame:
+        """The distinct pairs of a probe key and a site that is its nearest in one of its blocks.
+
+        Nearness is as for ``SiteIndex.k_nearest``; probes with equal keys count as one. The columns
+        are the key, the ``tie_break``, ``distance`` and the expressions ``report``, which see both
+        sides' columns other than the position. Reads the sites and the probes more than once.
+        """
+        probes = _placed(probes).withColumn("_probe", F.xxhash64(*probe_key))
+        repeats = as_build_side(probes.groupBy("_probe").agg(*named(_n="count(*)")).where("_n > 1"))
+        probes = _with_district(grid.with_cell(probes, self._side))
+        sizes = probes.select("_district").union(self._sites.select("_district"))
+        sizes, totals = checkpoint_measured(
+            sizes.groupBy("_district").count(),
+            n_rows="coalesce(sum(count), 0)",
+            largest="coalesce(max(count), 0)",
+        )
+        probes = probes.join(repeats, "_probe", "left").withColumn("_repeats", F.isnotnull("_n"))
+        sides = [self._sites, probes.drop("_probe", "_n")]
+
+        found = []
+        if totals["largest"] > self._district_size:
+            crowded = F.broadcast(sizes.where(f"count > {self._district_size}"))
+            crowds = (side.join(crowded, "_district", "left_semi") for side in sides)
+            found.append(self._search_across_tasks(*crowds, blocks, probe_key))
+            sides = [side.join(crowded, "_district", "left_anti") for side in sides]
+        n_tasks = max(partition_count(probes.sparkSession), totals["n_rows"] // ROWS_PER_TASK)
+        found.append(self._search_in_tasks(*sides, blocks, n_tasks))
+
+        wanted = [*probe_key, *self._tie_break, "distance", *report, "_block"]
+        pairs = write_scratch(append_layers(part.selectExpr(*wanted) for part in found))
+        rivals = pairs.where("_block IS NOT NULL")
+        winners = first_per_key(rivals, [*probe_key, "_block"], [_MILLIMETRES, *self._tie_break])
+        return pairs.where("_block IS NULL").drop("_block").union(winners.drop("_block").distinct())

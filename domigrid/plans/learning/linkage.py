@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domigrid.functions import crs, double, named, text
-from domigrid.operators.proximity import SiteIndex
+from domigrid.operators.proximity import BlockedSiteIndex
 from domigrid.operators.relational import first_per_key
 from domigrid.plans.ingest.csv_addresses import csv_addresses, position_readings
-from domigrid.plans.matching.houses import BETTER_SOURCES, IDENTITY, SOURCES, all_sources
-from domigrid.runtime import checkpoint
+from domigrid.plans.matching.houses import IDENTITY, SOURCES, all_sources
+from domigrid.runtime import write_scratch
 from domigrid.sources.store import Warehouse
 from domigrid.sources.tables import Inputs
 
@@ -68,17 +68,17 @@ def comparable(addresses: DataFrame) -> DataFrame:
     return bare.select(*IDENTITY, *fields, "geom.x", "geom.y")
 
 
-def _in_blocks(records: DataFrame, are_targets: bool) -> DataFrame:
-    """One row per way in which a record can agree, with a ``block`` key that its partners share."""
+def _blocks(linked_source: str, are_targets: bool, where: str = "true") -> list[str]:
+    """For each way in which a record can agree, a key that its partners share, or else null."""
 
     def block(number: int, shared: tuple[str, ...], lacking: str | None) -> str:
-        needs = [f"{field} IS NOT NULL" for field in ("x", *shared)]
-        needs += [f"{lacking} IS NULL"] if lacking and are_targets else []
-        key = f"xxhash64(linked_source, {number}, {', '.join(shared)})"
+        fields = [f"other.{field}" if are_targets else field for field in shared]
+        needs = [where, *(f"{field} IS NOT NULL" for field in fields)]
+        needs += [f"other.{lacking} IS NULL"] if lacking and are_targets else []
+        key = f"xxhash64({linked_source}, {number}, {', '.join(fields)})"
         return f"IF({' AND '.join(needs)}, {key}, NULL)"
 
-    blocks = ", ".join(block(number, *way) for number, way in enumerate(AGREEMENTS))
-    return records.selectExpr("*", f"explode(array({blocks})) AS block").dropna(subset="block")
+    return [block(number, *way) for number, way in enumerate(AGREEMENTS)]
 
 
 def _level(tests: dict) -> str:
@@ -92,20 +92,22 @@ def compared_pairs(records: DataFrame, radius: float) -> DataFrame:
     Of the records that agree with one in the same way none can beat the nearest, so the nearest for
     each way are all the candidates that there need be.
     """
-    targets = records.withColumnRenamed("source", "linked_source")
-    targets = targets.where(F.col("linked_source") != SOURCES[-1])
-    sites = _in_blocks(targets, are_targets=True).selectExpr(
-        "block",
+    sites = records.where(F.col("source") != SOURCES[-1]).selectExpr(
+        "source AS linked_source",
         "source_id AS linked_id",
         "struct(name, head, tail, value) AS other",
-        "x AS x1",
-        "y AS y1",
+        "x",
+        "y",
     )
-    index = SiteIndex(sites, ["linked_id"], radius, keys=["block"])
-    seekers = records.selectExpr("*", f"explode({BETTER_SOURCES}) AS linked_source")
-    found = index.k_nearest(_in_blocks(seekers, are_targets=False), [*IDENTITY, "block"], "place")
+    offered, sought = _blocks("linked_source", are_targets=True), []
+    for rank, better in enumerate(SOURCES[:-1]):
+        is_worse = f"source IN ({', '.join(map(repr, SOURCES[rank + 1 :]))})"
+        sought += _blocks(repr(better), are_targets=False, where=is_worse)
+    linked = ["linked_source", "linked_id"]
+    index = BlockedSiteIndex(sites, f"array({', '.join(offered)})", linked, radius)
+    seekers = records.where(F.col("source") != SOURCES[0])
     levels = f"array({', '.join(map(_level, COMPARISONS.values()))}) AS levels"
-    return found.selectExpr(*IDENTITY, "linked_source", "linked_id", "distance", levels).distinct()
+    return index.nearest_per_block(seekers, f"array({', '.join(sought)})", IDENTITY, levels)
 
 
 def link_probabilities(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -136,7 +138,7 @@ def link_probabilities(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def link_records(records: DataFrame, radius: float = SEARCH_METRES) -> DataFrame:
     """Each comparable record's likeliest link into each better source, if more likely than not."""
-    pairs = checkpoint(compared_pairs(records, radius))
+    pairs = compared_pairs(records, radius)
     # There is one tally per combination of levels, so fewer than a hundred.
     tallies = sorted(pairs.groupBy("levels").count().collect())
     table = np.array([[*levels, n] for levels, n in tallies], int).reshape(-1, len(COMPARISONS) + 1)
@@ -164,7 +166,7 @@ def learn_address_linkage(
     inputs = Inputs(spark, data_dir)
     on_national_map = f"geom.x BETWEEN 0 AND {double(2 * crs.FALSE_EASTING)}"
     readings = position_readings(csv_addresses(inputs)).where(f"doubt = 0 OR {on_national_map}")
-    records = checkpoint(comparable(all_sources(inputs, readings)))
+    records = write_scratch(comparable(all_sources(inputs, readings)))
     linkable = records.where(F.col("source") != SOURCES[0]).select(*IDENTITY).distinct()
     links = linkable.join(link_records(records), IDENTITY, "left")
     return Warehouse(spark, out_dir).table("address_links").replace(links)

@@ -5,7 +5,7 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from domigrid.plans.learning.linkage import learn_address_linkage
+from domigrid.plans.learning.linkage import learn_address_linkage, link_records
 from domigrid.plans.learning.postcodes import conflict_features, learn_postcode_from_location
 from domigrid.sources.store import Warehouse
 from tests.support.compare import rows_of
@@ -22,6 +22,28 @@ def test_linkage_finds_the_true_houses_despite_errors(spark, country):
     assert len(found & true) >= 0.98 * len(true) and len(found - true) <= 0.01 * len(true)
 
 
+def test_linkage_does_not_shuffle_a_record_for_every_way_to_agree(spark, settings):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    n_houses = 5000
+    records = spark.range(n_houses).selectExpr(
+        "explode(array('survey', 'csv', 'open')) AS source",
+        "string(id) AS source_id",
+        *(f"xxhash64(id DIV 50, '{field}') AS {field}" for field in ("name", "head", "tail")),
+        "int(id % 50) AS value",
+        "id % 50 * 20D AS x",
+        "id DIV 50 * 100D AS y",
+    )
+    before = shuffled_bytes()
+    links = link_records(records).collect()
+    assert shuffled_bytes() - before < 150 * 3 * n_houses
+    assert len(links) == 3 * n_houses and all(row.source_id == row.linked_id for row in links)
+
+
 def test_predictions_do_not_depend_on_test_rows_or_row_order(spark, country, tmp_path):
     shutil.copytree(country, tmp_path / "data")
     table = pq.read_table(f"{country}/address_points.parquet")

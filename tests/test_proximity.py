@@ -5,11 +5,13 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
+from domigrid.kernels import nearest as trees
 from domigrid.operators import proximity
 from domigrid.operators.clustering import link_clusters
-from domigrid.operators.proximity import SiteIndex
+from domigrid.operators.proximity import BlockedSiteIndex, SiteIndex
 from tests.brute_force.addresses import nearest, segment_distance
 from tests.brute_force.polygons import hops_from
 from tests.support.compare import assert_same_rows, rows_of
@@ -102,3 +104,43 @@ def test_clusters_are_the_components_of_all_links(spark, radius):
     points = numbered(spark, keyed, "gid bigint, side int, x double, y double")
     found = link_clusters(points, radius, keys=["side"]).select("gid", "cluster")
     assert dict(rows_of(found)) == {n: min(hops_from(n, links)) for n in links}
+
+
+@pytest.mark.parametrize("district_size", [10_000, 700, 0])
+def test_the_nearest_of_every_block_are_exact(spark, district_size):
+    # Districts meet at the origin. Some ids stand for several rows, and some rows for no block.
+    sites = [(n % 400, n, *at) for n, at in enumerate([*SITES, (900.0, 0.0), (2000.0, 0.0)])]
+    probes = [(n % 200 or None, n, *at) for n, at in enumerate([*PROBES, (910.0, 0.0)])]
+    nowhere = [(1, 1, None, None), (1, 1, math.nan, 0.0), (1, 1, math.inf, 0.0)]
+
+    def blocks_of(n: int) -> set:
+        return {n % 3, 10 + n % 50} - {0, 10}
+
+    def blocks(n: str) -> str:
+        return f"array(nullif({n} % 3L, 0), nullif(10 + {n} % 50, 10))"
+
+    best = {}
+    for (probe, n, *at), (site, m, *spot) in product(probes, sites):
+        d = math.dist(at, spot)
+        for block in blocks_of(n) & blocks_of(m) if d <= RADIUS else ():
+            best[probe, block] = min(best.get((probe, block), (math.inf,)), (round(d, 3), site, d))
+    expected = {(probe, site, d) for (probe, _), (_, site, d) in best.items()}
+
+    offered = spark.createDataFrame(sites * 2 + nowhere, "site int, m int, x double, y double")
+    sought = spark.createDataFrame(probes + nowhere, "probe int, n int, x double, y double")
+    index = BlockedSiteIndex(offered, blocks("m"), ["site"], RADIUS, district_size)
+    found = index.nearest_per_block(sought, blocks("n"), ["probe"])
+    assert_same_rows(rows_of(found), list(expected))
+
+
+@pytest.mark.parametrize("spread", [0.0, 1e-5, 1.0])
+def test_a_probe_sees_few_of_a_crowded_block_s_sites(monkeypatch, spread):
+    chance, measured, distance = np.random.default_rng(0), [], trees.distance
+    sites = chance.normal(0, spread, (20_000, 2)) @ [1, 1j]
+    probes = chance.normal(0, 2, (300, 2)) @ [1, 1j]
+    monkeypatch.setattr(trees, "VISITS_PER_STEP", 100)
+    monkeypatch.setattr(trees, "distance", lambda gap: measured.append(len(gap)) or distance(gap))
+    crowd = trees.BlockTrees(sites, np.arange(len(sites)), np.zeros(len(sites), int))
+    _, found = crowd.nearest(probes, np.zeros(len(probes), int), RADIUS, 0.001)
+    assert found.tolist() == [np.floor(distance(at - sites) * 1000 + 0.5).argmin() for at in probes]
+    assert max(measured) <= 100 and sum(measured) < len(probes) * len(sites) / 20
