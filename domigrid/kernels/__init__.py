@@ -1,5 +1,5 @@
 """NumPy helpers for the few steps that column expressions cannot state.
 
-Spark decides which shapes meet and brings them into one row. These helpers then handle all rows of
+Spark decides which shapes meet and brings them into one row. These helpers then handle many rows of
 an Arrow batch at once. Points are complex numbers ``x + yj``, and every edge carries its row.
 """

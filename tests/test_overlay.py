@@ -4,8 +4,11 @@ import math
 import random
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 
+from domigrid.kernels import batches
+from domigrid.kernels.edges import Polygons
 from domigrid.operators import skew
 from domigrid.operators.dissolve import dissolve, erase, union_area
 from domigrid.operators.overlay import assign_largest_overlap, intersect_layers, pairs_within_layer
@@ -120,6 +123,33 @@ def test_union_area_counts_overlaps_once(spark, jts, small, large):
     assert_same_rows(rows_of(union_area(keyed, ["key"])), expected, 1e-6)
 
 
+def refusing_large_calls(kernel):
+    """The same kernel, but failing if it is given more than 25,000 vertices at once."""
+
+    def guarded(polygons: pa.ListArray, *others, **settings):
+        if (n_vertices := len(Polygons.from_arrow(polygons).points)) > 25_000:
+            raise MemoryError(f"{n_vertices} vertices in one call")
+        return kernel(polygons, *others, **settings)
+
+    return guarded
+
+
+def dense_square(x: int, side: int = 100) -> list:
+    """A square with a vertex at every whole step of its outline."""
+    half = [(n, 0) for n in range(side)] + [(side, n) for n in range(side)]
+    corners = half + [(side - east, side - north) for east, north in half]
+    return ring(*(value for east, north in corners for value in (x + east, north)))
+
+
+def test_unions_work_on_a_bounded_number_of_vertices(spark, monkeypatch):
+    for name in ("union_batch", "combine_batch"):
+        monkeypatch.setattr(batches, name, refusing_large_calls(getattr(batches, name)))
+    squares = [[[dense_square(n // 2 * 1000 + n % 2 * 50)]] for n in range(301)]
+    keyed = frame(spark, squares).selectExpr("gid DIV 2 AS key", "geom")
+    expected = [(key, 15_000.0) for key in range(150)] + [(150, 10_000.0)]
+    assert_same_rows(rows_of(union_area(keyed, ["key"])), expected)
+
+
 def test_erasing_leaves_what_no_cover_hides(spark, jts, small, large):
     covers = jts.union(map(jts.multipolygon, small))
     left = dict(rows_of(erase(frame(spark, large), frame(spark, small, "cover"))))
