@@ -12,7 +12,8 @@ from domigrid.kernels.edges import Polygons
 from domigrid.operators import skew
 from domigrid.operators.dissolve import dissolve, erase, union_area
 from domigrid.operators.overlay import assign_largest_overlap, intersect_layers, pairs_within_layer
-from tests.support.builders import box, layer, ring, shape
+from domigrid.plans.polygons.overlays import postcode_municipality_crosswalk
+from tests.support.builders import add_rows, box, layer, point, ring, shape
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.jts import Figure, polygons_of
 
@@ -150,6 +151,27 @@ def test_unions_work_on_a_bounded_number_of_vertices(spark, monkeypatch):
     assert_same_rows(rows_of(union_area(keyed, ["key"])), expected)
 
 
+def test_the_crosswalk_works_on_a_bounded_number_of_vertices(spark, tmp_path, monkeypatch):
+    for name in ("overlay_batch", "union_batch", "combine_batch"):
+        monkeypatch.setattr(batches, name, refusing_large_calls(getattr(batches, name)))
+    halves = {"south": box(-10, -10, 200_000, 25), "north": box(-10, 25, 200_000, 200)}
+    tables = {
+        "municipalities": [
+            {"gid": gid, "nomgeo": name, "geom": shape([outline])}
+            for gid, (name, outline) in enumerate(halves.items())
+        ],
+        "postal_polygons": [
+            {"gid": n, "cp": f"{n:05}", "geom": shape([dense_square(n * 1000)])} for n in range(150)
+        ],
+        "address_points": [{"gid": n, "geom": point(n * 1000 + 50, 50)} for n in range(150)],
+    }
+    for table, rows in tables.items():
+        add_rows(spark, tmp_path, table, rows)
+    shares = [(0, "south", 2500.0, 0.25, 0, 0.0), (1, "north", 7500.0, 0.75, 1, 1.0)]
+    expected = [(f"{n:05}", *share) for n in range(150) for share in shares]
+    assert_same_rows(rows_of(postcode_municipality_crosswalk(spark, str(tmp_path))), expected)
+
+
 def test_erasing_leaves_what_no_cover_hides(spark, jts, small, large):
     covers = jts.union(map(jts.multipolygon, small))
     left = dict(rows_of(erase(frame(spark, large), frame(spark, small, "cover"))))
