@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from domigrid.functions import columns, double, named, shapes
 from domigrid.kernels import batches
 from domigrid.operators import grid, tiles
-from domigrid.operators.layers import batch_call, clip_to, cut_out
+from domigrid.operators.layers import batch_call, cut_out
 from domigrid.operators.layout import with_z_order
 from domigrid.operators.ordering import total_before
 from domigrid.operators.overlay import intersect_layers
@@ -53,6 +53,7 @@ def union_area(layer: DataFrame, keys: list[str]) -> DataFrame:
     """The ``area`` that each key's valid shapes cover together, where overlaps count once.
 
     The union is taken cell by cell and its areas are summed, so it never exists as one shape.
+    Only shapes that share a key and a cell reach Python, where a task needs a single worker.
     """
     single = f"{shapes.multipolygon('array(_polygon)', 'geom.srid')} AS geom"
     parts = layer.selectExpr("*", "explode(geom.polygons) AS _polygon")
@@ -60,9 +61,15 @@ def union_area(layer: DataFrame, keys: list[str]) -> DataFrame:
     side = tiles.exact_side(PARTS_ACROSS_CELL * parts.part_side())
     boxes = parts.frame.withColumns(columns(**shapes.bounds(shapes.vertices("geom"))))
     by_cell = dissolve(grid.cells_of_box(boxes, side), [*keys, *grid.CELL])
-    corners = (f"(cell_{axis} + {end}) * {double(side)}" for end in (0, 1) for axis in "xy")
-    clipped = clip_to(by_cell, shapes.rectangle(*corners))
-    return clipped.groupBy(*keys).agg(*named(area=f"sum({shapes.area('geom')})"))
+    cell = {
+        f"{axis}{end}": f"(cell_{axis} + {step}) * {double(side)}"
+        for step, end in enumerate(("min", "max"))
+        for axis in "xy"
+    }
+    areas = by_cell.withColumns(columns(**cell)).select(
+        *keys, *named(_area=shapes.area_within("geom", *cell))
+    )
+    return areas.groupBy(*keys).agg(*named(area="sum(_area)"))
 
 
 def erase(layer: DataFrame, covers: DataFrame, where: str = "true") -> DataFrame:

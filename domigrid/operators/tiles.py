@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from domigrid.functions import shapes
+from domigrid.kernels.slices import in_slices
 from domigrid.kernels.tiling import SUBCELLS, tile_batch
 from domigrid.operators import grid
 from domigrid.runtime import checkpoint_measured
@@ -112,9 +113,9 @@ def cut_into_tiles(layer: DataFrame, side: float, owner: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), SHAPES_PER_CALL):
-                owners, polygons = batch.slice(start, SHAPES_PER_CALL).columns
-                (row, y, x), tiles = tile_batch(polygons, side)
-                yield pa.record_batch([owners.take(row), x, y, tiles], names)
+                for owners, polygons in in_slices(*batch.slice(start, SHAPES_PER_CALL).columns):
+                    (row, y, x), tiles = tile_batch(polygons, side)
+                    yield pa.record_batch([owners.take(row), x, y, tiles], names)
 
     names = [owner, *grid.CELL, "tile"]
     owned = layer.selectExpr(

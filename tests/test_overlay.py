@@ -7,9 +7,11 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 
+from domigrid.functions import double
+from domigrid.functions.shapes import area_within
 from domigrid.kernels import batches
 from domigrid.kernels.edges import Polygons
-from domigrid.operators import skew
+from domigrid.operators import skew, tiles
 from domigrid.operators.dissolve import dissolve, erase, union_area
 from domigrid.operators.overlay import assign_largest_overlap, intersect_layers, pairs_within_layer
 from domigrid.plans.polygons.overlays import postcode_municipality_crosswalk
@@ -124,6 +126,22 @@ def test_union_area_counts_overlaps_once(spark, jts, small, large):
     assert_same_rows(rows_of(union_area(keyed, ["key"])), expected, 1e-6)
 
 
+def test_union_area_needs_one_python_worker_per_task(spark, small):
+    steps = plan_of(union_area(frame(spark, small), ["gid"])).split("\n\n")[0]
+    assert steps.count("Python") == 1
+
+
+@pytest.mark.parametrize(
+    "corners", [(-10, -10, 10, 10), (-33.5, 2, 7, 41.25), (3, -70, 4, 70), (-90, -90, -70, 90)]
+)
+def test_areas_within_a_box_agree_with_jts(spark, jts, small, large, corners):
+    window = jts.multipolygon([[box(*corners)]])
+    areas = [jts.multipolygon(parts).intersection(window).getArea() for parts in small + large]
+    inside = f"{area_within('geom', *map(double, corners))} AS area"
+    measured = frame(spark, small + large).selectExpr("gid", inside)
+    assert_same_rows(rows_of(measured), enumerate([*areas, 0.0, None]))
+
+
 def refusing_large_calls(kernel):
     """The same kernel, but failing if it is given more than 25,000 vertices at once."""
 
@@ -151,6 +169,14 @@ def test_unions_work_on_a_bounded_number_of_vertices(spark, monkeypatch):
     assert_same_rows(rows_of(union_area(keyed, ["key"])), expected)
 
 
+def test_tiling_works_on_a_bounded_number_of_vertices(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "tile_batch", refusing_large_calls(tiles.tile_batch))
+    zones = frame(spark, [[[dense_square(n * 1000)]] for n in range(150)], "zone")
+    plots = frame(spark, [[[box(n * 1000 - 5, 10, n * 1000 + 5, 20)]] for n in range(150)])
+    pairs = intersect_layers(plots, zones).select("gid", "zone", "area")
+    assert_same_rows(rows_of(pairs), [(n, n, 50.0) for n in range(150)])
+
+
 def test_the_crosswalk_works_on_a_bounded_number_of_vertices(spark, tmp_path, monkeypatch):
     for name in ("overlay_batch", "union_batch", "combine_batch"):
         monkeypatch.setattr(batches, name, refusing_large_calls(getattr(batches, name)))
